@@ -69,7 +69,7 @@ def salary_ranking(lines: DataFrame) -> DataFrame:
     )
     ranks = placed.groupBy("salary").agg(F.min("place").alias("salary_rank"))
     decile = F.expr(f"1 + 10 * (place - 1) div {max(headcount, 1)}").cast("int")
-    return lookup_join(placed, ranks, "salary", dimension_rows=headcount).select(
+    return lookup_join(placed, ranks, "salary").select(
         *placed.columns, "salary_rank", decile.alias("decile")
     )
 

@@ -8,7 +8,6 @@ less data each time, whereas passing labels along would take a step per link of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.graphs.records import link_ends
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.overlaps import both_directions
 from tallymill.plans.workspace import materialize, materialize_counting
@@ -22,10 +21,9 @@ def _leaders(edges: DataFrame, level: int) -> DataFrame:
     return ends.agg(F.min_by(choice, F.least(own, other)).alias("leader"))
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame, leader_rows: int) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    mapping = leaders.toDF(column, "_merged")
-    joined = lookup_join(rows, mapping, column, "left", dimension_rows=leader_rows)
+    joined = lookup_join(rows, leaders.toDF(column, "_merged"), column, "left")
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
@@ -37,26 +35,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node with its ``component``, named by its smallest node, and the ``component_size``."""
-    links = materialize(links.select("source", "target"))
     levels = []
-    edges, edge_count = materialize_counting(_simple(links))
-    while edge_count:
-        leaders, leader_rows = materialize_counting(_leaders(edges, len(levels)))
-        levels.append((leaders, leader_rows))
-        for end in ("source", "target"):
-            edges = _relabel(edges, end, leaders, leader_rows)
-        edges, edge_count = materialize_counting(_simple(edges))
+    edges, edge_count = materialize_counting(links.select("source", "target"))
+    while edge_count or not levels:
+        leaders = materialize(_leaders(edges, len(levels)))
+        levels.append(leaders)
+        merged = _relabel(_relabel(edges, "source", leaders), "target", leaders)
+        edges, edge_count = materialize_counting(_simple(merged))
 
     # Following the merges from the last and smallest level down touches each level only once.
-    labels = link_ends(links).withColumn("leader", F.col("node"))
-    if levels:
-        final, final_rows = levels.pop()
-        for leaders, leader_rows in reversed(levels):
-            final, final_rows = materialize(_relabel(leaders, "leader", final, final_rows)), leader_rows
-        labels = _relabel(labels, "leader", final, final_rows)
-    labels, node_count = materialize_counting(labels)
+    labels = levels.pop()
+    for leaders in reversed(levels):
+        labels = materialize(_relabel(leaders, "leader", labels))
 
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup_join(labels, components, "leader", dimension_rows=node_count).drop("leader")
+    return lookup_join(labels, components, "leader").drop("leader")

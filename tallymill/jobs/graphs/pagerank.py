@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.records import link_ends
 from tallymill.operators.joins import lookup_join, repeated_join
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import materialize_counting, materialize_measuring
+from tallymill.plans.workspace import checkpoint_measuring, materialize_counting
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -23,7 +23,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return scores
 
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup_join(links, outgoing, "source", dimension_rows=node_count).selectExpr(
+    shares = lookup_join(links, outgoing, "source").selectExpr(
         "source AS node", "target", "weight / outgoing AS share"
     )
     # An empty link to itself keeps a node in the vector even if nothing points to it.
@@ -35,7 +35,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         repeated_join(flows, "node") as by_source,
     ):
         for _ in range(iterations):
-            received, measured = materialize_measuring(
+            received, measured = checkpoint_measuring(
                 by_source.join(scores).groupBy("target").agg(inflow), linked=F.sum("inflow")
             )
             even_share = (1 - damping * measured["linked"]) / node_count

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.records import link_ends
 from tallymill.operators.joins import lookup_join, repeated_join
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import materialize_counting, materialize_measuring
+from tallymill.plans.workspace import checkpoint_measuring, materialize_counting, materialize_measuring
 from tallymill.sources.tables import literal_table
 
 # Most graphs are done within this many steps. For one that is not, it pays to shorten its chains.
@@ -29,7 +29,7 @@ def _relax(
                 "source AS node", "distance + weight AS distance", "hops + length AS hops", "improved"
             )
             candidates = routes.withColumn("improved", F.lit(False)).unionByName(offers)
-            routes, measured = materialize_measuring(
+            routes, measured = checkpoint_measuring(
                 candidates.groupBy("node").agg(best).select("node", "best.*"),
                 improved=F.count_if("improved"),
             )

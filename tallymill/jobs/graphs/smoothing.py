@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.records import contacts, degrees
 from tallymill.operators.joins import RepeatedJoin, repeated_join
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import materialize_counting, materialize_measuring
+from tallymill.plans.workspace import checkpoint_measuring, materialize_counting
 
 # A node's residual divided by its diagonal entry, which evens out the pull of the hubs.
 _CORRECTION = "residual / (1 + degree)"
@@ -68,7 +68,7 @@ def smooth_over_graph(
     ):
         energy, length = float("inf"), 1.0
         for _ in range(max_steps):
-            state, measured = materialize_measuring(_with_response(state, neighbours), **measures)
+            state, measured = checkpoint_measuring(_with_response(state, neighbours), **measures)
             if not measured["unsettled"]:
                 return state.select("node", "degree", "x", "y")
             momentum, energy = measured["energy"] / energy, measured["energy"]

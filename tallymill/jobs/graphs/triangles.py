@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.graphs.records import contacts, degrees
 from tallymill.operators.joins import lookup_join
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import materialize
 
 
-def _uphill_edges(touching: DataFrame, node_degrees: DataFrame, node_count: int) -> DataFrame:
+def _uphill_edges(touching: DataFrame, node_degrees: DataFrame) -> DataFrame:
     """Each pair of neighbours once, pointing to the one with the greater degree.
 
     No node then points to more than the square root of twice the number of edges.
     """
     for end in ("node", "neighbour"):
         own_degrees = node_degrees.toDF(end, f"{end}_degree")
-        touching = lookup_join(touching, own_degrees, end, dimension_rows=node_count)
+        touching = lookup_join(touching, own_degrees, end)
     uphill = F.array("node_degree", "node") < F.array("neighbour_degree", "neighbour")
     return touching.where(uphill).select("node", "neighbour")
 
@@ -27,8 +27,8 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     lists of the nodes that those two point to.
     """
     touching = materialize(contacts(links))
-    node_degrees, node_count = materialize_counting(degrees(touching))
-    edges = materialize(_uphill_edges(touching, node_degrees, node_count))
+    node_degrees = materialize(degrees(touching))
+    edges = materialize(_uphill_edges(touching, node_degrees))
     above = edges.groupBy("node").agg(F.collect_list("neighbour").alias("above"))
     sides = lookup_join(
         above.withColumn("neighbour", F.explode("above")),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.ratings.records import HIGHEST_RATING, LOWEST_RATING, counted_ratings
 from tallymill.operators.joins import lookup_join, repeated_join, tagged_union
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import materialize
+from tallymill.plans.workspace import checkpoint
 from tallymill.sinks.store import Table, TableStore
 from tallymill.sources.tables import literal_table
 
@@ -59,10 +59,10 @@ class BiasModel:
             for remaining in reversed(range(iterations)):
                 movies = with_user_bias.groupBy("movie_id").agg(*fitted)
                 if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                    movies = materialize(movies)
+                    movies = checkpoint(movies)
                 users = by_movie.join(movies).groupBy("user_id").agg(*fitted)
                 with_user_bias = by_user.join(users)
-            return cls(mean, movies, materialize(users))
+            return cls(mean, movies, checkpoint(users))
 
     def adjusted_means(self) -> DataFrame:
         """What each movie would get from an average user, and each user give an average movie."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.ratings.records import seen_movies
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.overlaps import item_overlaps
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import materialize
 
 
 def _frequent_triples(seen: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
@@ -45,11 +45,8 @@ def frequent_movie_sets(
     seen = materialize(seen_movies(ratings))
     user_count = seen.select("user_id").distinct().count()
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * user_count))
-    frequent, frequent_count = materialize_counting(
-        seen.groupBy("movie_id").count().where(F.col("count") >= needed).drop("count")
-    )
-    seen = lookup_join(seen, frequent, "movie_id", "semi", dimension_rows=frequent_count)
-    seen = materialize(seen.select("user_id", "movie_id"))
+    frequent = materialize(seen.groupBy("movie_id").count().where(F.col("count") >= needed))
+    seen = materialize(lookup_join(seen, frequent, "movie_id", "semi").select(*seen.columns))
     pairs = materialize(
         item_overlaps(seen, "user_id", "movie_id", needed)
         .selectExpr("item AS movie_a", "other_item AS movie_b", "common AS user_count")

@@ -24,9 +24,9 @@ _NEIGHBOURS = Table("neighbours", "movie_id bigint, neighbour bigint, score doub
 _CHART = Table("chart", "rank bigint, movie_id bigint, score double")
 
 
-def _votes(choices: DataFrame, neighbours: DataFrame, neighbour_rows: int | None = None) -> DataFrame:
+def _votes(choices: DataFrame, neighbours: DataFrame) -> DataFrame:
     """One row of ``score`` for each neighbour of each movie that a user chose."""
-    joined = lookup_join(choices, neighbours, "movie_id", dimension_rows=neighbour_rows)
+    joined = lookup_join(choices, neighbours, "movie_id")
     return joined.selectExpr("user_id", "neighbour AS movie_id", "score")
 
 
@@ -45,7 +45,7 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int =
     """
     liked = materialize(liked_movies(ratings))
     closest = movie_neighbours(liked, neighbours).withColumnRenamed("overlap", "score")
-    return _best_unseen(_votes(liked, *materialize_counting(closest)), seen_movies(ratings), k)
+    return _best_unseen(_votes(liked, materialize(closest)), seen_movies(ratings), k)
 
 
 @dataclass(frozen=True)

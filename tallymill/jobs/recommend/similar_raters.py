@@ -61,12 +61,12 @@ def similar_raters(
     sizes, user_count = materialize_counting(
         seen.groupBy("user_id").count().where(F.col("count") >= min_movies)
     )
-    seen = materialize(lookup_join(seen, sizes, "user_id", "semi", dimension_rows=user_count))
+    seen = materialize(lookup_join(seen, sizes, "user_id", "semi"))
     buckets = materialize(_buckets(seen, *banding(user_count, threshold, miss_rate)))
     candidates = item_overlaps(buckets, "bucket", "user_id", min_common=1)
     candidates = candidates.selectExpr("item AS user_a", "other_item AS user_b")
     for user, size in (("user_a", "size_a"), ("user_b", "size_b")):
-        candidates = lookup_join(candidates, sizes.toDF(user, size), user, dimension_rows=user_count)
+        candidates = lookup_join(candidates, sizes.toDF(user, size), user)
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     counted = _count_common(materialize(candidates.where(size_ratio >= threshold)), seen)
     pairs = counted.selectExpr(

@@ -8,7 +8,7 @@ from tallymill.jobs.ratings.records import counted_ratings
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.overlaps import both_directions, item_overlaps
 from tallymill.operators.ranking import top_per_group
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import materialize
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
@@ -24,12 +24,12 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> Data
         .groupBy("user_id", "movie_id")
         .agg(F.avg("rating").alias("entry"))
     )
-    norms, movie_count = materialize_counting(
+    norms = materialize(
         entries.groupBy("movie_id")
         .agg(F.count("*").alias("raters"), F.expr("sqrt(sum(entry * entry))").alias("norm"))
         .where(F.col("raters") >= min_common)
     )
-    scaled = lookup_join(entries, norms, "movie_id", dimension_rows=movie_count)
+    scaled = lookup_join(entries, norms, "movie_id")
     scaled = materialize(scaled.selectExpr("user_id", "movie_id", "entry / norm AS entry"))
     pairs = item_overlaps(scaled, "user_id", "movie_id", min_common, weight="entry")
     pairs = pairs.toDF("movie_id", "other_movie_id", "common_raters", "similarity")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.trips.records import daily_trips
 from tallymill.operators.ranking import top_k
 from tallymill.plans.parallel import run_together
-from tallymill.plans.workspace import materialize_counting
+from tallymill.plans.workspace import materialize
 from tallymill.sinks.tables import write_table
 
 _WEEKDAYS = range(7)
@@ -37,11 +37,13 @@ def week_profiles(reports: DataFrame) -> DataFrame:
 
 def _assign_groups(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     """Add each profile's ``group`` from the tightest of several k-means runs."""
-    profiles, region_count = materialize_counting(profiles)
-    if not region_count:
-        return profiles.withColumn("group", F.lit(0))
+    profiles = materialize(profiles)
+    # MLlib fails when it cannot find as many different points as it is asked for clusters.
+    if profiles.select("profile").distinct().count() <= clusters:
+        return profiles.withColumn("group", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    runs = (KMeans(k=clusters, seed=seed, predictionCol="group") for seed in range(starts))
+    k_means = KMeans(k=clusters, initSteps=clusters, predictionCol="group")
+    runs = (k_means.copy().setSeed(seed) for seed in range(starts))
     models = run_together(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

@@ -1,11 +1,17 @@
 """The words of free-text lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.text import words
-from tallymill.operators.counting import count_items
+from tallymill.plans.workspace import materialize
 
 
-def file_word_counts(lines: DataFrame) -> DataFrame:
-    """How often each word occurs in each file: ``file_name``, ``word``, ``occurrences``."""
-    return count_items(lines, words("line"), "word", "occurrences", "file_name")
+def file_word_counts(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The computed ``occurrences`` of each ``word`` in each ``file_name``, and the number of files.
+
+    Lines without words are counted under a null word, so that every file has a row.
+    """
+    mentions = lines.select("file_name", F.explode_outer(words("line")).alias("word"))
+    counts = materialize(mentions.groupBy("file_name", "word").agg(F.count("*").alias("occurrences")))
+    return counts, counts.select("file_name").distinct().count()

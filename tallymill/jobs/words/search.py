@@ -8,15 +8,13 @@ from tallymill.functions.text import words
 from tallymill.jobs.words.records import file_word_counts
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.plans.workspace import materialize
 from tallymill.sinks.tables import write_sorted_table
 
 
 def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     """Each file's ``k`` most distinctive words by tf-idf: frequent in it and rare in other files."""
-    counts = materialize(file_word_counts(lines))
+    counts, all_files = file_word_counts(lines)
     reach = counts.groupBy("word").agg(F.count("*").alias("file_count"))
-    all_files = lines.agg(F.count_distinct("file_name")).scalar()
     scored = lookup_join(counts, reach, "word").withColumn(
         "score", F.col("occurrences") * F.log(all_files / F.col("file_count"))
     )

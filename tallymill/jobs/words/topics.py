@@ -25,7 +25,7 @@ def _vocabulary(counts: DataFrame, file_count: int, size: int) -> DataFrame:
 
     A word of one file links it to no other, and one in over half of the files links nearly all.
     """
-    reach = counts.groupBy("word").agg(F.count("*").alias("files"))
+    reach = counts.dropna().groupBy("word").agg(F.count("*").alias("files"))
     telling = reach.where(F.col("files").between(2, max(2, file_count / 2)))
     chosen = top_k(telling, [F.desc("files"), "word"], size)
     return chosen.select("word", (F.col("place") - 1).alias("term"))
@@ -66,8 +66,7 @@ def file_topics(
     a file with no word of the vocabulary gets an even mix. Files that share no words have no
     topics, and give no rows.
     """
-    counts = materialize(file_word_counts(lines))
-    file_count = counts.select("file_name").distinct().count()
+    counts, file_count = file_word_counts(lines)
     vocabulary, term_count = materialize_counting(_vocabulary(counts, file_count, vocabulary_size))
     if not term_count:
         return literal_table(lines.sparkSession, [], TOPICS_SCHEMA)

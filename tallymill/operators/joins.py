@@ -44,29 +44,19 @@ def _copied(dimension: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     )
 
 
-def lookup_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    dimension_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, of which one key may have any number, to a dimension with a few rows per key.
 
-    A dimension under the session's broadcast limit is broadcast, and the facts are not shuffled at
+    Spark broadcasts a dimension under the session's size limit, and the facts are not shuffled at
     all. Beyond the limit the facts of each hot key are dealt into slices, and only that key's
     dimension rows are copied to each slice.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
-        dimension_rows: a measured bound on the dimension's rows, for an exact size check.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join; use balanced_join")
-    if fits_broadcast(dimension, dimension_rows):
-        return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(facts, [key])
+    hot = None if fits_broadcast(dimension) else hot_keys(facts, [key])
     if hot is None:
         return facts.join(dimension, key, how)
     joined = _sliced(facts, hot, key).join(_copied(dimension, hot, key), [key, "_slice"], how)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import unit_hash
@@ -17,7 +17,7 @@ from tallymill.operators.dense import principal_axes, times_matrix
 from tallymill.operators.joins import RepeatedJoin, repeated_join
 from tallymill.plans.parallel import run_together
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import checkpoint, materialize_counting
 
 _EXTRA_RANDOM_VECTORS = 10
 
@@ -44,24 +44,29 @@ def _apply(cells: RepeatedJoin, block: DataFrame, width: int) -> DataFrame:
     return product.agg(F.expr(f"array({sums})").alias("vector"))
 
 
-def _heaviest_axes(cells: DataFrame, count: int) -> list[Column]:
-    """Block columns that point at the indices with the greatest norms.
-
-    In a sparse matrix a large singular vector often sits on one row or column, which a random
-    vector over millions of indices barely touches.
-    """
+def _heaviest(cells: DataFrame, count: int) -> list[Row]:
+    """The indices with the greatest norms, and those norms."""
     norms = cells.groupBy("index").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("norm"))
-    heaviest = norms.orderBy(F.desc("norm"), "index").take(count)
-    return [F.when(F.col("index") == index, norm).otherwise(0.0) for index, norm in heaviest]
+    return norms.orderBy(F.desc("norm"), "index").take(count)
+
+
+def _axis(index: int, length: float) -> Column:
+    return F.when(F.col("index") == index, length).otherwise(0.0)
 
 
 def _starting_block(
     forward: DataFrame, backward: DataFrame, by_column: RepeatedJoin, k: int, seed: int
 ) -> DataFrame:
-    """Left vectors: the matrix applied to random ones, its heaviest columns and heaviest rows."""
-    column_axes, row_axes = run_together(
-        forward.sparkSession, *(partial(_heaviest_axes, cells, k) for cells in (forward, backward))
+    """Left vectors: the matrix applied to random ones, its heaviest columns and heaviest rows.
+
+    In a sparse matrix a large singular vector often sits on one row or column, which a random
+    vector over millions of indices barely touches.
+    """
+    columns, rows = run_together(
+        forward.sparkSession, *(partial(_heaviest, cells, k) for cells in (forward, backward))
     )
+    column_axes = [_axis(index, 1.0) for index, _ in columns]
+    row_axes = [_axis(index, norm) for index, norm in rows]
     noise = [
         unit_hash("index", F.lit(column), F.lit(seed)) - 0.5
         for column in range(k + _EXTRA_RANDOM_VECTORS)
@@ -105,12 +110,12 @@ def truncated_svd(
         repeated_join(forward, "index") as by_column,
         repeated_join(backward, "index") as by_row,
     ):
-        image = materialize(_starting_block(forward, backward, by_column, k, seed))
+        image = checkpoint(_starting_block(forward, backward, by_column, k, seed))
         values, axes = _significant_axes(image)
         for step in range(1, max_steps + 1):
             from_left = step % 2 == 1
             basis, earlier = times_matrix(image, axes / values), values
-            image = materialize(_apply(by_row if from_left else by_column, basis, len(values)))
+            image = checkpoint(_apply(by_row if from_left else by_column, basis, len(values)))
             values, axes = _significant_axes(image)
             if step > 2 and _settled(values, earlier, step, k, tolerance):
                 sides = times_matrix(basis, axes[:, :k]), times_matrix(image, (axes / values)[:, :k])

@@ -5,14 +5,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegralType
 
 SLICE_ROWS_SETTING = "spark.tallymill.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
-# Spark lays a row of numbers out as one word per column and one for its null flags.
-_WORD_BYTES = 8
-
 # A loop runs many short stages. Below the first size a task is mostly scheduling overhead; above
 # the second its hash table no longer fits comfortably in memory.
 _LEAST_LOOP_TASK_ROWS = 25_000
@@ -35,17 +31,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
-    """Whether the rows are under the session's size limit for the small side of a join.
-
-    A measured ``row_count`` gives the exact size of rows that hold only numbers. Otherwise the
-    optimizer's estimate decides, as it does in Spark's own choice of a join.
-    """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    types = [item.dataType for item in rows.schema]
-    if row_count is not None and all(isinstance(kind, IntegralType | DoubleType) for kind in types):
-        return row_count * _WORD_BYTES * (len(types) + 1) <= limit
-    return estimated_bytes(rows) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under the size up to which Spark broadcasts one side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager

@@ -1,17 +1,30 @@
-"""Checkpoints and working folders on storage that every executor shares.
+"""Intermediate results on storage that every executor shares.
 
 Nothing is kept only on an executor, so losing one costs recomputation but never a result.
+
+``materialize`` writes a scratch Parquet table, whose true size then guides the joins that follow
+and whose columns can be read one by one. Loops use ``checkpoint`` instead, which remembers how its
+rows are partitioned but inherits the guessed size of the plan it replaces.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints; a local session without one gets its own."""
@@ -28,23 +41,62 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses, for output that has no given home."""
-    return f"{shared_folder(spark).rstrip('/')}/tallymill/{uuid.uuid4().hex}/{name}"
+    return f"{shared_folder(spark).rstrip('/')}/tallymill/{uuid.uuid4().hex}-{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that ``materialize`` wrote within it.
+
+    DataFrames built in the block may read those tables, so finish with them before it ends.
+    Outside any scope the tables stay, as Spark's own checkpoints do.
+    """
+    written = []
+    token = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in written:
+            file_system, location = files.resolve(spark, path)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    """Compute the rows once into a scratch table, and return that table."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, "scratch")
+    rows.write.parquet(path)
+    if (written := _scoped_tables.get()) is not None:
+        written.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the state of a loop once, as a reliable checkpoint that keeps its partitioning."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and take aggregates over all the rows in the same pass."""
+def _measuring(
+    compute: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> Measured:
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    return compute(observed), observation.get
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> Measured:
+    """Like ``materialize``, and take aggregates over all the rows in the same pass."""
+    return _measuring(materialize, rows, measures)
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
     computed, measured = materialize_measuring(rows, row_count=F.count("*"))
     return computed, measured["row_count"]
+
+
+def checkpoint_measuring(rows: DataFrame, **measures: Column) -> Measured:
+    """Like ``checkpoint``, and take aggregates over all the rows in the same pass."""
+    return _measuring(checkpoint, rows, measures)

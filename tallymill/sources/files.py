@@ -1,28 +1,30 @@
 """The few file operations the jobs need, on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a URI, in the form in which ``DataFrame.inputFiles`` reports files."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -30,18 +32,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there already."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new path on the same file system."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, destination)[1]):
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")

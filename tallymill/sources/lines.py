@@ -11,17 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import to_utc_clock
+
 # Text files (a file, folder or glob, or several), or lines that are in a DataFrame already.
 LineSource = str | os.PathLike | Sequence[str] | DataFrame
 
 
+def source_file_name() -> Column:
+    """The ``file_name`` that a row was read from. Spark reports it with URI escapes."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def source_arrival() -> Column:
+    """When a row's file was last modified, as the UTC clock time ``arrived_at``."""
+    return to_utc_clock(F.col("_metadata.file_modification_time")).alias("arrived_at")
+
+
 def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """One row per line, with at least the columns ``file_name`` and ``line``."""
     if isinstance(source, DataFrame):
         return source
     paths = [source] if isinstance(source, str | os.PathLike) else source
     text = spark.read.text([os.fspath(path) for path in paths])
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    return text.select(source_file_name(), F.col("value").alias("line"))
 
 
 def file_name_contains(marker: str) -> Column:

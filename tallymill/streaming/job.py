@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.plans.sizing import session_settings
+from tallymill.plans.workspace import scratch_scope
 from tallymill.sinks.store import Table, TableStore
 
 # Applied to a job's queries unless the session has its own value.
@@ -79,7 +80,8 @@ class StreamJob(ABC):
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > self.store.version():
-                commit(batch, batch_id)
+                with scratch_scope(self.spark):
+                    commit(batch, batch_id)
             else:
                 # The last run stopped between the store's commit and Spark's. The batch still has
                 # to be computed, or its state would not advance.

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import to_instant, to_utc_clock
+from tallymill.functions.dates import to_instant
 from tallymill.plans.sizing import estimated_bytes
 from tallymill.sources import files
+from tallymill.sources.lines import source_arrival, source_file_name
 from tallymill.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, which bounds the work that a failure undoes.
@@ -18,11 +19,7 @@ BATCH_BYTES = 256 * 2**30
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that appear in a folder: ``file_name``, ``arrived_at``, ``line``."""
     text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(str(folder))
-    return text.select(
-        "_metadata.file_name",
-        to_utc_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-        F.col("value").alias("line"),
-    )
+    return text.select(source_file_name(), source_arrival(), F.col("value").alias("line"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

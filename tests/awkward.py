@@ -10,8 +10,9 @@ from datetime import date, datetime, timedelta
 from tests.helpers import line_rows
 
 ODD_INTEGERS = (
-    *("", " ", " 7 ", "\t7", "\x007", "7\x7f", "7 ", "7 ", "+7", "-7", "007", "+", "1.0"),
-    *("1e1", "1_0", "0x1", "x", "٧", "2147483647", "2147483648", "-2147483648", "9" * 19),
+    *("", " ", " 7 ", "\t7", "\x007", "7\x7f", "7\x85", "7\xa0", "+7", "-7", "007", "+", "1.0"),
+    *("1e1", "1_0", "0x1", "x", "2147483647", "2147483648", "-2147483648", "9" * 19),
+    "\N{ARABIC-INDIC DIGIT SEVEN}",
 )
 ODD_DECIMALS = ("3,5", "NaN", "Infinity", "1e999", "4e0", ".5", "5.", "+2", "-1", "4d", " 4.5 ", "")
 ODD_DATES = (
@@ -20,8 +21,11 @@ ODD_DATES = (
     *("2024-01-02", "1/2/2024/9", "1/ /2024", "00001/2/2024", "12/31/9999", "", " ", "date"),
 )
 GENRES = ("Fantasy", "Fantasy", "Drama", "Drama", "War", "Noir", " Drama", "fantasy", "Fantasy ", "")
-TEXTS = ("a", "B", "b", "a b", "a,b", " a", "a ", " ", '"q', "é", "é", "～", "\U0001f600")
-WORDS = ("ve", "ve", "ve", "", "", "elm", "Elm", "a\tb", "(x,1)", " ", "～", "\U0001f600")
+
+# Two forms of one letter, and two characters that UTF-8 and UTF-16 put in opposite orders.
+UNICODE = ("\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}")
+TEXTS = ("a", "B", "b", "a b", "a,b", " a", "a ", " ", '"q', *UNICODE)
+WORDS = ("ve", "ve", "ve", "", "", "elm", "Elm", "a\tb", "(x,1)", "\xa0", *UNICODE)
 
 # The weeks of the deliveries and the ratings both span a change to daylight saving time.
 WEEKS = 11

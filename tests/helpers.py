@@ -1,15 +1,18 @@
 """Comparing results, and building small inputs."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.sources import files
 from tallymill.sources.tables import LINE_SCHEMA, SCHEMAS, literal_table, table_path
 
 FIRST_ARRIVAL = datetime(2024, 1, 8, 6)
@@ -106,3 +109,22 @@ def read_report(folder):
 def physical_plan(rows):
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(after_marker=False):
+    """Expect the block to be killed just before, or just after, a store's commit takes effect."""
+    create_marker = files.create_marker
+
+    def stop(spark, path):
+        if after_marker:
+            create_marker(spark, path)
+        raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(files, "create_marker", stop)
+        yield
