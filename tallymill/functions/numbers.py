@@ -12,25 +12,25 @@ COMPARED_DECIMALS = 9
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def _parsed(text: Column, form: str, data_type: str, padded: bool) -> Column:
+def _has_form(text: Column, form: str, padded: bool) -> Column:
     margin = _PADDING if padded else ""
-    return F.when(text.rlike(rf"\A{margin}{form}{margin}\z"), text.try_cast(data_type))
+    return text.rlike(rf"\A{margin}{form}{margin}\z")
 
 
 def int32(text: Column, *, padded: bool = True) -> Column:
     """Optionally signed ASCII digits as an int; null for anything else or beyond 32 bits."""
-    return _parsed(text, _INTEGER, "int", padded)
+    return F.when(_has_form(text, _INTEGER, padded), text.try_cast("int"))
 
 
 def digits(text: Column, most: int = 18, *, padded: bool = True) -> Column:
     """One to ``most`` ASCII digits without a sign as a bigint; null for anything else."""
-    return _parsed(text, f"[0-9]{{1,{most}}}", "bigint", padded)
+    return F.when(_has_form(text, f"[0-9]{{1,{most}}}", padded), text.try_cast("bigint"))
 
 
 def finite_decimal(text: Column) -> Column:
     """A possibly padded decimal number as a double; null for ``3,5``, ``NaN`` or ``1e999``."""
-    value = _parsed(text, _DECIMAL, "double", padded=True)
-    return F.when(F.abs(value) < float("inf"), value)
+    value = text.try_cast("double")
+    return F.when(_has_form(text, _DECIMAL, padded=True) & (F.abs(value) < float("inf")), value)
 
 
 def comparable(value: Column | str) -> Column:

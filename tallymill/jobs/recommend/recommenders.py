@@ -15,7 +15,7 @@ from tallymill.jobs.recommend.similarity import movie_neighbours
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordered import ordered_window
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.skew import count_up
+from tallymill.operators.skew import count_up, per_group
 from tallymill.plans.workspace import materialize, materialize_counting
 from tallymill.sinks.store import Table, TableStore
 from tallymill.sinks.tables import write_table
@@ -24,17 +24,31 @@ _NEIGHBOURS = Table("neighbours", "movie_id bigint, neighbour bigint, score doub
 _CHART = Table("chart", "rank bigint, movie_id bigint, score double")
 
 
-def _votes(choices: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """One row of ``score`` for each neighbour of each movie that a user chose."""
-    joined = lookup_join(choices, neighbours, "movie_id")
-    return joined.selectExpr("user_id", "neighbour AS movie_id", "score")
+def _ballots(choices: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each movie that a user chose, the ``votes`` that it casts for its few neighbours."""
+    vote = F.struct(F.col("neighbour").alias("movie_id"), "score")
+    lists = materialize(neighbours.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
+    return lookup_join(choices, lists, "movie_id").select("user_id", "votes")
 
 
-def _best_unseen(votes: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _single_votes(scores: DataFrame) -> DataFrame:
+    return scores.select("user_id", F.array(F.struct("movie_id", "score")).alias("votes"))
+
+
+def _best_unseen(ballots: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` movies with the greatest summed score among those not ``seen``."""
-    scores = votes.groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"))
-    unseen = scores.join(seen, ["user_id", "movie_id"], "anti")
-    return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+
+    def tally(cast: DataFrame) -> DataFrame:
+        scores = (
+            cast.select("user_id", F.inline("votes"))
+            .groupBy("user_id", "movie_id")
+            .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL)").alias("seen"))
+        )
+        unseen = scores.where("NOT seen").drop("seen")
+        return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+
+    vetoes = _single_votes(seen.withColumn("score", F.lit(None)))
+    return per_group(ballots.union(vetoes), "user_id", tally)
 
 
 def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
@@ -45,7 +59,7 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int =
     """
     liked = materialize(liked_movies(ratings))
     closest = movie_neighbours(liked, neighbours).withColumnRenamed("overlap", "score")
-    return _best_unseen(_votes(liked, materialize(closest)), seen_movies(ratings), k)
+    return _best_unseen(_ballots(liked, closest), seen_movies(ratings), k)
 
 
 @dataclass(frozen=True)
@@ -81,8 +95,7 @@ class NextMovieModel:
         # Among the first n + k movies of the chart, at least k are new to a user who has seen n.
         depths = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
         popular = lookup_join(count_up(depths, "depth", "rank"), self.chart, "rank")
-        votes = _votes(seen, self.neighbours).union(popular.select("user_id", "movie_id", "score"))
-        return _best_unseen(votes, seen, k)
+        return _best_unseen(_ballots(seen, self.neighbours).union(_single_votes(popular)), seen, k)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version under the path."""

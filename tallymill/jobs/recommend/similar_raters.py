@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.ratings.records import seen_movies
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.overlaps import item_overlaps
+from tallymill.operators.skew import per_group
 from tallymill.plans.workspace import materialize, materialize_counting
 
 # About how similar two unrelated users are, through the movies that everybody has seen.
@@ -62,7 +63,8 @@ def similar_raters(
         seen.groupBy("user_id").count().where(F.col("count") >= min_movies)
     )
     seen = materialize(lookup_join(seen, sizes, "user_id", "semi"))
-    buckets = materialize(_buckets(seen, *banding(user_count, threshold, miss_rate)))
+    bands, length = banding(user_count, threshold, miss_rate)
+    buckets = materialize(per_group(seen, "user_id", lambda rows: _buckets(rows, bands, length)))
     candidates = item_overlaps(buckets, "bucket", "user_id", min_common=1)
     candidates = candidates.selectExpr("item AS user_a", "other_item AS user_b")
     for user, size in (("user_a", "size_a"), ("user_b", "size_b")):

@@ -11,20 +11,19 @@ from tallymill.sources.lines import ParsedLines, any_null, field, parse_lines
 
 def parse_trips(lines: DataFrame) -> ParsedLines:
     """Read trip lines whose date really exists, skipping empty fields and trimming the others."""
-    date_parts = nonempty_fields(trimmed(field(1)), "/")
-    month, day, year = (int32(F.get(date_parts, position)) for position in range(3))
     return parse_lines(
         lines,
         nonempty_fields("line", ","),
         columns={
             "region_code": trimmed(field(0)),
-            "report_date": calendar_date(year, month, day),
+            "_date_parts": nonempty_fields(trimmed(field(1)), "/"),
+            "_month": int32(F.get("_date_parts", 0)),
+            "_day": int32(F.get("_date_parts", 1)),
+            "_year": int32(F.get("_date_parts", 2)),
+            "report_date": calendar_date(F.col("_year"), F.col("_month"), F.col("_day")),
             "vehicles": int32(field(2)),
             "trips": int32(field(3)),
             "_last_field": field(3),
-            "_month": month,
-            "_day": day,
-            "_year": year,
         },
         faults={
             "too_few_fields": any_null("_last_field"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import hot_keys
+from tallymill.operators.skew import split_by_size
 from tallymill.plans.sizing import shuffle_width
 from tallymill.plans.workspace import materialize
 
@@ -68,14 +68,9 @@ def ordered_window(
     outputs = _Outputs(number, running or {}, totals or {}, previous or {}, following or {})
     if not keys:
         return _in_slices(rows, keys, order, outputs)
-    plain = outputs.over(Window.partitionBy(*keys).orderBy(*order))
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.withColumns(plain)
-    hot = hot.select(F.struct(*keys).alias("_group"))
-    is_hot = F.struct(*keys) == F.col("_group")
-    large = _in_slices(rows.join(hot, is_hot, "semi"), keys, order, outputs)
-    return rows.join(hot, is_hot, "anti").withColumns(plain).unionByName(large)
+    small, large = split_by_size(rows, keys)
+    result = small.withColumns(outputs.over(Window.partitionBy(*keys).orderBy(*order)))
+    return result if large is None else result.unionByName(_in_slices(large, keys, order, outputs))
 
 
 def _cut_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding the keys that are too heavy for one task, and cutting their rows into slices."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -88,3 +88,25 @@ def count_up(rows: DataFrame, limit: str, number: str) -> DataFrame:
     run = F.sequence("_start", F.least(F.col("_start") + step - 1, limit))
     spread = starts.repartition(shuffle_width(rows.sparkSession), *starts.columns)
     return spread.select(*rows.columns, F.explode(run).alias(number))
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the hot groups if there are any."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    # Structs compare equal where their fields are both null.
+    hot = hot.select(F.struct(*keys).alias("_group"))
+    is_hot = F.struct(*keys) == F.col("_group")
+    return rows.join(hot, is_hot, "anti"), rows.join(hot, is_hot, "semi")
+
+
+def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` that multiplies the rows of each key and then reduces them within that key.
+
+    Groups that fit a task are brought together first, while they are still small, so that the
+    multiplied rows are never shuffled. Hot groups stay spread out and take the ordinary shuffles.
+    """
+    small, large = split_by_size(rows, [key])
+    result = work(small.repartition(shuffle_width(rows.sparkSession), key))
+    return result if large is None else result.unionByName(work(large))

@@ -79,17 +79,17 @@ def parse_lines(
     Args:
         lines: rows with a ``line`` column.
         split: cuts ``line`` into an array of fields.
-        columns: the typed columns, built from ``field`` and ``fields``. Those whose name starts
-            with an underscore serve only the faults and are dropped.
+        columns: the typed columns, built from ``field``, ``fields`` and the columns before them.
+            Those whose name starts with an underscore are steps on the way, and are dropped.
         faults: reasons to reject a line, as conditions on the typed columns; the first one wins.
     """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
+    typed = (value.alias(name) for name, value in columns.items())
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
-    # Through a plain projection, each later filter would be pushed down with its own copy of the
-    # split and the patterns. A one-row generator makes Spark parse a line only once.
+    # Each later filter would be pushed below the projection with its own copy of the split and the
+    # patterns. It cannot pass a one-row generator, so Spark parses a line only once.
     parsed = (
-        lines.withColumn("fields", split)
-        .select(*lines.columns, F.inline(F.array(record)))
+        lines.select(*lines.columns, split.alias("fields"), *typed)
+        .select(*lines.columns, F.inline(F.array(F.struct(*columns))))
         .withColumn("reason", reason)
     )
     helpers = [name for name in columns if name.startswith("_")]

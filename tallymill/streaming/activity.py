@@ -1,67 +1,84 @@
-"""Ratings grouped by when they were made: sliding windows per movie and sessions per user.
+"""Ratings grouped by when they were made: sliding windows per movie and sessions per user."""
 
-Both jobs need the ratings in the order of ``received_at``. They append a group once the watermark
-shows that it is complete and then forget it, so their state covers only the last few days.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.functions.dates import seconds_between, to_instant, to_utc_clock
-from tallymill.jobs.ratings.records import counted_ratings
+from tallymill.functions.dates import seconds_between, to_instant
+from tallymill.jobs.ratings.records import rating_totals
+from tallymill.plans.workspace import materialize_measuring
+from tallymill.sinks.store import Table
 from tallymill.streaming.job import StreamJob
 
 # How far a rating's own time may lie from its receipt, either way, for it to count as timely.
 TOLERANCE_SECONDS = 24 * 60 * 60
 
+DAILY_TOTALS = Table("daily_totals", "movie_id bigint, day int, rating_count bigint, points double")
+WINDOWS = Table(
+    "windows",
+    "window_start date, movie_id bigint, rating_count bigint, mean_rating double",
+    keys=("window_start", "movie_id"),
+)
 
-def _timely(ratings: DataFrame) -> DataFrame:
-    """The timely ratings with an ``event_time`` and a watermark that can drop none of them.
 
-    One rating may be a whole tolerance early and the next a whole tolerance late, so the watermark
-    trails by a little more than twice the tolerance.
-    """
+def _timely(ratings: DataFrame) -> DataFrame:
     delay = seconds_between(F.col("rated_at"), F.col("received_at"))
-    return (
-        ratings.where(F.abs(delay) <= TOLERANCE_SECONDS)
-        .withColumn("event_time", to_instant(F.col("rated_at")))
-        .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")
-    )
+    return ratings.where(F.abs(delay) <= TOLERANCE_SECONDS)
 
 
 class RatingWindowStream(StreamJob):
-    """Counts each movie's ratings in windows of ``days`` days that start at every UTC midnight."""
+    """Keeps each movie's timely ratings in windows of ``days`` days that start every midnight.
+
+    Windows are written as soon as they have ``min_ratings`` and updated while they grow. Most never
+    get that far, so the job does not hold state per window as a sliding aggregate would. It keeps
+    totals per day, and sums up the windows that a batch touches from those.
+    """
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, min_ratings: int = 3):
         super().__init__(spark, path)
-        self.days = days
+        self.reach = days - 1
         self.min_ratings = min_ratings
 
-    def _reported(self, windows: DataFrame) -> DataFrame:
-        return windows.where(F.col("count") >= self.min_ratings).select(
-            to_utc_clock(F.col("window.start")).cast("date").alias("window_start"),
-            "movie_id",
-            F.col("count").alias("rating_count"),
-            (F.col("sum") / F.col("count")).alias("mean_rating"),
-        )
-
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = (
-            _timely(counted_ratings(source))
-            .groupBy(F.window("event_time", f"{self.days} days", "1 day"), "movie_id")
-            .agg(F.count("*").alias("count"), F.sum("rating").alias("sum"))
+        dated = _timely(source).withColumn("day", F.unix_date(F.col("rated_at").cast("date")))
+        return {"windows": self._committing(dated, self._apply)}
+
+    def _apply(self, ratings: DataFrame, version: int) -> None:
+        added, span = materialize_measuring(
+            rating_totals(ratings, "day"), first=F.min("day"), last=F.max("day")
+        )
+        first_start, last_start = F.lit(span["first"]) - self.reach, F.lit(span["last"])
+        nearby = self.store.read(DAILY_TOTALS).where(
+            F.col("day").between(first_start, last_start + self.reach)
+        )
+        windows = self._windows(added.unionByName(nearby))
+        touched = windows.where(F.col("start").between(first_start, last_start))
+        self.store.commit(append={DAILY_TOTALS: added}, upsert={WINDOWS: touched}, version=version)
+
+    def _windows(self, daily: DataFrame) -> DataFrame:
+        # A day with too few ratings around it is in no reported window, and is not copied to any.
+        around = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-self.reach, self.reach)
+        count = F.sum("rating_count")
+        return (
+            daily.withColumn("around", count.over(around))
+            .where(F.col("around") >= self.min_ratings)
+            .withColumn("start", F.explode(F.sequence(F.col("day") - self.reach, "day")))
+            .groupBy("movie_id", "start")
+            .agg(count.alias("rating_count"), (F.sum("points") / count).alias("mean_rating"))
+            .where(F.col("rating_count") >= self.min_ratings)
+            .withColumn("window_start", F.date_from_unix_date("start"))
         )
-        return {"windows": self._appending(self._reported(windows), "windows")}
 
     def result(self) -> DataFrame:
-        """The closed windows, and those still open as they stand."""
-        still_open = self._state("windows").select("key.*", "value.*")
-        return self.folder("windows").union(self._reported(still_open))
+        return self.store.read(WINDOWS)
 
 
 class RatingSessionStream(StreamJob):
-    """Groups each user's ratings into sessions that end at a pause of over ``gap_minutes``."""
+    """Groups each user's timely ratings into sessions that end at a pause of over ``gap_minutes``.
+
+    Needs the ratings in the order of ``received_at``. A session is appended to the folder
+    ``sessions`` once the watermark shows that it is complete, and is then forgotten.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
         super().__init__(spark, path)
@@ -74,8 +91,12 @@ class RatingSessionStream(StreamJob):
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        # One rating may be a whole tolerance early and the next a whole tolerance late. Trailing
+        # by a little more than both, the watermark never drops a timely rating.
         sessions = (
             _timely(source.where("user_id IS NOT NULL"))
+            .withColumn("event_time", to_instant(F.col("rated_at")))
+            .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")
             .groupBy("user_id", F.session_window("event_time", f"{self.gap_minutes} minutes"))
             .agg(
                 F.min("rated_at").alias("min"),
@@ -86,6 +107,6 @@ class RatingSessionStream(StreamJob):
         return {"sessions": self._appending(self._reported(sessions), "sessions")}
 
     def result(self) -> DataFrame:
-        """The closed sessions, and those still open as they stand."""
-        still_open = self._state("sessions").select("value.*")
-        return self.folder("sessions").union(self._reported(still_open))
+        """The closed sessions, and the open ones from the stream's state. Read it between runs."""
+        state = self.spark.read.format("statestore").load(self._checkpoint("sessions"))
+        return self.folder("sessions").union(self._reported(state.select("value.*")))

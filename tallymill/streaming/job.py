@@ -94,8 +94,3 @@ class StreamJob(ABC):
         return self._committing(
             totals, lambda batch, version: self.store.commit(upsert={table: batch}, version=version)
         )
-
-    def _state(self, name: str, **options: str) -> DataFrame:
-        """The ``key`` and ``value`` rows that a query still holds. Read them between runs."""
-        reader = self.spark.read.format("statestore").options(**options)
-        return reader.load(self._checkpoint(name))

@@ -1,6 +1,7 @@
 """Arriving products joined with arriving labels."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,56 +9,104 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import to_instant
 from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
+from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.plans.parallel import run_together
+from tallymill.plans.workspace import materialize_measuring
+from tallymill.sinks.store import Table
+from tallymill.sources.tables import literal_table
 from tallymill.streaming.job import StreamJob
 
-_JOINED = ("product_line_id", "label_line_id", "code", "product_id", "price", "description")
+# Arrival times are kept as microseconds since 1970.
+PRODUCTS = Table(
+    "products", "product_line_id bigint, code string, product_id int, price int, product_time bigint"
+)
+LABELS = Table("labels", "label_line_id bigint, code string, description string, label_time bigint")
+CLOCK = Table("clock", "latest_time bigint")
+JOINED = Table(
+    "joined",
+    "product_line_id bigint, label_line_id bigint, code string, product_id int, price int, "
+    "description string",
+)
 
+_BEFORE_ALL_TIMES = -(2**62)
 
-def _timed(rows: DataFrame, side: str, days_later: int = 0) -> DataFrame:
-    """Give one side of the join its own line id, and an event time after its arrival."""
-    moment = to_instant(F.col("arrived_at") + timedelta(days=days_later))
-    # The files of one delivery share their time but may fall into different batches.
-    return (
-        rows.withColumn(f"{side}_time", moment)
-        .withWatermark(f"{side}_time", "1 second")
-        .withColumnRenamed("line_id", f"{side}_line_id")
-        .drop("file_name", "arrived_at")
+
+def _arrivals(rows: DataFrame, side: str) -> tuple[DataFrame, int]:
+    """One side's rows of a batch with their own line id and time, and the latest of those times."""
+    time = f"{side}_time"
+    timed = rows.withColumn(time, F.unix_micros(to_instant(F.col("arrived_at"))))
+    named = timed.withColumnRenamed("line_id", f"{side}_line_id").drop("file_name", "arrived_at")
+    computed, measured = materialize_measuring(
+        named, latest=F.coalesce(F.max(time), F.lit(_BEFORE_ALL_TIMES))
     )
+    return computed, measured["latest"]
 
 
 class ProductLabelStream(StreamJob):
-    """Pairs each product with every label of its code that comes at most ``wait_days`` after it.
+    """Pairs each product with every label of its code that comes at most ``wait`` after it.
 
-    Needs the lines in the order of ``arrived_at``. Labels are kept for good. A product is kept
-    until its wait is over, and if it has met no label by then it is written without one.
+    Needs the lines in the order of ``arrived_at``. A match is appended as soon as both sides are
+    there. A product is appended without a label once a later arrival shows that its wait is over.
+    Unreadable lines go to ``rejected``.
 
-    A stream cannot know its hot codes in advance, so each code's products are dealt over ``lanes``
-    state partitions, each with a copy of the labels. The number is fixed by the first run.
+    Spark's stream-stream join would keep all products of a hot code in one state partition. Here
+    both sides are kept as tables, so each batch can split whichever codes are hot in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, wait_days: int = 14, lanes: int = 8):
+    def __init__(self, spark: SparkSession, path: str, wait: timedelta = timedelta(days=14)):
         super().__init__(spark, path)
-        self.wait_days = wait_days
-        self.lanes = lanes
+        self.wait = wait // timedelta(microseconds=1)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        # A product's event time is the end of its wait.
-        accepted = parse_products(product_lines(source)).accepted
-        products = _timed(accepted, "product", self.wait_days).withColumn(
-            "lane", F.pmod(F.hash("product_line_id"), F.lit(self.lanes))
+        products, labels = parse_products(product_lines(source)), parse_labels(label_lines(source))
+        both = products.accepted.unionByName(labels.accepted, allowMissingColumns=True)
+        return {
+            "joined": self._committing(both, self._apply),
+            "rejected": self._appending(products.rejected.union(labels.rejected), "rejected"),
+        }
+
+    def _apply(self, rows: DataFrame, version: int) -> None:
+        is_product = F.col("product_id").isNotNull()
+        (products, product_time), (labels, label_time) = run_together(
+            self.spark,
+            partial(_arrivals, rows.where(is_product).drop("description"), "product"),
+            partial(_arrivals, rows.where(~is_product).drop("product_id", "price"), "label"),
         )
-        labels = (
-            _timed(parse_labels(label_lines(source)).accepted, "label")
-            .withColumnRenamed("code", "label_code")
-            .withColumn("label_lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        earlier = self._clock()
+        now = max(earlier, product_time, label_time)
+        waiting, all_labels = self._waiting(earlier), labels.unionByName(self.store.read(LABELS))
+
+        joined = self._matches(products, all_labels)
+        if not self.store.is_new():
+            joined = joined.unionByName(self._matches(waiting, labels))
+        expired = products.unionByName(waiting).where(F.col("product_time") < now - self.wait)
+        joined = joined.unionByName(self._unmatched(expired, all_labels), allowMissingColumns=True)
+        self.store.commit(
+            append={PRODUCTS: products, LABELS: labels, JOINED: joined},
+            replace={CLOCK: literal_table(self.spark, [(now,)], CLOCK.schema)},
+            version=version,
         )
-        matches = F.expr("code = label_code AND lane = label_lane AND label_time <= product_time")
-        joined = products.join(labels, matches, "left").select(*_JOINED)
-        return {"joined": self._appending(joined, "joined")}
+
+    def _clock(self) -> int:
+        """The latest arrival of the batches so far."""
+        return _BEFORE_ALL_TIMES if self.store.is_new() else self.store.read(CLOCK).first()[0]
+
+    def _waiting(self, now: int) -> DataFrame:
+        """The products whose wait is not over; Parquet's statistics skip the older files."""
+        return self.store.read(PRODUCTS).where(F.col("product_time") >= now - self.wait)
+
+    def _matches(self, products: DataFrame, labels: DataFrame) -> DataFrame:
+        pairs = balanced_join(products, labels, "code")
+        return pairs.where(F.col("label_time") <= F.col("product_time") + self.wait)
+
+    def _unmatched(self, products: DataFrame, labels: DataFrame) -> DataFrame:
+        first_labels = labels.groupBy("code").agg(F.min("label_time").alias("label_time"))
+        too_late = F.col("label_time") > F.col("product_time") + self.wait
+        compared = lookup_join(products, first_labels, "code", "left")
+        return compared.where(F.col("label_time").isNull() | too_late)
 
     def result(self) -> DataFrame:
-        """The written rows, and the products that are still waiting for their first label."""
-        written = self.folder("joined")
-        held = self._state("joined", joinSide="left").select("value.*")
-        waiting = held.join(written.select("product_line_id").distinct(), "product_line_id", "anti")
-        return written.unionByName(waiting, allowMissingColumns=True).select(*_JOINED)
+        """The appended rows, and the products that are still waiting for their first label."""
+        joined = self.store.read(JOINED)
+        pending = self._unmatched(self._waiting(self._clock()), self.store.read(LABELS))
+        return joined.unionByName(pending, allowMissingColumns=True).select(*joined.columns)

@@ -11,7 +11,7 @@ from tallymill.sources.tables import SCHEMAS, read_table
 from tallymill.streaming import sql
 from tallymill.streaming.activity import RatingSessionStream, RatingWindowStream
 from tallymill.streaming.intake import LateRatingStream, RatingDedupStream
-from tallymill.streaming.labelling import ProductLabelStream
+from tallymill.streaming.labelling import JOINED, ProductLabelStream
 from tallymill.streaming.matrix import MatrixProductStream
 from tallymill.streaming.payroll import DeptPayrollStream
 from tallymill.streaming.sources import replay, stream_table, stream_text_files
@@ -77,6 +77,8 @@ def rating(rated_at, delay=timedelta(0), mark=4.0):
             (GenreLeaderboardStream, "ratings", sql.FANTASY_LEADERBOARD),
             (RatingDedupStream, "ratings", sql.RATING_EVENTS),
             (LateRatingStream, "ratings", sql.RATING_DELAYS),
+            (RatingWindowStream, "ratings", sql.RATING_WINDOWS),
+            (ProductLabelStream, "relation_lines", sql.LABELLED_PRODUCTS),
             (DeptPayrollStream, "employee_lines", sql.DEPT_PAYROLL),
             (MatrixProductStream, "matrix_lines", sql.NONZERO_PRODUCT),
         ]
@@ -146,14 +148,15 @@ def test_a_late_row_joins_two_sessions_which_are_written_once_closed(spark, tmp_
     assert_same_rows(job.result(), [joined, *still_open])
 
 
-def test_windows_are_written_as_they_close_and_take_late_rows_until_then(spark, tmp_path):
+def test_windows_are_written_once_full_enough_and_updated_by_late_rows(spark, tmp_path):
     day = timedelta(days=1)
     feed = Feed(spark, tmp_path, "ratings", RatingWindowStream)
-    feed.deliver([rating(NOON), rating(NOON), (1, 8, 4.0, NOON + 2 * day, NOON + day)])
-    job = feed.deliver([rating(NOON, day, mark=1.0), (1, 8, 4.0, NOON + 5 * day, NOON + 5 * day)])
-    windows = [(date(2023, 4, 25) + number * day, 7, 3, 3.0) for number in range(7)]
-    assert_same_rows(job.folder("windows"), windows[:3])
-    assert_same_rows(job.result(), windows)
+    job = feed.deliver([rating(NOON), rating(NOON), rating(NOON + 2 * day, -day)])
+    starts = [date(2023, 4, 25) + number * day for number in range(7)]
+    assert_same_rows(job.result(), [(start, 7, 3, 4.0) for start in starts[2:]])
+    job = feed.deliver([rating(NOON, day, mark=1.0), rating(NOON, 2 * day)])
+    windows = [(start, 7, 3, 3.0) for start in starts[:2]]
+    assert_same_rows(job.result(), windows + [(start, 7, 4, 3.25) for start in starts[2:]])
 
 
 def test_a_product_waits_two_weeks_for_labels(spark, tmp_path):
@@ -168,7 +171,7 @@ def test_a_product_waits_two_weeks_for_labels(spark, tmp_path):
     job = feed.deliver(labels + products)
     written = [(1, 5, "S"), (2, None, None), (7, 3, "O")]
     columns = ("product_line_id", "label_line_id", "description")
-    assert_same_rows(job.folder("joined").select(*columns), written)
+    assert_same_rows(job.store.read(JOINED).select(*columns), written)
     assert_same_rows(job.result().select(*columns), [*written, (8, None, None)])
 
 
