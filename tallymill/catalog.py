@@ -15,7 +15,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""
     packages = [entry.name for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")]
-    modules = [importlib.import_module(f"{name}.queries") for name in (*packages, streaming.__name__)]
+    packages.append(streaming.__name__)
+    modules = [importlib.import_module(f"{name}.queries") for name in packages]
     return {
         name: query
         for module in modules

@@ -33,12 +33,12 @@ def finite_decimal(text: Column) -> Column:
     return F.when(_has_form(text, _DECIMAL, padded=True) & (F.abs(value) < float("inf")), value)
 
 
-def comparable(value: Column | str) -> Column:
-    """A double cut to the precision at which rankings compare.
+def comparable(value: str) -> Column:
+    """A sort key under which doubles tie if they are equal at nine decimals.
 
     The last bits of a distributed sum depend on the order of its terms; they must not decide a tie.
     """
-    return F.round(value, COMPARED_DECIMALS)
+    return F.rint(F.col(value) * 10**COMPARED_DECIMALS)
 
 
 def _or_overflow(value: Column) -> Column:

@@ -51,7 +51,8 @@ def ingest_text_files(spark: SparkSession, text_path: str, table_path: str) -> D
     )
     _require_whole(splits, known)
 
-    fresh = ordered_window(splits.join(known, "file_name", "anti"), [], order, running={"n": "lines"})
+    unknown = splits.join(known, "file_name", "anti")
+    fresh = ordered_window(unknown, [], order, running={"n": "lines"})
     shifts = materialize(fresh.selectExpr("split", "n - end AS shift"))
     line_id = measured["last_line_id"] + F.col("position") + F.col("shift")
     lines = lookup_join(text, shifts, "split").select(

@@ -15,7 +15,7 @@ from tallymill.sources.lines import LineSource, read_lines
 
 
 def top_salaries(records: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` distinct records with the highest salaries, so that a resent line takes one place."""
+    """The ``k`` distinct records with the highest salaries; a resent line takes only one place."""
     order = [F.desc("salary"), "emp_id", "dept_id", "emp_info"]
     return top_k(records.select(*RECORD).distinct(), order, k)
 

@@ -32,7 +32,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     with (
         fixed_partitioning(links.sparkSession, link_count + node_count),
-        repeated_join(flows, "node") as by_source,
+        repeated_join(flows, "node", "target") as by_source,
     ):
         for _ in range(iterations):
             received, measured = checkpoint_measuring(

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.records import link_ends
 from tallymill.operators.joins import lookup_join, repeated_join
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import checkpoint_measuring, materialize_counting, materialize_measuring
+from tallymill.plans.workspace import (
+    checkpoint_measuring,
+    materialize_counting,
+    materialize_measuring,
+)
 from tallymill.sources.tables import literal_table
 
 # Most graphs are done within this many steps. For one that is not, it pays to shorten its chains.
@@ -16,17 +20,20 @@ _STEPS_BEFORE_SHORTCUTS = 16
 def _relax(
     links: DataFrame, link_count: int, routes: DataFrame, max_steps: int
 ) -> tuple[DataFrame, bool]:
-    """Extend ``improved`` routes by a link at a time; also says whether none can improve further."""
+    """Extend ``improved`` routes by a link at a time, and say whether they are final."""
     incoming = links.selectExpr("target AS node", "source", "weight", "length")
     # On a tie the known route, which is not flagged, stands.
     best = F.min(F.struct("distance", "hops", "improved")).alias("best")
     with (
         fixed_partitioning(links.sparkSession, link_count),
-        repeated_join(incoming, "node") as by_target,
+        repeated_join(incoming, "node", "source") as by_target,
     ):
         for _ in range(max_steps):
             offers = by_target.join(routes.where("improved")).selectExpr(
-                "source AS node", "distance + weight AS distance", "hops + length AS hops", "improved"
+                "source AS node",
+                "distance + weight AS distance",
+                "hops + length AS hops",
+                "improved",
             )
             candidates = routes.withColumn("improved", F.lit(False)).unionByName(offers)
             routes, measured = checkpoint_measuring(

@@ -16,7 +16,8 @@ def _with_response(state: DataFrame, neighbours: RepeatedJoin) -> DataFrame:
     """Add ``response``: the system's matrix applied to the vector of corrections."""
     corrections = state.selectExpr("node", f"{_CORRECTION} AS pull")
     pulls = neighbours.join(corrections).selectExpr("neighbour AS node", "-pull AS response")
-    rows = state.selectExpr("*", "residual AS response").unionByName(pulls, allowMissingColumns=True)
+    own = state.selectExpr("*", "residual AS response")
+    rows = own.unionByName(pulls, allowMissingColumns=True)
     sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != "node")
     return rows.groupBy("node").agg(*sums)
 
@@ -64,7 +65,7 @@ def smooth_over_graph(
     }
     with (
         fixed_partitioning(links.sparkSession, contact_count),
-        repeated_join(touching.where("node <> neighbour"), "node") as neighbours,
+        repeated_join(touching.where("node <> neighbour"), "node", "neighbour") as neighbours,
     ):
         energy, length = float("inf"), 1.0
         for _ in range(max_steps):

@@ -14,7 +14,9 @@ from tallymill.sources.lines import read_lines
 PRODUCT_MATRIX = "matrix_c"
 
 
-def publish_matrix_product(lines: DataFrame, output_path: str, *, strict: bool = False) -> DataFrame:
+def publish_matrix_product(
+    lines: DataFrame, output_path: str, *, strict: bool = False
+) -> DataFrame:
     """Multiply the two matrices whose cells are among the lines, and write the product as text."""
     parsed = parse_cells(lines)
     product = multiply(
@@ -25,7 +27,12 @@ def publish_matrix_product(lines: DataFrame, output_path: str, *, strict: bool =
 
 
 def write_matrix_product(
-    spark: SparkSession, first_path: str, second_path: str, output_path: str, *, strict: bool = False
+    spark: SparkSession,
+    first_path: str,
+    second_path: str,
+    output_path: str,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Multiply ``matrix_a`` by ``matrix_b``, given as text files of cells.
 

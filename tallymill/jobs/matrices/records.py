@@ -36,4 +36,5 @@ def named_matrix(cells: DataFrame, name: str) -> DataFrame:
 
 def named_vector(cells: DataFrame, name: str = VECTOR) -> DataFrame:
     """The row sums of the complete cells with exactly this name: ``row_idx``, ``cell_value``."""
-    return _complete_cells(cells, name).groupBy("row_idx").agg(F.sum("cell_value").alias("cell_value"))
+    rows = _complete_cells(cells, name).groupBy("row_idx")
+    return rows.agg(F.sum("cell_value").alias("cell_value"))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import comparable
 from tallymill.functions.text import formatted, has_fields, split_fields, trimmed
-from tallymill.jobs.movies.records import FANTASY, SEPARATOR, lists_genre, movie_lines, parse_listings
+from tallymill.jobs.movies.records import (
+    FANTASY,
+    SEPARATOR,
+    lists_genre,
+    movie_lines,
+    parse_listings,
+)
 from tallymill.jobs.ratings.records import parse_marks, rating_lines
 from tallymill.operators.ranking import top_k
 from tallymill.sinks.quarantine import fail_on_rejects

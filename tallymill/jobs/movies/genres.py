@@ -44,7 +44,10 @@ def genre_decade_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     year = F.regexp_extract(trimmed("title"), r"\(([0-9]{4})\)\z", 1).try_cast("int")
     entries = movies.join(rating_totals(ratings), "movie_id", "left").select(
-        _each_genre_and_all(genre_set()), (year - year % 10).alias("decade"), "rating_count", "points"
+        _each_genre_and_all(genre_set()),
+        (year - year % 10).alias("decade"),
+        "rating_count",
+        "points",
     )
     groups = entries.groupingSets([("genre", "decade"), ("genre",)], "genre", "decade").agg(
         (F.grouping("decade") == 0).alias("by_decade"),
@@ -105,7 +108,7 @@ def genre_monthly_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     return (
         monthly.where("genre IS NOT NULL")
-        .join(F.broadcast(totals), "month_start")
+        .join(totals, "month_start")
         .select(
             *monthly.columns,
             (F.col("rating_count") / F.col("total")).alias("share"),

@@ -67,7 +67,8 @@ _CUBE_MEASURES = """
 GENRE_DECADE_CUBE = rf"""
     WITH rated AS (
         SELECT movie_id, rating, 10 * (
-            TRY_CAST(regexp_extract({trimmed("title")}, '\((\d\d\d\d)\)$', 1) AS INT) // 10) AS decade
+            TRY_CAST(regexp_extract({trimmed("title")}, '\((\d\d\d\d)\)$', 1) AS INT) // 10
+        ) AS decade
         FROM movies LEFT JOIN ({COUNTED_RATINGS}) USING (movie_id)
     ), tagged AS (FROM rated JOIN ({MOVIE_GENRES}) USING (movie_id))
     SELECT 'genre_decade' AS grain, genre, decade, {_CUBE_MEASURES} FROM tagged GROUP BY ALL

@@ -16,7 +16,7 @@ def tagged_rows(lines: DataFrame) -> DataFrame:
     """All readable products and labels in one relation, told apart by ``source_tag``."""
     relations = Relations.from_mixed_lines(lines)
     sides = {PRODUCT_TAG: relations.products, LABEL_TAG: relations.labels}
-    return tagged_union("source_tag", sides)
+    return tagged_union("source_tag", sides).drop("product_origin", "label_origin")
 
 
 def code_sequences(lines: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ def _described_line() -> Column:
     return formatted("{}\t{} {}", "product_id", "price", "description")
 
 
+def _joined(relations: Relations, how: str) -> DataFrame:
+    return balanced_join(relations.products, relations.labels, "code", how).select(*_CODE_ORDER)
+
+
 def write_code_joins(
     spark: SparkSession,
     product_source: LineSource,
@@ -57,7 +61,7 @@ def write_code_joins(
     }
     for report in reports.values():
         report.check(relations.rejected)
-    full_join = balanced_join(relations.products, relations.labels, "code", "full")
+    full_join = _joined(relations, "full")
     full_join = compute_screened(full_join, relations.rejected, output_prefix, strict=strict)
     joins = {kind: full_join.where(belongs) for kind, (_, belongs) in _JOIN_KINDS.items()}
     run_together(spark, *(partial(reports[kind].write, rows) for kind, rows in joins.items()))
@@ -80,7 +84,7 @@ def write_product_lookup(
     """
     relations = Relations.from_mixed_lines(read_lines(spark, source))
     described = described_products(relations.products, relations.labels)
-    result = described.withColumn("out_line", _described_line())
+    result = described.select(*_CODE_ORDER, _described_line().alias("out_line"))
     report = TextReport(output_path, order=_CODE_ORDER, replace=True)
     return report.publish(result, relations.rejected, strict=strict).drop("code")
 
@@ -94,7 +98,6 @@ def write_sorted_join(
     Unreadable lines are quarantined, or with ``strict`` fail the job.
     """
     relations = Relations.from_mixed_lines(read_lines(spark, source))
-    matches = balanced_join(relations.products, relations.labels, "code")
-    result = matches.withColumn("out_line", _described_line())
+    result = _joined(relations, "inner").withColumn("out_line", _described_line())
     report = TextReport(output_path, order=_CODE_ORDER, replace=True)
     return report.publish(result, relations.rejected, strict=strict)

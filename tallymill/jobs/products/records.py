@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import int32
 from tallymill.functions.text import nonempty_fields, trimmed
@@ -46,9 +47,17 @@ def parse_labels(lines: DataFrame, *, trim: bool = True) -> ParsedLines:
     )
 
 
+def _with_origin(records: DataFrame, origin: str, *own_fields: str) -> DataFrame:
+    return records.select(*own_fields, F.hash(*records.drop(*own_fields).columns).alias(origin))
+
+
 @dataclass(frozen=True)
 class Relations:
-    """Readable products and labels, reduced to their own fields, and the rejects of both."""
+    """Readable products and labels, and the rejects of both.
+
+    Each side keeps its own fields and, as ``product_origin`` or ``label_origin``, a hash of where
+    the line came from, by which a join can deal the copies of one line to different tasks.
+    """
 
     products: DataFrame
     labels: DataFrame
@@ -58,8 +67,8 @@ class Relations:
     def of(cls, products: ParsedLines, labels: ParsedLines) -> "Relations":
         """Combine the two parsed sides."""
         return cls(
-            products.accepted.select("code", "product_id", "price"),
-            labels.accepted.select("code", "description"),
+            _with_origin(products.accepted, "product_origin", "code", "product_id", "price"),
+            _with_origin(labels.accepted, "label_origin", "code", "description"),
             products.rejected.unionByName(labels.rejected, allowMissingColumns=True),
         )
 

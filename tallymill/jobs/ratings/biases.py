@@ -11,10 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.ratings.records import HIGHEST_RATING, LOWEST_RATING, counted_ratings
+from tallymill.jobs.ratings.records import (
+    HIGHEST_RATING,
+    LOWEST_RATING,
+    counted_ratings,
+    rating_totals,
+)
 from tallymill.operators.joins import lookup_join, repeated_join, tagged_union
 from tallymill.plans.sizing import fixed_partitioning
-from tallymill.plans.workspace import checkpoint
+from tallymill.plans.workspace import checkpoint, materialize_measuring
 from tallymill.sinks.store import Table, TableStore
 from tallymill.sources.tables import literal_table
 
@@ -42,18 +47,21 @@ class BiasModel:
         """
         if iterations < 1:
             raise ValueError("at least one iteration is needed")
-        rows = counted_ratings(ratings, "user_id").select("user_id", "movie_id", "rating")
+        count = F.sum("pair_count")
         midpoint = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
-        row_count, mean = rows.agg(F.count("*"), F.coalesce(F.avg("rating"), midpoint)).first()
-        unexplained = F.sum(F.col("rating") - mean - F.col("bias"))
-        fitted = (
-            F.count("*").alias("rating_count"),
-            (unexplained / (F.count("*") + damping)).alias("bias"),
+        totals = rating_totals(ratings.dropna(subset=["user_id"]), "user_id")
+        rows, measured = materialize_measuring(
+            totals.withColumnRenamed("rating_count", "pair_count"),
+            pairs=F.count("*"),
+            mean=F.coalesce(F.sum("points") / count, midpoint),
         )
+        mean = measured["mean"]
+        unexplained = F.sum(F.col("points") - F.col("pair_count") * (mean + F.col("bias")))
+        fitted = count.alias("rating_count"), (unexplained / (count + damping)).alias("bias")
         with (
-            fixed_partitioning(ratings.sparkSession, row_count),
-            repeated_join(rows, "movie_id") as by_movie,
-            repeated_join(rows, "user_id") as by_user,
+            fixed_partitioning(ratings.sparkSession, measured["pairs"]),
+            repeated_join(rows, "movie_id", "user_id") as by_movie,
+            repeated_join(rows, "user_id", "movie_id") as by_user,
         ):
             with_user_bias = rows.withColumn("bias", F.lit(0.0))
             for remaining in reversed(range(iterations)):
@@ -104,5 +112,6 @@ def backtest_rating_predictions(ratings: DataFrame, model_path: str, cutoff: dat
     usable = counted_ratings(ratings, "user_id", "rated_at")
     earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
     BiasModel.fit(usable.where(earlier), iterations=3, damping=2.0).save(spark, model_path)
-    later = usable.where(~earlier).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("actual"))
+    actual = F.avg("rating").alias("actual")
+    later = usable.where(~earlier).groupBy("user_id", "movie_id").agg(actual)
     return BiasModel.load(spark, model_path).predict(later)

@@ -47,7 +47,8 @@ RATING_SEQUENCES = f"""
            avg(rating) OVER w AS running_mean
     {COUNTED_RATINGS} AND rated_at IS NOT NULL
     WINDOW w AS (
-        PARTITION BY movie_id ORDER BY rated_at, user_id NULLS LAST, rating ROWS UNBOUNDED PRECEDING)
+        PARTITION BY movie_id ORDER BY rated_at, user_id NULLS LAST, rating ROWS UNBOUNDED PRECEDING
+    )
 """
 
 RATING_MISMATCHES = f"""

@@ -1,7 +1,7 @@
 """Pairs and triples of movies that many users have all rated.
 
 A set can be frequent only if its subsets are, so each size is counted among the survivors of the
-size before: pairs among frequent movies, and triples among frequent pairs with the same first movie.
+size before: pairs among frequent movies, and triples among frequent pairs that start alike.
 """
 
 import math

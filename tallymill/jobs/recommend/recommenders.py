@@ -111,7 +111,7 @@ class NextMovieModel:
 def write_learned_recommendations(
     ratings: DataFrame, model_path: str, output_path: str, cutoff: date, k: int = 10
 ) -> DataFrame:
-    """Learn from the ratings made before a date, save the model, and write each user's next movies."""
+    """Learn from the ratings before a date, save the model, and write each user's next movies."""
     spark = ratings.sparkSession
     earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
     seen = seen_movies(counted_ratings(ratings).where(earlier))

@@ -34,11 +34,12 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> Data
     pairs = item_overlaps(scaled, "user_id", "movie_id", min_common, weight="entry")
     pairs = pairs.toDF("movie_id", "other_movie_id", "common_raters", "similarity")
     order = [comparable("similarity").desc(), "other_movie_id"]
-    return top_per_group(both_directions(pairs, "movie_id", "other_movie_id"), ["movie_id"], order, k)
+    mutual = both_directions(pairs, "movie_id", "other_movie_id")
+    return top_per_group(mutual, ["movie_id"], order, k)
 
 
 def movie_neighbours(choices: DataFrame, k: int, min_overlap: int = 2) -> DataFrame:
-    """For each movie, the ``k`` others that most of its users chose too: ``neighbour``, ``overlap``.
+    """Each movie's ``k`` others that most of its users chose too, as ``neighbour``, ``overlap``.
 
     ``choices`` holds distinct users and movies, and should be materialized.
     """

@@ -24,7 +24,8 @@ def _fit(history: DataFrame, start: Column, min_days: int) -> DataFrame:
         .withColumn("ratio", F.when(F.abs(ratio - 1) <= _ORDINARY_SWING, ratio))
     )
     week = [
-        F.coalesce(F.max(F.when(weekday == day, F.col("usual"))), F.avg("usual")) for day in range(7)
+        F.coalesce(F.max(F.when(weekday == day, F.col("usual"))), F.avg("usual"))
+        for day in range(7)
     ]
     models = days.groupBy("region_code").agg(
         F.count("*").alias("days"),

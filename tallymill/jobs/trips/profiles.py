@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.jobs.trips.records import daily_trips
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_k
 from tallymill.plans.parallel import run_together
 from tallymill.plans.workspace import materialize
@@ -64,6 +65,4 @@ def cluster_regions(
     )
     numbered = top_k(groups, ["first_region"], clusters).withColumnRenamed("place", "cluster_no")
     written = write_table(numbered, output_path)
-    return assigned.join(F.broadcast(written), "group").select(
-        "region_code", "profile", "cluster_no"
-    )
+    return lookup_join(assigned, written, "group").select("region_code", "profile", "cluster_no")

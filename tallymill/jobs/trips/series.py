@@ -42,11 +42,11 @@ def day_anomalies(reports: DataFrame, spreads: float = 5, min_days: int = 8) ->
 
     The usual value is the median, and the spread the median distance from it, so that outliers do
     not widen the band that is meant to catch them. Weekdays with too few days or no spread at all
-    are not judged.
+    are skipped.
     """
     peers = Window.partitionBy("region_code", "day_label")
     distance = F.abs(F.col("trips") - F.col("usual_trips"))
-    judged = (
+    compared = (
         daily_trips(reports)
         .withColumn("day_label", day_label("report_date"))
         .withColumn("days", F.count("*").over(peers))
@@ -54,6 +54,6 @@ def day_anomalies(reports: DataFrame, spreads: float = 5, min_days: int = 8) ->
         .withColumn("spread", F.median(distance).over(peers))
         .where((F.col("days") >= min_days) & (F.col("spread") > 0))
     )
-    return judged.where(distance > spreads * F.col("spread")).select(
+    return compared.where(distance > spreads * F.col("spread")).select(
         "region_code", "report_date", "day_label", "trips", "usual_trips", "spread"
     )

@@ -39,7 +39,7 @@ class VideoRatingModel:
 
     @classmethod
     def fit(cls, videos: DataFrame, damping: float = 1.0) -> "VideoRatingModel":
-        """Learn from rated videos. ``damping`` is how many neutral videos each effect starts with."""
+        """Learn from rated videos. Each effect starts out with ``damping`` neutral videos."""
         model = cls(_fit_line(videos), {})
         for key in _EFFECTS:
             surprise = F.sum(F.col("rating") - F.col("predicted"))

@@ -13,5 +13,6 @@ def file_word_counts(lines: DataFrame) -> tuple[DataFrame, int]:
     Lines without words are counted under a null word, so that every file has a row.
     """
     mentions = lines.select("file_name", F.explode_outer(words("line")).alias("word"))
-    counts = materialize(mentions.groupBy("file_name", "word").agg(F.count("*").alias("occurrences")))
+    occurrences = F.count("*").alias("occurrences")
+    counts = materialize(mentions.groupBy("file_name", "word").agg(occurrences))
     return counts, counts.select("file_name").distinct().count()

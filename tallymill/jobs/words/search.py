@@ -12,7 +12,7 @@ from tallymill.sinks.tables import write_sorted_table
 
 
 def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
-    """Each file's ``k`` most distinctive words by tf-idf: frequent in it and rare in other files."""
+    """Each file's ``k`` most distinctive words by tf-idf: frequent in it and rare in others."""
     counts, all_files = file_word_counts(lines)
     reach = counts.groupBy("word").agg(F.count("*").alias("file_count"))
     scored = lookup_join(counts, reach, "word").withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallymill.jobs.words.records import file_word_counts
-from tallymill.operators.joins import tagged_union
+from tallymill.operators.joins import lookup_join, tagged_union
 from tallymill.operators.ranking import top_k
 from tallymill.plans.workspace import materialize, materialize_counting
 from tallymill.sources.tables import literal_table
@@ -35,7 +35,7 @@ def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataF
     """A sparse vector of word counts per file; it has at most ``size`` entries however long."""
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "occurrences"))
     entries = (
-        counts.join(F.broadcast(vocabulary), "word", "left")
+        lookup_join(counts, vocabulary, "word", "left")
         .groupBy("file_name")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )

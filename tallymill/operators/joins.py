@@ -137,14 +137,14 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
 class RepeatedJoin:
     """The large, unchanging side of a join that a loop runs again and again."""
 
-    def __init__(self, facts: DataFrame, key: str):
+    def __init__(self, facts: DataFrame, key: str, summed_by: str):
         self._key = key
         self._hot = hot_keys(facts, [key])
         self._on = [key]
         if self._hot is not None:
             facts = _sliced(facts, self._hot, key)
             self._on.append("_slice")
-        self._facts = facts.repartition(*self._on).persist()
+        self._facts = facts.repartition(*self._on).sortWithinPartitions(summed_by).persist()
 
     def join(self, state: DataFrame) -> DataFrame:
         """Inner join with one row per key. Only the state moves; the facts stay where they are."""
@@ -158,13 +158,17 @@ class RepeatedJoin:
 
 
 @contextmanager
-def repeated_join(facts: DataFrame, key: str) -> Iterator[RepeatedJoin]:
+def repeated_join(facts: DataFrame, key: str, summed_by: str) -> Iterator[RepeatedJoin]:
     """Partition and cache the facts by key, hot keys in slices, for the length of a block.
 
     Use it inside ``fixed_partitioning`` and materialize the result before the block ends. Cached
     blocks that are lost with an executor are rebuilt from the facts' lineage.
+
+    Args:
+        summed_by: the column that the joined rows are grouped by. Sorting the facts by it once
+            keeps each step's partial aggregation in the processor's cache.
     """
-    prepared = RepeatedJoin(facts, key)
+    prepared = RepeatedJoin(facts, key, summed_by)
     try:
         yield prepared
     finally:

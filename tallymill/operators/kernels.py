@@ -9,6 +9,13 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, np.ndarray]
+
+OVERLAP_SCHEMA = (
+    "item bigint, other_item bigint, common bigint, dot double, "
+    "aside_common tinyint, aside_dot double"
+)
+_SUMMED = ("common", "dot")
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,47 +30,64 @@ def _as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _add_up_pairs(terms: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _pair_terms(lists: pa.RecordBatch) -> Columns:
+    """One term of the overlap schema for each partner in each list."""
+    row = lists["partner_item"].value_parent_indices().to_numpy()
+
+    def products(name: str) -> np.ndarray:
+        return lists[name].to_numpy()[row] * lists[f"partner_{name}"].flatten().to_numpy()
+
+    aside = [products(name) for name in lists.schema.names if name.startswith("aside_")]
+    aside = np.reshape(aside, (len(aside), len(row)))
+    return {
+        "item": lists["item"].to_numpy()[row],
+        "other_item": lists["partner_item"].flatten().to_numpy(),
+        "common": np.ones(len(row), dtype=np.int64),
+        "dot": products("weight") if "weight" in lists.schema.names else np.ones(len(row)),
+        "aside_common": np.sum(~np.isnan(aside), axis=0, dtype=np.int8),
+        "aside_dot": np.nansum(aside, axis=0),
+        "whole": lists["whole"].to_numpy(zero_copy_only=False)[row],
+    }
+
+
+def _add_up_pairs(terms: Columns) -> Columns:
     """Sum ``common`` and ``dot`` per pair of items, for terms that are sorted by ``item``."""
     partners = pa.array(terms["other_item"]).dictionary_encode()
     item_no = np.cumsum(np.diff(terms["item"], prepend=terms["item"][:1]) != 0)
     pair_no = item_no * len(partners.dictionary) + partners.indices.to_numpy()
     order = np.argsort(pair_no)
     starts = np.flatnonzero(np.diff(pair_no[order], prepend=-1))
-    sums = {name: np.add.reduceat(terms[name][order], starts) for name in ("common", "dot")}
-    return {name: sums.get(name, values[order[starts]]) for name, values in terms.items()}
+    firsts = order[starts]
+    return {
+        name: np.add.reduceat(values[order], starts) if name in _SUMMED else values[firsts]
+        for name, values in terms.items()
+    }
 
 
-def _passing(pairs: dict[str, np.ndarray], finished: np.ndarray | bool) -> pa.RecordBatch:
-    wanted = finished & (pairs["common"] >= pairs["needed"])
-    return pa.record_batch({name: pairs[name][wanted] for name in pairs if name != "needed"})
+def _passing(pairs: Columns, min_common: int) -> pa.RecordBatch:
+    # A slice of an item sees only a part of each count, so it has to pass all of them on.
+    enough = pairs["common"] + pairs["aside_common"] >= min_common
+    wanted = np.flatnonzero(enough | ~pairs["whole"])
+    return pa.record_batch({name: pairs[name][wanted] for name in pairs if name != "whole"})
 
 
-def accumulate_overlaps(batches: Batches) -> Batches:
-    """Fold rows of an item and its partners, sorted by item, into the pairs that are ``needed``.
+def accumulate_overlaps(min_common: int, batches: Batches) -> Batches:
+    """Fold lists of an item's partners, sorted by item, into the pairs with enough in common.
 
     Only the last item of a batch can go on in the next one, so only its sums are carried over.
     """
     carried = None
-    for batch in batches:
-        row = batch["partners"].value_parent_indices().to_numpy()
-        if not len(row):
+    for terms in map(_pair_terms, batches):
+        if not len(terms["item"]):
             continue
-        terms = {
-            "item": batch["item"].to_numpy()[row],
-            "other_item": batch["partners"].flatten().to_numpy(),
-            "common": np.ones(len(row), dtype=np.int64),
-            "dot": batch["weight"].to_numpy()[row] * batch["partner_weights"].flatten().to_numpy(),
-            "needed": batch["needed"].to_numpy()[row],
-        }
         if carried:
             terms = {name: np.concatenate([carried[name], terms[name]]) for name in terms}
         pairs = _add_up_pairs(terms)
-        unfinished = pairs["item"] == pairs["item"][-1]
-        carried = {name: values[unfinished] for name, values in pairs.items()}
-        yield _passing(pairs, ~unfinished)
+        finished = np.searchsorted(pairs["item"], pairs["item"][-1])
+        carried = {name: values[finished:] for name, values in pairs.items()}
+        yield _passing({name: values[:finished] for name, values in pairs.items()}, min_common)
     if carried:
-        yield _passing(carried, True)
+        yield _passing(carried, min_common)
 
 
 def gram_rows(batches: Batches) -> Batches:
@@ -74,7 +98,8 @@ def gram_rows(batches: Batches) -> Batches:
         lengths = pc.list_value_length(vectors).to_numpy()
         width = max(len(gram), lengths.max(initial=0))
         dense = np.zeros((len(vectors), width))
-        dense[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(False)
+        elements = vectors.flatten().to_numpy(zero_copy_only=False)
+        dense[np.arange(width) < lengths[:, None]] = elements
         dense[~np.isfinite(dense)] = 0
         gram = np.pad(gram, (0, width - len(gram))) + dense.T @ dense
     yield pa.record_batch({"index": np.arange(len(gram)), "vector": _as_vectors(gram)})

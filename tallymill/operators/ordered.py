@@ -76,12 +76,14 @@ def ordered_window(
 def _cut_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice``, which names a stretch of one group, and the ``_position`` within it.
 
-    Spark samples the range bounds afresh on every execution, so the cut is frozen by a checkpoint.
-    The source partition comes last in the range key to spread runs of identical rows.
+    Spark samples the range bounds afresh on every execution, so the cut is written down once.
+    A serial number comes last in the range key to spread runs of identical rows. Sorting before
+    numbering gives each row the same number when a lost task is run again.
     """
     ranged = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_source")
+        rows.sortWithinPartitions(*keys, *order, *rows.columns)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_serial")
         .sortWithinPartitions(*keys, *order)
     )
     return materialize(

@@ -4,29 +4,32 @@ A self-join would turn every pair within every group into a row and shuffle it.
 sent the compact lists of its partners and adds them up where it lies, so that only the pairs that
 pass the threshold ever become rows. The result is exact for every shape of input:
 
-* a group too wide for one list is cut into several, which are spread over tasks;
-* the widest groups are not expanded at all while they are too few to make a pair pass by
-  themselves, and are only looked up for the pairs that other groups found;
+* the widest groups are not expanded at all, as long as they are too few to make a pair pass by
+  themselves; their weights ride along with each item and count for the pairs that others find;
+* any further group too wide for one list is cut into several, which are spread over tasks;
 * an item in too many groups for one task is added up in slices.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.operators import kernels
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.skew import bounded_table, hot_keys, one_slice
+from tallymill.plans.parallel import run_together
 from tallymill.plans.sizing import shuffle_width, slice_rows
 from tallymill.plans.workspace import materialize
 
-OVERLAP_SCHEMA = "item bigint, other_item bigint, common bigint, dot double"
-
 _LONGEST_LIST = 2_000
-_MOST_SET_ASIDE = 16
+
+# Each group that is set aside adds a number to every list entry.
+_MOST_SET_ASIDE = 3
 
 
 def item_overlaps(
-    rows: DataFrame, group: Column | str, item: str, min_common: int, weight: str | None = None
+    rows: DataFrame, group: str, item: str, min_common: int, weight: str | None = None
 ) -> DataFrame:
     """The pairs ``item < other_item`` that share at least ``min_common`` groups.
 
@@ -35,116 +38,100 @@ def item_overlaps(
     Args:
         rows: at most one row per group and integer item, without nulls. They are read several
             times, so materialize them beforehand.
-        weight: the column of weights; without one, each is 1.
+        weight: the column of finite weights; without one, each is 1.
     """
+    spark = rows.sparkSession
+    weights = [F.col(weight).cast("double").alias("weight")] if weight else []
     entries = rows.select(
-        (F.col(group) if isinstance(group, str) else group).alias("group"),
-        F.col(item).cast("bigint").alias("item"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        F.col(group).alias("group"), F.col(item).cast("bigint").alias("item"), *weights
     )
-    longest = min(_LONGEST_LIST, slice_rows(rows.sparkSession))
+    longest = min(_LONGEST_LIST, slice_rows(spark))
     wide = entries.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > longest)
     spare = min(min_common - 1, _MOST_SET_ASIDE)
-    widest = wide.orderBy(F.desc("size"), "group").take(spare + 1)
-
-    aside = None
+    widest, hot_items = run_together(
+        spark,
+        partial(wide.orderBy(F.desc("size"), "group").take, spare + 1),
+        partial(hot_keys, entries, ["item"]),
+    )
     if widest[:spare]:
-        groups = bounded_table(wide, widest[:spare]).select("group")
-        aside = _weights_by_item(entries.join(groups, "group", "semi"))
-        entries, wide = entries.join(groups, "group", "anti"), wide.join(groups, "group", "anti")
-    if widest[spare:]:
-        lists = _lists_of_any_groups(entries, wide, longest)
-    else:
-        lists = _lists_of_narrow_groups(entries)
+        entries = _set_aside(entries, wide, widest[:spare])
+    lists = _lists_of_any_groups(entries, wide, longest) if widest[spare:] else _lists(entries)
+    return _accumulate(lists, hot_items, min_common)
+
+
+def _attributes(entries: DataFrame) -> list[str]:
+    """What a list says about each partner: its id, its weight and those of set-aside groups."""
+    return [name for name in entries.columns if name not in ("group", "size", "part")]
 
-    if aside is None:
-        pairs = _accumulate(lists.withColumn("needed", F.lit(min_common)), entries)
-    else:
-        needed = min_common - F.coalesce(F.array_size(F.map_keys("aside")), F.lit(0))
-        lists = lookup_join(lists, aside, "item", "left").withColumn("needed", needed).drop("aside")
-        pairs = _add_set_aside(_accumulate(lists, entries), aside)
-    return pairs.where(F.col("common") >= min_common)
+
+def _set_aside(entries: DataFrame, wide: DataFrame, groups: list[Row]) -> DataFrame:
+    """Move each of the groups' weights to a column ``aside_<n>`` of its items, NaN for others."""
+    numbers = [(row.group, n) for n, row in enumerate(groups)]
+    numbered = bounded_table(wide.toDF("group", "n"), numbers)
+    weight = F.col("weight") if "weight" in entries.columns else F.lit(1.0)
+    columns = {f"aside_{n}": F.max(F.when(F.col("n") == n, weight)) for n in range(len(groups))}
+    by_item = entries.join(numbered, "group").groupBy("item")
+    aside = materialize(by_item.agg(*(value.alias(name) for name, value in columns.items())))
+    others = lookup_join(entries.join(numbered, "group", "anti"), aside, "item", "left")
+    return materialize(others.fillna(float("nan"), list(columns)))
 
 
 def _baskets(entries: DataFrame, *keys: str) -> DataFrame:
-    basket = F.sort_array(F.collect_list(F.struct("item", "weight")))
+    basket = F.sort_array(F.collect_list(F.struct(*_attributes(entries))))
     spread = entries.repartition(shuffle_width(entries.sparkSession), *keys)
     return spread.groupBy(*keys).agg(basket.alias("basket"))
 
 
-def _lists_of_narrow_groups(entries: DataFrame) -> DataFrame:
+def _lists(entries: DataFrame) -> DataFrame:
     """Each entry with the greater items of its group, for groups that fit one list."""
-    columns = _baskets(entries, "group").selectExpr("basket.item items", "basket.weight weights")
+    names = _attributes(entries)
     return (
-        columns.selectExpr("*", "posexplode(items) AS (position, item)")
-        .where("position + 1 < size(items)")
+        _baskets(entries, "group")
+        .selectExpr(*(f"basket.{name} AS all_{name}" for name in names))
+        .selectExpr("*", "explode(sequence(0, size(all_item) - 1)) AS at")
+        .where("at + 1 < size(all_item)")
         .selectExpr(
-            "item",
-            "weights[position] AS weight",
-            "slice(items, position + 2, size(items)) AS partners",
-            "slice(weights, position + 2, size(items)) AS partner_weights",
+            *(f"all_{name}[at] AS {name}" for name in names),
+            *(f"slice(all_{name}, at + 2, size(all_item)) AS partner_{name}" for name in names),
         )
     )
 
 
 def _lists_of_any_groups(entries: DataFrame, wide: DataFrame, longest: int) -> DataFrame:
     """The same, where an entry of a wide group gets one list for each part of the group."""
+    names = _attributes(entries)
     sized = materialize(lookup_join(entries, wide, "group", "left"))
-    narrow, members = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+    members = sized.where("size IS NOT NULL")
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / longest))
     parts = _baskets(members.withColumn("part", part), "group", "part")
-    greater = F.filter("basket", lambda partner: partner.item > F.col("item"))
     wide_lists = (
-        balanced_join(members.drop("size"), parts, "group")
-        .withColumn("basket", greater)
-        .selectExpr("item", "weight", "basket.item partners", "basket.weight partner_weights")
+        balanced_join(members, parts, "group")
+        .withColumn("basket", F.filter("basket", lambda partner: partner.item > F.col("item")))
+        .selectExpr(*names, *(f"basket.{name} AS partner_{name}" for name in names))
     )
-    return _lists_of_narrow_groups(narrow).unionByName(wide_lists)
+    return _lists(sized.where("size IS NULL")).unionByName(wide_lists)
 
 
-def _accumulate(lists: DataFrame, entries: DataFrame) -> DataFrame:
+def _accumulate(lists: DataFrame, hot_items: DataFrame | None, min_common: int) -> DataFrame:
     """Bring each item's lists together and add them up."""
-    hot = hot_keys(entries, ["item"])
-    keys = ["item"]
-    if hot is not None:
-        # A slice sees only a part of each count, so it has to pass all of them on.
-        lists = lists.join(hot, "item", "left").withColumns(
-            {
-                "_slice": one_slice(["partners"]),
-                "needed": F.when(F.col("_slices").isNull(), F.col("needed")).otherwise(1),
-            }
+    if hot_items is None:
+        dealt = lists.withColumns({"slice": F.lit(0), "whole": F.lit(True)})
+    else:
+        dealt = lists.join(hot_items, "item", "left").withColumns(
+            {"slice": one_slice(["partner_item"]), "whole": F.col("_slices").isNull()}
         )
-        keys.append("_slice")
     pairs = (
-        lists.repartition(shuffle_width(lists.sparkSession), *keys)
+        dealt.repartition(shuffle_width(lists.sparkSession), "item", "slice")
         .sortWithinPartitions("item")
-        .select("item", "weight", "partners", "partner_weights", "needed")
-        .mapInArrow(kernels.accumulate_overlaps, OVERLAP_SCHEMA)
-    )
-    if hot is None:
-        return pairs
-    return pairs.groupBy("item", "other_item").agg(
-        F.sum("common").alias("common"), F.sum("dot").alias("dot")
-    )
-
-
-def _weights_by_item(entries: DataFrame) -> DataFrame:
-    """For each item of the few groups that are set aside, a map from the group to its weight."""
-    weights = F.map_from_entries(F.collect_list(F.struct("group", "weight")))
-    return materialize(entries.groupBy("item").agg(weights.alias("aside")))
-
-
-def _add_set_aside(pairs: DataFrame, aside: DataFrame) -> DataFrame:
-    both = lookup_join(materialize(pairs), aside, "item", "left")
-    both = lookup_join(both, aside.toDF("other_item", "other_aside"), "other_item", "left")
-    by_group = F.map_zip_with("aside", "other_aside", lambda _, one, other: one * other)
-    products = F.coalesce(F.array_compact(F.map_values(by_group)), F.array())
-    return both.withColumn("products", products).select(
-        "item",
-        "other_item",
-        (F.col("common") + F.size("products")).alias("common"),
-        F.aggregate("products", "dot", lambda total, product: total + product).alias("dot"),
+        .select(*lists.columns, "whole")
+        .mapInArrow(partial(kernels.accumulate_overlaps, min_common), kernels.OVERLAP_SCHEMA)
     )
+    if hot_items is not None:
+        pairs = pairs.groupBy("item", "other_item", "aside_common", "aside_dot").agg(
+            F.sum("common").alias("common"), F.sum("dot").alias("dot")
+        )
+    totals = ("common + aside_common AS common", "dot + aside_dot AS dot")
+    return pairs.selectExpr("item", "other_item", *totals).where(F.col("common") >= min_common)
 
 
 def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -51,7 +51,7 @@ def slice_count(needed: Column, most: int) -> Column:
 def repeatable_columns(rows: DataFrame) -> list[str]:
     """The columns that are sure to come out the same when a row is computed again.
 
-    That rules out floating-point sums and collected lists, which depend on the order of their input.
+    That rules out floating-point sums and collected lists, which depend on their input's order.
     """
 
     def repeatable(kind: DataType) -> bool:

@@ -102,7 +102,8 @@ def product_size(left: DataFrame, right: DataFrame) -> DataFrame:
     reach = right.groupBy("row_idx").agg(
         F.count("*").alias("terms"), F.hll_sketch_agg("col_idx", _SKETCH_BITS).alias("sketch")
     )
-    pointed = lookup_join(left.select(*POSITION), reach.toDF("col_idx", "terms", "sketch"), "col_idx")
+    by_inner_index = reach.withColumnRenamed("row_idx", "col_idx")
+    pointed = lookup_join(left.select(*POSITION), by_inner_index, "col_idx")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return pointed.groupBy("row_idx").agg(
         F.sum("terms").alias("term_count"),

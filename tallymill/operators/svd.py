@@ -1,8 +1,8 @@
 """The largest singular values and vectors of a sparse matrix, by randomized subspace iteration.
 
 A block of a few dozen vectors is multiplied in turn by the matrix and by its transpose, and made
-orthonormal after each product (Halko, Martinsson and Tropp, 2011). The block stays distributed; only
-squares of its width are factored locally.
+orthonormal after each product (Halko, Martinsson and Tropp, 2011). The block stays distributed;
+only squares of its width are factored locally.
 """
 
 from dataclasses import dataclass
@@ -107,8 +107,8 @@ def truncated_svd(
 
     with (
         fixed_partitioning(cells.sparkSession, cell_count),
-        repeated_join(forward, "index") as by_column,
-        repeated_join(backward, "index") as by_row,
+        repeated_join(forward, "index", "target") as by_column,
+        repeated_join(backward, "index", "target") as by_row,
     ):
         image = checkpoint(_starting_block(forward, backward, by_column, k, seed))
         values, axes = _significant_axes(image)
@@ -118,6 +118,7 @@ def truncated_svd(
             image = checkpoint(_apply(by_row if from_left else by_column, basis, len(values)))
             values, axes = _significant_axes(image)
             if step > 2 and _settled(values, earlier, step, k, tolerance):
-                sides = times_matrix(basis, axes[:, :k]), times_matrix(image, (axes / values)[:, :k])
-                return TruncatedSvd(values[:k].tolist(), *(sides if from_left else sides[::-1]))
+                values, axes = values[:k], axes[:, :k]
+                sides = times_matrix(basis, axes), times_matrix(image, axes / values)
+                return TruncatedSvd(values.tolist(), *(sides if from_left else sides[::-1]))
     raise RuntimeError(f"the singular values did not settle in {max_steps} steps")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.quarantine import compute_screened
@@ -42,10 +43,13 @@ class TextReport:
                 raise ValueError(f"replacing {path} would destroy the job's own input")
 
     def write(self, result: DataFrame) -> None:
-        """Write the lines."""
-        ordered = result.orderBy(*self.order) if self.order else result
+        """Write the lines of a materialized result."""
+        if self.order:
+            # Numbering the rows lets the range sort cut through a long run of identical ones.
+            numbered = result.withColumn("_serial", F.monotonically_increasing_id())
+            result = numbered.orderBy(*self.order, "_serial")
         mode = "overwrite" if self.replace else "errorifexists"
-        ordered.select(self.line).write.mode(mode).text(str(self.path))
+        result.select(self.line).write.mode(mode).text(str(self.path))
 
     def publish(
         self, result: DataFrame, rejected: DataFrame | None = None, *, strict: bool = False

@@ -19,7 +19,8 @@ LineSource = str | os.PathLike | Sequence[str] | DataFrame
 
 def source_file_name() -> Column:
     """The ``file_name`` that a row was read from. Spark reports it with URI escapes."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def source_arrival() -> Column:

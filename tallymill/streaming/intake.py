@@ -47,7 +47,8 @@ class RatingDedupStream(StreamJob):
             events, measured = materialize_measuring(events, days=F.collect_set("rated_day"))
             known = self.store.read(EVENTS).where(F.col("rated_day").isin(measured["days"]))
             events = events.join(known.select(*_IDENTITY), _IDENTITY, "anti")
-        self.store.commit(append={EVENTS: events.sortWithinPartitions("rated_day")}, version=version)
+        by_day = events.sortWithinPartitions("rated_day")
+        self.store.commit(append={EVENTS: by_day}, version=version)
 
     def result(self) -> DataFrame:
         return self.store.read(EVENTS).drop("rated_day")
@@ -68,14 +69,14 @@ class LateRatingStream(StreamJob):
             .when(delay > TOLERANCE_SECONDS, "late")
             .otherwise("on_time")
         )
-        judged = source.withColumn("status", status)
-        delays = judged.groupBy(F.to_date("received_at").alias("received_date"), "status").agg(
+        classified = source.withColumn("status", status)
+        delays = classified.groupBy(F.to_date("received_at").alias("received_date"), "status").agg(
             F.count("*").alias("row_count"),
             F.floor(F.max(delay)).cast("bigint").alias("max_delay_seconds"),
         )
         return {
-            "on_time": self._appending(judged.where("status = 'on_time'").drop("status"), "on_time"),
-            "irregular": self._appending(judged.where("status <> 'on_time'"), "irregular"),
+            "on_time": self._appending(source.where(status == "on_time"), "on_time"),
+            "irregular": self._appending(classified.where("status <> 'on_time'"), "irregular"),
             "delays": self._upserting(delays, DELAYS),
         }
 

@@ -18,7 +18,8 @@ from tallymill.streaming.job import StreamJob
 
 # Arrival times are kept as microseconds since 1970.
 PRODUCTS = Table(
-    "products", "product_line_id bigint, code string, product_id int, price int, product_time bigint"
+    "products",
+    "product_line_id bigint, code string, product_id int, price int, product_time bigint",
 )
 LABELS = Table("labels", "label_line_id bigint, code string, description string, label_time bigint")
 CLOCK = Table("clock", "latest_time bigint")

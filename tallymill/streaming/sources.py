@@ -17,7 +17,7 @@ BATCH_BYTES = 256 * 2**30
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that appear in a folder: ``file_name``, ``arrived_at``, ``line``."""
+    """The lines of the files that appear in a folder: ``file_name``, ``arrived_at``, ``line``."""
     text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(str(folder))
     return text.select(source_file_name(), source_arrival(), F.col("value").alias("line"))
 

@@ -17,10 +17,11 @@ ODD_INTEGERS = (
 ODD_DECIMALS = ("3,5", "NaN", "Infinity", "1e999", "4e0", ".5", "5.", "+2", "-1", "4d", " 4.5 ", "")
 ODD_DATES = (
     *("2/30/2024", "2/29/2023", "2/29/2024", "13/45/2015", "0/0/2024", "1/1/0", "1/1/10000", "1/2"),
-    *("10/10/1582", "1/1/15", " 1/ 2/2024 ", "1 /2/2024", "1//2/2024", "1/2/2024 9:30", "+1/2/2024"),
+    *("10/10/1582", "1/1/15", " 1/ 2/2024 ", "1 /2/2024", "1//2/2024", "1/2/2024 9:30"),
+    "+1/2/2024",
     *("2024-01-02", "1/2/2024/9", "1/ /2024", "00001/2/2024", "12/31/9999", "", " ", "date"),
 )
-GENRES = ("Fantasy", "Fantasy", "Drama", "Drama", "War", "Noir", " Drama", "fantasy", "Fantasy ", "")
+GENRES = (*["Fantasy", "Drama"] * 2, "War", "Noir", " Drama", "fantasy", "Fantasy ", "")
 
 # Two forms of one letter, and two characters that UTF-8 and UTF-16 put in opposite orders.
 UNICODE = ("\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}")
@@ -73,7 +74,8 @@ class _Dice(random.Random):
         return f"{self.choice(TEXTS)} {year}"
 
     def genres(self):
-        return self.spoil("|".join(self.choices(GENRES, k=self.randint(0, 4))), (" ", "| |", "\tWar"))
+        listed = "|".join(self.choices(GENRES, k=self.randint(0, 4)))
+        return self.spoil(listed, (" ", "| |", "\tWar"))
 
     def mark(self):
         return self.spoil(str(self.randint(0, 10) / 2), ODD_DECIMALS, 0.15)
@@ -111,7 +113,8 @@ def _line_tables(dice):
 
     def employee():
         emp_id, salary = dice.integer(dice.key(300)), dice.integer(dice.key(40) * 100)
-        return dice.line("|", emp_id, dice.spoil(f"d{dice.key(5)}", TEXTS), salary, dice.choice(TEXTS))
+        dept_id = dice.spoil(f"d{dice.key(5)}", TEXTS)
+        return dice.line("|", emp_id, dept_id, salary, dice.choice(TEXTS))
 
     def product():
         return dice.line("|", dice.integer(dice.key(60)), dice.integer(dice.key(3)), dice.code())
@@ -174,7 +177,9 @@ def _stored_tables(dice):
         "movies": [(n, *dice.nullable(dice.title(), dice.genres())) for n in [*range(40), 99]],
         "trip_reports": dice.with_copies([report() for _ in range(1200)]),
         "matrix_cells": dice.with_copies([cell() for _ in range(420)]),
-        "documents": [(n, *dice.nullable(text()), dice.choice(("en", "EN", None))) for n in range(40)],
+        "documents": [
+            (n, *dice.nullable(text()), dice.choice(("en", "EN", None))) for n in range(40)
+        ],
         "embeddings": [(n, *dice.nullable(vector())) for n in range(60)],
     }
 

@@ -25,7 +25,12 @@ FOREIGN_SESSION = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The queries are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("tallymill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -33,7 +38,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The folder of sample tables that is large enough to judge models on."""
+    """The folder of sample tables that is large enough to measure models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -77,7 +77,8 @@ def write_parquet(path, table, rows):
     """Write rows as one Parquet file with the schema of the named table."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder, tables):
@@ -125,6 +126,6 @@ def stopping_at_commit(after_marker=False):
             create_marker(spark, path)
         raise Stopped("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(files, "create_marker", stop)
         yield

@@ -20,7 +20,10 @@ def check(request, spark):
         results = inputs.select(function(F.col("value"))).collect()
         assert {value: row[0] for value, row in zip(cases, results)} == cases
 
-    settings = {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Europe/Oslo"}
+    settings = {
+        "spark.sql.ansi.enabled": request.param,
+        "spark.sql.session.timeZone": "Europe/Oslo",
+    }
     with session_settings(spark, settings):
         yield run
 
@@ -50,7 +53,8 @@ def test_last_field(check):
 
 
 def test_formatting_escapes_nothing(check):
-    check(lambda value: text.formatted("({},{})", value, F.lit(2)), {"%s{}": "(%s{},2)", None: "(,2)"})
+    cases = {"%s{}": "(%s{},2)", None: "(,2)"}
+    check(lambda value: text.formatted("({},{})", value, F.lit(2)), cases)
 
 
 def test_int32(check):

@@ -53,7 +53,8 @@ def cheapest_routes(dense):
         if routes.setdefault(node, (distance, hops)) == (distance, hops):
             for source in np.flatnonzero(dense[:, node]).tolist():
                 if source not in routes:
-                    heapq.heappush(waiting, (distance + abs(int(dense[source, node])), hops + 1, source))
+                    cost = abs(int(dense[source, node]))
+                    heapq.heappush(waiting, (distance + cost, hops + 1, source))
     return [(node, *routes.get(node, (None, None))) for node in range(len(dense))]
 
 

@@ -44,7 +44,9 @@ EARLY_FILES = "file_name < '05'"
     ],
     ids=["current ratings", "movie totals", "trip days", "price history"],
 )
-def test_stopped_and_repeated_runs_equal_one_run(spark, awkward_dir, tmp_path, job, tables, statement):
+def test_stopped_and_repeated_runs_equal_one_run(
+    spark, awkward_dir, tmp_path, job, tables, statement
+):
     *stored, lines = read_tables(spark, awkward_dir, *tables)
     job(*stored, lines.where(EARLY_FILES), tmp_path)
     with stopping_at_commit():
@@ -56,7 +58,8 @@ def test_stopped_and_repeated_runs_equal_one_run(spark, awkward_dir, tmp_path, j
 
 
 def test_a_late_delivery_does_not_undo_a_newer_one(spark, tmp_path):
-    lines = line_table(spark, {"old": ["Z,1/1/2024,1,1", "Z,1/2/2024,2,2"]}, {"new": ["Z,1/1/2024,5,5"]})
+    old, new = {"old": ["Z,1/1/2024,1,1", "Z,1/2/2024,2,2"]}, {"new": ["Z,1/1/2024,5,5"]}
+    lines = line_table(spark, old, new)
     reports = table_of(spark, "trip_reports", [])
     restate_trip_days(reports, lines.where("file_name = 'new'"), tmp_path)
     totals = restate_trip_days(reports, lines.where("file_name = 'old'"), tmp_path)
@@ -66,7 +69,8 @@ def test_a_late_delivery_does_not_undo_a_newer_one(spark, tmp_path):
 class TestCatalog:
     def test_outcomes_are_those_of_the_run(self, spark, tmp_path):
         movies = table_of(spark, "movies", [(1, "A", "War"), (2, "B", None), (3, None, None)])
-        lines = line_table(spark, {"movies.dat": ["01::X::War", "1::A::War", "2::B::", "4::D::Noir"]})
+        delivered = ["01::X::War", "1::A::War", "2::B::", "4::D::Noir"]
+        lines = line_table(spark, {"movies.dat": delivered})
         merged = [(1, "A", "War"), (2, "B", ""), (3, None, None), (4, "D", "Noir")]
         for outcomes in (["unchanged", "updated", "unchanged", "inserted"], ["unchanged"] * 4):
             expected = [(*movie, outcome) for movie, outcome in zip(merged, outcomes)]
@@ -78,7 +82,8 @@ class TestCatalog:
         with stopping_at_commit():
             upsert_catalog(movies, lines.where(EARLY_FILES), tmp_path)
         merged = upsert_catalog(movies, lines.where(EARLY_FILES), tmp_path).drop("outcome")
-        assert_same_rows(merged, [row[:3] for row in run_sql(awkward_dir, movies_sql.MERGED_CATALOG)])
+        expected = run_sql(awkward_dir, movies_sql.MERGED_CATALOG)
+        assert_same_rows(merged, [row[:3] for row in expected])
 
 
 class TestPriceHistory:
@@ -126,7 +131,8 @@ class TestIngest:
 
     def test_lines_keep_their_order_across_splits_and_runs(self, spark, tmp_path):
         inbox, table = tmp_path / "in", tmp_path / "lines"
-        expected = self.deliver(inbox, "z.txt", [f"line {n}" if n % 9 else "" for n in range(900)], 60)
+        long_text = [f"line {n}" if n % 9 else "" for n in range(900)]
+        expected = self.deliver(inbox, "z.txt", long_text, 60)
         expected += self.deliver(inbox, "a b.txt", ["same", "same"], 120)
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             ingest_text_files(spark, inbox, table)

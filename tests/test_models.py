@@ -70,7 +70,8 @@ class TestRatingBiases:
 class TestNextMovies:
     def test_more_hits_than_the_most_popular_movies(self, spark, sample_dir):
         pairs = f"SELECT DISTINCT user_id, movie_id {TIMED_RATINGS}"
-        earlier, later = (set(run_sql(sample_dir, f"{pairs} {op} '{MODEL_CUTOFF}'")) for op in ("<", ">="))
+        earlier = set(run_sql(sample_dir, f"{pairs} < '{MODEL_CUTOFF}'"))
+        later = set(run_sql(sample_dir, f"{pairs} >= '{MODEL_CUTOFF}'"))
         raters = Counter(movie for _, movie in earlier)
         chart = sorted(raters, key=lambda movie: (-raters[movie], movie))
         popular = {
@@ -105,7 +106,8 @@ class TestForecast:
                 history[region].append(trips)
         totals = {(region, day): trips for region, day, trips in daily}
         days = [FORECAST_START + timedelta(days=n) for n in range(28)]
-        expected = [(r, d, totals.get((r, d))) for r in history if len(history[r]) >= 28 for d in days]
+        regions = [region for region in history if len(history[region]) >= 28]
+        expected = [(region, day, totals.get((region, day))) for region in regions for day in days]
         rows = trip_demand_forecast(spark, sample_dir).collect()
         assert_same_rows([row[:3] for row in rows], expected)
         known = [row for row in rows if row.actual is not None]
@@ -138,7 +140,8 @@ class TestForecast:
 class TestRegionClusters:
     def test_groups_are_tight_numbered_and_written(self, spark, sample_dir, tmp_path):
         path = str(tmp_path / "groups")
-        rows = sorted(cluster_regions(read_table(spark, sample_dir, "trip_reports"), path).collect())
+        reports = read_table(spark, sample_dir, "trip_reports")
+        rows = sorted(cluster_regions(reports, path).collect())
         daily = pd.DataFrame(run_sql(sample_dir, DAILY_TRIPS), columns=["region", "day", "trips"])
         means = daily.pivot_table("trips", "region", daily.day.map(date.weekday))
         means = means[(means > 0).all(axis=1)]
@@ -157,7 +160,8 @@ class TestRegionClusters:
     @pytest.mark.parametrize("others", ["", "e"])
     def test_equal_profiles_share_a_group(self, spark, tmp_path, others):
         week = [date(2023, 7, 3 + day) for day in range(7)]
-        reports = [(region, day, 1, n) for region, n in (("a", 4), ("b", 8), ("c", 0)) for day in week]
+        levels = {"a": 4, "b": 8, "c": 0}
+        reports = [(region, day, 1, trips) for region, trips in levels.items() for day in week]
         reports += [("d", day, 1, 5) for day in week[:6]]
         reports += [(region, day, 1, day.day) for region in others for day in week]
         groups = cluster_regions(table_of(spark, "trip_reports", reports), tmp_path / "groups")
@@ -168,11 +172,13 @@ class TestGenreClassifier:
     def test_ranks_fantasy_movies_higher(self, spark, sample_dir):
         rows = fantasy_tag_classifier(spark, sample_dir).collect()
         assert [(len(rows),)] == run_sql(sample_dir, "SELECT count(title) FROM movies")
-        yes, no = (np.array([r.score for r in rows if r.is_fantasy is tag]) for tag in (True, False))
+        yes = np.array([row.score for row in rows if row.is_fantasy])
+        no = np.array([row.score for row in rows if row.is_fantasy is False])
         assert (np.sign(yes[:, None] - no).mean() + 1) / 2 >= 0.7
 
     def test_own_genres_do_not_leak(self, spark):
-        others = [(1, "Elf Elf", " Fantasy|War"), (2, "War", "War"), (3, "(1999)", "|"), (4, None, "War")]
+        others = [(1, "Elf Elf", " Fantasy|War"), (2, "War", "War"), (3, "(1999)", "|")]
+        others.append((4, None, "War"))
         scores = set()
         for genres, tag in (("Fantasy", True), ("fantasy", False), (None, None)):
             movies = table_of(spark, "movies", [(0, "elf war tale", genres), *others])
@@ -196,7 +202,8 @@ def test_video_ratings(spark, request, folder):
     assert_same_rows([row[:2] for row in rows], run_sql(data_dir, later))
     assert all(1 <= row.predicted <= 5 for row in rows)
     if folder == "sample_dir":
-        ((mean,),) = run_sql(data_dir, f"SELECT avg(rating) {first_listings} < '{videos.MODEL_CUTOFF}'")
+        earlier = f"SELECT avg(rating) {first_listings} < '{videos.MODEL_CUTOFF}'"
+        ((mean,),) = run_sql(data_dir, earlier)
         assert error_ratio(rows, mean) <= 0.8
 
 

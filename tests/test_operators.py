@@ -38,7 +38,8 @@ class TestJoins:
     @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
     def test_balanced_join_equals_plain_join(self, spark, how):
         left = keyed(spark, {"both": 60, "few": 9, "left": 40, "wide": 1, "cold": 2, None: 20}, "a")
-        right = keyed(spark, {"both": 55, "few": 9, "right": 40, "wide": 70, "cold": 1, None: 20}, "b")
+        sizes = {"both": 55, "few": 9, "right": 40, "wide": 70, "cold": 1, None: 20}
+        right = keyed(spark, sizes, "b")
         assert_same_rows(balanced_join(left, right, "key", how), left.join(right, "key", how))
 
     def test_empty_tiles_add_no_unmatched_rows(self, spark):
@@ -50,7 +51,8 @@ class TestJoins:
     def test_lookup_join_equals_plain_join(self, spark, how):
         facts = keyed(spark, {"hot": 90, "unknown": 40, "cold": 2, None: 20}, "a")
         dimension = keyed(spark, {"hot": 2, "cold": 1, "unused": 1, None: 1}, "b")
-        assert_same_rows(lookup_join(facts, dimension, "key", how), facts.join(dimension, "key", how))
+        expected = facts.join(dimension, "key", how)
+        assert_same_rows(lookup_join(facts, dimension, "key", how), expected)
 
     @pytest.mark.parametrize("join", [lookup_join, balanced_join])
     def test_a_hot_key_is_spread_over_tasks(self, spark, join):
@@ -61,7 +63,7 @@ class TestJoins:
         facts, state = keyed(spark, {"hot": 90, "cold": 2}, "a"), keyed(spark, {"hot": 1}, "b")
         cached = spark.sparkContext._jsc.getPersistentRDDs
         before = set(cached())
-        with fixed_partitioning(spark, 100_000), repeated_join(facts, "key") as prepared:
+        with fixed_partitioning(spark, 100_000), repeated_join(facts, "key", "a") as prepared:
             assert_same_rows(prepared.join(state), facts.join(state, "key"))
         assert set(cached()) <= before
 
@@ -94,7 +96,7 @@ class TestOrderedWindow:
             "*",
             F.row_number().over(window),
             F.sum("v").over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            F.sum("v").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            F.sum("v").over(Window.partitionBy(*keys)),
             F.lag("odd").over(window),
             F.lead("odd").over(window),
         )
@@ -160,7 +162,8 @@ def test_overlaps_equal_brute_force(spark, as_if_large, wide_groups, min_common)
     dice = random.Random(wide_groups)
     sizes = [35] * wide_groups + [dice.randint(1, 6) for _ in range(60)]
     groups = [
-        {item: dice.random() for item in {-20, *dice.sample(range(-20, 20), size)}} for size in sizes
+        {item: dice.random() for item in {-20, *dice.sample(range(-20, 20), size)}}
+        for size in sizes
     ]
     products = defaultdict(list)
     for weights in groups:
@@ -179,7 +182,9 @@ class TestSampling:
         assert_same_rows(sample, sample_per_group(rows.repartition(5), ["key"], 20))
         assert not Counter((row.key, row.v) for row in sample) - Counter(map(tuple, rows.collect()))
         draws = {"large": (20, 6.0), "exact": (20, 1.0), "small": (3, 1.0)}
-        expected = [(key, n + 1, weight) for key, (size, weight) in draws.items() for n in range(size)]
+        expected = [
+            (key, n + 1, weight) for key, (size, weight) in draws.items() for n in range(size)
+        ]
         assert_same_rows([(row.key, row.draw_no, row.weight) for row in sample], expected)
 
     def test_each_copy_has_the_chance_of_any_other_row(self, spark):

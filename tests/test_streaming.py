@@ -123,7 +123,8 @@ def test_departments_lose_their_top_salary_and_then_their_row(spark, tmp_path):
     stale, *rows = line_rows({"f": ["2|old|1|x", "1|a|900|x", "2|a|100|x", "1|b|50|x", "2|b|60|x"]})
     feed = Feed(spark, tmp_path, "employee_lines", DeptPayrollStream)
     assert_same_rows(feed.deliver(rows[:2]).result(), [("a", 2, 1000, 900)])
-    assert_same_rows(feed.deliver([rows[2], stale]).result(), [("a", 1, 100, 100), ("b", 1, 50, 50)])
+    after_move = [("a", 1, 100, 100), ("b", 1, 50, 50)]
+    assert_same_rows(feed.deliver([rows[2], stale]).result(), after_move)
     assert_same_rows(feed.deliver(rows[3:]).result(), [("b", 2, 110, 60)])
 
 

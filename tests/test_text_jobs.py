@@ -189,7 +189,8 @@ def test_strict_run_accepts_clean_input(spark, tmp_path):
 
 def test_strict_movie_chart_tolerates_lines_of_one_field(spark, tmp_path):
     files = {"movies.dat": ["1::A::Fantasy", "", "stray::"], "marks": ["9::1::4", "broken"]}
-    write_top_genre_movies(spark, write_files(tmp_path / "in", files), tmp_path / "out", strict=True)
+    source = write_files(tmp_path / "in", files)
+    write_top_genre_movies(spark, source, tmp_path / "out", strict=True)
     assert read_report(tmp_path / "out") == ["A\t4.0"]
 
 
