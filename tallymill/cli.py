@@ -22,9 +22,14 @@ from tallymill.jobs.movies.genre_counts import write_genre_counts, write_untrimm
 from tallymill.jobs.products.codes import write_code_sequences
 from tallymill.jobs.products.history import update_price_history
 from tallymill.jobs.products.joins import write_code_joins, write_product_lookup, write_sorted_join
+from tallymill.jobs.ratings.biases import backtest_rating_predictions, write_rating_predictions
 from tallymill.jobs.ratings.loads import load_ratings, merge_current_ratings, refresh_movie_totals
-from tallymill.jobs.recommend.recommenders import write_learned_recommendations
+from tallymill.jobs.recommend.recommenders import (
+    write_learned_recommendations,
+    write_recommendations,
+)
 from tallymill.jobs.trips.forecast import write_demand_forecast
+from tallymill.jobs.trips.profiles import cluster_regions
 from tallymill.jobs.trips.restatements import restate_trip_days
 from tallymill.jobs.trips.weekdays import (
     write_lenient_weekday_trips,
@@ -32,11 +37,13 @@ from tallymill.jobs.trips.weekdays import (
     write_weekday_trips,
 )
 from tallymill.jobs.videos.charts import write_top_video_categories
+from tallymill.jobs.videos.model import backtest_video_ratings, write_video_predictions
 from tallymill.jobs.words.counts import write_word_counts
 from tallymill.jobs.words.search import write_word_index
 from tallymill.plans.workspace import scratch_scope
 from tallymill.session import build_session
 from tallymill.sinks.tables import write_table
+from tallymill.streaming.launch import run_stream
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> DataFrame:
@@ -81,8 +88,17 @@ COMMANDS = {
     "code-sequences": write_code_sequences,
     "salary-ranking": write_salary_ranking,
     "audience-sketches": write_genre_audience,
+    # Models.
     "forecast-trips": write_demand_forecast,
-    "recommend-movies": write_learned_recommendations,
+    "cluster-regions": cluster_regions,
+    "learn-ratings": backtest_rating_predictions,
+    "predict-ratings": write_rating_predictions,
+    "learn-video-ratings": backtest_video_ratings,
+    "predict-video-ratings": write_video_predictions,
+    "learn-recommendations": write_learned_recommendations,
+    "recommend": write_recommendations,
+    # Streams and ready-made queries over a data folder.
+    "stream": run_stream,
     "query": run_query,
     "queries": list_queries,
 }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.deliveries.profile import file_profiles
 from tallymill.jobs.deliveries.records import SEPARATORS
+from tallymill.jobs.deliveries.rejects import reject_summary
 from tallymill.operators.joins import tagged_union
 from tallymill.sources.tables import read_table
 
@@ -15,3 +16,8 @@ def input_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, separator in SEPARATORS.items()
     }
     return tagged_union("source_table", profiles)
+
+
+def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every delivered file cannot be read, by reason."""
+    return reject_summary({table: read_table(spark, data_dir, table) for table in SEPARATORS})

@@ -1,4 +1,12 @@
-"""The tables of delimited lines, and the separator of each."""
+"""The tables of delimited lines: the separator of each, and the layouts of its files."""
+
+from tallymill.jobs.employees.records import parse_employees
+from tallymill.jobs.matrices.records import parse_cells
+from tallymill.jobs.movies.records import movie_lines, parse_listings
+from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
+from tallymill.jobs.ratings.records import parse_ratings, rating_lines
+from tallymill.jobs.trips.records import parse_trips
+from tallymill.jobs.videos.records import parse_videos
 
 SEPARATORS = {
     "movie_lines": "::",
@@ -8,3 +16,18 @@ SEPARATORS = {
     "relation_lines": "|",
     "matrix_lines": ",",
 }
+
+PARSERS = {
+    "movie_lines": [
+        lambda lines: parse_listings(movie_lines(lines)),
+        lambda lines: parse_ratings(rating_lines(lines)),
+    ],
+    "trip_lines": [parse_trips],
+    "video_lines": [parse_videos],
+    "employee_lines": [parse_employees],
+    "relation_lines": [
+        lambda lines: parse_products(product_lines(lines)),
+        lambda lines: parse_labels(label_lines(lines)),
+    ],
+    "matrix_lines": [parse_cells],
+}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.employees import salaries
+from tallymill.jobs.employees import moves, salaries
 from tallymill.plans.workspace import fresh_path
 from tallymill.sources.tables import read_table
 
@@ -32,3 +32,8 @@ def salary_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current employee's place, rank and decile by salary, written in that order."""
     lines = read_table(spark, data_dir, "employee_lines")
     return salaries.write_salary_ranking(lines, fresh_path(spark, "salary_ranking"))
+
+
+def department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many employees moved between each two departments, and their mean raise."""
+    return moves.department_moves(read_table(spark, data_dir, "employee_lines"))

@@ -7,7 +7,7 @@ from tallymill.jobs.employees.records import RECORD, current_employees, parse_em
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordered import ordered_window
 from tallymill.operators.quantiles import exact_quantiles
-from tallymill.operators.ranking import top_k, top_per_group
+from tallymill.operators.ranking import top_k_distinct, top_per_group
 from tallymill.plans.workspace import materialize_counting
 from tallymill.sinks.tables import write_sorted_table
 from tallymill.sinks.text import TextReport
@@ -16,8 +16,7 @@ from tallymill.sources.lines import LineSource, read_lines
 
 def top_salaries(records: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` distinct records with the highest salaries; a resent line takes only one place."""
-    order = [F.desc("salary"), "emp_id", "dept_id", "emp_info"]
-    return top_k(records.select(*RECORD).distinct(), order, k)
+    return top_k_distinct(records.select(*RECORD), "salary", ["emp_id", "dept_id", "emp_info"], k)
 
 
 def write_top_salaries(

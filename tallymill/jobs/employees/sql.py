@@ -43,3 +43,11 @@ SALARY_RANKING = f"""
            (1 + 10 * (place - 1) // count(*) OVER ())::INT AS decile
     FROM ({CURRENT_EMPLOYEES})
 """
+
+DEPARTMENT_MOVES = f"""
+    SELECT from_dept, to_dept, count(*) AS move_count, avg(raise) AS mean_raise
+    FROM (SELECT lag(dept_id) OVER w AS from_dept, dept_id AS to_dept,
+                 salary::BIGINT - lag(salary) OVER w AS raise
+          FROM ({RECORDS}) WINDOW w AS (PARTITION BY emp_id ORDER BY line_id))
+    WHERE from_dept <> to_dept GROUP BY from_dept, to_dept
+"""

@@ -21,6 +21,7 @@ from tallymill.operators.joins import lookup_join, repeated_join, tagged_union
 from tallymill.plans.sizing import fixed_partitioning
 from tallymill.plans.workspace import checkpoint, materialize_measuring
 from tallymill.sinks.store import Table, TableStore
+from tallymill.sinks.tables import write_table
 from tallymill.sources.tables import literal_table
 
 _MEAN = Table("mean", "mean double")
@@ -115,3 +116,8 @@ def backtest_rating_predictions(ratings: DataFrame, model_path: str, cutoff: dat
     actual = F.avg("rating").alias("actual")
     later = usable.where(~earlier).groupBy("user_id", "movie_id").agg(actual)
     return BiasModel.load(spark, model_path).predict(later)
+
+
+def write_rating_predictions(pairs: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Predict the ratings of a table of users and movies with a saved model, without training."""
+    return write_table(BiasModel.load(pairs.sparkSession, model_path).predict(pairs), output_path)

@@ -108,12 +108,18 @@ class NextMovieModel:
         return cls(store.read(_NEIGHBOURS), store.read(_CHART))
 
 
+def write_recommendations(
+    ratings: DataFrame, model_path: str, output_path: str, k: int = 10
+) -> DataFrame:
+    """Write the next movies of each user of the ratings with a saved model, without training."""
+    model = NextMovieModel.load(ratings.sparkSession, model_path)
+    return write_table(model.recommend(seen_movies(counted_ratings(ratings)), k), output_path)
+
+
 def write_learned_recommendations(
     ratings: DataFrame, model_path: str, output_path: str, cutoff: date, k: int = 10
 ) -> DataFrame:
     """Learn from the ratings before a date, save the model, and write each user's next movies."""
-    spark = ratings.sparkSession
-    earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
-    seen = seen_movies(counted_ratings(ratings).where(earlier))
-    NextMovieModel.fit(seen).save(spark, model_path)
-    return write_table(NextMovieModel.load(spark, model_path).recommend(seen, k), output_path)
+    earlier = ratings.where(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    NextMovieModel.fit(seen_movies(counted_ratings(earlier))).save(ratings.sparkSession, model_path)
+    return write_recommendations(earlier, model_path, output_path, k)

@@ -17,6 +17,7 @@ from tallymill.jobs.videos.records import first_rated_listings
 from tallymill.operators.joins import lookup_join
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.store import Table, TableStore
+from tallymill.sinks.tables import write_table
 from tallymill.sources.tables import literal_table
 
 _LINE = Table("line", "intercept double, per_log_length double, per_log_views double")
@@ -97,3 +98,9 @@ def backtest_video_ratings(lines: DataFrame, model_path: str, cutoff: date) -> D
     VideoRatingModel.fit(videos.where(earlier)).save(spark, model_path)
     scored = VideoRatingModel.load(spark, model_path).predict(videos.where(~earlier))
     return scored.select("video_id", F.col("rating").alias("actual"), "predicted")
+
+
+def write_video_predictions(videos: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Predict the ratings of a table of videos with a saved model, without training."""
+    model = VideoRatingModel.load(videos.sparkSession, model_path)
+    return write_table(model.predict(videos), output_path)

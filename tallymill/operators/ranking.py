@@ -38,6 +38,17 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), *rows.columns)
 
 
+def top_k_distinct(rows: DataFrame, by: str, ties: Sequence[Column | str], k: int) -> DataFrame:
+    """Like ``top_k`` by the greatest non-null ``by``, where identical rows take only one place.
+
+    No row below the k-th greatest distinct value can place. Finding that value first takes a pass
+    over one column, and spares shuffling all the rows only to drop their copies.
+    """
+    _require_positive(k)
+    lowest = rows.select(by).distinct().orderBy(F.desc(by)).limit(k).agg(F.min(by)).scalar()
+    return top_k(rows.where(F.col(by) >= lowest).distinct(), [F.desc(by), *ties], k)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

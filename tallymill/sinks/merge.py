@@ -4,11 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import latest_per_key
+from tallymill.plans.sizing import fits_broadcast
+from tallymill.plans.workspace import materialize
 from tallymill.sinks.store import Table, TableStore
 
 
+def beside_stored(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``_stored``, a struct of the table's row with the same key, or null if it has none.
+
+    An outer join cannot broadcast the side that it preserves, so on its own it would shuffle the
+    whole table for a handful of rows. Few keys are therefore used to filter the table first.
+    """
+    stored, keys = store.read(table), list(table.keys)
+    if not store.is_new():
+        rows = materialize(rows)
+        if fits_broadcast(rows.select(*keys)):
+            stored = stored.join(rows.select(*keys), keys, "semi")
+    return rows.join(stored.select(*keys, F.struct("*").alias("_stored")), keys, "left")
+
+
 def winning_rows(
     store: TableStore,
     table: Table,
@@ -29,21 +46,19 @@ def winning_rows(
     if store.is_new():
         everything = candidates.unionByName(initial, allowMissingColumns=True)
         return latest_per_key(everything, table.keys, rank)
-    stored = store.read(table).select(*table.keys, rank.alias("_stored"))
-    compared = latest_per_key(candidates, table.keys, rank).join(stored, list(table.keys), "left")
-    return compared.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).drop("_stored")
+    compared = beside_stored(store, table, latest_per_key(candidates, table.keys, rank))
+    stored_rank = F.struct(*(f"_stored.{name}" for name in precedence))
+    return compared.where(F.col("_stored").isNull() | (rank > stored_rank)).drop("_stored")
 
 
 def summed_rows(store: TableStore, table: Table, increments: DataFrame) -> DataFrame:
     """The rows to upsert so that every column but the keys grows by the increments of its key."""
-    stored = store.read(table)
-    amounts = [item for item in stored.schema if item.name not in table.keys]
+    amounts = [item for item in StructType.fromDDL(table.schema) if item.name not in table.keys]
     added = increments.groupBy(*table.keys).agg(
         *(F.sum(F.col(item.name).cast(item.dataType)).alias(item.name) for item in amounts)
     )
-    earlier = stored.select(*table.keys, F.struct("*").alias("_stored"))
     totals = {
         item.name: F.col(item.name) + F.coalesce(F.col("_stored")[item.name], F.lit(0))
         for item in amounts
     }
-    return added.join(earlier, list(table.keys), "left").withColumns(totals).drop("_stored")
+    return beside_stored(store, table, added).withColumns(totals).drop("_stored")

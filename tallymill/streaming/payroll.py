@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymill.jobs.employees.records import parse_employees
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.workspace import materialize
+from tallymill.sinks.merge import beside_stored
 from tallymill.sinks.store import REMOVED, Table
 from tallymill.streaming.job import StreamJob
 
@@ -37,13 +38,10 @@ class DeptPayrollStream(StreamJob):
 
     def _apply(self, records: DataFrame, version: int) -> None:
         stored = self.store.read(EMPLOYEES)
-        earlier = stored.selectExpr("emp_id", "dept_id AS left_dept", "line_id AS replaced_line")
-        changed = materialize(
-            latest_per_key(records, ["emp_id"], "line_id")
-            .join(earlier, "emp_id", "left")
-            .where("replaced_line IS NULL OR line_id > replaced_line")
-        )
-        touched = changed.select(F.explode(F.array("dept_id", "left_dept")).alias("dept_id"))
+        latest = latest_per_key(records, ["emp_id"], "line_id")
+        compared = beside_stored(self.store, EMPLOYEES, latest)
+        changed = materialize(compared.where("_stored IS NULL OR line_id > _stored.line_id"))
+        touched = changed.select(F.explode(F.array("dept_id", "_stored.dept_id")).alias("dept_id"))
         current = changed.select(*stored.columns).union(stored.join(changed, "emp_id", "anti"))
         recounted = current.groupBy("dept_id").agg(
             F.count("*").alias("headcount"),

@@ -59,6 +59,7 @@ STATEMENTS = {
     employees.top_salaries_per_dept: employees_sql.TOP_SALARIES_PER_DEPT,
     employees.dept_salary_stats: employees_sql.DEPT_SALARY_STATS,
     employees.salary_global_rank: employees_sql.SALARY_RANKING,
+    employees.department_moves: employees_sql.DEPARTMENT_MOVES,
     products.product_code_joins_job: products_sql.CODE_JOINS,
     products.product_lookup_job: products_sql.PRODUCT_LOOKUP,
     products.product_sorted_join_job: products_sql.SORTED_JOIN,
@@ -73,6 +74,7 @@ STATEMENTS = {
     matrices.matrix_product_row_top: matrices_sql.PRODUCT_ROW_TOP,
     matrices.dense_gram_matrix: matrices_sql.GRAM_MATRIX,
     deliveries.input_file_profile: deliveries_sql.FILE_PROFILES,
+    deliveries.rejected_line_summary: deliveries_sql.REJECT_SUMMARY,
     ratings.rating_lines_load: ratings_sql.LOADED_RATINGS,
     ratings.current_ratings_merge: ratings_sql.CURRENT_RATINGS,
     ratings.movie_totals_refresh: ratings_sql.MOVIE_TOTALS,

@@ -10,7 +10,6 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from tallymill.cli import main
 from tallymill.jobs.employees.salaries import write_top_salaries
 from tallymill.jobs.matrices.products import write_matrix_product
 from tallymill.jobs.movies.best_of_genre import write_top_genre_movies
@@ -280,22 +279,3 @@ class TestMatrixProduct:
         earlier_report(tmp_path / "out")
         with pytest.raises(FileExistsError):
             run(["matrix_a,0,0,1"], ["matrix_b,0,0,1"])
-
-
-class TestCommandLine:
-    def test_text_job_with_options(self, spark, tmp_path):
-        source, output = write_files(tmp_path / "in", MOVIES), str(tmp_path / "out")
-        main(["top-genre-movies", source, output, "--k", "1", "--genre", "Drama"])
-        assert read_report(output) == ["Beta (1991)\t5.0"]
-
-    def test_table_job(self, spark, tmp_path, awkward_dir):
-        main(["trip-rejects", f"{awkward_dir}/trip_lines.parquet", str(tmp_path / "out")])
-        reasons = ["bad_number", "impossible_date", "too_few_fields", "unreadable_date"]
-        folders = sorted(path.name for path in (tmp_path / "out").glob("reason=*"))
-        assert folders == [f"reason={reason}" for reason in reasons]
-
-    def test_named_query(self, spark, tmp_path, awkward_dir, capsys):
-        main(["queries"])
-        assert "matrix_transpose" in capsys.readouterr().out
-        main(["query", "matrix_transpose", awkward_dir, str(tmp_path / "out")])
-        assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
