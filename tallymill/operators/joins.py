@@ -20,7 +20,7 @@ from tallymill.operators.skew import (
     repeatable_columns,
     slice_count,
 )
-from tallymill.plans.sizing import fits_broadcast, shuffle_width, slice_rows
+from tallymill.plans.sizing import fits_broadcast, shuffle_width, slice_rows, spread_width
 
 # Emitting a joined row costs far less than shuffling and sorting an input row.
 _PAIRS_PER_SLICE_ROW = 10
@@ -116,13 +116,12 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unsupported join: {how}")
     hot = _tiled_keys(left, right, key)
-    on = [key]
+    on, width = [key], spread_width(left, right)
     if hot is not None:
         left = _tiled(left, hot, key, "left", "right")
         right = _tiled(right, hot, key, "right", "left")
         on += ["_left_slice", "_right_slice"]
-    # An explicit width keeps small inputs with a large output from being merged into a few tasks.
-    width = shuffle_width(left.sparkSession)
+        width = shuffle_width(left.sparkSession)
     joined = left.repartition(width, *on).join(right.repartition(width, *on).hint("merge"), on, how)
     if hot is None:
         return joined

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import split_by_size
-from tallymill.plans.sizing import shuffle_width
+from tallymill.plans.sizing import spread_width
 from tallymill.plans.workspace import materialize
 
 
@@ -83,7 +83,7 @@ def _cut_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ranged = (
         rows.sortWithinPartitions(*keys, *order, *rows.columns)
         .withColumn("_serial", F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_serial")
+        .repartitionByRange(spread_width(rows), *keys, *order, "_serial")
         .sortWithinPartitions(*keys, *order)
     )
     return materialize(

@@ -19,7 +19,7 @@ from tallymill.operators import kernels
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.skew import bounded_table, hot_keys, one_slice
 from tallymill.plans.parallel import run_together
-from tallymill.plans.sizing import shuffle_width, slice_rows
+from tallymill.plans.sizing import slice_rows, spread_width
 from tallymill.plans.workspace import materialize
 
 _LONGEST_LIST = 2_000
@@ -78,7 +78,7 @@ def _set_aside(entries: DataFrame, wide: DataFrame, groups: list[Row]) -> DataFr
 
 def _baskets(entries: DataFrame, *keys: str) -> DataFrame:
     basket = F.sort_array(F.collect_list(F.struct(*_attributes(entries))))
-    spread = entries.repartition(shuffle_width(entries.sparkSession), *keys)
+    spread = entries.repartition(spread_width(entries), *keys)
     return spread.groupBy(*keys).agg(basket.alias("basket"))
 
 
@@ -121,7 +121,7 @@ def _accumulate(lists: DataFrame, hot_items: DataFrame | None, min_common: int)
             {"slice": one_slice(["partner_item"]), "whole": F.col("_slices").isNull()}
         )
     pairs = (
-        dealt.repartition(shuffle_width(lists.sparkSession), "item", "slice")
+        dealt.repartition(spread_width(lists), "item", "slice")
         .sortWithinPartitions("item")
         .select(*lists.columns, "whole")
         .mapInArrow(partial(kernels.accumulate_overlaps, min_common), kernels.OVERLAP_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, DoubleType, FloatType, StructType
 
-from tallymill.plans.sizing import shuffle_width, slice_rows
+from tallymill.plans.sizing import shuffle_width, slice_rows, spread_width
 from tallymill.sources.tables import literal_table
 
 # Whatever the data, a key outside the heaviest 4 per task carries at most a quarter of a task's
@@ -86,7 +86,7 @@ def count_up(rows: DataFrame, limit: str, number: str) -> DataFrame:
     step = slice_rows(rows.sparkSession)
     starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), limit, F.lit(step))))
     run = F.sequence("_start", F.least(F.col("_start") + step - 1, limit))
-    spread = starts.repartition(shuffle_width(rows.sparkSession), *starts.columns)
+    spread = starts.repartition(spread_width(rows), *starts.columns)
     return spread.select(*rows.columns, F.explode(run).alias(number))
 
 
@@ -108,5 +108,5 @@ def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame])
     multiplied rows are never shuffled. Hot groups stay spread out and take the ordinary shuffles.
     """
     small, large = split_by_size(rows, [key])
-    result = work(small.repartition(shuffle_width(rows.sparkSession), key))
+    result = work(small.repartition(spread_width(rows), key))
     return result if large is None else result.unionByName(work(large))

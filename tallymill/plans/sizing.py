@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_ROWS_SETTING = "spark.tallymill.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
+_LEAST_SPREAD_TASK_BYTES = 2**20
+
 # A loop runs many short stages. Below the first size a task is mostly scheduling overhead; above
 # the second its hash table no longer fits comfortably in memory.
 _LEAST_LOOP_TASK_ROWS = 25_000
@@ -31,6 +33,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_width(*inputs: DataFrame) -> int:
+    """The number of tasks for a stage that does much work per row of its inputs.
+
+    Adaptive execution goes by input bytes, and would merge such a stage into too few tasks. This
+    keeps every core busy, without giving a small input the session's full width.
+    """
+    spark = inputs[0].sparkSession
+    by_size = sum(map(estimated_bytes, inputs)) // _LEAST_SPREAD_TASK_BYTES
+    return min(shuffle_width(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under the size up to which Spark broadcasts one side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
