@@ -42,4 +42,4 @@ def first_rated_listings(lines: DataFrame) -> DataFrame:
     listings = parse_videos(lines).accepted.where("field_count >= 7 AND rating BETWEEN 1 AND 5")
     sizes = {name: digits(F.col(name), padded=False) for name in ("length", "views")}
     usable = listings.withColumns(sizes).dropna(subset=list(sizes)).drop("file_name", "field_count")
-    return latest_per_key(usable, ["video_id"], -F.col("line_id")).drop("line_id")
+    return latest_per_key(usable, ["video_id"], F.bitwise_not("line_id")).drop("line_id")

@@ -36,14 +36,16 @@ def times_matrix(block: DataFrame, matrix: np.ndarray) -> DataFrame:
     return rows.mapInArrow(partial(kernels.times_matrix, matrix), _INDEXED_VECTOR)
 
 
-def principal_axes(block: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def principal_axes(block: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     """The singular values of a tall matrix, descending, and its right singular vectors as columns.
 
     The rows are folded into triangular factors in a tree (TSQR). Going through the Gram matrix
     instead would square the condition number and lose small values beside a very large one.
+
+    Args:
+        tasks: at least the number of the block's partitions.
     """
     factors = block.select("vector").mapInArrow(kernels.triangular_factor, _VECTOR)
-    tasks = block.rdd.getNumPartitions()
     while tasks > _MOST_COLLECTED_FACTORS:
         tasks = math.ceil(tasks / _MOST_COLLECTED_FACTORS)
         factors = factors.repartition(tasks).mapInArrow(kernels.triangular_factor, _VECTOR)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.skew import (
     every_slice,
-    heaviest_keys,
+    heavy_keys,
     hot_keys,
     one_slice,
     repeatable_columns,
     slice_count,
 )
-from tallymill.plans.sizing import fits_broadcast, shuffle_width, slice_rows, spread_width
+from tallymill.plans.sizing import fits_broadcast, shuffle_width, spread_width
 
 # Emitting a joined row costs far less than shuffling and sorting an input row.
 _PAIRS_PER_SLICE_ROW = 10
@@ -63,25 +63,34 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     return joined.drop("_slice")
 
 
+def narrowed(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of a large table that match one of the keys, ahead of a join with them.
+
+    Spark cannot broadcast the side that an outer or anti join preserves, so it would shuffle the
+    whole table for a handful of rows. Keys under the broadcast limit filter it while it is read.
+    """
+    if not fits_broadcast(keys):
+        return large
+    return large.join(keys, keys.columns, "semi").select(*large.columns)
+
+
 def _tiled_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
     """The keys with too many rows or pairs for one task, and how many slices each side needs."""
-    spark = left.sparkSession
-    most_rows, width = slice_rows(spark), shuffle_width(spark)
-    most_pairs = most_rows * _PAIRS_PER_SLICE_ROW
     sides = tagged_union("_side", {"left": left.select(key), "right": right.select(key)})
     sizes = sides.groupBy(key).agg(
         F.count_if(F.col("_side") == "left").cast("double").alias("_left"),
         F.count_if(F.col("_side") == "right").cast("double").alias("_right"),
     )
     lefts, rights = F.col("_left"), F.col("_right")
-    load = F.greatest(lefts / most_rows, rights / most_rows, lefts * rights / most_pairs)
-    hot = heaviest_keys(sizes.where(load > 1), load)
+    load = F.greatest(lefts, rights, lefts * rights / _PAIRS_PER_SLICE_ROW)
+    hot, most_rows = heavy_keys(sizes.withColumn("_load", load))
     if hot is None:
         return None
+    most_pairs = most_rows * _PAIRS_PER_SLICE_ROW
 
     def slices(own: Column, other: Column) -> Column:
         fitting = F.greatest(most_pairs / F.greatest(other, F.lit(1)), F.lit(math.sqrt(most_pairs)))
-        return slice_count(own / F.least(fitting, F.lit(most_rows)), width)
+        return slice_count(own / F.least(fitting, F.lit(most_rows)))
 
     return hot.select(
         key,

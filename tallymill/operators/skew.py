@@ -2,30 +2,38 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, DoubleType, FloatType, StructType
 
 from tallymill.plans.sizing import shuffle_width, slice_rows, spread_width
 from tallymill.sources.tables import literal_table
 
-# Whatever the data, a key outside the heaviest 4 per task carries at most a quarter of a task's
-# even share of the work. It is processed whole, and the list of split keys has a fixed bound.
-_SPLIT_KEYS_PER_TASK = 4
+# A key is hot only above a quarter of a task's even share of the work. Whatever the data, there are
+# then fewer than four hot keys per task, which bounds the table of them that gets broadcast.
+_SLICES_PER_TASK = 4
 
 _ORDER_DEPENDENT_TYPES = (DoubleType, FloatType, BinaryType)
 
 
-def bounded_table(source: DataFrame, rows: Sequence[Row]) -> DataFrame:
+def bounded_table(source: DataFrame, rows: Sequence[tuple]) -> DataFrame:
     """A broadcast table of the few rows that ``take`` has fetched from ``source``."""
     return F.broadcast(literal_table(source.sparkSession, rows, source.schema))
 
 
-def heaviest_keys(overloaded: DataFrame, load: Column) -> DataFrame | None:
-    """The rows with the greatest load as a broadcast table of bounded size, or None if empty."""
-    spark = overloaded.sparkSession
-    found = overloaded.orderBy(load.desc()).take(_SPLIT_KEYS_PER_TASK * shuffle_width(spark))
-    return bounded_table(overloaded, found) if found else None
+def heavy_keys(loads: DataFrame) -> tuple[DataFrame | None, float]:
+    """The keys whose ``_load``, in rows, exceeds the capacity of one slice, and that capacity.
+
+    The table is None if no key is that heavy.
+    """
+    spark = loads.sparkSession
+    least, slices = slice_rows(spark), _SLICES_PER_TASK * shuffle_width(spark)
+    overall = Observation()
+    large = loads.observe(overall, F.sum("_load").alias("load")).where(F.col("_load") > least)
+    heaviest = large.orderBy(F.desc("_load")).take(slices)
+    capacity = max(least, overall.get["load"] / slices) if heaviest else least
+    heavy = [row for row in heaviest if row["_load"] > capacity]
+    return (bounded_table(loads, heavy) if heavy else None), capacity
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -33,19 +41,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     Costs one pre-aggregated pass over the key columns. Returns None if no key is that large.
     """
-    spark = rows.sparkSession
-    limit = slice_rows(spark)
-    size = F.col("_rows")
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(size > limit)
-    hot = heaviest_keys(large, size)
+    hot, capacity = heavy_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")))
     if hot is None:
         return None
-    return hot.select(*keys, slice_count(size / limit, shuffle_width(spark)).alias("_slices"))
+    return hot.select(*keys, slice_count(F.col("_load") / capacity).alias("_slices"))
 
 
-def slice_count(needed: Column, most: int) -> Column:
-    """A whole number of slices from 1 to ``most``; more slices than tasks would gain nothing."""
-    return F.greatest(F.lit(1), F.least(F.ceil(needed), F.lit(most))).cast("int")
+def slice_count(needed: Column) -> Column:
+    """A whole number of slices, at least 1."""
+    return F.greatest(F.lit(1), F.ceil(needed)).cast("int")
 
 
 def repeatable_columns(rows: DataFrame) -> list[str]:

@@ -16,7 +16,7 @@ from tallymill.functions.numbers import unit_hash
 from tallymill.operators.dense import principal_axes, times_matrix
 from tallymill.operators.joins import RepeatedJoin, repeated_join
 from tallymill.plans.parallel import run_together
-from tallymill.plans.sizing import fixed_partitioning
+from tallymill.plans.sizing import fixed_partitioning, shuffle_width
 from tallymill.plans.workspace import checkpoint, materialize_counting
 
 _EXTRA_RANDOM_VECTORS = 10
@@ -77,7 +77,7 @@ def _starting_block(
 
 
 def _significant_axes(block: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    values, axes = principal_axes(block)
+    values, axes = principal_axes(block, shuffle_width(block.sparkSession))
     significant = values > values[0] * _RANK_TOLERANCE
     return values[significant], axes[:, significant]
 

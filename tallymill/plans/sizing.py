@@ -80,6 +80,8 @@ def fixed_partitioning(spark: SparkSession, row_count: int) -> Iterator[None]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(partitions),
+        # Lets equal steps share their generated code, and the JVM's optimization of it.
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     with session_settings(spark, settings):
         yield

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs leave a checkpoint per step; Spark drops those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream batches and repeated jobs run the same plans again, and can reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import narrowed
 from tallymill.operators.ranking import latest_per_key
-from tallymill.plans.sizing import fits_broadcast
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.store import Table, TableStore
 
 
 def beside_stored(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
-    """Add ``_stored``, a struct of the table's row with the same key, or null if it has none.
-
-    An outer join cannot broadcast the side that it preserves, so on its own it would shuffle the
-    whole table for a handful of rows. Few keys are therefore used to filter the table first.
-    """
+    """Add ``_stored``, a struct of the table's row with the same key, or null if it has none."""
     stored, keys = store.read(table), list(table.keys)
     if not store.is_new():
         rows = materialize(rows)
-        if fits_broadcast(rows.select(*keys)):
-            stored = stored.join(rows.select(*keys), keys, "semi")
+        stored = narrowed(stored, rows.select(*keys))
     return rows.join(stored.select(*keys, F.struct("*").alias("_stored")), keys, "left")
 
 

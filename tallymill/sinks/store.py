@@ -22,16 +22,22 @@ from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.parallel import run_together
+from tallymill.plans.sizing import estimated_bytes
 from tallymill.sources import files
 from tallymill.sources.tables import literal_table
 
 # An optional boolean column of upserted rows; true takes the row's key out of the table.
 REMOVED = "_removed"
 
-# Reading overlays all change sets since the last snapshot, so this many are folded into a new one.
-MOST_CHANGE_SETS = 8
+# Reading a table combines everything since its last snapshot, and a new snapshot rewrites it all.
+# Change sets are folded once there are several and they weigh a fair share of the table; a table
+# of any kind is folded before its folders get too many to list.
+FOLD_CHANGE_SETS = 8
+_FOLD_SHARE = 0.2
+_MOST_FOLDERS = 256
 
-_SNAPSHOT, _APPENDED, _CHANGES = ".snapshot", ".appended", ".changes"
+# In name order, so that a snapshot comes after what was folded into it in the same commit.
+_APPENDED, _CHANGES, _SNAPSHOT = ".appended", ".changes", ".snapshot"
 
 
 @dataclass(frozen=True)
@@ -97,11 +103,12 @@ class TableStore:
         folder = f"{self.path}/{name}"
         writes = [
             *(partial(_write, *item, folder, _SNAPSHOT) for item in (replace or {}).items()),
-            *(partial(_write, *item, folder, _APPENDED) for item in (append or {}).items()),
+            *(partial(self._append, *item, folder) for item in (append or {}).items()),
             *(partial(self._upsert, *item, folder, version) for item in (upsert or {}).items()),
         ]
         run_together(self.spark, *writes)
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+        self._learn([name])
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that a newer snapshot has replaced, which a retention policy may expire."""
@@ -109,17 +116,24 @@ class TableStore:
         return [folder for folder in self._folders(table.name) if folder not in live]
 
     def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+        """The names of the commits in order. A commit never changes, so each is listed once."""
+        markers = f"{self.path}/_commits"
+        if files.count_entries(self.spark, markers) != len(self._contents):
+            self._learn(files.list_names(self.spark, markers))
+        return sorted(self._contents)
+
+    def _learn(self, commits: Sequence[str]) -> None:
+        for commit in set(commits) - set(self._contents):
+            self._contents[commit] = files.list_names(self.spark, f"{self.path}/{commit}")
 
     def _folders(self, name: str) -> list[str]:
         """Every committed folder of a table, oldest first."""
-        folders = []
-        for commit in self._commits():
-            if commit not in self._contents:
-                self._contents[commit] = files.list_names(self.spark, f"{self.path}/{commit}")
-            parts = (part for part in self._contents[commit] if part.startswith(f"{name}."))
-            folders += [f"{self.path}/{commit}/{part}" for part in parts]
-        return folders
+        return [
+            f"{self.path}/{commit}/{part}"
+            for commit in self._commits()
+            for part in self._contents[commit]
+            if part.startswith(f"{name}.")
+        ]
 
     def _live_folders(self, name: str) -> list[str]:
         """The last snapshot of a table and whatever was written after it."""
@@ -153,8 +167,20 @@ class TableStore:
             return
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         change_set = _write(table, stamped, folder, _CHANGES, REMOVED, "_version")
-        if len(live) >= MOST_CHANGE_SETS:
-            _write(table, self._assemble(table, [*live, change_set]), folder, _SNAPSHOT)
+        self._fold_if_due(table, [*live, change_set], folder)
+
+    def _append(self, table: Table, rows: DataFrame, folder: str) -> None:
+        appended = _write(table, rows, folder, _APPENDED)
+        self._fold_if_due(table, [*self._live_folders(table.name), appended], folder)
+
+    def _fold_if_due(self, table: Table, live: Sequence[str], folder: str) -> None:
+        def size(folders: Sequence[str]) -> int:
+            return estimated_bytes(self._scan(table.schema, folders))
+
+        change_sets = [part for part in live if part.endswith(_CHANGES)]
+        several = len(change_sets) >= FOLD_CHANGE_SETS
+        if len(live) > _MOST_FOLDERS or (several and size(change_sets) >= _FOLD_SHARE * size(live)):
+            _write(table, self._assemble(table, live), folder, _SNAPSHOT)
 
 
 def _write(table: Table, rows: DataFrame, folder: str, kind: str, *extra_columns: str) -> str:

@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries of a folder, which is far cheaper to fetch than their names."""
+    file_system, location = resolve(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there already."""
     file_system, location = resolve(spark, path)

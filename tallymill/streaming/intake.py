@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import seconds_between
 from tallymill.jobs.ratings.records import counted_ratings
+from tallymill.operators.joins import narrowed
 from tallymill.plans.workspace import materialize_measuring
 from tallymill.sinks.store import Table
 from tallymill.streaming.activity import TOLERANCE_SECONDS
@@ -46,7 +47,7 @@ class RatingDedupStream(StreamJob):
         if not self.store.is_new():
             events, measured = materialize_measuring(events, days=F.collect_set("rated_day"))
             known = self.store.read(EVENTS).where(F.col("rated_day").isin(measured["days"]))
-            events = events.join(known.select(*_IDENTITY), _IDENTITY, "anti")
+            events = events.join(narrowed(known, events.select(*_IDENTITY)), _IDENTITY, "anti")
         by_day = events.sortWithinPartitions("rated_day")
         self.store.commit(append={EVENTS: by_day}, version=version)
 

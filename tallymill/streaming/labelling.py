@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import to_instant
 from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
-from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.operators.joins import balanced_join, lookup_join, narrowed
 from tallymill.plans.parallel import run_together
 from tallymill.plans.workspace import materialize_measuring
 from tallymill.sinks.store import Table
@@ -77,9 +77,10 @@ class ProductLabelStream(StreamJob):
         now = max(earlier, product_time, label_time)
         waiting, all_labels = self._waiting(earlier), labels.unionByName(self.store.read(LABELS))
 
-        joined = self._matches(products, all_labels)
+        joined = self._matches(products, narrowed(all_labels, products.select("code")))
         if not self.store.is_new():
-            joined = joined.unionByName(self._matches(waiting, labels))
+            newly_labelled = narrowed(waiting, labels.select("code"))
+            joined = joined.unionByName(self._matches(newly_labelled, labels))
         expired = products.unionByName(waiting).where(F.col("product_time") < now - self.wait)
         joined = joined.unionByName(self._unmatched(expired, all_labels), allowMissingColumns=True)
         self.store.commit(

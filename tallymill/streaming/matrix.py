@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.numbers import WIDE_INTEGER, exact_bigint
 from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, named_matrix, parse_cells
+from tallymill.operators.joins import narrowed
 from tallymill.operators.sparse import POSITION, wide_multiply
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.merge import summed_rows
@@ -38,13 +39,12 @@ class MatrixProductStream(StreamJob):
     def _apply(self, cells: DataFrame, version: int) -> None:
         known = self.store.read(CELLS)
         added = materialize(cells.select(*known.columns))
-        growth = wide_multiply(
-            named_matrix(added, LEFT_MATRIX), named_matrix(added.union(known), RIGHT_MATRIX)
-        )
+        new_left, new_right = named_matrix(added, LEFT_MATRIX), named_matrix(added, RIGHT_MATRIX)
+        met_rows = narrowed(known, new_left.selectExpr("col_idx AS row_idx"))
+        growth = wide_multiply(new_left, named_matrix(added.union(met_rows), RIGHT_MATRIX))
         if not self.store.is_new():
-            growth = growth.union(
-                wide_multiply(named_matrix(known, LEFT_MATRIX), named_matrix(added, RIGHT_MATRIX))
-            )
+            met_columns = narrowed(known, new_right.selectExpr("row_idx AS col_idx"))
+            growth = growth.union(wide_multiply(named_matrix(met_columns, LEFT_MATRIX), new_right))
         entries = summed_rows(self.store, PRODUCT, growth)
         self.store.commit(
             append={CELLS: added},

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.jobs.employees.records import parse_employees
+from tallymill.operators.joins import narrowed
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.merge import beside_stored
@@ -43,7 +44,8 @@ class DeptPayrollStream(StreamJob):
         changed = materialize(compared.where("_stored IS NULL OR line_id > _stored.line_id"))
         touched = changed.select(F.explode(F.array("dept_id", "_stored.dept_id")).alias("dept_id"))
         current = changed.select(*stored.columns).union(stored.join(changed, "emp_id", "anti"))
-        recounted = current.groupBy("dept_id").agg(
+        members = narrowed(current, touched)
+        recounted = members.groupBy("dept_id").agg(
             F.count("*").alias("headcount"),
             F.sum("salary").alias("payroll"),
             F.max("salary").alias("top_salary"),

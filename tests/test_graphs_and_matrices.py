@@ -141,7 +141,7 @@ class TestSingularValues:
     def test_factors_of_many_partitions_are_folded_in_a_tree(self, spark):
         tall = np.random.default_rng(4).normal(size=(300, 3))
         block = literal_table(spark, [(row,) for row in tall.tolist()], "vector array<double>")
-        assert principal_axes(block.repartition(70))[0] == pytest.approx(np.linalg.svd(tall)[1])
+        assert principal_axes(block.repartition(70), 70)[0] == pytest.approx(np.linalg.svd(tall)[1])
 
 
 class TestSparseAlgebra:

@@ -67,9 +67,11 @@ class TestJoins:
             assert_same_rows(prepared.join(state), facts.join(state, "key"))
         assert set(cached()) <= before
 
-    def test_the_list_of_hot_keys_is_bounded(self, spark):
-        rows = spark.range(50_000).select((F.col("id") % 5_000).alias("key"))
-        assert hot_keys(rows, ["key"]).count() == 4 * shuffle_width(spark)
+    def test_keys_are_hot_only_in_proportion_to_a_task(self, spark):
+        even = spark.range(50_000).select((F.col("id") % 5_000).alias("key"))
+        assert hot_keys(even, ["key"]) is None
+        half_in_one_key = even.union(even.select(F.lit(-1)))
+        assert_same_rows(hot_keys(half_in_one_key, ["key"]), [(-1, 2 * shuffle_width(spark))])
 
     def test_count_up_crosses_slices(self, spark):
         limits = literal_table(spark, [(1,), (8,), (9,), (30,)], "limit bigint")

@@ -17,7 +17,7 @@ from tallymill.plans.workspace import (
     scratch_scope,
     shared_folder,
 )
-from tallymill.sinks.store import MOST_CHANGE_SETS, REMOVED, Table, TableStore
+from tallymill.sinks.store import FOLD_CHANGE_SETS, REMOVED, Table, TableStore
 from tallymill.sources.tables import literal_table
 from tests.helpers import Stopped, assert_same_rows, stopping_at_commit
 
@@ -90,12 +90,29 @@ def test_upserts_replace_add_and_remove(spark, tmp_path):
 def test_change_sets_are_folded_into_a_snapshot(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     expected = {}
-    for number in range(MOST_CHANGE_SETS + 2):
+    for number in range(FOLD_CHANGE_SETS + 2):
         change = {f"item{number}": number, "shared": number}
         store.commit(upsert={STOCK: stock(spark, **change)})
         expected |= change
     assert_same_rows(store.read(STOCK), expected.items())
-    assert len(store.superseded_folders(STOCK)) > MOST_CHANGE_SETS
+    assert len(store.superseded_folders(STOCK)) > FOLD_CHANGE_SETS
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.commit(replace={STOCK: spark.range(200_000).selectExpr("string(id) item", "id amount")})
+    for number in range(FOLD_CHANGE_SETS):
+        store.commit(upsert={STOCK: stock(spark, shared=number)})
+    assert store.superseded_folders(STOCK) == []
+
+
+def test_appended_folders_are_folded_before_they_get_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sinks.store._MOST_FOLDERS", 2)
+    store = TableStore(spark, tmp_path)
+    for number in range(4):
+        store.commit(append={LOG: spark.range(number, number + 1)})
+    assert_same_rows(store.read(LOG), spark.range(4))
+    assert len(store.superseded_folders(LOG)) == 3
 
 
 def test_a_stopped_commit_changes_no_table(spark, tmp_path):
