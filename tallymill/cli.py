@@ -118,7 +118,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=convert)
     else:
-        command.add_argument(option, type=convert, default=parameter.default, help="%(default)s")
+        default = parameter.default
+        command.add_argument(option, type=convert, default=default, help=f"default: {default}")
 
 
 def _parser() -> argparse.ArgumentParser:

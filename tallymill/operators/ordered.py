@@ -67,7 +67,7 @@ def ordered_window(
     """
     outputs = _Outputs(number, running or {}, totals or {}, previous or {}, following or {})
     if not keys:
-        return _in_slices(rows, keys, order, outputs)
+        return _in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, outputs).drop("_all")
     small, large = split_by_size(rows, keys)
     result = small.withColumns(outputs.over(Window.partitionBy(*keys).orderBy(*order)))
     return result if large is None else result.unionByName(_in_slices(large, keys, order, outputs))

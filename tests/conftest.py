@@ -3,24 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.plans.sizing import SLICE_ROWS_SETTING, session_settings
+from tallymill.plans.sizing import session_settings
 from tallymill.session import build_session
 from tallymill.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
-
-# With these, a few dozen rows take the paths that billions would take on a cluster.
-LARGE_DATA_PATHS = {
-    SLICE_ROWS_SETTING: "8",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-}
-
-# No result may depend on these.
-FOREIGN_SESSION = {
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.helpers import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,5 +39,5 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Split even small keys and broadcast nothing, in a session that is set up differently."""
-    with session_settings(spark, {**LARGE_DATA_PATHS, **FOREIGN_SESSION}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -12,11 +12,22 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.plans.sizing import SLICE_ROWS_SETTING
 from tallymill.sources import files
 from tallymill.sources.tables import LINE_SCHEMA, SCHEMAS, literal_table, table_path
 
 FIRST_ARRIVAL = datetime(2024, 1, 8, 6)
 
+AS_IF_LARGE = {
+    # With these, a few dozen rows take the paths that billions would take on a cluster.
+    SLICE_ROWS_SETTING: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    # No result may depend on these.
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def connect(data_dir):
     """An in-memory DuckDB with a view for each table of the folder."""

@@ -1,31 +1,63 @@
-"""Every exact query against its independent statement in SQL."""
+"""Every exact query against its independent statement in SQL, and every query on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallymill.catalog import all_queries
-from tests.helpers import assert_same_rows, run_sql, sql_columns
+from tallymill.plans.workspace import scratch_scope
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, sql_columns
 from tests.statements import STATEMENTS
 
-each_stated_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+def each(queries):
+    return pytest.mark.parametrize("query", list(queries), ids=lambda query: query.__name__)
+
+
+@pytest.fixture(scope="class")
+def data_dir(request):
+    return request.getfixturevalue(request.cls.folder)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The future rows of the class's selected queries.
+
+    Queries this small mostly wait for planning, so several run at a time, each in its own session.
+    """
+
+    def run(query):
+        session = spark.newSession()
+        for name, value in request.cls.settings.items():
+            session.conf.set(name, value)
+        with scratch_scope(session):
+            return query(session, data_dir).collect()
+
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
-def assert_matches_statement(spark, query, data_dir):
-    result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
-    assert expected, "the tables give this query nothing to show"
-    assert result.columns == sql_columns(data_dir, STATEMENTS[query])
-    assert_same_rows(result, expected)
+class TestSampleTables:
+    folder, settings = "sample_dir", {}
 
+    @each(STATEMENTS)
+    def test_matches_statement(self, data_dir, results, query):
+        rows, expected = results[query].result(), run_sql(data_dir, STATEMENTS[query])
+        assert expected, "the tables give this query nothing to show"
+        assert_same_rows(rows, expected)
+        assert list(rows[0].asDict()) == sql_columns(data_dir, STATEMENTS[query])
 
-@each_stated_query
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_statement(spark, query, sample_dir)
 
+class TestAwkwardTablesWithHotKeysSplit(TestSampleTables):
+    folder, settings = "awkward_dir", AS_IF_LARGE
 
-@each_stated_query
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_large, query):
-    assert_matches_statement(spark, query, awkward_dir)
 
+class TestEmptyTables:
+    folder, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+    @each(all_queries().values())
+    def test_gives_no_rows(self, results, query):
+        assert results[query].result() == []
