@@ -18,12 +18,14 @@ def publish_matrix_product(
     lines: DataFrame, output_path: str, *, strict: bool = False
 ) -> DataFrame:
     """Multiply the two matrices whose cells are among the lines, and write the product as text."""
-    parsed = parse_cells(lines)
+    line = formatted("{},{},{}\t{}", F.lit(PRODUCT_MATRIX), "row_idx", "col_idx", "cell_value")
+    report = TextReport(output_path, line)
+    report.check(lines)
+    parsed = parse_cells(lines).computed()
     product = multiply(
         named_matrix(parsed.accepted, LEFT_MATRIX), named_matrix(parsed.accepted, RIGHT_MATRIX)
     )
-    line = formatted("{},{},{}\t{}", F.lit(PRODUCT_MATRIX), "row_idx", "col_idx", "cell_value")
-    return TextReport(output_path, line).publish(product, parsed.rejected, strict=strict)
+    return report.publish(product, parsed.rejected, strict=strict)
 
 
 def write_matrix_product(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.products.records import Relations
+from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
 from tallymill.operators.joins import tagged_union
 from tallymill.operators.ordered import ordered_window
 from tallymill.plans.workspace import materialize
@@ -14,9 +14,9 @@ PRODUCT_TAG, LABEL_TAG = "A", "B"
 
 def tagged_rows(lines: DataFrame) -> DataFrame:
     """All readable products and labels in one relation, told apart by ``source_tag``."""
-    relations = Relations.from_mixed_lines(lines)
-    sides = {PRODUCT_TAG: relations.products, LABEL_TAG: relations.labels}
-    return tagged_union("source_tag", sides).drop("product_origin", "label_origin")
+    products = parse_products(product_lines(lines)).accepted.select("code", "product_id", "price")
+    labels = parse_labels(label_lines(lines)).accepted.select("code", "description")
+    return tagged_union("source_tag", {PRODUCT_TAG: products, LABEL_TAG: labels})
 
 
 def code_sequences(lines: DataFrame) -> DataFrame:

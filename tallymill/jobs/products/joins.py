@@ -1,8 +1,9 @@
 """Products joined with the labels of their codes."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import formatted
@@ -25,10 +26,6 @@ _JOIN_KINDS = {
 _CODE_ORDER = ("code", "product_id", "price", "description")
 
 
-def _described_line() -> Column:
-    return formatted("{}\t{} {}", "product_id", "price", "description")
-
-
 def _joined(relations: Relations, how: str) -> DataFrame:
     return balanced_join(relations.products, relations.labels, "code", how).select(*_CODE_ORDER)
 
@@ -50,17 +47,15 @@ def write_code_joins(
 
     Only the full join is computed; the other three are filters of it.
     """
-    relations = Relations.of(
-        parse_products(read_lines(spark, product_source), trim=False),
-        parse_labels(read_lines(spark, label_source), trim=False),
-    )
+    products, labels = read_lines(spark, product_source), read_lines(spark, label_source)
     line = formatted("{}|{}|{}|{}", *_CODE_ORDER)
     reports = {
         kind: TextReport(f"{output_prefix}{suffix}", line)
         for kind, (suffix, _) in _JOIN_KINDS.items()
     }
     for report in reports.values():
-        report.check(relations.rejected)
+        report.check(products)
+    relations = Relations.of(parse_products(products, trim=False), parse_labels(labels, trim=False))
     full_join = _joined(relations, "full")
     full_join = compute_screened(full_join, relations.rejected, output_prefix, strict=strict)
     joins = {kind: full_join.where(belongs) for kind, (_, belongs) in _JOIN_KINDS.items()}
@@ -68,10 +63,21 @@ def write_code_joins(
     return tagged_union("join_kind", joins)
 
 
-def described_products(products: DataFrame, labels: DataFrame) -> DataFrame:
+def described_products(relations: Relations) -> DataFrame:
     """Each product row once, with its code's greatest description, or a blank one without any."""
-    descriptions = labels.groupBy("code").agg(F.max("description").alias("description"))
-    return lookup_join(products, descriptions, "code", "left").fillna({"description": ""})
+    descriptions = relations.labels.groupBy("code").agg(F.max("description").alias("description"))
+    return lookup_join(relations.products, descriptions, "code", "left").fillna({"description": ""})
+
+
+def _publish_in_code_order(
+    lines: DataFrame, join: Callable[[Relations], DataFrame], output_path: str, strict: bool
+) -> DataFrame:
+    report = TextReport(output_path, order=_CODE_ORDER, replace=True)
+    report.check(lines)
+    relations = Relations.from_mixed_lines(lines)
+    line = formatted("{}\t{} {}", "product_id", "price", "description")
+    result = join(relations).select(*_CODE_ORDER, line.alias("out_line"))
+    return report.publish(result, relations.rejected, strict=strict)
 
 
 def write_product_lookup(
@@ -82,11 +88,8 @@ def write_product_lookup(
     Writes ``product_id<tab>price description`` lines in code order, in place of an earlier report.
     Unreadable lines are quarantined, or with ``strict`` fail the job.
     """
-    relations = Relations.from_mixed_lines(read_lines(spark, source))
-    described = described_products(relations.products, relations.labels)
-    result = described.select(*_CODE_ORDER, _described_line().alias("out_line"))
-    report = TextReport(output_path, order=_CODE_ORDER, replace=True)
-    return report.publish(result, relations.rejected, strict=strict).drop("code")
+    lines = read_lines(spark, source)
+    return _publish_in_code_order(lines, described_products, output_path, strict).drop("code")
 
 
 def write_sorted_join(
@@ -97,7 +100,5 @@ def write_sorted_join(
     Writes ``product_id<tab>price description`` lines in code order, in place of an earlier report.
     Unreadable lines are quarantined, or with ``strict`` fail the job.
     """
-    relations = Relations.from_mixed_lines(read_lines(spark, source))
-    result = _joined(relations, "inner").withColumn("out_line", _described_line())
-    report = TextReport(output_path, order=_CODE_ORDER, replace=True)
-    return report.publish(result, relations.rejected, strict=strict)
+    lines = read_lines(spark, source)
+    return _publish_in_code_order(lines, partial(_joined, how="inner"), output_path, strict)

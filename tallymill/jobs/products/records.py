@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import int32
 from tallymill.functions.text import nonempty_fields, trimmed
+from tallymill.plans.parallel import run_together
 from tallymill.sources.lines import ParsedLines, any_null, field, file_name_contains, parse_lines
 
 # In a folder of both kinds, product files have this in their name and all others hold labels.
@@ -65,7 +66,9 @@ class Relations:
 
     @classmethod
     def of(cls, products: ParsedLines, labels: ParsedLines) -> "Relations":
-        """Combine the two parsed sides."""
+        """Compute the two parsed sides once, for the several passes that a join takes."""
+        spark = products.rows.sparkSession
+        products, labels = run_together(spark, products.computed, labels.computed)
         return cls(
             _with_origin(products.accepted, "product_origin", "code", "product_id", "price"),
             _with_origin(labels.accepted, "label_origin", "code", "description"),

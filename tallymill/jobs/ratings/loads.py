@@ -39,7 +39,7 @@ def load_ratings(lines: DataFrame, table_path: str) -> DataFrame:
     Invalid lines go to ``<table_path>_rejected`` with a reason. Both sides know each line by its
     id, so loading a file again adds nothing and repeating a stopped load completes it.
     """
-    parsed = parse_ratings(rating_lines(lines))
+    parsed = parse_ratings(rating_lines(lines)).computed()
     month = F.date_format(F.col("rated_at").cast("date"), "yyyy-MM").alias("rated_month")
     typed = parsed.accepted.select("line_id", *_RATING, month)
     loaded, _ = run_together(

@@ -6,12 +6,13 @@ skip empty fields instead of keeping their place.
 
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import to_utc_clock
+from tallymill.plans.workspace import materialize
 
 # Text files (a file, folder or glob, or several), or lines that are in a DataFrame already.
 LineSource = str | os.PathLike | Sequence[str] | DataFrame
@@ -59,14 +60,28 @@ def any_null(*names: str) -> Column:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Every input line, in exactly one of two frames.
+    """Every input line, either accepted or rejected.
 
-    ``accepted`` has the typed columns in place of the text. ``rejected`` has the line as it came
-    and a ``reason``. Both keep the input's other columns, such as ``file_name`` and ``line_id``.
+    Both kinds keep the input's other columns, such as ``file_name`` and ``line_id``.
     """
 
-    accepted: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
+    line_columns: Sequence[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The readable lines, with the typed columns in place of the text."""
+        return self.rows.where("reason IS NULL").drop("line", "reason")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines as they came, with a ``reason``."""
+        return self.rows.where("reason IS NOT NULL").select(*self.line_columns, "reason")
+
+    def computed(self) -> "ParsedLines":
+        """Parse once into a scratch table, for a job that reads its records several times."""
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+        return replace(self, rows=materialize(self.rows.withColumn("line", rejected_text)))
 
 
 def parse_lines(
@@ -94,7 +109,4 @@ def parse_lines(
         .withColumn("reason", reason)
     )
     helpers = [name for name in columns if name.startswith("_")]
-    return ParsedLines(
-        accepted=parsed.where("reason IS NULL").drop("line", "reason", *helpers),
-        rejected=parsed.where("reason IS NOT NULL").select(*lines.columns, "reason"),
-    )
+    return ParsedLines(parsed.drop(*helpers), lines.columns)
