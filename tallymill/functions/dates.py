@@ -1,5 +1,7 @@
 """Dates read from text, weekday labels, and UTC clock times free of the session's time zone."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ def day_label(date: Column | str) -> Column:
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date with exactly these parts, or null if years 1 to 9999 have no such day."""
     zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year.between(1, 9999), midnight.cast("date"))
+    moment = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(year.between(1, 9999), moment.cast("date"))
 
 
 def rolled_date(text: Column) -> Column:
@@ -39,6 +41,11 @@ def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def midnight(day: datetime.date) -> Column:
+    """The start of a day as a zoneless clock time."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds, fraction included, from one zoneless clock time to another."""
     return (end - start).cast("interval second").cast("decimal(18,6)")

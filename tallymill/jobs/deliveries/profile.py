@@ -1,6 +1,6 @@
 """The shape of each delivered file, to catch a broken export before the jobs run on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_fields, trimmed
@@ -23,7 +23,7 @@ def file_profiles(lines: DataFrame, separator: str) -> DataFrame:
         F.exists(fields, lambda field: field != trimmed(field)).alias("padded"),
     )
 
-    def lines_that(condition: str, name: str):
+    def lines_that(condition: str, name: str) -> Column:
         return F.sum(F.when(F.expr(condition), copies).otherwise(0)).alias(name)
 
     return shapes.groupBy("file_name").agg(

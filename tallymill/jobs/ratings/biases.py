@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import midnight
 from tallymill.jobs.ratings.records import (
     HIGHEST_RATING,
     LOWEST_RATING,
@@ -111,7 +112,7 @@ def backtest_rating_predictions(ratings: DataFrame, model_path: str, cutoff: dat
     """Learn from the ratings made before a date, save the model, and predict the later ones."""
     spark = ratings.sparkSession
     usable = counted_ratings(ratings, "user_id", "rated_at")
-    earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
+    earlier = F.col("rated_at") < midnight(cutoff)
     BiasModel.fit(usable.where(earlier), iterations=3, damping=2.0).save(spark, model_path)
     actual = F.avg("rating").alias("actual")
     later = usable.where(~earlier).groupBy("user_id", "movie_id").agg(actual)

@@ -1,6 +1,6 @@
 """Rating lines, ``user_id::movie_id::rating::seconds``, and the stored ratings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import from_epoch_seconds
@@ -89,6 +89,11 @@ def seen_movies(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "movie_id").dropna().distinct()
 
 
+def is_like() -> Column:
+    """Whether a row's rating is from 4 to 5."""
+    return F.col("rating").between(LIKED_FROM, HIGHEST_RATING)
+
+
 def liked_movies(ratings: DataFrame) -> DataFrame:
     """Each ``user_id`` and ``movie_id`` with at least one rating from 4 to 5, once."""
-    return seen_movies(ratings.where(F.col("rating").between(LIKED_FROM, HIGHEST_RATING)))
+    return seen_movies(ratings.where(is_like()))

@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.ratings.records import counted_ratings, liked_movies, seen_movies
+from tallymill.functions.dates import midnight
+from tallymill.jobs.ratings.records import counted_ratings, is_like, seen_movies
 from tallymill.jobs.recommend.similarity import movie_neighbours
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordered import ordered_window
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.skew import count_up, per_group
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import materialize, materialize_measuring
 from tallymill.sinks.store import Table, TableStore
 from tallymill.sinks.tables import write_table
 
@@ -57,9 +58,16 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int =
     A candidate's ``score`` adds up its overlaps with the user's liked movies that have it among
     their ``neighbours`` closest. A movie that the user has any row for is not recommended.
     """
-    liked = materialize(liked_movies(ratings))
+    pairs = ratings.dropna(subset=["user_id", "movie_id"]).groupBy("user_id", "movie_id")
+    seen = materialize(pairs.agg(F.bool_or(is_like()).alias("liked")))
+    liked = seen.where("liked")
     closest = movie_neighbours(liked, neighbours).withColumnRenamed("overlap", "score")
-    return _best_unseen(_ballots(liked, closest), seen_movies(ratings), k)
+    return _best_unseen(_ballots(liked, closest), seen, k)
+
+
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct users and movies of the counted ratings, computed for the model's passes."""
+    return materialize(seen_movies(counted_ratings(ratings)))
 
 
 @dataclass(frozen=True)
@@ -78,20 +86,21 @@ class NextMovieModel:
 
     @classmethod
     def fit(cls, seen: DataFrame, neighbours: int = 10, damping: float = 10.0) -> "NextMovieModel":
-        """Learn from distinct users and movies. ``damping`` discounts movies with few raters."""
-        seen, pair_count = materialize_counting(seen)
-        raters = materialize(seen.groupBy("movie_id").agg(F.count("*").alias("raters")))
+        """Learn from ``rated_pairs``. ``damping`` discounts movies with few raters."""
+        raters, measured = materialize_measuring(
+            seen.groupBy("movie_id").agg(F.count("*").alias("raters")), pairs=F.sum("raters")
+        )
+        share = F.col("raters") / F.lit(measured["pairs"])
         chance = F.col("overlap") / (F.col("raters") + damping)
         closest = movie_neighbours(seen, neighbours).join(raters, "movie_id")
         chart = ordered_window(raters, [], [F.desc("raters"), "movie_id"], number="rank")
         return cls(
             closest.select("movie_id", "neighbour", chance.alias("score")),
-            chart.select("rank", "movie_id", (F.col("raters") / pair_count).alias("score")),
+            chart.select("rank", "movie_id", share.alias("score")),
         )
 
     def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
-        """``k`` movies for each user of ``seen`` that they have not seen, or all if fewer."""
-        seen = materialize(seen)
+        """``k`` movies that are new to each user of the ``rated_pairs``, or all if fewer."""
         # Among the first n + k movies of the chart, at least k are new to a user who has seen n.
         depths = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
         popular = lookup_join(count_up(depths, "depth", "rank"), self.chart, "rank")
@@ -113,13 +122,14 @@ def write_recommendations(
 ) -> DataFrame:
     """Write the next movies of each user of the ratings with a saved model, without training."""
     model = NextMovieModel.load(ratings.sparkSession, model_path)
-    return write_table(model.recommend(seen_movies(counted_ratings(ratings)), k), output_path)
+    return write_table(model.recommend(rated_pairs(ratings), k), output_path)
 
 
 def write_learned_recommendations(
     ratings: DataFrame, model_path: str, output_path: str, cutoff: date, k: int = 10
 ) -> DataFrame:
     """Learn from the ratings before a date, save the model, and write each user's next movies."""
-    earlier = ratings.where(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    NextMovieModel.fit(seen_movies(counted_ratings(earlier))).save(ratings.sparkSession, model_path)
-    return write_recommendations(earlier, model_path, output_path, k)
+    spark = ratings.sparkSession
+    seen = rated_pairs(ratings.where(F.col("rated_at") < midnight(cutoff)))
+    NextMovieModel.fit(seen).save(spark, model_path)
+    return write_table(NextMovieModel.load(spark, model_path).recommend(seen, k), output_path)

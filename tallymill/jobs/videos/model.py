@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import midnight
 from tallymill.jobs.videos.records import first_rated_listings
 from tallymill.operators.joins import lookup_join
 from tallymill.plans.workspace import materialize
@@ -94,7 +95,7 @@ def backtest_video_ratings(lines: DataFrame, model_path: str, cutoff: date) -> D
     """Learn from the videos listed before a date, save the model, and score the later ones."""
     spark = lines.sparkSession
     videos = materialize(first_rated_listings(lines))
-    earlier = F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
+    earlier = F.col("arrived_at") < midnight(cutoff)
     VideoRatingModel.fit(videos.where(earlier)).save(spark, model_path)
     scored = VideoRatingModel.load(spark, model_path).predict(videos.where(~earlier))
     return scored.select("video_id", F.col("rating").alias("actual"), "predicted")

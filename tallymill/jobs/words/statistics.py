@@ -9,7 +9,7 @@ from tallymill.functions.text import words
 from tallymill.operators.counting import count_items
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.plans.sizing import shuffle_width
+from tallymill.plans.sizing import shuffle_width, spread_if_small
 from tallymill.plans.workspace import materialize, materialize_measuring
 
 
@@ -20,7 +20,8 @@ def top_words_per_language(documents: DataFrame, k: int = 20) -> DataFrame:
     """
     space = F.lit(" ")
     one_line = F.replace(F.replace("text", F.lit("\n"), space), F.lit("\r"), space)
-    counts = materialize(count_items(documents, words(one_line), "word", "occurrences", "lang"))
+    texts = spread_if_small(documents)
+    counts = materialize(count_items(texts, words(one_line), "word", "occurrences", "lang"))
     totals = counts.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("occurrences").alias("total"))
     best = top_per_group(counts, ["lang"], [F.desc("occurrences"), "word"], k)
     return best.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
@@ -36,7 +37,8 @@ def collocations(lines: DataFrame, min_occurrences: int = 5) -> DataFrame:
     sequence = F.col("words")
     followers = F.size(sequence) - 1
     neighbours = F.arrays_zip(F.slice(sequence, 1, followers), F.slice(sequence, 2, followers))
-    pairs = lines.select(words("line").alias("words")).select(
+    split = spread_if_small(lines).select(words("line").alias("words"))
+    pairs = split.select(
         F.inline(F.when(followers > 0, neighbours)).alias("first_word", "second_word")
     )
     counts, measured = materialize_measuring(
