@@ -107,6 +107,8 @@ class TableStore:
             *(partial(self._upsert, *item, folder, version) for item in (upsert or {}).items()),
         ]
         run_together(self.spark, *writes)
+        if self.version() != last:
+            raise RuntimeError(f"another writer has changed {self.path} in the meantime")
         files.create_marker(self.spark, f"{self.path}/_commits/{name}")
         self._learn([name])
 

@@ -79,13 +79,16 @@ class StreamJob(ABC):
         """Have each batch of new or changed rows committed to the store, once, as its version."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.store.version():
+            committed = self.store.version()
+            if batch_id > committed:
                 with scratch_scope(self.spark):
                     commit(batch, batch_id)
-            else:
+            elif batch_id == committed:
                 # The last run stopped between the store's commit and Spark's. The batch still has
                 # to be computed, or its state would not advance.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoints under {self.path} are older than its tables")
 
         return rows.writeStream.outputMode("update").foreachBatch(apply_once)
 

@@ -3,8 +3,10 @@
 import math
 from collections.abc import Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.dates import to_instant
 from tallymill.plans.sizing import estimated_bytes
@@ -16,19 +18,34 @@ from tallymill.sources.tables import SCHEMAS
 BATCH_BYTES = 256 * 2**30
 
 
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+
+
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that appear in a folder: ``file_name``, ``arrived_at``, ``line``."""
-    text = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(str(folder))
+    text = _file_stream(spark).text(str(folder))
     return text.select(source_file_name(), source_arrival(), F.col("value").alias("line"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's present and future files as a stream, for jobs that need no order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
+    """A table's present and future files as a stream, taken by their modification time."""
+    reader = _file_stream(spark).schema(SCHEMAS[name])
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a file as well.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}")
 
 
+def _with_period(rows: DataFrame, arrival: str, periods: int) -> DataFrame:
+    """Add the ``period`` of each row's arrival, from 0; equal times are in the same one."""
+    timed = rows.withColumn("second", F.unix_seconds(to_instant(F.col(arrival))))
+    shares = [(number + 1) / periods for number in range(periods)]
+    last_seconds = sorted(set(timed.approxQuantile("second", shares, 0.1 / periods))) or [0]
+    splits = [-math.inf, *(second + 0.5 for second in last_seconds), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="second", outputCol="period").transform(timed)
+    return bucketed.select(*rows.columns, F.col("period").cast("int"))
+
+
 def replay(
     rows: DataFrame, arrival: str, folder: str, deliveries: int | None = None
 ) -> Iterator[DataFrame]:
@@ -44,20 +61,15 @@ def replay(
     """
     spark = rows.sparkSession
     deliveries = deliveries or max(2, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
-    timed = rows.withColumn("_moment", F.unix_seconds(to_instant(F.col(arrival))))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    bounds = sorted(set(timed.approxQuantile("_moment", shares, 0.1 / deliveries)))
-    period = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("_moment")))
-    staged = timed.select(*rows.columns, period.alias("period"))
-    staged.write.partitionBy("period").parquet(f"{folder}/staged")
-
-    files.create_folder(spark, f"{folder}/inbox")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/*")
-    for number in range(len(bounds) + 1):
-        waiting = f"{folder}/staged/period={number}"
-        if files.exists(spark, waiting):
-            files.move(spark, waiting, f"{folder}/inbox/{number}")
-            yield stream
-        elif number == 0:
-            rows.limit(0).write.parquet(f"{folder}/inbox/{number}")
-            yield stream
+    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
+    _with_period(rows, arrival, deliveries).write.partitionBy("period").parquet(staged)
+    periods = [name for name in files.list_names(spark, staged) if name.startswith("period=")]
+    if not periods:
+        # A job has a result only after its first batch, so a table without rows makes one too.
+        periods = ["period=0"]
+        rows.write.parquet(f"{staged}/period=0")
+
+    files.create_folder(spark, inbox)
+    for number in sorted(int(name.removeprefix("period=")) for name in periods):
+        files.move(spark, f"{staged}/period={number}", f"{inbox}/{number}")
+        yield spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")

@@ -7,18 +7,21 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallymill.jobs.graphs import queries
 from tallymill.jobs.graphs.components import connected_components
 from tallymill.jobs.graphs.pagerank import pagerank
 from tallymill.jobs.graphs.paths import routes_to_hub
 from tallymill.jobs.graphs.records import matrix_links
 from tallymill.jobs.graphs.smoothing import smooth_over_graph
+from tallymill.jobs.matrices.queries import matrix_singular_values
 from tallymill.jobs.matrices.records import LEFT_MATRIX, named_matrix
 from tallymill.jobs.matrices.spectrum import write_singular_vectors
+from tallymill.jobs.matrices.sql import WITH_STORED
 from tallymill.operators import sparse
 from tallymill.operators.dense import principal_axes
 from tallymill.operators.svd import truncated_svd
 from tallymill.sources.tables import literal_table
-from tests.helpers import assert_same_rows, table_of
+from tests.helpers import assert_same_rows, run_sql, table_of
 
 
 def matrix_of(spark, dense):
@@ -58,13 +61,24 @@ def cheapest_routes(dense):
     return [(node, *routes.get(node, (None, None))) for node in range(len(dense))]
 
 
-def test_pagerank(spark, graph, as_if_large):
-    weights = np.abs(graph).astype(float)
-    weights[weights.sum(axis=1) == 0] = 1
-    scores = np.full(len(graph), 1 / len(graph))
+def dense_pagerank(dense):
+    shares = np.abs(dense).astype(float)
+    shares[shares.sum(axis=1) == 0] = 1
+    shares /= shares.sum(axis=1, keepdims=True)
+    scores = np.full(len(dense), 1 / len(dense))
     for _ in range(20):
-        scores = 0.15 / len(graph) + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    assert_same_rows(pagerank(links_of(spark, graph)), enumerate(scores.tolist()))
+        scores = 0.15 / len(dense) + 0.85 * scores @ shares
+    return scores.tolist()
+
+
+def adjacency(dense):
+    adjacent = (dense != 0) | (dense.T != 0)
+    np.fill_diagonal(adjacent, False)
+    return adjacent
+
+
+def test_pagerank(spark, graph, as_if_large):
+    assert_same_rows(pagerank(links_of(spark, graph)), enumerate(dense_pagerank(graph)))
 
 
 def test_routes(spark, graph, as_if_large):
@@ -92,8 +106,7 @@ def test_components_of_long_shuffled_chains(spark):
 
 
 def test_smoothing(spark, graph, as_if_large):
-    adjacent = (graph != 0) | (graph.T != 0)
-    np.fill_diagonal(adjacent, False)
+    adjacent = adjacency(graph)
     degree = adjacent.sum(axis=1)
     x = np.arange(len(graph)) * 37 % 100 - 20
     x[::5] = 0
@@ -110,6 +123,40 @@ def test_smoothing_a_vector_of_zeros(spark, graph):
     assert {row.y for row in smooth_over_graph(links_of(spark, graph), nothing).collect()} == {0.0}
 
 
+class TestSampleMatrix:
+    @pytest.fixture
+    def sample(self, sample_dir):
+        """The nodes of the sample's first matrix, and the matrix over their positions."""
+        cells = np.array(run_sql(sample_dir, f"{WITH_STORED} FROM a WHERE v <> 0"))
+        nodes, positions = np.unique(cells[:, :2].ravel(), return_inverse=True)
+        dense = np.zeros((len(nodes), len(nodes)), dtype=int)
+        dense[positions[::2], positions[1::2]] = cells[:, 2]
+        return nodes.tolist(), dense
+
+    def test_pagerank(self, spark, sample_dir, sample):
+        nodes, dense = sample
+        expected = zip(nodes, dense_pagerank(dense))
+        assert_same_rows(queries.matrix_pagerank(spark, sample_dir), expected)
+
+    def test_routes(self, spark, sample_dir, sample):
+        nodes, dense = sample
+        expected = [(nodes[position], *route) for position, *route in cheapest_routes(dense)]
+        assert_same_rows(queries.matrix_shortest_paths(spark, sample_dir), expected)
+
+    def test_smoothing_satisfies_its_equations(self, spark, sample_dir, sample):
+        nodes, dense = sample
+        vector = dict(run_sql(sample_dir, f"{WITH_STORED} FROM x"))
+        rows = sorted(queries.matrix_linear_solve(spark, sample_dir).collect())
+        assert [(row.node, row.x) for row in rows] == [(n, vector.get(n, 0)) for n in nodes]
+        _, degree, x, y = np.array(rows).T
+        residual = (1 + degree) * y - adjacency(dense) @ y - x
+        assert np.abs(residual).max() <= 0.001 * np.abs(x).max()
+
+    def test_singular_values(self, spark, sample_dir, sample):
+        found = [value for _, value in sorted(matrix_singular_values(spark, sample_dir).collect())]
+        assert found == pytest.approx(np.linalg.svd(sample[1], compute_uv=False)[:5], rel=0.01)
+
+
 class TestSingularValues:
     def test_values_and_written_vectors(self, spark, tmp_path):
         dice = np.random.default_rng(3)

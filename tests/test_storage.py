@@ -128,6 +128,19 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     assert_same_rows(store.read(LOG), [(0,), (1,)])
 
 
+def test_a_commit_that_was_overtaken_does_not_take_effect(spark, tmp_path, monkeypatch):
+    def overtaken(session, *writes):
+        monkeypatch.undo()
+        TableStore(spark, tmp_path).commit(append={LOG: spark.range(1)})
+        return run_together(session, *writes)
+
+    monkeypatch.setattr("tallymill.sinks.store.run_together", overtaken)
+    store = TableStore(spark, tmp_path)
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.commit(append={LOG: spark.range(5)})
+    assert_same_rows(store.read(LOG), [(0,)])
+
+
 def test_versions_only_move_forward(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit(replace={LOG: spark.range(1)}, version=4)

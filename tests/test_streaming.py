@@ -1,9 +1,11 @@
 """Streams over several batches, with stops in between and in the middle of a batch."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallymill.jobs.trips import sql as trips_sql
 from tallymill.plans.sizing import session_settings
@@ -108,17 +110,25 @@ def test_every_rating_lands_in_exactly_one_folder(spark, awkward_dir, tmp_path):
     assert_same_rows(landed, run_sql(awkward_dir, totals))
 
 
-def test_rejected_lines_do_not_stop_a_stream_of_text_files(spark, tmp_path):
+def test_a_stream_of_text_files_takes_rejected_lines_and_old_files(spark, tmp_path):
     job = WeekdayTripStream(spark, tmp_path / "job")
     inbox = write_files(tmp_path / "in", {"a.csv": ["Z,1/1/2015,1,2", "Z,2/30/2015,1,2"]})
     job.catch_up(stream_text_files(spark, inbox))
-    write_files(Path(inbox), {"b.csv": ["Z,1/8/2015,10,20"]})
+    write_files(Path(inbox), {"years-old.csv": ["Z,1/8/2015,10,20"]})
+    os.utime(Path(inbox, "years-old.csv"), (10**9, 10**9))
     job.catch_up(stream_text_files(spark, inbox))
     assert_same_rows(job.result(), [("Z", "THR", 22, 11)])
     rejected = job.folder("rejected").select("file_name", "reason")
     assert_same_rows(rejected, [("a.csv", "impossible_date")])
 
 
+def test_tables_that_are_ahead_of_the_checkpoints_are_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "text_lines", WordCountStream)
+    feed.job().store.commit(version=5)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        feed.deliver(line_rows({"f": ["word"]}))
+
+
 def test_departments_lose_their_top_salary_and_then_their_row(spark, tmp_path):
     stale, *rows = line_rows({"f": ["2|old|1|x", "1|a|900|x", "2|a|100|x", "1|b|50|x", "2|b|60|x"]})
     feed = Feed(spark, tmp_path, "employee_lines", DeptPayrollStream)
