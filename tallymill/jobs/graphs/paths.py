@@ -81,14 +81,8 @@ def _shortcuts(links: DataFrame, link_count: int, goal: int) -> DataFrame:
     return finished.select("link.source", "target", "weight", "length")
 
 
-def routes_to(links: DataFrame, goal: int) -> DataFrame:
-    """The least ``distance`` to the goal of each node that reaches it, and the fewest ``hops``.
-
-    Weights must be positive. Routes may be of any length.
-    """
-    links, link_count = materialize_counting(
-        links.where("source <> target").withColumn("length", F.lit(1).cast("bigint"))
-    )
+def _routes_to(links: DataFrame, link_count: int, goal: int) -> DataFrame:
+    links = links.where("source <> target").withColumn("length", F.lit(1).cast("bigint"))
     start = literal_table(
         links.sparkSession,
         [(goal, 0, 0, True)],
@@ -102,6 +96,12 @@ def routes_to(links: DataFrame, goal: int) -> DataFrame:
 
 
 def routes_to_hub(links: DataFrame) -> DataFrame:
-    """Every node's cheapest route to the node with the most incoming links; null without one."""
+    """Every node's cheapest route, of any length, to the node with the most incoming links.
+
+    ``distance`` is the least sum of the positive weights, and ``hops`` the fewest links that give
+    it. Both are null for a node without a route.
+    """
+    links, link_count = materialize_counting(links)
     busiest = links.groupBy("target").count().orderBy(F.desc("count"), "target").first()
-    return link_ends(links).join(routes_to(links, busiest.target if busiest else 0), "node", "left")
+    routes = _routes_to(links, link_count, busiest.target if busiest else 0)
+    return link_ends(links).join(routes, "node", "left")

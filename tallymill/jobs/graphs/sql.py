@@ -25,3 +25,32 @@ COMPONENTS = f"""{WITH_GRAPH}, reached(node, origin) AS (
            count(*) OVER (PARTITION BY min(origin)) AS component_size
     FROM reached GROUP BY node
 """
+
+PAGERANK = f"""{WITH_GRAPH},
+    shares AS (SELECT i, j, weight / sum(weight) OVER (PARTITION BY i) AS share FROM links),
+    scores(step, node, score) AS (
+        SELECT 0, node, 1 / count(*) OVER () FROM nodes
+        UNION ALL
+        SELECT step + 1, node, 0.15 / count(*) OVER () + 0.85 * (
+            coalesce(inflow, 0) + sum(if(i IS NULL, score, 0)) OVER () / count(*) OVER ())
+        FROM scores LEFT JOIN (SELECT DISTINCT i FROM links) ON i = node
+        LEFT JOIN (SELECT j, sum(share * score) AS inflow
+                   FROM scores JOIN shares ON i = node GROUP BY j) ON j = node
+        WHERE step < 20
+    )
+    SELECT node, score FROM scores WHERE step = 20
+"""
+
+ROUTES_TO_HUB = f"""{WITH_GRAPH},
+    hub AS (SELECT j FROM links GROUP BY j ORDER BY count(*) DESC, j LIMIT 1),
+    routes(node, route) USING KEY (node) AS (
+        SELECT j, [0, 0]::BIGINT[] FROM hub
+        UNION ALL
+        SELECT i, min([fresh.route[1] + weight, fresh.route[2] + 1]::BIGINT[]) AS offer
+        FROM routes fresh JOIN links ON j = fresh.node
+        LEFT JOIN recurring.routes known ON known.node = i
+        GROUP BY i, known.route HAVING known.route IS NULL OR offer < known.route
+    )
+    SELECT node, route[1] AS distance, route[2]::INT AS hops
+    FROM nodes LEFT JOIN routes USING (node)
+"""

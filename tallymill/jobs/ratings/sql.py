@@ -71,3 +71,26 @@ WEIGHTED_CHART = f"""
     SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, movie_id))::INT AS place, *
     FROM scored QUALIFY place <= 50
 """
+
+
+def _bias_step(step: int, fitted: str, other: str) -> str:
+    """A common table ``biases_<step>`` with one kind of bias, fitted to the step before it."""
+    return f""", biases_{step} AS MATERIALIZED (
+        SELECT {fitted} AS id, count(*) AS n,
+               sum(rating - (FROM mean) - bias) / (count(*) + 3) AS bias
+        FROM rated JOIN biases_{step - 1} ON id = {other} GROUP BY {fitted}
+    )"""
+
+
+_BIAS_STEPS = "".join(
+    _bias_step(step, *keys)
+    for step, keys in enumerate([("movie_id", "user_id"), ("user_id", "movie_id")] * 10, 1)
+)
+
+ADJUSTED_MEANS = f"""
+    WITH rated AS ({COUNTED_RATINGS} AND user_id IS NOT NULL),
+    mean AS (SELECT avg(rating) FROM rated),
+    biases_0 AS (SELECT DISTINCT user_id AS id, 0 AS bias FROM rated){_BIAS_STEPS}
+    SELECT kind, id AS entity_id, n AS rating_count, (FROM mean) + bias AS adjusted_mean
+    FROM (SELECT 'movie' AS kind, * FROM biases_19 UNION ALL SELECT 'user', * FROM biases_20)
+"""

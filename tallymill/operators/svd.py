@@ -21,6 +21,9 @@ from tallymill.plans.workspace import checkpoint, materialize_counting
 
 _EXTRA_RANDOM_VECTORS = 10
 
+# A row of the block takes about as much of a task's memory as this many plain rows.
+_VECTOR_ROW_WEIGHT = 4
+
 # A value below this share of the largest is floating-point noise, and lies beyond the rank.
 _RANK_TOLERANCE = 1e-12
 
@@ -106,7 +109,7 @@ def truncated_svd(
     backward = cells.selectExpr("row_idx AS index", "col_idx AS target", "double(cell_value) value")
 
     with (
-        fixed_partitioning(cells.sparkSession, cell_count),
+        fixed_partitioning(cells.sparkSession, cell_count * _VECTOR_ROW_WEIGHT),
         repeated_join(forward, "index", "target") as by_column,
         repeated_join(backward, "index", "target") as by_row,
     ):

@@ -82,10 +82,13 @@ STATEMENTS = {
     ratings.movie_rating_sequence: ratings_sql.RATING_SEQUENCES,
     ratings.movie_rating_mismatches: ratings_sql.RATING_MISMATCHES,
     ratings.weighted_movie_chart: ratings_sql.WEIGHTED_CHART,
+    ratings.rating_bias_fit: ratings_sql.ADJUSTED_MEANS,
     recommend.similar_movies: recommend_sql.SIMILAR_MOVIES,
     recommend.neighbour_recommendations: recommend_sql.NEIGHBOUR_RECOMMENDATIONS,
     recommend.frequent_movie_sets: recommend_sql.FREQUENT_MOVIE_SETS,
+    graphs.matrix_pagerank: graphs_sql.PAGERANK,
     graphs.matrix_components: graphs_sql.COMPONENTS,
+    graphs.matrix_shortest_paths: graphs_sql.ROUTES_TO_HUB,
     graphs.matrix_triangle_counts: graphs_sql.TRIANGLE_COUNTS,
     streaming.stream_word_count: streaming_sql.WORD_ARRIVALS,
     streaming.stream_weekday_trips: trips_sql.WEEKDAY_TOTALS,
