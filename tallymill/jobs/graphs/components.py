@@ -1,11 +1,11 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomized contraction.
 
-Every node joins the one with the smallest hash among itself and its neighbours, and the merged
-nodes make a smaller graph. That repeats a logarithmic number of times whatever the diameter, and on
-less data each time, whereas passing labels along would take a step per link of the longest chain.
+Every node merges into a node with a small hash at most two links away, and the merged nodes make a
+smaller graph. That repeats a logarithmic number of times whatever the diameter, and on less data
+each time, whereas passing labels along would take a step per link of the longest chain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
@@ -14,11 +14,20 @@ from tallymill.plans.workspace import materialize, materialize_counting
 
 
 def _leaders(edges: DataFrame, level: int) -> DataFrame:
-    """The ``leader`` that each ``node`` with an edge merges into."""
-    own, other = (F.xxhash64(end, F.lit(level)) for end in ("source", "target"))
-    choice = F.when(other < own, F.col("target")).otherwise(F.col("source"))
+    """The ``leader`` that each ``node`` with an edge merges into.
+
+    A node picks its neighbour with the smallest hash, and follows that one's pick if its hash is
+    smaller still. The second hop joins only nodes, not edges, and merges a hub's leaves at once.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(level))
+
     ends = both_directions(edges, "source", "target").groupBy(F.col("source").alias("node"))
-    return ends.agg(F.min_by(choice, F.least(own, other)).alias("leader"))
+    picks = materialize(ends.agg(F.min_by("target", rank("target")).alias("pick")))
+    leader = F.when(rank("pick") < rank("node"), F.col("pick")).otherwise(F.col("node"))
+    onward = picks.select(F.col("node").alias("pick"), leader.alias("leader"))
+    return lookup_join(picks, onward, "pick").select("node", "leader")
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
