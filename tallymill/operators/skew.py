@@ -22,7 +22,7 @@ def bounded_table(source: DataFrame, rows: Sequence[tuple]) -> DataFrame:
 
 
 def heavy_keys(loads: DataFrame) -> tuple[DataFrame | None, float]:
-    """The keys whose ``_load``, in rows, exceeds the capacity of one slice, and that capacity.
+    """The keys whose ``_load``, in rows, is too much for one task, and the capacity of a slice.
 
     The table is None if no key is that heavy.
     """
@@ -31,13 +31,14 @@ def heavy_keys(loads: DataFrame) -> tuple[DataFrame | None, float]:
     overall = Observation()
     large = loads.observe(overall, F.sum("_load").alias("load")).where(F.col("_load") > least)
     heaviest = large.orderBy(F.desc("_load")).take(slices)
-    capacity = max(least, overall.get["load"] / slices) if heaviest else least
+    # Slices are hashed to tasks, so they are kept small enough for several to meet in one.
+    capacity = max(least / _SLICES_PER_TASK, overall.get["load"] / slices) if heaviest else least
     heavy = [row for row in heaviest if row["_load"] > capacity]
     return (bounded_table(loads, heavy) if heavy else None), capacity
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one slice holds, each with the ``_slices`` it needs.
+    """The keys with too many rows for one task, each with the ``_slices`` it needs.
 
     Costs one pre-aggregated pass over the key columns. Returns None if no key is that large.
     """
