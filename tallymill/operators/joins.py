@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.skew import (
     every_slice,
     heavy_keys,
+    hot_counted_keys,
     hot_keys,
     one_slice,
     repeatable_columns,
@@ -57,6 +58,23 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join; use balanced_join")
     hot = None if fits_broadcast(dimension) else hot_keys(facts, [key])
+    return _salted_join(facts, dimension, hot, key, how)
+
+
+def counted_join(
+    facts: DataFrame, summary: DataFrame, key: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` of facts with their own summary, whose ``count`` shows the hot keys.
+
+    That spares the pass that would count the facts again.
+    """
+    hot = None if fits_broadcast(summary) else hot_counted_keys(summary, [key], count)
+    return _salted_join(facts, summary, hot, key, how)
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, hot: DataFrame | None, key: str, how: str
+) -> DataFrame:
     if hot is None:
         return facts.join(dimension, key, how)
     joined = _sliced(facts, hot, key).join(_copied(dimension, hot, key), [key, "_slice"], how)

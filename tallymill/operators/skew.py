@@ -42,7 +42,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     Costs one pre-aggregated pass over the key columns. Returns None if no key is that large.
     """
-    hot, capacity = heavy_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")))
+    return hot_counted_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")), keys, "_load")
+
+
+def hot_counted_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame | None:
+    """Like ``hot_keys``, from a table that already has each key's number of rows."""
+    hot, capacity = heavy_keys(counts.select(*keys, F.col(count).alias("_load")))
     if hot is None:
         return None
     return hot.select(*keys, slice_count(F.col("_load") / capacity).alias("_slices"))
