@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import words
-from tallymill.plans.sizing import spread_if_small
 from tallymill.plans.workspace import materialize
 
 
@@ -13,7 +12,7 @@ def file_word_counts(lines: DataFrame) -> tuple[DataFrame, int]:
 
     Lines without words are counted under a null word, so that every file has a row.
     """
-    mentions = spread_if_small(lines).withColumn("word", F.explode_outer(words("line")))
+    mentions = lines.withColumn("word", F.explode_outer(words("line")))
     occurrences = F.count("*").alias("occurrences")
     counts = materialize(mentions.groupBy("file_name", "word").agg(occurrences))
     return counts, counts.select("file_name").distinct().count()

@@ -8,7 +8,6 @@ from tallymill.functions.text import words
 from tallymill.jobs.words.records import file_word_counts
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.plans.sizing import spread_if_small
 from tallymill.sinks.tables import write_sorted_table
 
 
@@ -24,7 +23,7 @@ def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
 
 def word_index(lines: DataFrame) -> DataFrame:
     """For each word and file, the word's ``occurrences`` and the ascending ``line_ids`` with it."""
-    mentions = spread_if_small(lines).withColumn("word", F.explode(words("line")))
+    mentions = lines.withColumn("word", F.explode(words("line")))
     return mentions.groupBy("word", "file_name").agg(
         F.count("*").alias("occurrences"), F.sort_array(F.collect_set("line_id")).alias("line_ids")
     )

@@ -9,9 +9,11 @@ from tallymill.functions.text import words
 from tallymill.operators.counting import count_items
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.plans.sizing import shuffle_width, spread_if_small
+from tallymill.plans.sizing import shuffle_width
 from tallymill.plans.workspace import materialize, materialize_measuring
 
+_SKETCHES_PER_MERGE = 64
+
 
 def top_words_per_language(documents: DataFrame, k: int = 20) -> DataFrame:
     """Each language's ``k`` most frequent words and their share of all its words.
@@ -20,8 +22,7 @@ def top_words_per_language(documents: DataFrame, k: int = 20) -> DataFrame:
     """
     space = F.lit(" ")
     one_line = F.replace(F.replace("text", F.lit("\n"), space), F.lit("\r"), space)
-    texts = spread_if_small(documents)
-    counts = materialize(count_items(texts, words(one_line), "word", "occurrences", "lang"))
+    counts = materialize(count_items(documents, words(one_line), "word", "occurrences", "lang"))
     totals = counts.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("occurrences").alias("total"))
     best = top_per_group(counts, ["lang"], [F.desc("occurrences"), "word"], k)
     return best.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
@@ -37,7 +38,7 @@ def collocations(lines: DataFrame, min_occurrences: int = 5) -> DataFrame:
     sequence = F.col("words")
     followers = F.size(sequence) - 1
     neighbours = F.arrays_zip(F.slice(sequence, 1, followers), F.slice(sequence, 2, followers))
-    split = spread_if_small(lines).select(words("line").alias("words"))
+    split = lines.select(words("line").alias("words"))
     pairs = split.select(
         F.inline(F.when(followers > 0, neighbours)).alias("first_word", "second_word")
     )
@@ -59,7 +60,7 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.001)
     """Every word that makes up ``share`` of the text, found without counting the vocabulary.
 
     Each task sums up its words in a frequent-items sketch of fixed size, and the sketches are
-    merged in two steps. A count is off by at most ``error`` of ``total_words``, which is exact,
+    merged in a tree. A count is off by at most ``error`` of ``total_words``, which is exact,
     and no word under ``share - error`` is reported.
     """
     if not 0 < error < share:
@@ -68,8 +69,9 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.001)
     # error lets a cut in the middle of the error band tell the two kinds of word apart.
     counters = math.ceil(7 / error)
     most_reported = min(counters, math.ceil(1 / (share - error)))
-    lane = F.spark_partition_id() % shuffle_width(lines.sparkSession)
-    lanes = (
+    width = shuffle_width(lines.sparkSession)
+    lane = F.spark_partition_id() % width
+    merged = (
         lines.select(lane.alias("lane"), "line")
         .select("lane", F.explode(words("line")).alias("word"))
         .groupBy("lane")
@@ -78,11 +80,12 @@ def frequent_words(lines: DataFrame, share: float = 0.002, error: float = 0.001)
             F.count("*").alias("total_words"),
         )
     )
-    # Grouping by a constant yields no row for a text without words, where there is no sketch.
-    merged = lanes.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("total_words").alias("total_words"),
-    )
+    while width > 1:
+        width = math.ceil(width / _SKETCHES_PER_MERGE)
+        merged = merged.groupBy((F.col("lane") % width).alias("lane")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("total_words").alias("total_words"),
+        )
     estimates = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
     candidates = merged.select(F.inline(estimates).alias("word", "occurrences"), "total_words")
     return candidates.where(F.col("occurrences") >= F.col("total_words") * (share - error / 2))

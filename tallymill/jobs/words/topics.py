@@ -1,95 +1,142 @@
-"""Topics of a collection of text files, learned by latent Dirichlet allocation."""
+"""Topics of a collection of text files, learned by non-negative matrix factorization.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+The file-by-word matrix is approximated by the product of two non-negative ones, with a ``vector``
+of topic weights per file and per word. Both stay DataFrames and are solved for in turn. Every word
+and every file takes part in every step, and only topic-by-topic matrices leave the executors.
+
+From a random start, two topics often settle on one theme and leave another out. The first steps
+therefore allow negative weights, which finds the space of all themes, and each topic then starts
+from one of the purest files in it.
+"""
+
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
+from tallymill.functions.numbers import unit_hash
 from tallymill.jobs.words.records import file_word_counts
-from tallymill.operators.joins import lookup_join, tagged_union
-from tallymill.operators.ranking import top_k
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.operators import kernels
+from tallymill.operators.dense import corner_rows, times_matrix
+from tallymill.operators.joins import RepeatedJoin, lookup_join, repeated_join, tagged_union
+from tallymill.operators.ranking import top_per_group
+from tallymill.plans.sizing import fixed_partitioning, shuffle_width
+from tallymill.plans.workspace import checkpoint_measuring, materialize, materialize_counting
 from tallymill.sources.tables import literal_table
 
 TOPICS_SCHEMA = "kind string, topic_no int, name string, weight double"
 
-# Online learning looks at a share of the files per step. These bound that batch from both sides.
-_LEAST_BATCH_FILES = 500
-_LEAST_BATCH_SHARE = 0.05
+_FREE_ITERATIONS = 2
 
 
-def _vocabulary(counts: DataFrame, file_count: int, size: int) -> DataFrame:
-    """The ``size`` most widespread words that can tell files apart, numbered from 0 as ``term``.
+class _Factor(NamedTuple):
+    """The vectors of all files or of all words, with their Gram matrix and their sum."""
 
-    A word of one file links it to no other, and one in over half of the files links nearly all.
-    """
-    reach = counts.dropna().groupBy("word").agg(F.count("*").alias("files"))
-    telling = reach.where(F.col("files").between(2, max(2, file_count / 2)))
-    chosen = top_k(telling, [F.desc("files"), "word"], size)
-    return chosen.select("word", (F.col("place") - 1).alias("term"))
-
-
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """A sparse vector of word counts per file; it has at most ``size`` entries however long."""
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", "occurrences"))
-    entries = (
-        lookup_join(counts, vocabulary, "word", "left")
-        .groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    sparse_vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.term").alias("indices"),
-        F.col("entries.occurrences").alias("values"),
+    rows: DataFrame
+    gram: np.ndarray
+    totals: list[float]
+
+
+def _weighted_cells(counts: DataFrame, file_count: int) -> DataFrame:
+    """Damped counts times a rarity that is never 0, scaled so that every file has length 1."""
+    rarity = F.log((1 + file_count) / F.count("*")).alias("rarity")
+    cells = lookup_join(counts, materialize(counts.groupBy("word").agg(rarity)), "word")
+    cells = materialize(cells.selectExpr("file_name", "word", "log1p(occurrences) * rarity cell"))
+    lengths = materialize(cells.groupBy("file_name").agg(F.expr("sqrt(sum(cell * cell)) length")))
+    scaled = lookup_join(cells, lengths, "file_name")
+    return scaled.selectExpr("file_name", "word", "cell / length AS cell")
+
+
+def _factor(rows: DataFrame, topics: int) -> _Factor:
+    upper = np.triu_indices(topics)
+    products = ", ".join(f"sum(vector[{one}] * vector[{other}])" for one, other in zip(*upper))
+    totals = ", ".join(f"sum(vector[{topic}])" for topic in range(topics))
+    rows, measured = checkpoint_measuring(
+        rows, products=F.expr(f"array({products})"), totals=F.expr(f"array({totals})")
     )
-    # Reading the vector's fields back from JSON is the one way to make it without a Python UDF.
-    schema = StructType().add("file_name", StringType()).add("features", VectorUDT())
-    row = F.from_json(F.to_json(F.struct("file_name", sparse_vector.alias("features"))), schema)
-    return entries.select(F.inline(F.array(row)))
+    gram = np.zeros((topics, topics))
+    gram[upper] = gram.T[upper] = measured["products"]
+    return _Factor(rows, gram, measured["totals"])
+
+
+def _projected(cells: RepeatedJoin, known: _Factor, key: str) -> DataFrame:
+    sums = ", ".join(f"sum(cell * vector[{topic}])" for topic in range(len(known.gram)))
+    return cells.join(known.rows).groupBy(key).agg(F.expr(f"array({sums}) AS vector"))
+
+
+def _solved_freely(cells: RepeatedJoin, known: _Factor, key: str) -> _Factor:
+    """The vector for each ``key`` that best explains its cells, given those of the other side."""
+    inverse = np.linalg.pinv(known.gram, rcond=kernels.NEGLIGIBLE, hermitian=True)
+    return _factor(times_matrix(_projected(cells, known, key), inverse, key), len(inverse))
+
+
+def _solved(cells: RepeatedJoin, known: _Factor, key: str) -> _Factor:
+    """The same without negative weights."""
+    solve = partial(kernels.nonnegative_solutions, known.gram)
+    rows = _projected(cells, known, key).mapInArrow(solve, f"{key} string, vector array<double>")
+    return _factor(rows, len(known.gram))
+
+
+def _in_terms_of_purest(files: _Factor) -> _Factor:
+    """Express each file as a mixture of those that are the most unlike each other."""
+    corners = corner_rows(files.rows, files.gram, shuffle_width(files.rows.sparkSession))
+    change = np.pad(np.linalg.pinv(corners), [(0, 0), (0, len(files.gram) - len(corners))])
+    mixtures = times_matrix(files.rows, change, "file_name")
+    clipped = F.transform("vector", lambda weight: F.greatest(weight, F.lit(0.0)))
+    return _factor(mixtures.withColumn("vector", clipped), len(change))
 
 
 def file_topics(
     lines: DataFrame,
     topics: int = 10,
     words_per_topic: int = 10,
-    vocabulary_size: int = 10_000,
-    iterations: int = 20,
+    iterations: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """Learn what a collection of text files is about.
 
-    Rows of kind ``word`` give each topic's likeliest words, with the word's probability in the
-    topic as ``weight``. Rows of kind ``file`` give each file's mix, with weights that add up to 1;
-    a file with no word of the vocabulary gets an even mix. Files that share no words have no
-    topics, and give no rows.
+    Rows of kind ``word`` give each topic's leading words, with the word's share of the topic as
+    ``weight``. Rows of kind ``file`` give each file's mix, with weights that add up to 1; a blank
+    file leans to no topic, and gets an even mix. A collection without words gives no rows.
     """
+    if topics < 1 or iterations < 1:
+        raise ValueError("there must be at least one topic and one iteration")
+    spark = lines.sparkSession
     counts, file_count = file_word_counts(lines)
-    vocabulary, term_count = materialize_counting(_vocabulary(counts, file_count, vocabulary_size))
-    if not term_count:
-        return literal_table(lines.sparkSession, [], TOPICS_SCHEMA)
-
-    vectors = materialize(_count_vectors(counts, vocabulary, term_count))
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(_LEAST_BATCH_SHARE, _LEAST_BATCH_FILES / file_count)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-
-    terms = model.describeTopics(words_per_topic).select(
-        "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term", "weight")
-    )
-    topic_words = terms.join(vocabulary, "term").withColumnRenamed("word", "name")
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    even_mix = F.array_repeat(F.lit(1 / topics), topics)
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
-    file_mixes = mixes.select(
-        F.col("file_name").alias("name"), F.posexplode(mix).alias("topic", "weight")
+    cells, cell_count = materialize_counting(_weighted_cells(counts.dropna(), file_count))
+    if not cell_count:
+        return literal_table(spark, [], TOPICS_SCHEMA)
+
+    names = counts.select("file_name").distinct()
+    start = (unit_hash("file_name", F.lit(seed), F.lit(topic)) - 0.5 for topic in range(topics))
+    with (
+        fixed_partitioning(spark, cell_count),
+        repeated_join(cells, "file_name", "word") as by_file,
+        repeated_join(cells, "word", "file_name") as by_word,
+    ):
+        files = _factor(names.withColumn("vector", F.array(*start)), topics)
+        for _ in range(_FREE_ITERATIONS):
+            files = _solved_freely(by_word, _solved_freely(by_file, files, "word"), "file_name")
+        files = _in_terms_of_purest(files)
+        for _ in range(iterations):
+            words = _solved(by_file, files, "word")
+            files = _solved(by_word, words, "file_name")
+
+    totals = F.lit(list(words.totals))
+    shares = F.posexplode(F.zip_with("vector", totals, F.try_divide)).alias("topic", "weight")
+    weighted = words.rows.select(F.col("word").alias("name"), shares).where("weight > 0")
+    leading = top_per_group(weighted, ["topic"], [F.desc("weight"), "name"], words_per_topic)
+
+    amounts = F.zip_with("vector", totals, lambda weight, total: weight * total)
+    mix = f"IF(whole > 0, transform(amounts, a -> a / whole), array_repeat(1 / {topics}, {topics}))"
+    mixes = (
+        names.join(files.rows, "file_name", "left")
+        .withColumn("amounts", amounts)
+        .withColumn("whole", F.expr("aggregate(amounts, 0D, (total, amount) -> total + amount)"))
+        .selectExpr("file_name AS name", f"posexplode({mix}) AS (topic, weight)")
     )
-    return tagged_union("kind", {"word": topic_words, "file": file_mixes}).select(
+    return tagged_union("kind", {"word": leading, "file": mixes}).select(
         "kind", (F.col("topic") + 1).alias("topic_no"), "name", "weight"
     )

@@ -1,6 +1,7 @@
 """Algebra on tall dense matrices, held as one ``vector`` of modest length per row."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallymill.operators import kernels
 _VECTOR = "vector array<double>"
 _INDEXED_VECTOR = f"index bigint, {_VECTOR}"
 
-# Up to this many tasks hand their small triangular factors straight to the caller.
+# Up to this many tasks hand their few remaining vectors straight to the caller.
 _MOST_COLLECTED_FACTORS = 64
 
 
@@ -30,10 +31,34 @@ def gram_matrix(rows: DataFrame, vector: str) -> DataFrame:
     return cells.groupBy("row_idx", "col_idx").agg(F.sum("part").alias("cell_value"))
 
 
-def times_matrix(block: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Multiply a tall matrix of ``index`` and ``vector`` rows by a small one from the right."""
-    rows = block.select("index", "vector")
-    return rows.mapInArrow(partial(kernels.times_matrix, matrix), _INDEXED_VECTOR)
+def times_matrix(block: DataFrame, matrix: np.ndarray, key: str = "index") -> DataFrame:
+    """Multiply a tall matrix of ``key`` and ``vector`` rows by a small one from the right."""
+    rows = block.select(key, "vector")
+    schema = f"{key} {dict(rows.dtypes)[key]}, {_VECTOR}"
+    return rows.mapInArrow(partial(kernels.times_matrix, matrix), schema)
+
+
+def _folded(block: DataFrame, tasks: int, fold: Callable) -> np.ndarray:
+    """Reduce each partition's vectors to a few, and those of the partitions in a tree."""
+    few = block.select("vector").mapInArrow(fold, _VECTOR)
+    while tasks > _MOST_COLLECTED_FACTORS:
+        tasks = math.ceil(tasks / _MOST_COLLECTED_FACTORS)
+        few = few.repartition(tasks).mapInArrow(fold, _VECTOR)
+    return np.array([row.vector for row in few.collect()], ndmin=2)
+
+
+def corner_rows(block: DataFrame, gram: np.ndarray, tasks: int) -> np.ndarray:
+    """As many rows as the matrix has dimensions, of which the others are nearly mixtures.
+
+    Args:
+        gram: the block's Gram matrix, by which all its directions are given the same weight.
+        tasks: at least the number of the block's partitions.
+    """
+    energies, axes = np.linalg.eigh(gram)
+    present = energies > kernels.NEGLIGIBLE * energies.max()
+    whitening = axes[:, present] / np.sqrt(energies[present])
+    candidates = _folded(block, tasks, partial(kernels.spanning_rows, whitening))
+    return kernels.most_extreme(candidates, whitening)
 
 
 def principal_axes(block: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +70,6 @@ def principal_axes(block: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray
     Args:
         tasks: at least the number of the block's partitions.
     """
-    factors = block.select("vector").mapInArrow(kernels.triangular_factor, _VECTOR)
-    while tasks > _MOST_COLLECTED_FACTORS:
-        tasks = math.ceil(tasks / _MOST_COLLECTED_FACTORS)
-        factors = factors.repartition(tasks).mapInArrow(kernels.triangular_factor, _VECTOR)
-    stacked = np.array([row.vector for row in factors.collect()], ndmin=2)
+    stacked = _folded(block, tasks, kernels.triangular_factor)
     _, values, axes = np.linalg.svd(stacked, full_matrices=False)
     return values, axes.T

@@ -9,13 +9,10 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
-Columns = dict[str, np.ndarray]
 
-OVERLAP_SCHEMA = (
-    "item bigint, other_item bigint, common bigint, dot double, "
-    "aside_common tinyint, aside_dot double"
-)
-_SUMMED = ("common", "dot")
+NEGLIGIBLE = 1e-10
+
+_DESCENT_SWEEPS = 3
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,64 +27,8 @@ def _as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _pair_terms(lists: pa.RecordBatch) -> Columns:
-    """One term of the overlap schema for each partner in each list."""
-    row = lists["partner_item"].value_parent_indices().to_numpy()
-
-    def products(name: str) -> np.ndarray:
-        return lists[name].to_numpy()[row] * lists[f"partner_{name}"].flatten().to_numpy()
-
-    aside = [products(name) for name in lists.schema.names if name.startswith("aside_")]
-    aside = np.reshape(aside, (len(aside), len(row)))
-    return {
-        "item": lists["item"].to_numpy()[row],
-        "other_item": lists["partner_item"].flatten().to_numpy(),
-        "common": np.ones(len(row), dtype=np.int64),
-        "dot": products("weight") if "weight" in lists.schema.names else np.ones(len(row)),
-        "aside_common": np.sum(~np.isnan(aside), axis=0, dtype=np.int8),
-        "aside_dot": np.nansum(aside, axis=0),
-        "whole": lists["whole"].to_numpy(zero_copy_only=False)[row],
-    }
-
-
-def _add_up_pairs(terms: Columns) -> Columns:
-    """Sum ``common`` and ``dot`` per pair of items, for terms that are sorted by ``item``."""
-    partners = pa.array(terms["other_item"]).dictionary_encode()
-    item_no = np.cumsum(np.diff(terms["item"], prepend=terms["item"][:1]) != 0)
-    pair_no = item_no * len(partners.dictionary) + partners.indices.to_numpy()
-    order = np.argsort(pair_no)
-    starts = np.flatnonzero(np.diff(pair_no[order], prepend=-1))
-    firsts = order[starts]
-    return {
-        name: np.add.reduceat(values[order], starts) if name in _SUMMED else values[firsts]
-        for name, values in terms.items()
-    }
-
-
-def _passing(pairs: Columns, min_common: int) -> pa.RecordBatch:
-    # A slice of an item sees only a part of each count, so it has to pass all of them on.
-    enough = pairs["common"] + pairs["aside_common"] >= min_common
-    wanted = np.flatnonzero(enough | ~pairs["whole"])
-    return pa.record_batch({name: pairs[name][wanted] for name in pairs if name != "whole"})
-
-
-def accumulate_overlaps(min_common: int, batches: Batches) -> Batches:
-    """Fold lists of an item's partners, sorted by item, into the pairs with enough in common.
-
-    Only the last item of a batch can go on in the next one, so only its sums are carried over.
-    """
-    carried = None
-    for terms in map(_pair_terms, batches):
-        if not len(terms["item"]):
-            continue
-        if carried:
-            terms = {name: np.concatenate([carried[name], terms[name]]) for name in terms}
-        pairs = _add_up_pairs(terms)
-        finished = np.searchsorted(pairs["item"], pairs["item"][-1])
-        carried = {name: values[finished:] for name, values in pairs.items()}
-        yield _passing({name: values[:finished] for name, values in pairs.items()}, min_common)
-    if carried:
-        yield _passing(carried, min_common)
+def _with_vectors(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
+    return batch.drop_columns("vector").append_column("vector", _as_vectors(matrix))
 
 
 def gram_rows(batches: Batches) -> Batches:
@@ -115,8 +56,40 @@ def triangular_factor(batches: Batches) -> Batches:
         yield pa.record_batch({"vector": _as_vectors(factor)})
 
 
+def most_extreme(rows: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    """Rows that span all the others, each the farthest from the span of those before it."""
+    rests, picks = rows @ whitening, []
+    while (lengths := np.linalg.norm(rests, axis=1)).max() > NEGLIGIBLE:
+        picks.append(lengths.argmax())
+        direction = rests[picks[-1]] / lengths.max()
+        rests -= np.outer(rests @ direction, direction)
+    return rows[picks]
+
+
+def spanning_rows(whitening: np.ndarray, batches: Batches) -> Batches:
+    """The ``most_extreme`` of the partition's vectors."""
+    chosen = np.empty((0, len(whitening)))
+    for batch in filter(len, batches):
+        chosen = most_extreme(np.vstack([chosen, _as_matrix(batch["vector"])]), whitening)
+    yield pa.record_batch({"vector": _as_vectors(chosen)})
+
+
 def times_matrix(matrix: np.ndarray, batches: Batches) -> Batches:
-    """Multiply each indexed vector, as a row, by a small matrix."""
+    """Multiply each vector, as a row, by a small matrix."""
+    for batch in filter(len, batches):
+        yield _with_vectors(batch, _as_matrix(batch["vector"]) @ matrix)
+
+
+def nonnegative_solutions(gram: np.ndarray, batches: Batches) -> Batches:
+    """Replace each ``vector`` b by about the x >= 0 that best solves the normal equations G x = b.
+
+    The unconstrained solution is clipped, and then improved one coordinate at a time.
+    """
+    inverse = np.linalg.pinv(gram, rcond=NEGLIGIBLE, hermitian=True)
     for batch in filter(len, batches):
-        product = _as_matrix(batch["vector"]) @ matrix
-        yield pa.record_batch({"index": batch["index"], "vector": _as_vectors(product)})
+        targets = _as_matrix(batch["vector"])
+        solutions = np.maximum(0, targets @ inverse)
+        for column in np.tile(np.flatnonzero(gram.diagonal()), _DESCENT_SWEEPS):
+            step = (targets[:, column] - solutions @ gram[column]) / gram[column, column]
+            solutions[:, column] = np.maximum(0, solutions[:, column] + step)
+        yield _with_vectors(batch, solutions)

@@ -227,3 +227,23 @@ def test_topics_separate_files_with_different_words(spark):
     for name in files:
         assert sum(mixes[name].values()) == pytest.approx(1)
         assert [topic_themes[t] for t, share in mixes[name].items() if share > 0.9] == [{name[0]}]
+
+
+def test_a_theme_of_the_rarest_among_many_words_gets_its_topic(spark):
+    dice = random.Random(1)
+    files = {
+        f"{theme}-{number}": [" ".join(f"{theme}{n}" for n in dice.sample(range(5_500), 4_000))]
+        for theme in "xy"
+        for number in range(12)
+    }
+    files |= {"z-0": ["z1 z2 z3"], "z-1": ["z1 z2 z4"]}
+    rows = file_topics(line_table(spark, files), topics=3, words_per_topic=4).collect()
+    (topic_no,) = {row.topic_no for row in rows if row.name.startswith("z-") and row.weight > 0.9}
+    leading = {row.name for row in rows if row.kind == "word" and row.topic_no == topic_no}
+    assert leading == {"z1", "z2", "z3", "z4"}
+
+
+def test_no_topic_of_the_sample_is_dead_or_oversized(spark, sample_dir):
+    mixes = file_topics(read_table(spark, sample_dir, "text_lines")).where("kind = 'file'")
+    shares = [share for _, share in mixes.groupBy("topic_no").avg("weight").collect()]
+    assert len(shares) == 10 and 0.03 < min(shares) and max(shares) < 0.2
