@@ -5,6 +5,7 @@ candidates when all the hashes of some band agree, so dissimilar users are almos
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +14,21 @@ from tallymill.jobs.ratings.records import seen_movies
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.overlaps import item_overlaps
 from tallymill.operators.skew import per_group
-from tallymill.plans.workspace import materialize, materialize_counting
+from tallymill.plans.workspace import materialize
 
-# About how similar two unrelated users are, through the movies that everybody has seen.
-_BACKGROUND_SIMILARITY = 0.05
-_BAND_LENGTHS = range(3, 8)
+# Two unrelated users, about 5% alike through the movies that everybody has seen, agree in a band of
+# this many hashes three times in ten million. Longer bands make that rarer, but take more of them.
+BAND_LENGTH = 5
 
 
-def banding(user_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and their length for so many users.
-
-    Bands grow longer with the population, to keep a user's chance candidates to a few. There are
-    enough of them that a pair right at the threshold is missed at most at ``miss_rate``.
-    """
-    selective = (size for size in _BAND_LENGTHS if user_count * _BACKGROUND_SIMILARITY**size <= 1)
-    length = next(selective, _BAND_LENGTHS[-1])
+def band_count(length: int, threshold: float, miss_rate: float) -> int:
+    """How many bands it takes to miss a pair right at the threshold at most at ``miss_rate``."""
     if threshold >= 1:
-        return 1, length
-    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**length))), length
+        return 1
+    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**length)))
 
 
-def _buckets(seen: DataFrame, bands: int, length: int) -> DataFrame:
+def _buckets(bands: int, length: int, seen: DataFrame) -> DataFrame:
     """One ``bucket`` per user and band."""
     smallest = (F.min(F.xxhash64("movie_id", "band", F.lit(row))) for row in range(length))
     return (
@@ -51,20 +46,23 @@ def _count_common(candidates: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def similar_raters(
-    ratings: DataFrame, threshold: float = 0.6, min_movies: int = 20, miss_rate: float = 0.01
+    ratings: DataFrame,
+    threshold: float = 0.6,
+    min_movies: int = 20,
+    miss_rate: float = 0.01,
+    band_length: int = BAND_LENGTH,
 ) -> DataFrame:
     """Pairs of users with ``min_movies`` or more whose sets of movies reach a Jaccard threshold.
 
     Every reported pair is true and its numbers are exact. A true pair is missed with a chance of
-    at most ``miss_rate``, and far less when it lies well above the threshold.
+    at most ``miss_rate``, and far less when it lies well above the threshold. Whether it is found
+    depends on its two users alone, and not on who else is there.
     """
     seen = materialize(seen_movies(ratings))
-    sizes, user_count = materialize_counting(
-        seen.groupBy("user_id").count().where(F.col("count") >= min_movies)
-    )
+    sizes = materialize(seen.groupBy("user_id").count().where(F.col("count") >= min_movies))
     seen = materialize(lookup_join(seen, sizes, "user_id", "semi"))
-    bands, length = banding(user_count, threshold, miss_rate)
-    buckets = materialize(per_group(seen, "user_id", lambda rows: _buckets(rows, bands, length)))
+    bands = band_count(band_length, threshold, miss_rate)
+    buckets = materialize(per_group(seen, "user_id", partial(_buckets, bands, band_length)))
     candidates = item_overlaps(buckets, "bucket", "user_id", min_common=1)
     candidates = candidates.selectExpr("item AS user_a", "other_item AS user_b")
     for user, size in (("user_a", "size_a"), ("user_b", "size_b")):

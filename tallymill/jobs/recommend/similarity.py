@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import comparable
 from tallymill.jobs.ratings.records import counted_ratings
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.overlaps import both_directions, item_overlaps
-from tallymill.operators.ranking import top_per_group
+from tallymill.operators.overlaps import closest_items
 from tallymill.plans.workspace import materialize
 
 
@@ -31,11 +29,8 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> Data
     )
     scaled = lookup_join(entries, norms, "movie_id")
     scaled = materialize(scaled.selectExpr("user_id", "movie_id", "entry / norm AS entry"))
-    pairs = item_overlaps(scaled, "user_id", "movie_id", min_common, weight="entry")
-    pairs = pairs.toDF("movie_id", "other_movie_id", "common_raters", "similarity")
-    order = [comparable("similarity").desc(), "other_movie_id"]
-    mutual = both_directions(pairs, "movie_id", "other_movie_id")
-    return top_per_group(mutual, ["movie_id"], order, k)
+    closest = closest_items(scaled, "user_id", "movie_id", min_common, k, weight="entry")
+    return closest.toDF("movie_id", "place", "other_movie_id", "common_raters", "similarity")
 
 
 def movie_neighbours(choices: DataFrame, k: int, min_overlap: int = 2) -> DataFrame:
@@ -43,8 +38,5 @@ def movie_neighbours(choices: DataFrame, k: int, min_overlap: int = 2) -> DataFr
 
     ``choices`` holds distinct users and movies, and should be materialized.
     """
-    pairs = item_overlaps(choices, "user_id", "movie_id", min_overlap).selectExpr(
-        "item AS movie_id", "other_item AS neighbour", "common AS overlap"
-    )
-    mutual = both_directions(pairs, "movie_id", "neighbour")
-    return top_per_group(mutual, ["movie_id"], [F.desc("overlap"), "neighbour"], k).drop("place")
+    closest = closest_items(choices, "user_id", "movie_id", min_overlap, k)
+    return closest.selectExpr("item AS movie_id", "other_item AS neighbour", "common AS overlap")

@@ -1,32 +1,41 @@
 """Which items occur in the same groups: the sparse product A'A of a group-by-item matrix.
 
-A self-join would turn every pair within every group into a row and shuffle it. Here each item is
-sent the compact lists of its partners and adds them up where it lies, so that only the pairs that
-pass the threshold ever become rows. The result is exact for every shape of input:
-
-* the widest groups are not expanded at all, as long as they are too few to make a pair pass by
-  themselves; their weights ride along with each item and count for the pairs that others find;
-* any further group too wide for one list is cut into several, which are spread over tasks;
-* an item in too many groups for one task is added up in slices.
+A self-join would turn every pair within every group into a row and shuffle it. Here the items are
+hashed into blocks, and every two blocks make a tile. A group sends each tile just its items of
+those two blocks, so the traffic grows with the length of its list and not with the square. The
+tile multiplies the lists out and has the whole sum of each of its pairs, and only those that pass
+become rows. The result is exact for every shape of input:
+
+* the work of a wide group is spread over all tiles, and that of a popular item over a row of them;
+* the widest groups are not multiplied out at all, as long as they are too few to make a pair pass
+  by themselves. Their weights ride along with each item and count for the pairs that others find.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.operators import kernels
+from tallymill.functions.numbers import COMPARED_DECIMALS, comparable
+from tallymill.operators import overlap_tiles
 from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.operators.skew import bounded_table, hot_keys, one_slice
+from tallymill.operators.overlap_tiles import OVERLAP_SCHEMA
+from tallymill.operators.ranking import top_per_group
+from tallymill.operators.skew import bounded_table
 from tallymill.plans.parallel import run_together
 from tallymill.plans.sizing import slice_rows, spread_width
 from tallymill.plans.workspace import materialize
 
-_LONGEST_LIST = 2_000
+_WIDE_GROUP = 2_000
 
 # Each group that is set aside adds a number to every list entry.
 _MOST_SET_ASIDE = 3
 
+# A tile holds a sum for each of its distinct pairs, and is sized for the square of this many.
+_TILE_SIDE = 1_024
+_LEAST_TILES_PER_TASK = 2
+
 
 def item_overlaps(
     rows: DataFrame, group: str, item: str, min_common: int, weight: str | None = None
@@ -40,34 +49,82 @@ def item_overlaps(
             times, so materialize them beforehand.
         weight: the column of finite weights; without one, each is 1.
     """
+    lists = tiled_lists(rows, group, item, min_common, weight)
+    return lists.mapInArrow(partial(overlap_tiles.all_pairs, min_common), OVERLAP_SCHEMA)
+
+
+def closest_items(
+    rows: DataFrame, group: str, item: str, min_common: int, k: int, weight: str | None = None
+) -> DataFrame:
+    """Of the ``item_overlaps`` in both directions, each item's ``k`` with the greatest ``dot``.
+
+    They get a ``place``, and ties go to the smaller ``other_item``. A tile passes on no more than
+    its own best ``k`` for each item.
+    """
+    best = partial(overlap_tiles.best_pairs, min_common, k, COMPARED_DECIMALS)
+    candidates = tiled_lists(rows, group, item, min_common, weight).mapInArrow(best, OVERLAP_SCHEMA)
+    return top_per_group(candidates, ["item"], [comparable("dot").desc(), "other_item"], k)
+
+
+def tiled_lists(
+    rows: DataFrame, group: str, item: str, min_common: int, weight: str | None = None
+) -> DataFrame:
+    """For each group and ``tile`` that it has pairs in, its two lists; sorted by tile in tasks."""
     spark = rows.sparkSession
     weights = [F.col(weight).cast("double").alias("weight")] if weight else []
     entries = rows.select(
         F.col(group).alias("group"), F.col(item).cast("bigint").alias("item"), *weights
     )
-    longest = min(_LONGEST_LIST, slice_rows(spark))
-    wide = entries.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > longest)
-    spare = min(min_common - 1, _MOST_SET_ASIDE)
-    widest, hot_items = run_together(
+    sizes = entries.groupBy("group").agg(F.count("*").alias("size"))
+    (items,), (terms, largest) = run_together(
         spark,
-        partial(wide.orderBy(F.desc("size"), "group").take, spare + 1),
-        partial(hot_keys, entries, ["item"]),
+        entries.agg(F.approx_count_distinct("item")).first,
+        sizes.agg(F.sum(F.pow("size", 2)), F.max("size")).first,
     )
+    longest, spare = min(_WIDE_GROUP, slice_rows(spark)), min(min_common - 1, _MOST_SET_ASIDE)
+    wide = sizes.where(F.col("size") > longest).orderBy(F.desc("size"), "group")
+    widest = wide.take(spare + 1) if (largest or 0) > longest else []
     if widest[:spare]:
-        entries = _set_aside(entries, wide, widest[:spare])
-    lists = _lists_of_any_groups(entries, wide, longest) if widest[spare:] else _lists(entries)
-    return _accumulate(lists, hot_items, min_common)
-
-
-def _attributes(entries: DataFrame) -> list[str]:
-    """What a list says about each partner: its id, its weight and those of set-aside groups."""
-    return [name for name in entries.columns if name not in ("group", "size", "part")]
+        entries = _set_aside(entries, sizes, widest[:spare])
+
+    # A tile has no more distinct pairs than its two blocks can form, nor than it has terms.
+    width = spread_width(rows)
+    by_memory = min(items, math.sqrt(terms or 0)) / _TILE_SIDE
+    blocks = math.ceil(max(by_memory, math.sqrt(2 * _LEAST_TILES_PER_TASK * width)))
+    lists = _paired_parts(entries, blocks, width, has_wide_groups=bool(widest[spare:]))
+    task = (F.col("tile") % width).cast("int")
+    return lists.repartitionById(width, task).sortWithinPartitions("tile")
+
+
+def _paired_parts(entries: DataFrame, blocks: int, width: int, has_wide_groups: bool) -> DataFrame:
+    """Cut each group into its parts by block, and put every two of them side by side."""
+    names = [name for name in entries.columns if name != "group"]
+    placed = entries.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    if not has_wide_groups:
+        placed = placed.repartition(width, "group")
+    baskets = placed.groupBy("group", "block").agg(F.collect_list(F.struct(*names)).alias("basket"))
+    parts = baskets.select("group", "block", *(f"basket.{name}" for name in names))
+    if has_wide_groups:
+        parts = materialize(parts)
+        others = parts.toDF("group", *(f"other_{name}" for name in parts.columns[1:]))
+        paired = balanced_join(parts, others, "group")
+    else:
+        part = F.struct("block", *names)
+        whole = parts.groupBy("group").agg(F.collect_list(part).alias("parts"))
+        others = F.inline("parts").alias(*(f"other_{name}" for name in parts.columns[1:]))
+        paired = whole.select("parts", F.inline("parts")).select("*", others)
+    return paired.where("block < other_block OR block = other_block AND size(item) > 1").selectExpr(
+        "other_block * (other_block + 1) div 2 + block AS tile",
+        "block = other_block AS one_block",
+        *names,
+        *(f"other_{name}" for name in names),
+    )
 
 
-def _set_aside(entries: DataFrame, wide: DataFrame, groups: list[Row]) -> DataFrame:
+def _set_aside(entries: DataFrame, sizes: DataFrame, groups: list[Row]) -> DataFrame:
     """Move each of the groups' weights to a column ``aside_<n>`` of its items, NaN for others."""
     numbers = [(row.group, n) for n, row in enumerate(groups)]
-    numbered = bounded_table(wide.toDF("group", "n"), numbers)
+    numbered = bounded_table(sizes.toDF("group", "n"), numbers)
     weight = F.col("weight") if "weight" in entries.columns else F.lit(1.0)
     columns = {f"aside_{n}": F.max(F.when(F.col("n") == n, weight)) for n in range(len(groups))}
     by_item = entries.join(numbered, "group").groupBy("item")
@@ -76,64 +133,6 @@ def _set_aside(entries: DataFrame, wide: DataFrame, groups: list[Row]) -> DataFr
     return materialize(others.fillna(float("nan"), list(columns)))
 
 
-def _baskets(entries: DataFrame, *keys: str) -> DataFrame:
-    basket = F.sort_array(F.collect_list(F.struct(*_attributes(entries))))
-    spread = entries.repartition(spread_width(entries), *keys)
-    return spread.groupBy(*keys).agg(basket.alias("basket"))
-
-
-def _lists(entries: DataFrame) -> DataFrame:
-    """Each entry with the greater items of its group, for groups that fit one list."""
-    names = _attributes(entries)
-    return (
-        _baskets(entries, "group")
-        .selectExpr(*(f"basket.{name} AS all_{name}" for name in names))
-        .selectExpr("*", "explode(sequence(0, size(all_item) - 1)) AS at")
-        .where("at + 1 < size(all_item)")
-        .selectExpr(
-            *(f"all_{name}[at] AS {name}" for name in names),
-            *(f"slice(all_{name}, at + 2, size(all_item)) AS partner_{name}" for name in names),
-        )
-    )
-
-
-def _lists_of_any_groups(entries: DataFrame, wide: DataFrame, longest: int) -> DataFrame:
-    """The same, where an entry of a wide group gets one list for each part of the group."""
-    names = _attributes(entries)
-    sized = materialize(lookup_join(entries, wide, "group", "left"))
-    members = sized.where("size IS NOT NULL")
-    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / longest))
-    parts = _baskets(members.withColumn("part", part), "group", "part")
-    wide_lists = (
-        balanced_join(members, parts, "group")
-        .withColumn("basket", F.filter("basket", lambda partner: partner.item > F.col("item")))
-        .selectExpr(*names, *(f"basket.{name} AS partner_{name}" for name in names))
-    )
-    return _lists(sized.where("size IS NULL")).unionByName(wide_lists)
-
-
-def _accumulate(lists: DataFrame, hot_items: DataFrame | None, min_common: int) -> DataFrame:
-    """Bring each item's lists together and add them up."""
-    if hot_items is None:
-        dealt = lists.withColumns({"slice": F.lit(0), "whole": F.lit(True)})
-    else:
-        dealt = lists.join(hot_items, "item", "left").withColumns(
-            {"slice": one_slice(["partner_item"]), "whole": F.col("_slices").isNull()}
-        )
-    pairs = (
-        dealt.repartition(spread_width(lists), "item", "slice")
-        .sortWithinPartitions("item")
-        .select(*lists.columns, "whole")
-        .mapInArrow(partial(kernels.accumulate_overlaps, min_common), kernels.OVERLAP_SCHEMA)
-    )
-    if hot_items is not None:
-        pairs = pairs.groupBy("item", "other_item", "aside_common", "aside_dot").agg(
-            F.sum("common").alias("common"), F.sum("dot").alias("dot")
-        )
-    totals = ("common + aside_common AS common", "dot + aside_dot AS dot")
-    return pairs.selectExpr("item", "other_item", *totals).where(F.col("common") >= min_common)
-
-
 def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each row of an unordered pair, followed by its mirror image, in a single pass."""
     mirrored = F.struct(F.col(other).alias(one), F.col(one).alias(other))

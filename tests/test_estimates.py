@@ -16,7 +16,7 @@ from tallymill.jobs.products.sql import WITH_RELATIONS
 from tallymill.jobs.ratings.queries import rating_sample_per_movie
 from tallymill.jobs.ratings.sql import COUNTED_RATINGS
 from tallymill.jobs.recommend.queries import approx_similar_raters
-from tallymill.jobs.recommend.similar_raters import banding, similar_raters
+from tallymill.jobs.recommend.similar_raters import band_count, similar_raters
 from tallymill.jobs.recommend.sql import ALL_SIMILAR_RATERS
 from tallymill.jobs.words.queries import approx_frequent_words
 from tallymill.jobs.words.sql import WORDS
@@ -117,8 +117,17 @@ class TestSimilarRaters:
         ring = [(one, other, 20, 1.0) for other in range(12) for one in range(other)]
         assert_same_rows(found, [*ring, (20, 21, 15, 0.6)])
 
-    @pytest.mark.parametrize("users", [10, 10**5, 10**9])
-    def test_banding_keeps_the_miss_rate(self, users):
-        bands, length = banding(users, 0.6, 0.01)
-        assert (1 - 0.6**length) ** bands <= 0.01
-        assert users * 0.05**length <= 1
+    @pytest.mark.parametrize("length", [3, 5, 7])
+    def test_banding_keeps_the_miss_rate(self, length):
+        bands = band_count(length, 0.6, 0.01)
+        assert (1 - 0.6**length) ** bands <= 0.01 < (1 - 0.6**length) ** (bands - 1)
+
+    def test_unrelated_users_do_not_change_what_is_found(self, spark):
+        def found(strangers):
+            users = spark.range(200 + strangers).toDF("user_id")
+            first = "IF(user_id < 200, user_id div 2 * 50 + user_id % 2 * 5, user_id * 50)"
+            movies = f"explode(sequence({first}, {first} + 19)) AS movie_id"
+            return set(similar_raters(users.selectExpr("*", movies), miss_rate=0.5).collect())
+
+        alone = found(0)
+        assert 30 < len(alone) < 70 and found(9_000) == alone

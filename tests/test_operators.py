@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, lookup_join, repeated_join
 from tallymill.operators.ordered import ordered_window
-from tallymill.operators.overlaps import item_overlaps
+from tallymill.operators.overlaps import closest_items, item_overlaps, tiled_lists
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.ranking import top_k, top_per_group
 from tallymill.operators.sampling import sample_per_group
@@ -176,6 +176,26 @@ def test_overlaps_equal_brute_force(spark, as_if_large, wide_groups, min_common)
     entries = literal_table(spark, rows, "g int, i int, w double")
     assert_same_rows(item_overlaps(entries, "g", "i", min_common, weight="w"), expected)
 
+    partners = defaultdict(list)
+    for one, other, common, _ in expected:
+        partners[one].append((-common, other))
+        partners[other].append((-common, one))
+    closest = [
+        (item, place, other, -negated, float(-negated))
+        for item, ranked in partners.items()
+        for place, (negated, other) in enumerate(sorted(ranked)[:2], 1)
+    ]
+    assert_same_rows(closest_items(entries, "g", "i", min_common, k=2), closest)
+
+
+def test_overlap_traffic_grows_with_the_lists_and_not_with_their_pairs(spark):
+    def shuffled_entries(items):
+        entries = spark.range(8 * items).selectExpr("id % 8 AS g", "id div 8 AS i")
+        lists = tiled_lists(entries, "g", "i", min_common=1)
+        return lists.agg(F.sum(F.size("item") + F.size("other_item"))).first()[0]
+
+    assert shuffled_entries(4_000) == 2 * shuffled_entries(2_000) < 10 * 8 * 4_000
+
 
 class TestSampling:
     def test_sample_is_repeatable_and_drawn_without_replacement(self, spark):
