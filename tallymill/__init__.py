@@ -1,3 +1,3 @@
 """Spark jobs that count, join, rank and multiply what arrives in delimited text files."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

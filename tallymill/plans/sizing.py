@@ -10,7 +10,6 @@ SLICE_ROWS_SETTING = "spark.tallymill.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 _LEAST_SPREAD_TASK_BYTES = 2**20
-_ROW_GROUP_MEGABYTES = 128
 
 # A loop runs many short stages. Below the first size a task is mostly scheduling overhead; above
 # the second its hash table no longer fits comfortably in memory.
@@ -45,20 +44,14 @@ def spread_width(*inputs: DataFrame) -> int:
     return min(shuffle_width(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal an input of a few megabytes over the cores before heavy work per row.
-
-    Such an input is often a single row group, which only one task can read. A larger one has
-    splits enough and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    megabytes = estimated_bytes(rows) / 2**20
-    return rows.repartition(cores) if 1 < megabytes < _ROW_GROUP_MEGABYTES else rows
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark broadcasts one side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are under the size up to which Spark broadcasts one side of a join."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows are under that size."""
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 @contextmanager

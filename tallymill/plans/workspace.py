@@ -7,6 +7,8 @@ and whose columns can be read one by one. Loops use ``checkpoint`` instead, whic
 rows are partitioned but inherits the guessed size of the plan it replaces.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,13 +29,17 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names for checkpoints; a local session without one gets its own."""
+    """The folder that the cluster names for checkpoints.
+
+    A local session without one gets a new folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallymill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import narrowed
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.store import Table, TableStore
@@ -14,10 +13,12 @@ from tallymill.sinks.store import Table, TableStore
 
 def beside_stored(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
     """Add ``_stored``, a struct of the table's row with the same key, or null if it has none."""
-    stored, keys = store.read(table), list(table.keys)
-    if not store.is_new():
+    keys = list(table.keys)
+    if store.is_new():
+        stored = store.read(table)
+    else:
         rows = materialize(rows)
-        stored = narrowed(stored, rows.select(*keys))
+        stored = materialize(store.matching(table, rows))
     return rows.join(stored.select(*keys, F.struct("*").alias("_stored")), keys, "left")
 
 

@@ -1,52 +1,78 @@
 """Parquet tables that a job changes from run to run, all or nothing.
 
-Each commit writes into a new folder and then creates an empty marker file::
+Each commit writes into a new folder, and then creates the next marker, which lists the folders that
+now make up each table::
 
     <path>/0000000007-3fa9c1d2/totals.changes/part-*.parquet
     <path>/0000000007-3fa9c1d2/files.appended/part-*.parquet
-    <path>/_commits/0000000007-3fa9c1d2
+    <path>/_commits/0000000007
 
-Readers see only marked folders, so a run that stops anywhere leaves the earlier tables intact.
-Nothing is renamed, overwritten or deleted, which also holds up on object stores. A store takes one
-writer at a time.
+Readers go by the last marker alone, so a run that stops anywhere leaves the earlier tables intact.
+Of two writers only one can create it, and the other fails. No data is overwritten or deleted.
 """
 
+import json
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.parallel import run_together
-from tallymill.plans.sizing import estimated_bytes
+from tallymill.plans.sizing import broadcast_bytes
+from tallymill.sinks.buckets import read_bucketed, write_bucketed
 from tallymill.sources import files
 from tallymill.sources.tables import literal_table
 
 # An optional boolean column of upserted rows; true takes the row's key out of the table.
 REMOVED = "_removed"
 
-# Reading a table combines everything since its last snapshot, and a new snapshot rewrites it all.
-# Change sets are folded once there are several and they weigh a fair share of the table; a table
-# of any kind is folded before its folders get too many to list.
+# Reading a keyed table combines its snapshot with the change sets since, and folding them rewrites
+# it all. That is done only once they weigh a fair share of it, or get too many to list.
 FOLD_CHANGE_SETS = 8
 _FOLD_SHARE = 0.2
 _MOST_FOLDERS = 256
+_FILE_BYTES = 2**27
 
-# In name order, so that a snapshot comes after what was folded into it in the same commit.
-_APPENDED, _CHANGES, _SNAPSHOT = ".appended", ".changes", ".snapshot"
+_APPENDED, _GATHERED, _CHANGES, _SNAPSHOT = "appended", "gathered", "changes", "snapshot"
+_BUCKETED = "bucketed"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. One with ``keys``, which are never null, takes upserts; others append."""
+    """A table of a store. One with ``keys``, which are never null, takes upserts; others append.
+
+    Rows are looked up by all the keys, or by the first ``lookup_depth`` of them.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    lookup_depth: int | None = None
+
+    @property
+    def lookup_keys(self) -> list[str]:
+        """The columns that a large snapshot is bucketed by."""
+        return list(self.keys[: self.lookup_depth])
+
+
+class _Part(NamedTuple):
+    """One of the folders that make up a table, named from the store's path on."""
+
+    folder: str
+    kind: str
+    size: int
+    buckets: int = 0
+
+
+def _size(parts: Sequence[_Part]) -> int:
+    return sum(part.size for part in parts)
 
 
 class TableStore:
@@ -55,7 +81,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._contents: dict[str, list[str]] = {}
+        self._commits, self._version = 0, -1
+        self._parts: dict[str, list[_Part]] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "TableStore":
@@ -67,8 +94,8 @@ class TableStore:
 
     def version(self) -> int:
         """The number of the last commit, counted from 0, or -1 before the first."""
-        commits = self._commits()
-        return int(commits[-1].partition("-")[0]) if commits else -1
+        self._refresh()
+        return self._version
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -76,7 +103,19 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as last committed; it is empty if it was never written."""
-        return self._assemble(table, self._live_folders(table.name))
+        return self._assemble(table, self._live(table))
+
+    def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The stored rows with the lookup keys of some materialized rows.
+
+        A large snapshot stays where it is, and only the wanted keys are sent to its buckets.
+        """
+        keys = wanted.select(*(_declared(table)[name] for name in table.lookup_keys))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.join(keys, table.lookup_keys, "semi").select(*rows.columns)
+
+        return self._assemble(table, self._live(table), narrow)
 
     def commit(
         self,
@@ -99,95 +138,140 @@ class TableStore:
         version = last + 1 if version is None else version
         if version <= last:
             raise ValueError(f"{self.path} is at version {last} and cannot take version {version}")
-        name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/{name}"
-        writes = [
-            *(partial(_write, *item, folder, _SNAPSHOT) for item in (replace or {}).items()),
-            *(partial(self._append, *item, folder) for item in (append or {}).items()),
-            *(partial(self._upsert, *item, folder, version) for item in (upsert or {}).items()),
-        ]
-        run_together(self.spark, *writes)
-        if self.version() != last:
-            raise RuntimeError(f"another writer has changed {self.path} in the meantime")
-        files.create_marker(self.spark, f"{self.path}/_commits/{name}")
-        self._learn([name])
+        marker, parts = self._marker(self._commits), self._parts
+        folder = f"{self._commits:010d}-{uuid.uuid4().hex[:8]}"
+        ways = (self._replace, self._append, partial(self._upsert, version))
+        writes = {
+            table.name: partial(write, table, rows, parts.get(table.name, []), folder)
+            for write, tables in zip(ways, (replace, append, upsert))
+            for table, rows in (tables or {}).items()
+        }
+        written = dict(zip(writes, run_together(self.spark, *writes.values())))
+        state = json.dumps({"version": version, "tables": parts | written})
+        try:
+            files.create_marker(self.spark, marker, state)
+        except FileExistsError:
+            raise RuntimeError(f"another writer has changed {self.path} in the meantime") from None
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Folders that a newer snapshot has replaced, which a retention policy may expire."""
-        live = set(self._live_folders(table.name))
-        return [folder for folder in self._folders(table.name) if folder not in live]
-
-    def _commits(self) -> list[str]:
-        """The names of the commits in order. A commit never changes, so each is listed once."""
-        markers = f"{self.path}/_commits"
-        if files.count_entries(self.spark, markers) != len(self._contents):
-            self._learn(files.list_names(self.spark, markers))
-        return sorted(self._contents)
-
-    def _learn(self, commits: Sequence[str]) -> None:
-        for commit in set(commits) - set(self._contents):
-            self._contents[commit] = files.list_names(self.spark, f"{self.path}/{commit}")
-
-    def _folders(self, name: str) -> list[str]:
-        """Every committed folder of a table, oldest first."""
+        """Folders that were folded, replaced or abandoned, which a retention policy may expire."""
+        live = {part.folder for part in self._live(table)}
+        names = files.list_names(self.spark, self.path)
         return [
-            f"{self.path}/{commit}/{part}"
-            for commit in self._commits()
-            for part in self._contents[commit]
-            if part.startswith(f"{name}.")
+            f"{self.path}/{commit}/{name}"
+            for commit in names
+            if commit[0].isdigit() and commit < f"{self._commits:010d}"
+            for name in files.list_names(self.spark, f"{self.path}/{commit}")
+            if name.startswith(f"{table.name}.") and f"{commit}/{name}" not in live
         ]
 
-    def _live_folders(self, name: str) -> list[str]:
-        """The last snapshot of a table and whatever was written after it."""
-        folders = self._folders(name)
-        snapshots = (place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT))
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+    def _refresh(self) -> None:
+        """Find the last marker in doubling steps, which spares listing all that were ever made."""
+        commits, step = self._commits, 1
+        while step:
+            found = files.exists(self.spark, self._marker(commits + step - 1))
+            commits, step = (commits + step, 2 * step) if found else (commits, step // 2)
+        if not commits:
+            self._require_no_markers()
+        if commits > self._commits:
+            state = json.loads(files.read_marker(self.spark, self._marker(commits - 1)))
+            tables = state["tables"].items()
+            self._parts = {name: [_Part(*part) for part in parts] for name, parts in tables}
+            self._commits, self._version = commits, state["version"]
+
+    def _require_no_markers(self) -> None:
+        """Markers in another layout must not pass for a new store, which would start afresh."""
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        if any("-" in name for name in names):
+            raise RuntimeError(f"{self.path} has the layout of version 0.1; rebuild it elsewhere")
+
+    def _live(self, table: Table) -> list[_Part]:
+        self._refresh()
+        return self._parts.get(table.name, [])
+
+    def _scan(self, table: Table, parts: Sequence[_Part], extra_columns: str = "") -> DataFrame:
+        schema = table.schema + extra_columns
+        paths = [f"{self.path}/{part.folder}" for part in parts]
+        if not parts:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if parts[0].buckets:
+            return read_bucketed(self.spark, *paths, schema, table.lookup_keys, parts[0].buckets)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _assemble(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        change_sets = [folder for folder in folders if folder.endswith(_CHANGES)]
-        base = self._scan(table.schema, [folder for folder in folders if folder not in change_sets])
+    def _assemble(
+        self,
+        table: Table,
+        parts: Sequence[_Part],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        change_sets = [part for part in parts if part.kind == _CHANGES]
+        base = narrow(self._scan(table, [part for part in parts if part.kind != _CHANGES]))
         if not change_sets:
             return base
-        changes = self._scan(f"{table.schema}, {REMOVED} boolean, _version bigint", change_sets)
+        changes = narrow(self._scan(table, change_sets, f", {REMOVED} boolean, _version bigint"))
         untouched = base.join(changes.select(*table.keys), list(table.keys), "anti")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, table.keys, "_version")
         kept = changes.where(~F.col(REMOVED))
         return untouched.select(*base.columns).union(kept.select(*base.columns))
 
-    def _upsert(self, table: Table, rows: DataFrame, folder: str, version: int) -> None:
+    def _write(
+        self, table: Table, rows: DataFrame, commit: str, kind: str, buckets: int = 0
+    ) -> _Part:
+        """Write the rows in the table's declared types."""
+        folder = f"{commit}/{table.name}.{kind}"
+        path = f"{self.path}/{folder}"
+        extra_columns = (REMOVED, "_version") if kind == _CHANGES else ()
+        typed = rows.select(*_declared(table).values(), *extra_columns)
+        if buckets:
+            write_bucketed(typed, path, table.lookup_keys, buckets)
+        else:
+            typed.write.parquet(path)
+        return _Part(folder, kind, files.total_bytes(self.spark, path), buckets)
+
+    def _replace(self, table: Table, rows: DataFrame, _: list[_Part], commit: str) -> list[_Part]:
+        parts = [self._write(table, rows, commit, _SNAPSHOT)]
+        return self._folded_if_due(table, parts, commit) if table.keys else parts
+
+    def _append(self, table: Table, rows: DataFrame, live: list[_Part], commit: str) -> list[_Part]:
+        """Small folders are gathered into one, once, before they get many. Large ones stay."""
+        parts = [*live, self._write(table, rows, commit, _APPENDED)]
+        small = [part for part in parts if part.kind == _APPENDED and part.size < _FILE_BYTES]
+        if len(small) <= _MOST_FOLDERS:
+            return parts
+        gathered = self._write(table, self._scan(table, small), commit, _GATHERED)
+        return [*(part for part in parts if part not in small), gathered]
+
+    def _upsert(
+        self, version: int, table: Table, rows: DataFrame, live: list[_Part], commit: str
+    ) -> list[_Part]:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        live = self._live_folders(table.name)
         if not live:
-            _write(table, rows.where(~F.col(REMOVED)), folder, _SNAPSHOT)
-            return
+            return self._replace(table, rows.where(~F.col(REMOVED)), live, commit)
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        change_set = _write(table, stamped, folder, _CHANGES, REMOVED, "_version")
-        self._fold_if_due(table, [*live, change_set], folder)
-
-    def _append(self, table: Table, rows: DataFrame, folder: str) -> None:
-        appended = _write(table, rows, folder, _APPENDED)
-        self._fold_if_due(table, [*self._live_folders(table.name), appended], folder)
-
-    def _fold_if_due(self, table: Table, live: Sequence[str], folder: str) -> None:
-        def size(folders: Sequence[str]) -> int:
-            return estimated_bytes(self._scan(table.schema, folders))
-
-        change_sets = [part for part in live if part.endswith(_CHANGES)]
-        several = len(change_sets) >= FOLD_CHANGE_SETS
-        if len(live) > _MOST_FOLDERS or (several and size(change_sets) >= _FOLD_SHARE * size(live)):
-            _write(table, self._assemble(table, live), folder, _SNAPSHOT)
-
-
-def _write(table: Table, rows: DataFrame, folder: str, kind: str, *extra_columns: str) -> str:
-    """Write the rows in the table's declared types and return where they went."""
-    declared = [F.col(item.name).cast(item.dataType) for item in StructType.fromDDL(table.schema)]
-    path = f"{folder}/{table.name}{kind}"
-    rows.select(*declared, *extra_columns).write.parquet(path)
-    return path
+        change_set = self._write(table, stamped, commit, _CHANGES)
+        return self._folded_if_due(table, [*live, change_set], commit)
+
+    def _folded_if_due(self, table: Table, parts: list[_Part], commit: str) -> list[_Part]:
+        """A table that Spark would not broadcast is folded into buckets of about a file's size."""
+        total, small = _size(parts), broadcast_bytes(self.spark)
+        change_sets = parts[1:]
+        several = len(change_sets) >= FOLD_CHANGE_SETS and _size(change_sets) >= _FOLD_SHARE * total
+        loose = _size([part for part in parts if not part.buckets])
+        if not (several or loose > max(small, _FOLD_SHARE * total) or len(parts) > _MOST_FOLDERS):
+            return parts
+        rows = self._assemble(table, parts)
+        if total <= small:
+            return [self._write(table, rows, commit, _SNAPSHOT)]
+        buckets = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / _FILE_BYTES))
+        return [self._write(table, rows, commit, _BUCKETED, buckets)]
+
+
+def _declared(table: Table) -> dict[str, Column]:
+    """The table's columns by name, each cast to its declared type."""
+    fields = StructType.fromDDL(table.schema)
+    return {field.name: F.col(field.name).cast(field.dataType) for field in fields}

@@ -1,5 +1,8 @@
 """The few file operations the jobs need, on any file system that Spark can read."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,20 +39,31 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if one is there already."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all the files under a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small file in one step, or raise ``FileExistsError`` if one is there already."""
     file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it."""
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file or folder a new path on the same file system."""
-    file_system, location = resolve(spark, source)
-    if not file_system.rename(location, resolve(spark, destination)[1]):
-        raise OSError(f"could not move {source} to {destination}")

@@ -132,9 +132,9 @@ def stopping_at_commit(after_marker=False):
     """Expect the block to be killed just before, or just after, a store's commit takes effect."""
     create_marker = files.create_marker
 
-    def stop(spark, path):
+    def stop(*arguments):
         if after_marker:
-            create_marker(spark, path)
+            create_marker(*arguments)
         raise Stopped("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):

@@ -18,6 +18,7 @@ from tallymill.plans.workspace import (
     shared_folder,
 )
 from tallymill.sinks.store import FOLD_CHANGE_SETS, REMOVED, Table, TableStore
+from tallymill.sources import files
 from tallymill.sources.tables import literal_table
 from tests.helpers import Stopped, assert_same_rows, stopping_at_commit
 
@@ -115,6 +116,37 @@ def test_appended_folders_are_folded_before_they_get_too_many(spark, tmp_path, m
     assert len(store.superseded_folders(LOG)) == 3
 
 
+def test_appended_rows_are_rewritten_at_most_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sinks.store._MOST_FOLDERS", 2)
+    store = TableStore(spark, tmp_path)
+    for number in range(9):
+        store.commit(append={LOG: spark.range(number, number + 1, numPartitions=1)})
+    assert_same_rows(TableStore(spark, tmp_path).read(LOG), spark.range(9))
+    assert spark.read.parquet(f"{tmp_path}/*/log.*").count() == 2 * 9
+
+
+def shuffled_scans(node, shuffled=False):
+    """The files that a physical plan reads below an exchange."""
+    shuffled = shuffled or "Exchange" in node.nodeName()
+    if node.nodeName().startswith("Scan parquet") and shuffled:
+        yield node.relation().location().rootPaths().toString()
+    for number in range(node.children().size()):
+        yield from shuffled_scans(node.children().apply(number), shuffled)
+
+
+def test_a_large_table_is_not_shuffled_to_meet_a_batch(spark, tmp_path, as_if_large):
+    store = TableStore(spark, tmp_path / "it's here")
+    store.commit(upsert={STOCK: spark.range(20_000).selectExpr("string(id) item", "id amount")})
+    store.commit(upsert={STOCK: stock(spark, **{"1": None, "2": -2, "new": 0})})
+    batch = materialize(stock(spark, **dict.fromkeys(["1", "2", "3", "new", "unknown"], 0)))
+    assert_same_rows(store.matching(STOCK, batch), [("2", -2), ("3", 3), ("new", 0)])
+    assert store.read(STOCK).count() == 20_000 and not spark.catalog.listTables()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (store.matching(STOCK, batch), store.read(STOCK)):
+            moved = " ".join(shuffled_scans(rows._jdf.queryExecution().executedPlan()))
+            assert "stock.changes" in moved and "0000000000-" not in moved
+
+
 def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit(upsert={STOCK: stock(spark, a=1)}, append={LOG: spark.range(1)})
@@ -141,6 +173,18 @@ def test_a_commit_that_was_overtaken_does_not_take_effect(spark, tmp_path, monke
     assert_same_rows(store.read(LOG), [(0,)])
 
 
+def test_of_two_writers_at_the_marker_only_one_commits(spark, tmp_path, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        TableStore(spark, tmp_path).commit(append={LOG: spark.range(3)})
+        files.create_marker(*arguments)
+
+    monkeypatch.setattr(files, "create_marker", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        TableStore(spark, tmp_path).commit(append={LOG: spark.range(3)})
+    assert_same_rows(TableStore(spark, tmp_path).read(LOG), spark.range(3))
+
+
 def test_versions_only_move_forward(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit(replace={LOG: spark.range(1)}, version=4)
@@ -151,3 +195,9 @@ def test_versions_only_move_forward(spark, tmp_path):
 def test_opening_a_store_that_was_never_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore.existing(spark, tmp_path)
+
+
+def test_a_store_of_the_earlier_layout_does_not_pass_for_a_new_one(spark, tmp_path):
+    files.create_marker(spark, f"{tmp_path}/_commits/0000000000-3fa9c1d2", "")
+    with pytest.raises(RuntimeError, match="layout"):
+        TableStore(spark, tmp_path).is_new()
