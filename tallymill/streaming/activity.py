@@ -1,6 +1,6 @@
 """Ratings grouped by when they were made: sliding windows per movie and sessions per user."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +8,7 @@ from tallymill.functions.dates import seconds_between, to_instant
 from tallymill.jobs.ratings.records import rating_totals
 from tallymill.plans.workspace import materialize_measuring
 from tallymill.sinks.store import Table
-from tallymill.streaming.job import StreamJob
+from tallymill.streaming.job import BEFORE_ALL_TIMES, OrderedStreamJob, StreamJob
 
 # How far a rating's own time may lie from its receipt, either way, for it to count as timely.
 TOLERANCE_SECONDS = 24 * 60 * 60
@@ -20,6 +20,14 @@ WINDOWS = Table(
     keys=("window_start", "movie_id"),
 )
 
+_SESSION = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint"
+)
+CLOSED_SESSIONS = Table("closed_sessions", _SESSION)
+OPEN_SESSIONS = Table("open_sessions", _SESSION)
+
+_MICROS = 10**6
+
 
 def _timely(ratings: DataFrame) -> DataFrame:
     delay = seconds_between(F.col("rated_at"), F.col("received_at"))
@@ -73,40 +81,59 @@ class RatingWindowStream(StreamJob):
         return self.store.read(WINDOWS)
 
 
-class RatingSessionStream(StreamJob):
+def _micros(clock: str) -> Column:
+    return F.unix_micros(to_instant(F.col(clock)))
+
+
+class RatingSessionStream(OrderedStreamJob):
     """Groups each user's timely ratings into sessions that end at a pause of over ``gap_minutes``.
 
-    Needs the ratings in the order of ``received_at``. A session is appended to the folder
-    ``sessions`` once the watermark shows that it is complete, and is then forgotten.
+    A session is appended to ``CLOSED_SESSIONS`` once the receipts have moved on so far that no
+    timely rating can join it. Where a watermark would silently drop a rating that comes after that,
+    this job fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
         super().__init__(spark, path)
-        self.gap_minutes = gap_minutes
+        self.gap_seconds = 60 * gap_minutes
 
-    @staticmethod
-    def _reported(sessions: DataFrame) -> DataFrame:
-        return sessions.selectExpr(
-            "user_id", "min AS session_start", "max AS session_end", "count AS row_count"
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        timely = _timely(source.where("user_id IS NOT NULL"))
+        return {"sessions": self._committing(timely, self._apply)}
+
+    def _merged(self, sessions: DataFrame) -> DataFrame:
+        """Unite the sessions that start within the gap after the end of another."""
+        reach = seconds_between(F.col("session_start"), F.col("session_end")) + self.gap_seconds
+        window = F.session_window(to_instant(F.col("session_start")), F.make_interval(secs=reach))
+        return sessions.groupBy("user_id", window).agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("row_count").alias("row_count"),
+            F.min("rated_at").alias("rated_at"),
+            F.max("received_at").alias("received_at"),
         )
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        # One rating may be a whole tolerance early and the next a whole tolerance late. Trailing
-        # by a little more than both, the watermark never drops a timely rating.
-        sessions = (
-            _timely(source.where("user_id IS NOT NULL"))
-            .withColumn("event_time", to_instant(F.col("rated_at")))
-            .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 1} seconds")
-            .groupBy("user_id", F.session_window("event_time", f"{self.gap_minutes} minutes"))
-            .agg(
-                F.min("rated_at").alias("min"),
-                F.max("rated_at").alias("max"),
-                F.count("*").alias("count"),
-            )
+    def _apply(self, ratings: DataFrame, version: int) -> None:
+        moment = F.col("rated_at")
+        singles = ratings.withColumns(
+            {"session_start": moment, "session_end": moment, "row_count": F.lit(1)}
+        )
+        everything = singles.unionByName(self.store.read(OPEN_SESSIONS), allowMissingColumns=True)
+        sessions, batch = materialize_measuring(
+            self._merged(everything).drop("session_window"),
+            earliest_rating=F.min(_micros("rated_at")),
+            latest_receipt=F.coalesce(F.max(_micros("received_at")), F.lit(BEFORE_ALL_TIMES)),
+        )
+        earlier, tolerance = self._clock(), TOLERANCE_SECONDS * _MICROS
+        self._require_open(batch["earliest_rating"], earlier - tolerance, "a rating")
+        now = max(earlier, batch["latest_receipt"])
+        is_closed = _micros("session_end") < now - tolerance - self.gap_seconds * _MICROS
+        self.store.commit(
+            append={CLOSED_SESSIONS: sessions.where(is_closed)},
+            replace={OPEN_SESSIONS: sessions.where(~is_closed), **self._clock_at(now)},
+            version=version,
         )
-        return {"sessions": self._appending(self._reported(sessions), "sessions")}
 
     def result(self) -> DataFrame:
-        """The closed sessions, and the open ones from the stream's state. Read it between runs."""
-        state = self.spark.read.format("statestore").load(self._checkpoint("sessions"))
-        return self.folder("sessions").union(self._reported(state.select("value.*")))
+        """The closed sessions and the open ones."""
+        return self.store.read(CLOSED_SESSIONS).union(self.store.read(OPEN_SESSIONS))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymill.functions.dates import seconds_between
 from tallymill.jobs.ratings.records import counted_ratings
 from tallymill.operators.joins import narrowed
-from tallymill.plans.workspace import materialize_measuring
+from tallymill.plans.workspace import materialize, materialize_measuring
 from tallymill.sinks.store import Table
 from tallymill.streaming.activity import TOLERANCE_SECONDS
 from tallymill.streaming.job import StreamJob
@@ -17,6 +17,7 @@ EVENTS = Table(
     "user_id bigint, movie_id bigint, rated_at timestamp_ntz, rating double, "
     "received_at timestamp_ntz, rated_day int",
 )
+EARLIER_RECEIPTS = Table("earlier_receipts", EVENTS.schema)
 DELAYS = Table(
     "delays",
     "received_date date, status string, row_count bigint, max_delay_seconds bigint",
@@ -27,11 +28,12 @@ _IDENTITY = ["user_id", "movie_id", "rated_at", "rating"]
 
 
 class RatingDedupStream(StreamJob):
-    """Appends each rating once, with its first receipt, given ratings in the order of receipt.
+    """Appends each rating once, and keeps its earliest receipt whatever the order of the batches.
 
     A copy may follow its original by any length of time, so no watermark could bound a state
     store. The written table serves as the memory instead. Its files are sorted by day of rating,
-    and a batch reads only those parts whose days it touches.
+    and a batch reads only those parts whose days it touches. A copy that was received before the
+    appended one is noted in ``EARLIER_RECEIPTS``, which stays empty while batches come in order.
     """
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -44,15 +46,24 @@ class RatingDedupStream(StreamJob):
             .agg(F.min("received_at").alias("received_at"))
             .withColumn("rated_day", F.unix_date(F.col("rated_at").cast("date")))
         )
+        corrections = {}
         if not self.store.is_new():
             events, measured = materialize_measuring(events, days=F.collect_set("rated_day"))
             known = self.store.read(EVENTS).where(F.col("rated_day").isin(measured["days"]))
-            events = events.join(narrowed(known, events.select(*_IDENTITY)), _IDENTITY, "anti")
+            known = narrowed(known, events.select(*_IDENTITY))
+            known = known.select(*_IDENTITY, F.col("received_at").alias("known_at"))
+            compared = materialize(events.join(known, _IDENTITY, "left"))
+            events = compared.where("known_at IS NULL")
+            earlier = compared.where("received_at < known_at")
+            corrections = {} if earlier.isEmpty() else {EARLIER_RECEIPTS: earlier}
         by_day = events.sortWithinPartitions("rated_day")
-        self.store.commit(append={EVENTS: by_day}, version=version)
+        self.store.commit(append={EVENTS: by_day, **corrections}, version=version)
 
     def result(self) -> DataFrame:
-        return self.store.read(EVENTS).drop("rated_day")
+        corrections = self.store.read(EARLIER_RECEIPTS).groupBy(*_IDENTITY)
+        earliest = corrections.agg(F.min("received_at").alias("earliest"))
+        corrected = self.store.read(EVENTS).join(earliest, _IDENTITY, "left")
+        return corrected.selectExpr(*_IDENTITY, "least(received_at, earliest) AS received_at")
 
 
 class LateRatingStream(StreamJob):

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallymill.plans.sizing import session_settings
 from tallymill.plans.workspace import scratch_scope
 from tallymill.sinks.store import Table, TableStore
+from tallymill.sources.tables import literal_table
 
 # Applied to a job's queries unless the session has its own value.
 _STREAM_DEFAULTS = {
@@ -22,6 +24,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# The latest arrival that an ordered job has seen, in microseconds since 1970.
+CLOCK = Table("clock", "latest_time bigint")
+BEFORE_ALL_TIMES = -(2**62)
+
+
+class OutOfOrderError(ValueError):
+    """A batch reaches back into what a job has already written as final."""
+
 
 class StreamJob(ABC):
     """A job whose checkpoints and tables all lie under one path on shared storage."""
@@ -97,3 +107,25 @@ class StreamJob(ABC):
         return self._committing(
             totals, lambda batch, version: self.store.commit(upsert={table: batch}, version=version)
         )
+
+
+class OrderedStreamJob(StreamJob):
+    """A job that writes rows for good once later arrivals show that nothing can change them.
+
+    The order within a batch is free, so give it a backlog in one batch or ``replay`` it. A batch
+    that comes too late fails before it commits anything.
+    """
+
+    def _clock(self) -> int:
+        """The latest arrival of the batches so far."""
+        return BEFORE_ALL_TIMES if self.store.is_new() else self.store.read(CLOCK).first()[0]
+
+    def _clock_at(self, time: int) -> dict[Table, DataFrame]:
+        return {CLOCK: literal_table(self.spark, [(time,)], CLOCK.schema)}
+
+    def _require_open(self, earliest: int | None, final_before: int, what: str) -> None:
+        if earliest is not None and earliest < final_before:
+            raise OutOfOrderError(
+                f"{what} came out of order, {timedelta(microseconds=final_before - earliest)} "
+                f"behind what {self.path} holds as final; run the job afresh under a new path"
+            )

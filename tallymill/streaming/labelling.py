@@ -11,10 +11,9 @@ from tallymill.functions.dates import to_instant
 from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
 from tallymill.operators.joins import balanced_join, lookup_join, narrowed
 from tallymill.plans.parallel import run_together
-from tallymill.plans.workspace import materialize_measuring
+from tallymill.plans.workspace import Measured, materialize_measuring
 from tallymill.sinks.store import Table
-from tallymill.sources.tables import literal_table
-from tallymill.streaming.job import StreamJob
+from tallymill.streaming.job import BEFORE_ALL_TIMES, OrderedStreamJob
 
 # Arrival times are kept as microseconds since 1970.
 PRODUCTS = Table(
@@ -22,33 +21,28 @@ PRODUCTS = Table(
     "product_line_id bigint, code string, product_id int, price int, product_time bigint",
 )
 LABELS = Table("labels", "label_line_id bigint, code string, description string, label_time bigint")
-CLOCK = Table("clock", "latest_time bigint")
 JOINED = Table(
     "joined",
     "product_line_id bigint, label_line_id bigint, code string, product_id int, price int, "
     "description string",
 )
 
-_BEFORE_ALL_TIMES = -(2**62)
 
-
-def _arrivals(rows: DataFrame, side: str) -> tuple[DataFrame, int]:
-    """One side's rows of a batch with their own line id and time, and the latest of those times."""
+def _arrivals(rows: DataFrame, side: str) -> Measured:
+    """One side's rows of a batch with their own line id and time, and the range of those times."""
     time = f"{side}_time"
     timed = rows.withColumn(time, F.unix_micros(to_instant(F.col("arrived_at"))))
     named = timed.withColumnRenamed("line_id", f"{side}_line_id").drop("file_name", "arrived_at")
-    computed, measured = materialize_measuring(
-        named, latest=F.coalesce(F.max(time), F.lit(_BEFORE_ALL_TIMES))
-    )
-    return computed, measured["latest"]
+    latest = F.coalesce(F.max(time), F.lit(BEFORE_ALL_TIMES))
+    return materialize_measuring(named, earliest=F.min(time), latest=latest)
 
 
-class ProductLabelStream(StreamJob):
+class ProductLabelStream(OrderedStreamJob):
     """Pairs each product with every label of its code that comes at most ``wait`` after it.
 
-    Needs the lines in the order of ``arrived_at``. A match is appended as soon as both sides are
-    there. A product is appended without a label once a later arrival shows that its wait is over.
-    Unreadable lines go to ``rejected``.
+    A match is appended as soon as both sides are there. A product is appended without a label once
+    a later arrival shows that its wait is over, so no label may arrive before the lines of an
+    earlier batch. Unreadable lines go to ``rejected``.
 
     Spark's stream-stream join would keep all products of a hot code in one state partition. Here
     both sides are kept as tables, so each batch can split whichever codes are hot in it.
@@ -68,13 +62,14 @@ class ProductLabelStream(StreamJob):
 
     def _apply(self, rows: DataFrame, version: int) -> None:
         is_product = F.col("product_id").isNotNull()
-        (products, product_time), (labels, label_time) = run_together(
+        (products, product_times), (labels, label_times) = run_together(
             self.spark,
             partial(_arrivals, rows.where(is_product).drop("description"), "product"),
             partial(_arrivals, rows.where(~is_product).drop("product_id", "price"), "label"),
         )
         earlier = self._clock()
-        now = max(earlier, product_time, label_time)
+        self._require_open(label_times["earliest"], earlier, "a label")
+        now = max(earlier, product_times["latest"], label_times["latest"])
         waiting, all_labels = self._waiting(earlier), labels.unionByName(self.store.read(LABELS))
 
         joined = self._matches(products, narrowed(all_labels, products.select("code")))
@@ -85,14 +80,10 @@ class ProductLabelStream(StreamJob):
         joined = joined.unionByName(self._unmatched(expired, all_labels), allowMissingColumns=True)
         self.store.commit(
             append={PRODUCTS: products, LABELS: labels, JOINED: joined},
-            replace={CLOCK: literal_table(self.spark, [(now,)], CLOCK.schema)},
+            replace=self._clock_at(now),
             version=version,
         )
 
-    def _clock(self) -> int:
-        """The latest arrival of the batches so far."""
-        return _BEFORE_ALL_TIMES if self.store.is_new() else self.store.read(CLOCK).first()[0]
-
     def _waiting(self, now: int) -> DataFrame:
         """The products whose wait is not over; Parquet's statistics skip the older files."""
         return self.store.read(PRODUCTS).where(F.col("product_time") >= now - self.wait)

@@ -5,10 +5,11 @@ from pyspark.sql import SparkSession
 from tallymill.sources.tables import read_table
 from tallymill.streaming.activity import RatingSessionStream, RatingWindowStream
 from tallymill.streaming.intake import LateRatingStream, RatingDedupStream
+from tallymill.streaming.job import OrderedStreamJob
 from tallymill.streaming.labelling import ProductLabelStream
 from tallymill.streaming.matrix import MatrixProductStream
 from tallymill.streaming.payroll import DeptPayrollStream
-from tallymill.streaming.sources import stream_table
+from tallymill.streaming.sources import BATCH_BYTES, stream_table
 from tallymill.streaming.totals import GenreLeaderboardStream, WeekdayTripStream, WordCountStream
 
 # Each job's class, the table that it streams, and then any fixed tables that it is built with.
@@ -31,13 +32,16 @@ def run_stream(
 ) -> None:
     """Start or resume a streaming job on the files of a table in a data folder.
 
-    It stops once it has caught up, or with ``every_seconds`` keeps looking for new files.
+    It stops once it has caught up, or with ``every_seconds`` keeps looking for new files. A job
+    that depends on the order of arrival takes all waiting files as one batch, in which their order
+    does not matter, and fails without a change if a later file reaches back behind its results.
     """
     if name not in STREAMS:
         raise ValueError(f"there is no stream {name!r}; choose from {', '.join(STREAMS)}")
     job_type, streamed, *fixed = STREAMS[name]
     job = job_type(spark, job_path, *(read_table(spark, data_dir, table) for table in fixed))
-    source = stream_table(spark, data_dir, streamed)
+    batch_bytes = None if isinstance(job, OrderedStreamJob) else BATCH_BYTES
+    source = stream_table(spark, data_dir, streamed, batch_bytes)
     if every_seconds:
         job.start(source, processingTime=f"{every_seconds} seconds")
         spark.streams.awaitAnyTermination()

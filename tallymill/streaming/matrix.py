@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.numbers import WIDE_INTEGER, exact_bigint
-from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, named_matrix, parse_cells
-from tallymill.operators.joins import narrowed
+from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, parse_cells
 from tallymill.operators.sparse import POSITION, wide_multiply
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.merge import summed_rows
 from tallymill.sinks.store import REMOVED, Table
 from tallymill.streaming.job import StreamJob
 
-CELLS = Table("cells", "matrix_name string, row_idx bigint, col_idx bigint, cell_value bigint")
+# The cells of both factors, by the index at which they meet. The lanes spread a dense one.
+CELLS = Table(
+    "cells",
+    "inner_idx bigint, lane int, is_left boolean, outer_idx bigint, cell_value bigint",
+    keys=("inner_idx", "lane", "is_left", "outer_idx"),
+    lookup_depth=2,
+)
+_LANES = 32
 
 # An entry may pass 64 bits after one batch and be back within them after the next.
 PRODUCT = Table(
@@ -36,21 +42,42 @@ class MatrixProductStream(StreamJob):
             "rejected": self._appending(parsed.rejected, "rejected"),
         }
 
-    def _apply(self, cells: DataFrame, version: int) -> None:
-        known = self.store.read(CELLS)
-        added = materialize(cells.select(*known.columns))
-        new_left, new_right = named_matrix(added, LEFT_MATRIX), named_matrix(added, RIGHT_MATRIX)
-        met_rows = narrowed(known, new_left.selectExpr("col_idx AS row_idx"))
-        growth = wide_multiply(new_left, named_matrix(added.union(met_rows), RIGHT_MATRIX))
+    def _touched_cells(self, cells: DataFrame) -> DataFrame:
+        """All cells at the batch's inner indices: their value ``before``, and their ``change``."""
+        is_left = f"matrix_name = '{LEFT_MATRIX}'"
+        outer_idx = f"bigint(IF({is_left}, row_idx, col_idx))"
+        added = cells.selectExpr(
+            f"bigint(IF({is_left}, col_idx, row_idx)) AS inner_idx",
+            f"pmod(hash({outer_idx}), {_LANES}) AS lane",
+            f"{is_left} AS is_left",
+            f"{outer_idx} AS outer_idx",
+            "0L AS before",
+            "cell_value AS change",
+        )
         if not self.store.is_new():
-            met_columns = narrowed(known, new_right.selectExpr("row_idx AS col_idx"))
-            growth = growth.union(wide_multiply(named_matrix(met_columns, LEFT_MATRIX), new_right))
-        entries = summed_rows(self.store, PRODUCT, growth)
-        self.store.commit(
-            append={CELLS: added},
-            upsert={PRODUCT: entries.withColumn(REMOVED, F.col("cell_value") == 0)},
-            version=version,
+            added = materialize(added)
+            lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+            wanted = materialize(added.select("inner_idx").distinct().withColumn("lane", lane))
+            added = added.union(self.store.matching(CELLS, wanted).withColumn("change", F.lit(0)))
+        sums = (F.sum(name).alias(name) for name in ("before", "change"))
+        return materialize(added.groupBy(*CELLS.keys).agg(*sums))
+
+    def _apply(self, cells: DataFrame, version: int) -> None:
+        touched = self._touched_cells(cells)
+        # Both terms are one product, of [dA, A] side by side and [B + dB, dB] one above the other.
+        halves = "IF(is_left, array(change, before), array(before + change, change))"
+        stacked = touched.selectExpr("*", f"posexplode({halves}) AS (half, cell_value)")
+        stacked = stacked.where("cell_value <> 0").withColumn("at", F.expr("2 * inner_idx + half"))
+        growth = wide_multiply(
+            stacked.where("is_left").selectExpr("outer_idx row_idx", "at col_idx", "cell_value"),
+            stacked.where("!is_left").selectExpr("at row_idx", "outer_idx col_idx", "cell_value"),
         )
+        entries = summed_rows(self.store, PRODUCT, growth)
+        changes = {
+            CELLS: touched.where("change <> 0").withColumn("cell_value", F.expr("before + change")),
+            PRODUCT: entries.withColumn(REMOVED, F.col("cell_value") == 0),
+        }
+        self.store.commit(upsert=changes, version=version)
 
     def result(self) -> DataFrame:
         return self.store.read(PRODUCT).withColumn("cell_value", exact_bigint(F.col("cell_value")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.jobs.employees.records import parse_employees
-from tallymill.operators.joins import narrowed
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.merge import beside_stored
@@ -15,6 +14,12 @@ from tallymill.streaming.job import StreamJob
 EMPLOYEES = Table(
     "employees", "emp_id int, dept_id string, salary int, line_id bigint", keys=("emp_id",)
 )
+SALARIES = Table(
+    "salaries",
+    "dept_id string, salary int, headcount bigint",
+    keys=("dept_id", "salary"),
+    lookup_depth=1,
+)
 DEPARTMENTS = Table(
     "departments",
     "dept_id string, headcount bigint, payroll bigint, top_salary int",
@@ -26,7 +31,8 @@ class DeptPayrollStream(StreamJob):
     """Keeps each department's headcount, payroll and top salary; bad lines go to ``rejected``.
 
     A top salary cannot be taken back from a running aggregate when its earner leaves. The job keeps
-    every employee's current record instead, and recounts the departments that a batch touches.
+    how many earn each salary in each department instead, and sums up the departments that a batch
+    touches from those. Each employee's current record tells what a new one takes away.
     """
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -38,21 +44,28 @@ class DeptPayrollStream(StreamJob):
         }
 
     def _apply(self, records: DataFrame, version: int) -> None:
-        stored = self.store.read(EMPLOYEES)
         latest = latest_per_key(records, ["emp_id"], "line_id")
         compared = beside_stored(self.store, EMPLOYEES, latest)
         changed = materialize(compared.where("_stored IS NULL OR line_id > _stored.line_id"))
-        touched = changed.select(F.explode(F.array("dept_id", "_stored.dept_id")).alias("dept_id"))
-        current = changed.select(*stored.columns).union(stored.join(changed, "emp_id", "anti"))
-        members = narrowed(current, touched)
-        recounted = members.groupBy("dept_id").agg(
-            F.count("*").alias("headcount"),
-            F.sum("salary").alias("payroll"),
-            F.max("salary").alias("top_salary"),
+        arrivals = changed.selectExpr("dept_id", "salary", "1L AS headcount", "true AS touched")
+        departures = changed.selectExpr("_stored.dept_id", "_stored.salary", "-1L", "true").dropna()
+        moves = arrivals.union(departures)
+        touched = materialize(moves.select("dept_id").distinct())
+        stored = self.store.matching(SALARIES, touched).withColumn("touched", F.lit(False))
+        headcount, emptied = F.sum("headcount").alias("headcount"), F.col("headcount") == 0
+        by_salary = moves.union(stored).groupBy(*SALARIES.keys)
+        salaries = materialize(by_salary.agg(headcount, F.bool_or("touched").alias("touched")))
+        departments = salaries.groupBy("dept_id").agg(
+            headcount,
+            F.sum(F.col("headcount") * F.col("salary")).alias("payroll"),
+            F.max(F.when(~emptied, F.col("salary"))).alias("top_salary"),
         )
-        departments = touched.dropna().distinct().join(recounted, "dept_id", "left")
-        departments = departments.withColumn(REMOVED, F.col("headcount").isNull())
-        self.store.commit(upsert={EMPLOYEES: changed, DEPARTMENTS: departments}, version=version)
+        changes = {
+            EMPLOYEES: changed,
+            SALARIES: salaries.where("touched").withColumn(REMOVED, emptied),
+            DEPARTMENTS: departments.withColumn(REMOVED, emptied),
+        }
+        self.store.commit(upsert=changes, version=version)
 
     def result(self) -> DataFrame:
         return self.store.read(DEPARTMENTS)

@@ -1,10 +1,8 @@
 """The streaming jobs, run to the end of the tables of a data folder.
 
-Jobs that need no order stream a table's files as they are. The others get it replayed by arrival.
+Each gets its table replayed by arrival, in several batches with a restart between them.
 """
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.sizing import session_settings, spread_width
@@ -16,25 +14,15 @@ from tallymill.streaming.job import StreamJob
 from tallymill.streaming.labelling import ProductLabelStream
 from tallymill.streaming.matrix import MatrixProductStream
 from tallymill.streaming.payroll import DeptPayrollStream
-from tallymill.streaming.sources import replay, stream_table
+from tallymill.streaming.sources import replay
 from tallymill.streaming.totals import GenreLeaderboardStream, WeekdayTripStream, WordCountStream
 
 
-def _state_sized_for(rows: DataFrame) -> AbstractContextManager:
-    """Every state partition costs a commit per batch, so a small table is not given many."""
-    partitions = str(spread_width(rows))
-    return session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": partitions})
-
-
-def _streamed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    with _state_sized_for(read_table(job.spark, data_dir, table)):
-        job.catch_up(stream_table(job.spark, data_dir, table))
-    return job.result()
-
-
-def _replayed(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFrame:
+def _replayed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
     rows = read_table(job.spark, data_dir, table)
-    with _state_sized_for(rows):
+    arrival = "arrived_at" if "arrived_at" in rows.columns else "received_at"
+    # Every state partition costs a commit per batch, so a small table is not given many.
+    with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(spread_width(rows))}):
         for stream in replay(rows, arrival, f"{job.path}/replay"):
             job.catch_up(stream)
     return job.result()
@@ -43,59 +31,59 @@ def _replayed(job: StreamJob, data_dir: str, table: str, arrival: str) -> DataFr
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's count and first arrival, kept current over the stream of text lines."""
     job = WordCountStream(spark, fresh_path(spark, "word_counts"))
-    return _streamed(job, data_dir, "text_lines")
+    return _replayed(job, data_dir, "text_lines")
 
 
 def stream_weekday_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and vehicles per region and weekday, kept current over the stream of trip lines."""
     job = WeekdayTripStream(spark, fresh_path(spark, "weekday_trips"))
-    return _streamed(job, data_dir, "trip_lines")
+    return _replayed(job, data_dir, "trip_lines")
 
 
 def stream_top_fantasy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of Fantasy movies at the end of the stream of ratings."""
     movies = read_table(spark, data_dir, "movies")
     job = GenreLeaderboardStream(spark, fresh_path(spark, "leaderboard"), movies)
-    return _streamed(job, data_dir, "ratings")
+    return _replayed(job, data_dir, "ratings")
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of receipt, how many ratings were on time, late, early or untimed."""
     job = LateRatingStream(spark, fresh_path(spark, "late_ratings"))
-    return _streamed(job, data_dir, "ratings")
+    return _replayed(job, data_dir, "ratings")
 
 
 def stream_dept_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, payroll and top salary per department at the end of the employee stream."""
     job = DeptPayrollStream(spark, fresh_path(spark, "payroll"))
-    return _streamed(job, data_dir, "employee_lines")
+    return _replayed(job, data_dir, "employee_lines")
 
 
 def stream_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the matrix product at the end of the stream of cells."""
     job = MatrixProductStream(spark, fresh_path(spark, "matrix_product"))
-    return _streamed(job, data_dir, "matrix_lines")
+    return _replayed(job, data_dir, "matrix_lines")
 
 
 def stream_rating_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies with three or more timely ratings in a sliding seven-day window."""
     job = RatingWindowStream(spark, fresh_path(spark, "rating_windows"))
-    return _replayed(job, data_dir, "ratings", "received_at")
+    return _replayed(job, data_dir, "ratings")
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of timely ratings."""
     job = RatingSessionStream(spark, fresh_path(spark, "rating_sessions"))
-    return _replayed(job, data_dir, "ratings", "received_at")
+    return _replayed(job, data_dir, "ratings")
 
 
 def stream_rating_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete rating once, with the time it was first received."""
     job = RatingDedupStream(spark, fresh_path(spark, "rating_events"))
-    return _replayed(job, data_dir, "ratings", "received_at")
+    return _replayed(job, data_dir, "ratings")
 
 
 def stream_product_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product with the labels of its code that came at most two weeks after it."""
     job = ProductLabelStream(spark, fresh_path(spark, "labelled_products"))
-    return _replayed(job, data_dir, "relation_lines", "arrived_at")
+    return _replayed(job, data_dir, "relation_lines")

@@ -18,9 +18,10 @@ from tallymill.sources.tables import SCHEMAS
 BATCH_BYTES = 256 * 2**30
 
 
-def _file_stream(spark: SparkSession) -> DataStreamReader:
+def _file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +30,14 @@ def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(source_file_name(), source_arrival(), F.col("value").alias("line"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's present and future files as a stream, taken by their modification time."""
-    reader = _file_stream(spark).schema(SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """A table's present and future files as a stream, taken by their modification time.
+
+    Without ``batch_bytes``, all the files that are waiting make one batch.
+    """
+    reader = _file_stream(spark, batch_bytes).schema(SCHEMAS[name])
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a file as well.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}")
 
@@ -51,9 +57,8 @@ def replay(
 ) -> Iterator[DataFrame]:
     """Feed stored rows to a stream in the order of a non-null ``arrival`` time.
 
-    A table's files are in no particular order, and a job with a watermark would drop the rows that
-    come too far out of turn. The rows are therefore copied into consecutive periods of about equal
-    size. Each step of the iterator releases the next period and yields the stream to catch up on.
+    A table's files are in no particular order, so the rows are copied into consecutive periods of
+    about equal size. The iterator yields a stream of each period in turn, for a job to catch up on.
 
     Args:
         folder: a new folder on shared storage for the copy.
@@ -61,15 +66,10 @@ def replay(
     """
     spark = rows.sparkSession
     deliveries = deliveries or max(2, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    _with_period(rows, arrival, deliveries).write.partitionBy("period").parquet(staged)
-    periods = [name for name in files.list_names(spark, staged) if name.startswith("period=")]
-    if not periods:
-        # A job has a result only after its first batch, so a table without rows makes one too.
-        periods = ["period=0"]
-        rows.write.parquet(f"{staged}/period=0")
-
-    files.create_folder(spark, inbox)
-    for number in sorted(int(name.removeprefix("period=")) for name in periods):
-        files.move(spark, f"{staged}/period={number}", f"{inbox}/{number}")
-        yield spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
+    # Rebalancing gives a period as many files as its size calls for, and not one per input task.
+    periods = _with_period(rows, arrival, deliveries).hint("rebalance", "period")
+    periods.write.partitionBy("period").parquet(folder)
+    names = [name for name in files.list_names(spark, folder) if name.startswith("period=")]
+    for number in sorted(int(name.removeprefix("period=")) for name in names):
+        # The braces make a pattern, which unlike a plain folder may change between a stream's runs.
+        yield spark.readStream.schema(rows.schema).parquet(f"{folder}/{{period={number}}}")

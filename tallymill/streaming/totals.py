@@ -12,6 +12,7 @@ from tallymill.jobs.trips.records import parse_trips
 from tallymill.jobs.trips.weekdays import weekday_totals
 from tallymill.operators.ranking import top_k
 from tallymill.plans.workspace import materialize
+from tallymill.sinks.merge import summed_rows
 from tallymill.sinks.store import Table
 from tallymill.streaming.job import StreamJob
 
@@ -23,6 +24,9 @@ WEEKDAY_TRIPS = Table(
     "region_code string, day_label string, trips bigint, vehicles bigint",
     keys=("region_code", "day_label"),
 )
+GENRE_TOTALS = Table(
+    "genre_totals", "movie_id bigint, rating_count bigint, points double", keys=("movie_id",)
+)
 LEADERBOARD = Table(
     "leaderboard",
     "place int, movie_id bigint, title string, rating_count bigint, mean_rating double",
@@ -60,8 +64,9 @@ class WeekdayTripStream(StreamJob):
 class GenreLeaderboardStream(StreamJob):
     """Publishes the ``k`` best-rated movies of a genre after each batch of ratings.
 
-    A leader can fall, so the state is the count and sum of every movie and not just the leaders'.
-    Ratings are summed before they meet the catalogue, which keeps a hit movie out of the join.
+    A leader can fall, so the job keeps the count and sum of every movie of the genre, and writes
+    those that a batch changes. Ratings are summed before they meet the catalogue, which keeps a hit
+    movie out of the join.
     """
 
     def __init__(
@@ -79,14 +84,19 @@ class GenreLeaderboardStream(StreamJob):
         self.min_ratings = min_ratings
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self._committing(rating_totals(source), self._publish)
-        return {"leaderboard": writer.outputMode("complete")}
+        return {"leaderboard": self._committing(source.select("movie_id", "rating"), self._publish)}
 
-    def _publish(self, totals: DataFrame, version: int) -> None:
-        # A join with no titles would be optimized away, and the state update along with it.
-        rated = contenders(materialize(totals), self.min_ratings).join(self.titles, "movie_id")
+    def _publish(self, ratings: DataFrame, version: int) -> None:
+        added = rating_totals(ratings).join(self.titles, "movie_id", "semi")
+        changed = materialize(summed_rows(self.store, GENRE_TOTALS, added))
+        unchanged = self.store.read(GENRE_TOTALS).join(changed, "movie_id", "anti")
+        rated = contenders(changed.unionByName(unchanged), self.min_ratings)
         leaders = top_k(rated, [comparable("mean_rating").desc(), "movie_id"], self.k)
-        self.store.commit(replace={LEADERBOARD: leaders}, version=version)
+        self.store.commit(
+            upsert={GENRE_TOTALS: changed},
+            replace={LEADERBOARD: leaders.join(self.titles, "movie_id")},
+            version=version,
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(LEADERBOARD)

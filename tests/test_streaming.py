@@ -11,19 +11,26 @@ from tallymill.jobs.trips import sql as trips_sql
 from tallymill.plans.sizing import session_settings
 from tallymill.sources.tables import SCHEMAS, read_table
 from tallymill.streaming import sql
-from tallymill.streaming.activity import RatingSessionStream, RatingWindowStream
+from tallymill.streaming.activity import CLOSED_SESSIONS, RatingSessionStream, RatingWindowStream
 from tallymill.streaming.intake import LateRatingStream, RatingDedupStream
 from tallymill.streaming.labelling import JOINED, ProductLabelStream
+from tallymill.streaming.launch import STREAMS, run_stream
 from tallymill.streaming.matrix import MatrixProductStream
 from tallymill.streaming.payroll import DeptPayrollStream
 from tallymill.streaming.sources import replay, stream_table, stream_text_files
-from tallymill.streaming.totals import GenreLeaderboardStream, WeekdayTripStream, WordCountStream
+from tallymill.streaming.totals import (
+    GENRE_TOTALS,
+    GenreLeaderboardStream,
+    WeekdayTripStream,
+    WordCountStream,
+)
 from tests.helpers import (
     FIRST_ARRIVAL,
     assert_same_rows,
     line_rows,
     run_sql,
     stopping_at_commit,
+    table_of,
     write_files,
     write_parquet,
 )
@@ -151,12 +158,11 @@ def test_a_late_row_joins_two_sessions_which_are_written_once_closed(spark, tmp_
     between, early = NOON + half_hour, NOON + half_hour + 2 * day
     feed = Feed(spark, tmp_path, "ratings", RatingSessionStream)
     job = feed.deliver([rating(NOON), rating(NOON + 2 * half_hour), rating(early, -day)])
-    assert job.result().count() == 3
+    assert job.result().count() == 3 and job.store.read(CLOSED_SESSIONS).isEmpty()
     job = feed.deliver([rating(between, day), rating(NOON + 4 * day)])
-    joined = (1, NOON, NOON + 2 * half_hour, 3)
-    assert_same_rows(job.folder("sessions"), [joined])
-    still_open = [(1, moment, moment, 1) for moment in (early, NOON + 4 * day)]
-    assert_same_rows(job.result(), [joined, *still_open])
+    closed = [(1, NOON, NOON + 2 * half_hour, 3), (1, early, early, 1)]
+    assert_same_rows(job.store.read(CLOSED_SESSIONS), closed)
+    assert_same_rows(job.result(), [*closed, (1, NOON + 4 * day, NOON + 4 * day, 1)])
 
 
 def test_windows_are_written_once_full_enough_and_updated_by_late_rows(spark, tmp_path):
@@ -186,11 +192,62 @@ def test_a_product_waits_two_weeks_for_labels(spark, tmp_path):
     assert_same_rows(job.result().select(*columns), [*written, (8, None, None)])
 
 
-def test_replay_releases_all_rows_in_the_order_of_arrival(spark, awkward_dir, tmp_path):
-    lines = read_table(spark, awkward_dir, "trip_lines")
-    released = []
-    for _ in replay(lines, "arrived_at", str(tmp_path), deliveries=4):
-        released.append(sorted(spark.read.parquet(f"{tmp_path}/inbox/*").collect()))
+def test_the_leaderboard_writes_only_the_genre_totals_that_change(spark, tmp_path):
+    movies = table_of(spark, "movies", [(1, "A", "Fantasy"), (2, "B", "Fantasy"), (3, "C", "War")])
+    feed = Feed(spark, tmp_path, "ratings", GenreLeaderboardStream, movies)
+    feed.deliver([(9, movie_id, 5.0 - movie_id, NOON, NOON) for movie_id in (1, 2, 3)] * 5)
+    job = feed.deliver([(9, movie_id, 1.0, NOON, NOON) for movie_id in (1, 3)] * 5)
+    assert_same_rows(job.result(), [(1, 2, "B", 5, 3.0), (2, 1, "A", 10, 2.5)])
+    written = spark.read.schema(GENRE_TOTALS.schema).parquet(f"{job.store.path}/*1-*/genre_*")
+    assert_same_rows(written, [(1, 10, 25.0)])
+
+
+class TestFilesInReverseOrder:
+    LATER = NOON + timedelta(days=9)
+    PRODUCTS = [(1, "relation_a", NOON, "1|5|k"), (3, "labels", NOON + timedelta(days=30), "x|X")]
+    CASES = {
+        "rating-sessions": (
+            [[rating(LATER)], [rating(NOON)]],
+            [(1, NOON, NOON, 1), (1, LATER, LATER, 1)],
+        ),
+        "rating-dedup": ([[rating(NOON, LATER - NOON)], [rating(NOON)]], [(1, 7, NOON, 4.0, NOON)]),
+        "product-labels": ([PRODUCTS, [(2, "labels", LATER, "k|K")]], [(1, 2, "k", 1, 5, "K")]),
+    }
+
+    def feed(self, spark, folder, name):
+        job_type, table = STREAMS[name]
+        return Feed(spark, folder, table, job_type)
+
+    @pytest.mark.parametrize("name", CASES)
+    def test_a_backlog_may_be_in_any_order(self, spark, tmp_path, monkeypatch, name):
+        monkeypatch.setattr("tallymill.streaming.launch.BATCH_BYTES", 1)
+        feed, (files, expected) = self.feed(spark, tmp_path, name), self.CASES[name]
+        for rows in files:
+            feed.add(rows)
+        run_stream(spark, name, tmp_path, tmp_path / "job")
+        assert_same_rows(feed.job().result(), expected)
+
+    @pytest.mark.parametrize("name", CASES)
+    def test_a_straggler_is_counted_or_refused_before_any_commit(self, spark, tmp_path, name):
+        feed, ((first, straggler), expected) = self.feed(spark, tmp_path, name), self.CASES[name]
+        feed.deliver(first)
+        feed.add(straggler)
+        if name == "rating-dedup":
+            run_stream(spark, name, tmp_path, tmp_path / "job")
+            assert_same_rows(feed.job().result(), expected)
+        else:
+            with pytest.raises(StreamingQueryException, match="out of order"):
+                run_stream(spark, name, tmp_path, tmp_path / "job")
+            assert feed.job().store.version() == 0
+
+
+def test_replay_releases_all_rows_in_order_with_a_file_per_period(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "trip_lines").repartition(16, "line_id")
+    released, copy = [], {"path": f"{tmp_path}/copy", "checkpointLocation": f"{tmp_path}/progress"}
+    for stream in replay(lines, "arrived_at", f"{tmp_path}/periods", deliveries=4):
+        stream.writeStream.trigger(availableNow=True).start(**copy).awaitTermination()
+        released.append(sorted(spark.read.parquet(copy["path"]).collect()))
     in_order = sorted(lines.collect())
     assert len(released) == 4 and released[-1] == in_order
     assert all(rows == in_order[: len(rows)] for rows in released)
+    assert len(list(tmp_path.glob("periods/*/*.parquet"))) == 4
