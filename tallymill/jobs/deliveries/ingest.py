@@ -1,6 +1,8 @@
 """Text files turned into the table of numbered lines that the incremental jobs read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
@@ -21,12 +23,24 @@ def _require_whole(splits: DataFrame, known: DataFrame) -> None:
         )
 
 
-def ingest_text_files(spark: SparkSession, text_path: str, table_path: str) -> DataFrame:
+def _arrival(arrived_at: datetime | None) -> Column:
+    if arrived_at is None:
+        return source_arrival()
+    clock = arrived_at.replace(tzinfo=None) - (arrived_at.utcoffset() or timedelta(0))
+    return F.lit(clock.isoformat()).cast("timestamp_ntz").alias("arrived_at")
+
+
+def ingest_text_files(
+    spark: SparkSession, text_path: str, table_path: str, arrived_at: datetime | None = None
+) -> DataFrame:
     """Append the text files that a table of lines lacks to it, and return the table.
 
-    A file is known by its name and arrives at its modification time. Lines are numbered on from
-    the table's last one, by arrival, file name and place in the file. Only one row per input split
-    is sorted for that; the text itself goes from the files to the table without a shuffle.
+    A file is known by its name. With ``arrived_at``, which is in UTC unless it has a zone, the new
+    files are one delivery of that time. Without it, each arrives at its own modification time.
+
+    Lines are numbered on from the table's last one, by arrival, file name and place in the file.
+    Only one row per input split is sorted for that; the text itself goes from the files to the
+    table without a shuffle.
     """
     table_path = str(table_path)
     files.create_folder(spark, table_path)
@@ -40,7 +54,7 @@ def ingest_text_files(spark: SparkSession, text_path: str, table_path: str) -> D
     text = spark.read.text(str(text_path)).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        source_arrival(),
+        _arrival(arrived_at),
         source_file_name(),
         "_metadata.file_block_start",
         F.col("value").alias("line"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.jobs.movies.records import movie_lines, parse_catalog_entries
-from tallymill.sinks.ledger import REJECTED_LINES, unrecorded_rejects
+from tallymill.sinks.ledger import PROCESSED_FILES, REJECTED_LINES, file_entries, unprocessed_lines
 from tallymill.sinks.merge import winning_rows
 from tallymill.sinks.store import Table, TableStore
 
@@ -33,10 +33,11 @@ def upsert_catalog(movies: DataFrame, lines: DataFrame, store_path: str) -> Data
     """
     store = TableStore(lines.sparkSession, store_path)
     earlier = movies if store.is_new() else store.read(CATALOG)
-    parsed = parse_catalog_entries(movie_lines(lines))
+    fresh = unprocessed_lines(store, movie_lines(lines))
+    parsed = parse_catalog_entries(fresh)
     entries = parsed.accepted.select("movie_id", "title", "genres", "line_id")
     store.commit(
         upsert={CATALOG: winning_rows(store, CATALOG, entries, ["line_id"], initial=movies)},
-        append={REJECTED_LINES: unrecorded_rejects(store, parsed.rejected)},
+        append={PROCESSED_FILES: file_entries(fresh), REJECTED_LINES: parsed.rejected},
     )
     return _with_outcome(store.read(CATALOG), earlier)

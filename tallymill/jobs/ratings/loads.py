@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.ratings.records import counted_ratings, parse_ratings, rating_lines
 from tallymill.plans.parallel import run_together
-from tallymill.sinks.ledger import (
-    PROCESSED_FILES,
-    REJECTED_LINES,
-    file_entries,
-    unprocessed_lines,
-    unrecorded_rejects,
-)
+from tallymill.sinks.ledger import PROCESSED_FILES, REJECTED_LINES, file_entries, unprocessed_lines
 from tallymill.sinks.merge import summed_rows, winning_rows
 from tallymill.sinks.quarantine import quarantine_path
 from tallymill.sinks.store import Table, TableStore
@@ -58,10 +52,12 @@ def merge_current_ratings(ratings: DataFrame, lines: DataFrame, store_path: str)
     """Merge rating files into the table of each user's latest rating of a movie, and return it.
 
     At equal times a delivered rating beats a stored one, and then a higher beats a lower. Neither
-    repeats nor the order of files matter. The stored ``ratings`` are read only by the first run.
+    repeats nor the order of files matter. The stored ``ratings`` are read only by the first run,
+    and lines that an earlier run has merged are not parsed again.
     """
     store = TableStore(lines.sparkSession, store_path)
-    parsed = parse_ratings(rating_lines(lines))
+    fresh = unprocessed_lines(store, rating_lines(lines))
+    parsed = parse_ratings(fresh)
     changes = winning_rows(
         store,
         CURRENT_RATINGS,
@@ -71,7 +67,7 @@ def merge_current_ratings(ratings: DataFrame, lines: DataFrame, store_path: str)
     )
     store.commit(
         upsert={CURRENT_RATINGS: changes},
-        append={REJECTED_LINES: unrecorded_rejects(store, parsed.rejected)},
+        append={PROCESSED_FILES: file_entries(fresh), REJECTED_LINES: parsed.rejected},
     )
     origin = F.when(F.col("delivered"), "delivered").otherwise("stored")
     return store.read(CURRENT_RATINGS).select(*_RATING, origin.alias("origin"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.jobs.trips.records import complete_reports, parse_trips
-from tallymill.sinks.ledger import REJECTED_LINES, unrecorded_rejects
-from tallymill.sinks.merge import winning_rows
+from tallymill.operators.ranking import latest_per_key
+from tallymill.sinks.ledger import PROCESSED_FILES, REJECTED_LINES, file_entries, unprocessed_lines
+from tallymill.sinks.merge import beside_stored
 from tallymill.sinks.store import Table, TableStore
 
 DAILY_TOTALS = Table(
@@ -24,22 +25,34 @@ def _totals(reports: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def _changes(store: TableStore, totals: DataFrame) -> DataFrame:
+    """A later delivery replaces a stored day, and further files of the same one add to it."""
+    latest = latest_per_key(totals, DAILY_TOTALS.keys, F.struct("arrived_at"))
+    compared = beside_stored(store, DAILY_TOTALS, latest)
+    added = {
+        name: F.expr(f"{name} + IF(arrived_at = _stored.arrived_at, _stored.{name}, 0)")
+        for name in ("report_count", "vehicles", "trips")
+    }
+    current = compared.where("_stored.arrived_at IS NULL OR arrived_at >= _stored.arrived_at")
+    return current.withColumns(added)
+
+
 def restate_trip_days(reports: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
     """Apply trip deliveries to the table of daily totals, and return the table.
 
-    A delivery is all the lines with one ``arrived_at``; pass it whole. What it says about a region
-    and day replaces what the stored ``reports`` or any earlier delivery said, so deliveries may be
-    applied in any order and more than once. ``reports`` is read only by the first run.
+    A delivery is all the lines with one ``arrived_at``. What it says about a region and day
+    replaces what the stored ``reports`` or any earlier delivery said. Files may be applied in any
+    order and grouping, and more than once. ``reports`` is read only by the first run.
     """
     store = TableStore(lines.sparkSession, store_path)
-    parsed = parse_trips(lines)
-    restated = _totals(parsed.accepted, "arrived_at")
-    changes = winning_rows(
-        store, DAILY_TOTALS, restated, ["arrived_at"], initial=_totals(complete_reports(reports))
-    )
+    fresh = unprocessed_lines(store, lines)
+    parsed = parse_trips(fresh)
+    totals = _totals(parsed.accepted, "arrived_at")
+    if store.is_new():
+        totals = totals.unionByName(_totals(complete_reports(reports)), allowMissingColumns=True)
     store.commit(
-        upsert={DAILY_TOTALS: changes},
-        append={REJECTED_LINES: unrecorded_rejects(store, parsed.rejected)},
+        upsert={DAILY_TOTALS: _changes(store, totals)},
+        append={PROCESSED_FILES: file_entries(fresh), REJECTED_LINES: parsed.rejected},
     )
     origin = F.when(F.col("arrived_at").isNull(), "stored").otherwise("delivered")
     return store.read(DAILY_TOTALS).withColumn("origin", origin).drop("arrived_at")

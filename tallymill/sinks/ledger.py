@@ -12,15 +12,14 @@ REJECTED_LINES = Table("rejected_lines", f"{LINE_SCHEMA}, reason string")
 
 
 def unprocessed_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """The lines of the files that no earlier commit has recorded."""
-    return lookup_join(lines, store.read(PROCESSED_FILES).select("file_name"), "file_name", "anti")
+    """The lines of new files, and those that known files have gained since they were recorded."""
+    if store.is_new():
+        return lines
+    ends = store.read(PROCESSED_FILES).groupBy("file_name").agg(F.max("last_line_id").alias("_end"))
+    compared = lookup_join(lines, ends, "file_name", "left")
+    return compared.where("_end IS NULL OR line_id > _end").select(*lines.columns)
 
 
 def file_entries(lines: DataFrame) -> DataFrame:
     """The ledger rows for these lines, to be committed together with what they changed."""
     return lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id"))
-
-
-def unrecorded_rejects(store: TableStore, rejected: DataFrame) -> DataFrame:
-    """The rejected lines that the store's quarantine does not hold yet."""
-    return rejected.join(store.read(REJECTED_LINES).select("line_id"), "line_id", "anti")

@@ -1,11 +1,12 @@
 """Jobs that keep a table between runs: any grouping into runs, repeats, and stops."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.jobs.deliveries.ingest import ingest_text_files
 from tallymill.jobs.movies import sql as movies_sql
 from tallymill.jobs.movies.catalog import upsert_catalog
@@ -66,6 +67,39 @@ def test_a_late_delivery_does_not_undo_a_newer_one(spark, tmp_path):
     assert {row.report_date.day: row.trips for row in totals.collect()} == {1: 5, 2: 2}
 
 
+class TestDeliveryOfTwoFiles:
+    FILES = {"a": ["Z,1/1/2024,1,10"], "b": ["Z,1/1/2024,2,20"]}
+    TOTAL = [("Z", date(2024, 1, 1), 2, 3, 30, "delivered")]
+
+    @pytest.fixture
+    def restate(self, spark, tmp_path):
+        reports = table_of(spark, "trip_reports", [("Z", date(2024, 1, 1), 7, 7)])
+        return lambda lines: restate_trip_days(reports, lines, tmp_path / "store")
+
+    @pytest.mark.parametrize("second_run", ["true", "file_name = 'b'"])
+    def test_in_two_runs_and_again(self, spark, restate, second_run):
+        lines = line_table(spark, self.FILES)
+        restate(lines.where("file_name = 'a'"))
+        assert_same_rows(restate(lines.where(second_run)), self.TOTAL)
+        assert_same_rows(restate(lines), self.TOTAL)
+
+    def test_ingested_after_copying_took_a_while(self, spark, tmp_path, restate):
+        inbox, table = write_files(tmp_path / "in", self.FILES), str(tmp_path / "lines")
+        os.utime(tmp_path / "in" / "a", (60, 60))
+        main(["ingest", inbox, table, "--arrived-at", "2024-01-08T07:00+01:00"])
+        lines = spark.read.parquet(table)
+        assert_same_rows(lines.select("arrived_at"), [(FIRST_ARRIVAL,)] * 2)
+        assert_same_rows(restate(lines), self.TOTAL)
+
+
+def test_merged_lines_are_not_parsed_again_but_added_ones_are(spark, tmp_path):
+    nothing = table_of(spark, "ratings", [])
+    merge_current_ratings(nothing, line_table(spark, {"r": ["1::1::1::0"]}), tmp_path)
+    grown = line_table(spark, {"r": ["1::1::5::9", "2::1::2::0"]})
+    merged = merge_current_ratings(nothing, grown, tmp_path)
+    assert_same_rows(merged.select("user_id", "rating"), [(1, 1.0), (2, 2.0)])
+
+
 class TestCatalog:
     def test_outcomes_are_those_of_the_run(self, spark, tmp_path):
         movies = table_of(spark, "movies", [(1, "A", "War"), (2, "B", None), (3, None, None)])
