@@ -1,5 +1,7 @@
 """Cheapest routes to one node, by relaxing the links into the nodes that just got closer."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallymill.jobs.graphs.records import link_ends
 from tallymill.operators.joins import lookup_join, repeated_join
 from tallymill.plans.sizing import fixed_partitioning
 from tallymill.plans.workspace import (
+    checkpoint,
     checkpoint_measuring,
     materialize_counting,
     materialize_measuring,
@@ -16,33 +19,68 @@ from tallymill.sources.tables import literal_table
 # Most graphs are done within this many steps. For one that is not, it pays to shorten its chains.
 _STEPS_BEFORE_SHORTCUTS = 16
 
+# Frontiers are merged this many at a time, and then the merged ones likewise.
+_LAYERS_PER_MERGE = 4
+
+
+def _cheapest(routes: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "hops")).alias("best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")
+
+
+class _KnownRoutes:
+    """The routes found so far, as a few checkpoints that are all partitioned by node.
+
+    A step writes only its frontier. Merging layers of like age rewrites a route a logarithmic
+    number of times in all, and keeps the layers that an offer is compared with few.
+    """
+
+    def __init__(self):
+        self._tiers: list[list[DataFrame]] = [[]]
+
+    def improve(self, offers: DataFrame) -> DataFrame | None:
+        """Record the offers that beat every known route, and return them if there are any."""
+        better = _cheapest(offers)
+        beaten = F.expr("node = known_node AND (known_distance, known_hops) <= (distance, hops)")
+        for layer in sum(self._tiers, []):
+            better = better.join(layer.toDF(*(f"known_{n}" for n in layer.columns)), beaten, "anti")
+        frontier, measured = checkpoint_measuring(better, size=F.count("*"))
+        if not measured["size"]:
+            return None
+        self._add(frontier, 0)
+        return frontier
+
+    def _add(self, layer: DataFrame, tier: int) -> None:
+        if tier == len(self._tiers):
+            self._tiers.append([])
+        self._tiers[tier].append(layer)
+        if len(self._tiers[tier]) == _LAYERS_PER_MERGE:
+            merged = checkpoint(_cheapest(reduce(DataFrame.union, self._tiers[tier])))
+            self._tiers[tier] = []
+            self._add(merged, tier + 1)
+
+    def best(self) -> DataFrame:
+        """Each node's cheapest known route."""
+        return _cheapest(reduce(DataFrame.union, sum(self._tiers, [])))
+
 
 def _relax(
     links: DataFrame, link_count: int, routes: DataFrame, max_steps: int
 ) -> tuple[DataFrame, bool]:
-    """Extend ``improved`` routes by a link at a time, and say whether they are final."""
+    """Extend the routes by a link at a time, and say whether they are final."""
     incoming = links.selectExpr("target AS node", "source", "weight", "length")
-    # On a tie the known route, which is not flagged, stands.
-    best = F.min(F.struct("distance", "hops", "improved")).alias("best")
+    extended = ("source AS node", "distance + weight AS distance", "hops + length AS hops")
+    known = _KnownRoutes()
     with (
         fixed_partitioning(links.sparkSession, link_count),
         repeated_join(incoming, "node", "source") as by_target,
     ):
+        frontier = known.improve(routes)
         for _ in range(max_steps):
-            offers = by_target.join(routes.where("improved")).selectExpr(
-                "source AS node",
-                "distance + weight AS distance",
-                "hops + length AS hops",
-                "improved",
-            )
-            candidates = routes.withColumn("improved", F.lit(False)).unionByName(offers)
-            routes, measured = checkpoint_measuring(
-                candidates.groupBy("node").agg(best).select("node", "best.*"),
-                improved=F.count_if("improved"),
-            )
-            if not measured["improved"]:
-                return routes, True
-    return routes, False
+            frontier = known.improve(by_target.join(frontier).selectExpr(*extended))
+            if frontier is None:
+                break
+    return known.best(), frontier is None
 
 
 def _shortcuts(links: DataFrame, link_count: int, goal: int) -> DataFrame:
@@ -83,15 +121,11 @@ def _shortcuts(links: DataFrame, link_count: int, goal: int) -> DataFrame:
 
 def _routes_to(links: DataFrame, link_count: int, goal: int) -> DataFrame:
     links = links.where("source <> target").withColumn("length", F.lit(1).cast("bigint"))
-    start = literal_table(
-        links.sparkSession,
-        [(goal, 0, 0, True)],
-        "node bigint, distance bigint, hops bigint, improved boolean",
-    )
+    schema = "node bigint, distance bigint, hops bigint"
+    start = literal_table(links.sparkSession, [(goal, 0, 0)], schema)
     routes, done = _relax(links, link_count, start, _STEPS_BEFORE_SHORTCUTS)
     if not done:
-        restart = routes.withColumn("improved", F.lit(True))
-        routes, _ = _relax(_shortcuts(links, link_count, goal), link_count, restart, link_count)
+        routes, _ = _relax(_shortcuts(links, link_count, goal), link_count, routes, link_count)
     return routes.select("node", "distance", F.col("hops").cast("int"))
 
 
