@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
 from tallymill.operators.joins import tagged_union
-from tallymill.operators.ordered import ordered_window
+from tallymill.operators.ordered import sorted_and_numbered
 from tallymill.plans.workspace import materialize
-from tallymill.sinks.tables import write_sorted_table
+from tallymill.sinks.tables import write_table
 
 PRODUCT_TAG, LABEL_TAG = "A", "B"
 
@@ -20,15 +20,15 @@ def tagged_rows(lines: DataFrame) -> DataFrame:
 
 
 def code_sequences(lines: DataFrame) -> DataFrame:
-    """Number each code's rows so that a reader meets all its labels before its first product."""
+    """Sort and number each code's rows so that a reader meets its labels before its products."""
     order = [F.desc("source_tag"), "description", "product_id", "price"]
-    numbered = ordered_window(materialize(tagged_rows(lines)), ["code"], order, number="seq")
+    numbered = sorted_and_numbered(materialize(tagged_rows(lines)), ["code"], order, "seq")
     return numbered.select("code", "seq", "source_tag", "product_id", "price", "description")
 
 
 def write_code_sequences(lines: DataFrame, output_path: str) -> DataFrame:
     """Write products and labels as one table, code by code, with each code's labels first."""
-    return write_sorted_table(code_sequences(lines), output_path, ["code", "seq"])
+    return write_table(code_sequences(lines), output_path)
 
 
 def key_audit(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymill.functions.text import formatted
 from tallymill.jobs.products.records import Relations, parse_labels, parse_products
 from tallymill.operators.joins import balanced_join, lookup_join, tagged_union
 from tallymill.plans.parallel import run_together
-from tallymill.sinks.quarantine import compute_screened
+from tallymill.sinks.quarantine import compute_screened, while_screening
 from tallymill.sinks.text import TextReport
 from tallymill.sources.lines import LineSource, read_lines
 
@@ -72,12 +72,14 @@ def described_products(relations: Relations) -> DataFrame:
 def _publish_in_code_order(
     lines: DataFrame, join: Callable[[Relations], DataFrame], output_path: str, strict: bool
 ) -> DataFrame:
-    report = TextReport(output_path, order=_CODE_ORDER, replace=True)
+    line = formatted("{}\t{} {}", "product_id", "price", "description")
+    report = TextReport(output_path, line, order=_CODE_ORDER, replace=True)
     report.check(lines)
+    # Once the input is parsed nothing in it can fail the job, so the join is written straight out.
     relations = Relations.from_mixed_lines(lines)
-    line = formatted("{}\t{} {}", "product_id", "price", "description")
-    result = join(relations).select(*_CODE_ORDER, line.alias("out_line"))
-    return report.publish(result, relations.rejected, strict=strict)
+    joined = join(relations).select(*_CODE_ORDER)
+    while_screening(partial(report.write, joined), relations.rejected, output_path, strict=strict)
+    return joined.withColumn("out_line", line)
 
 
 def write_product_lookup(

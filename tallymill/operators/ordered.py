@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import split_by_size
-from tallymill.plans.sizing import spread_width
+from tallymill.plans.sizing import slice_rows, spread_width
 from tallymill.plans.workspace import materialize
 
 
@@ -73,6 +73,26 @@ def ordered_window(
     return result if large is None else result.unionByName(_in_slices(large, keys, order, outputs))
 
 
+def sorted_and_numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str
+) -> DataFrame:
+    """The rows sorted by keys and order, with their ``number`` from 1 within their group.
+
+    One range shuffle serves both the sort and the window. Only hot groups are numbered beforehand,
+    to cut them into stretches that the range shuffle can keep apart.
+    """
+    small, large = split_by_size(rows, keys)
+    stretches, stretch = small.withColumn("_before", F.lit(0).cast("bigint")), list(keys)
+    if large is not None:
+        numbered = _in_slices(large, keys, order, _Outputs(number, {}, {}, {}, {}))
+        before = F.col(number) - 1 - (F.col(number) - 1) % slice_rows(rows.sparkSession)
+        stretches = stretches.unionByName(numbered.withColumn("_before", before).drop(number))
+        stretch.append("_before")
+    place = F.row_number().over(Window.partitionBy(*stretch).orderBy(*order))
+    ranged = stretches.repartitionByRange(*stretch).withColumn(number, F.col("_before") + place)
+    return ranged.orderBy(*stretch, number).drop("_before")
+
+
 def _cut_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice``, which names a stretch of one group, and the ``_position`` within it.
 

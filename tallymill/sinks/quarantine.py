@@ -1,14 +1,18 @@
 """What happens to the lines that a job cannot read."""
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from tallymill.plans.parallel import run_together
 from tallymill.plans.workspace import materialize
 
+Result = TypeVar("Result")
+
 
 class RejectedLineError(ValueError):
     """A strict job met a line that it cannot read."""
@@ -35,12 +39,18 @@ def quarantine(rejected: DataFrame, output_path: str) -> None:
     rejected.write.parquet(f"{quarantine_path(output_path)}/run={run}")
 
 
+def while_screening(
+    work: Callable[[], Result], rejected: DataFrame, output_path: str, *, strict: bool
+) -> Result:
+    """Do a job's work while its rejects are quarantined, or if strict fail on them beforehand."""
+    if strict:
+        fail_on_rejects(rejected)
+        return work()
+    return run_together(rejected.sparkSession, work, partial(quarantine, rejected, output_path))[0]
+
+
 def compute_screened(
     result: DataFrame, rejected: DataFrame, output_path: str, *, strict: bool
 ) -> DataFrame:
-    """Materialize a job's result while its rejects are quarantined, or if strict fail on them."""
-    if strict:
-        fail_on_rejects(rejected)
-        return materialize(result)
-    actions = partial(materialize, result), partial(quarantine, rejected, output_path)
-    return run_together(result.sparkSession, *actions)[0]
+    """Materialize a job's result ``while_screening`` its rejects."""
+    return while_screening(partial(materialize, result), rejected, output_path, strict=strict)

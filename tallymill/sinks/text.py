@@ -43,7 +43,7 @@ class TextReport:
                 raise ValueError(f"replacing {path} would destroy the job's own input")
 
     def write(self, result: DataFrame) -> None:
-        """Write the lines of a materialized result."""
+        """Write a result that is cheap to compute again. Its lines are made after the sort."""
         if self.order:
             # Numbering the rows lets the range sort cut through a long run of identical ones.
             numbered = result.withColumn("_serial", F.monotonically_increasing_id())

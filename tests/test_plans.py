@@ -7,6 +7,7 @@ import pytest
 from tallymill.jobs.employees.queries import employee_distinct_records
 from tallymill.jobs.matrices.queries import matrix_transpose
 from tallymill.jobs.movies.records import movie_lines
+from tallymill.jobs.products.codes import code_sequences
 from tallymill.jobs.products.records import Relations
 from tallymill.jobs.ratings.records import rating_totals
 from tallymill.jobs.trips.queries import trip_rolling_week, trip_weekday_pivot
@@ -74,3 +75,8 @@ def test_a_step_of_a_loop_takes_one_shuffle(spark):
         plan = physical_plan(by_source.join(state).groupBy("target").sum("score"))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
     assert "Broadcast" not in plan
+
+
+def test_one_range_shuffle_both_sorts_and_numbers(spark, awkward_dir):
+    plan = physical_plan(code_sequences(read_table(spark, awkward_dir, "relation_lines")))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1

@@ -8,6 +8,7 @@ from tallymill.jobs.products.codes import write_code_sequences
 from tallymill.jobs.words.search import write_word_index
 from tallymill.plans.sizing import session_settings
 from tallymill.sources.tables import read_table
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.mark.parametrize(
@@ -18,8 +19,12 @@ from tallymill.sources.tables import read_table
         (write_salary_ranking, "employee_lines", ["place"]),
     ],
 )
-def test_files_in_name_order_hold_sorted_rows(spark, awkward_dir, tmp_path, job, table, order):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "hot keys split"])
+def test_files_in_name_order_hold_sorted_rows(
+    spark, awkward_dir, tmp_path, job, table, order, settings
+):
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings | many_files):
         job(read_table(spark, awkward_dir, table), tmp_path / "out")
     parts = [pq.read_table(path, columns=order) for path in sorted(tmp_path.glob("out/part-*"))]
     keys = [tuple(row.values()) for part in parts for row in part.to_pylist()]
