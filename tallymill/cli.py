@@ -6,15 +6,15 @@ table in place of each DataFrame, and its docstring is the help.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import all_queries
 from tallymill.jobs.deliveries.ingest import ingest_text_files
 from tallymill.jobs.employees.salaries import write_salary_ranking, write_top_salaries
-from tallymill.jobs.matrices.products import write_matrix_product
+from tallymill.jobs.matrices.products import write_dense_product, write_matrix_product
 from tallymill.jobs.movies.audience import write_genre_audience
 from tallymill.jobs.movies.best_of_genre import write_top_genre_movies
 from tallymill.jobs.movies.catalog import upsert_catalog
@@ -87,6 +87,7 @@ COMMANDS = {
     "word-index": write_word_index,
     "code-sequences": write_code_sequences,
     "salary-ranking": write_salary_ranking,
+    "dense-product": write_dense_product,
     "audience-sketches": write_genre_audience,
     # Models.
     "forecast-trips": write_demand_forecast,
@@ -103,7 +104,12 @@ COMMANDS = {
     "queries": list_queries,
 }
 
-_CONVERTERS = {int: int, float: float, date: date.fromisoformat}
+_CONVERTERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def _summary(function: Callable) -> str:
@@ -122,10 +128,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=convert, default=default, help=f"default: {default}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill")
+def _parser(program: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:
@@ -133,15 +139,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    program: str = "tallymill",
+    jobs: Mapping[str, Callable] = COMMANDS,
+) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(program, jobs).parse_args(argv))
     command = arguments.pop("command")
-    job = COMMANDS[command]
+    job = jobs[command]
     if job is list_queries:
         list_queries()
         return
-    spark = build_session(f"tallymill {command}")
+    spark = build_session(f"{program} {command}")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark

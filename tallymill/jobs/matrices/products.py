@@ -1,19 +1,41 @@
-"""Products of sparse integer matrices."""
+"""Products of integer matrices."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_bigint
 from tallymill.functions.text import formatted
-from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, named_matrix, parse_cells
+from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, parse_cells
+from tallymill.operators.dense_product import multiply_pieces
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.sparse import multiply, times_vector
+from tallymill.operators.sparse import POSITION, bounded_multiply, multiply, times_vector
+from tallymill.plans.workspace import materialize_measuring
+from tallymill.sinks.quarantine import while_screening
+from tallymill.sinks.tables import write_table
 from tallymill.sinks.text import TextReport
 from tallymill.sources.lines import read_lines
 
 PRODUCT_MATRIX = "matrix_c"
 
 
+def _product_of_named(cells: DataFrame) -> DataFrame:
+    """One sum by name and position gives both factors, and their norms on the way."""
+    is_left = F.col("matrix_name") == LEFT_MATRIX
+    named = cells.where(F.col("matrix_name").isin(LEFT_MATRIX, RIGHT_MATRIX))
+    position = (F.col(index).cast("bigint").alias(index) for index in POSITION)
+    sums = named.groupBy(is_left.alias("is_left"), *position)
+    both, norms = materialize_measuring(
+        sums.agg(F.sum("cell_value").alias("cell_value")),
+        left=F.expr("sqrt(sum(IF(is_left, pow(cell_value, 2), 0)))"),
+        right=F.expr("sqrt(sum(IF(is_left, 0, pow(cell_value, 2))))"),
+    )
+    bound = (norms["left"] or 0) * (norms["right"] or 0)
+    product = bounded_multiply(both.where("is_left"), both.where("NOT is_left"), bound)
+    return product.withColumn("cell_value", exact_bigint(F.col("cell_value")))
+
+
 def publish_matrix_product(
     lines: DataFrame, output_path: str, *, strict: bool = False
 ) -> DataFrame:
@@ -21,11 +43,9 @@ def publish_matrix_product(
     line = formatted("{},{},{}\t{}", F.lit(PRODUCT_MATRIX), "row_idx", "col_idx", "cell_value")
     report = TextReport(output_path, line)
     report.check(lines)
-    parsed = parse_cells(lines).computed()
-    product = multiply(
-        named_matrix(parsed.accepted, LEFT_MATRIX), named_matrix(parsed.accepted, RIGHT_MATRIX)
-    )
-    return report.publish(product, parsed.rejected, strict=strict)
+    parsed = parse_cells(lines)
+    prepare = partial(_product_of_named, parsed.accepted)
+    return report.publish(while_screening(prepare, parsed.rejected, output_path, strict=strict))
 
 
 def write_matrix_product(
@@ -46,6 +66,11 @@ def write_matrix_product(
     return publish_matrix_product(lines, output_path, strict=strict)
 
 
+def write_dense_product(left: DataFrame, right: DataFrame, output_path: str) -> DataFrame:
+    """Multiply two dense matrices, given as tables of row pieces, and write a table of cells."""
+    return write_table(multiply_pieces(left, right), output_path)
+
+
 def chain_vector(left: DataFrame, right: DataFrame, vector: DataFrame) -> DataFrame:
     """``y = left * right * vector``, worked from the right so that no matrix product is formed."""
     result = times_vector(left, times_vector(right, vector))

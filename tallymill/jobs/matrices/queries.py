@@ -6,7 +6,7 @@ from tallymill.jobs.matrices import products, spectrum
 from tallymill.jobs.matrices.records import LEFT_MATRIX, RIGHT_MATRIX, named_matrix, named_vector
 from tallymill.operators import dense, sparse
 from tallymill.plans.workspace import fresh_path
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_tables
 
 
 def _factors(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,6 +50,12 @@ def dense_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense.gram_matrix(read_table(spark, data_dir, "embeddings"), "embedding")
 
 
+def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact product of the two stored dense matrices, also written as a table."""
+    left, right = read_tables(spark, data_dir, "dense_a", "dense_b")
+    return products.write_dense_product(left, right, fresh_path(spark, "dense_product"))
+
+
 def matrix_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest singular values of the first stored matrix; their vectors are written."""
     matrix = named_matrix(read_table(spark, data_dir, "matrix_cells"), LEFT_MATRIX)

@@ -65,3 +65,18 @@ GRAM_MATRIX = """
     SELECT p.position AS row_idx, q.position AS col_idx, sum(p.v * q.v) AS cell_value
     FROM elements p JOIN elements q USING (vec_id) GROUP BY ALL
 """
+
+_DENSE_CELLS = """
+    SELECT i, j, sum(v) AS v
+    FROM (SELECT row_idx AS i, first_col + generate_subscripts(cell_values, 1) - 1 AS j,
+                 unnest(cell_values) AS v FROM {})
+    WHERE COLUMNS(*) IS NOT NULL GROUP BY i, j
+"""
+
+DENSE_PRODUCT = f"""
+    WITH a AS ({_DENSE_CELLS.format("dense_a")}), b AS ({_DENSE_CELLS.format("dense_b")}),
+    sums AS (SELECT a.i, b.j, sum(a.v * b.v) AS v FROM a JOIN b ON a.j = b.i GROUP BY a.i, b.j)
+    SELECT i AS row_idx, j AS col_idx, coalesce(v, 0)::BIGINT AS cell_value
+    FROM (SELECT DISTINCT i FROM a) CROSS JOIN (SELECT DISTINCT j FROM b)
+    LEFT JOIN sums USING (i, j)
+"""

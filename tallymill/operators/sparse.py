@@ -60,6 +60,11 @@ def wide_multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     (left, left_norm), (right, right_norm) = run_together(
         left.sparkSession, partial(_with_norm, left), partial(_with_norm, right)
     )
+    return bounded_multiply(left, right, left_norm * right_norm)
+
+
+def bounded_multiply(left: DataFrame, right: DataFrame, norm_product: float) -> DataFrame:
+    """Like ``wide_multiply``, for materialized factors whose Euclidean norms are known."""
     terms = balanced_join(
         left.selectExpr("row_idx", "col_idx AS inner_idx", "cell_value AS left"),
         right.selectExpr("row_idx AS inner_idx", "col_idx", "cell_value AS right"),
@@ -67,7 +72,7 @@ def wide_multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     # By Cauchy-Schwarz no partial sum exceeds the product of the norms, which nearly always
     # proves that machine integers are enough.
-    if left_norm * right_norm < 2.0**62:
+    if norm_product < 2.0**62:
         total = F.sum(F.col("left").cast("bigint") * F.col("right"))
     else:
         total = _sum_of_wide_products("left", "right")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # Delivered text files, one row per line. No column is null, and a greater line_id means later.
 LINE_SCHEMA = "line_id bigint, file_name string, arrived_at timestamp_ntz, line string"
 
+# Dense matrices, one row per run of neighbouring cells of a matrix row.
+PIECE_SCHEMA = "piece_id bigint, row_idx bigint, first_col bigint, cell_values array<int>"
+
 SCHEMAS = {
     "text_lines": LINE_SCHEMA,
     "movie_lines": LINE_SCHEMA,
@@ -25,6 +28,8 @@ SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
     "trip_reports": "region_code string, report_date date, vehicles int, trips int",
     "matrix_cells": "matrix_name string, row_idx bigint, col_idx bigint, cell_value int",
+    "dense_a": PIECE_SCHEMA,
+    "dense_b": PIECE_SCHEMA,
     "documents": "doc_id bigint, text string, lang string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }

@@ -184,7 +184,31 @@ def _stored_tables(dice):
     }
 
 
+def _dense_tables(dice):
+    def pieces(row_step, column_step):
+        def piece():
+            values = (dice.spoil(dice.randint(-9, 9), [-(10**8)], 0.01) for _ in range(dice.key(9)))
+            position = row_step * (dice.key(20) - 4), column_step * (dice.key(20) - 4)
+            return dice.nullable(*position, list(dice.nullable(*values)))
+
+        rows = dice.with_copies([piece() for _ in range(150)])
+        return [(number, *row) for number, row in enumerate(rows)]
+
+    return {"dense_a": pieces(2**40, 170), "dense_b": pieces(170, 255)}
+
+
+def _linked_videos(dice, first_line_id):
+    def video():
+        related = (dice.spoil(f"v{dice.key(500)}", (" v1", "V1")) for _ in range(dice.key(7)))
+        return dice.line("|", f"v{dice.key(400)}", "u0", "1", "a", "2", "3", *related, dice.mark())
+
+    rows = line_rows({"linked-videos.txt": [video() for _ in range(80)]})
+    return [(first_line_id + number, *row[1:]) for number, row in enumerate(rows)]
+
+
 def awkward_tables(seed=0):
     """The rows of every table, the same for the same seed."""
     dice = _Dice(seed)
-    return {**_line_tables(dice), **_stored_tables(dice)}
+    tables = {**_line_tables(dice), **_stored_tables(dice), **_dense_tables(dice)}
+    tables["video_lines"] += _linked_videos(dice, tables["video_lines"][-1][0] + 1)
+    return tables

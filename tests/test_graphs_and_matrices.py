@@ -19,6 +19,7 @@ from tallymill.jobs.matrices.spectrum import write_singular_vectors
 from tallymill.jobs.matrices.sql import WITH_STORED
 from tallymill.operators import sparse
 from tallymill.operators.dense import principal_axes
+from tallymill.operators.dense_product import multiply_pieces
 from tallymill.operators.svd import truncated_svd
 from tallymill.sources.tables import literal_table
 from tests.helpers import assert_same_rows, run_sql, table_of
@@ -97,6 +98,25 @@ def test_routes_along_long_chains(spark):
     assert_same_rows(routes_to_hub(links_of(spark, dense)), cheapest_routes(dense))
 
 
+def test_routes_through_layers_write_little_more_than_their_frontiers(spark, monkeypatch):
+    dense = np.zeros((63, 63), dtype=int)
+    dense[[1, 2, 61, 62], 0] = 1
+    for node in range(3, 61):
+        below = node - 2 - (node + 1) % 2
+        dense[node, below : below + 2] = 1 + node % 3, 2
+    frame, written = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def counted(rows):
+        result = checkpoint(rows)
+        written.append(result.count())
+        return result
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    assert_same_rows(routes_to_hub(links_of(spark, dense)), cheapest_routes(dense))
+    assert np.median(written) == 2 and sum(written) < 5 * len(dense)
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(2).sample(range(-(2**62), 2**62 - 1, 2**40), 3000)
     chains = nodes[:2500], nodes[2500:]
@@ -217,3 +237,31 @@ class TestSparseAlgebra:
         for i, row in found.items():
             assert row.term_count == reached[i].total() >= row.cell_count
             assert row.cell_count == pytest.approx(len(reached[i]), rel=0.1)
+
+
+class TestDenseProduct:
+    LARGE = 2**31 - 1
+
+    def pieces(self, spark, *rows):
+        return table_of(spark, "dense_a", [(number, *row) for number, row in enumerate(rows)])
+
+    def test_many_tiles_against_numpy(self, spark):
+        dice = np.random.default_rng(6)
+        left, right = (dice.integers(-(10**8), 10**8, shape) for shape in ((11, 23), (23, 9)))
+        factors = (
+            self.pieces(spark, *((i - 5, -5, row) for i, row in enumerate(matrix.tolist())))
+            for matrix in (left, right)
+        )
+        expected = [(i - 5, j - 5, int(value)) for (i, j), value in np.ndenumerate(left @ right)]
+        assert_same_rows(multiply_pieces(*factors, side=4), expected)
+
+    def test_terms_may_pass_64_bits_and_rows_that_meet_nothing_give_zeros(self, spark):
+        big = [(1, 7, [self.LARGE, -self.LARGE])] * 4
+        left = self.pieces(spark, *big, (1, 8, [1]), (2, 99, [0]), (3, 7, [None]), (4, None, [1]))
+        right = self.pieces(spark, *[(k, 5, [None, self.LARGE]) for k in (7, 8)] * 4)
+        assert_same_rows(multiply_pieces(left, right, side=8), [(1, 6, 4 * self.LARGE), (2, 6, 0)])
+
+    def test_a_result_beyond_64_bits_fails(self, spark):
+        factor = self.pieces(spark, *[(0, 0, [self.LARGE])] * 2)
+        with pytest.raises(Exception, match="integer overflow"):
+            multiply_pieces(factor, factor).collect()
