@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.ratings import biases, loads, summaries
+from tallymill.jobs.ratings import biases, cohorts, loads, summaries
 from tallymill.plans.workspace import fresh_path
 from tallymill.sources.tables import read_table, read_tables
 
@@ -55,6 +55,11 @@ def rating_sample_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.rating_samples(read_table(spark, data_dir, "ratings"))
 
 
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began rating in each month, how many still rate in each later one."""
+    return cohorts.cohort_retention(read_table(spark, data_dir, "ratings"))
+
+
 def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean adjusted for its raters, and each user's adjusted for their movies."""
     return biases.BiasModel.fit(read_table(spark, data_dir, "ratings")).adjusted_means()

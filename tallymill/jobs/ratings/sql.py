@@ -94,3 +94,17 @@ ADJUSTED_MEANS = f"""
     SELECT kind, id AS entity_id, n AS rating_count, (FROM mean) + bias AS adjusted_mean
     FROM (SELECT 'movie' AS kind, * FROM biases_19 UNION ALL SELECT 'user', * FROM biases_20)
 """
+
+COHORT_RETENTION = """
+    WITH active AS (
+        SELECT DISTINCT user_id, date_trunc('month', rated_at)::DATE AS active_month
+        FROM ratings WHERE user_id IS NOT NULL AND rated_at IS NOT NULL
+    ), members AS (
+        SELECT user_id, min(active_month) AS cohort_month,
+               count(*) OVER (PARTITION BY min(active_month)) AS cohort_size
+        FROM active GROUP BY user_id
+    )
+    SELECT cohort_month, date_diff('month', cohort_month, active_month)::INT AS months_since,
+           cohort_size, count(*) AS active_users, count(*) / cohort_size AS retention
+    FROM active JOIN members USING (user_id) GROUP BY cohort_month, active_month, cohort_size
+"""

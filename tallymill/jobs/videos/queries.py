@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.videos import charts, model
+from tallymill.jobs.videos import charts, flows, model
 from tallymill.plans.workspace import fresh_path
 from tallymill.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def top_uploaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.top_uploaders(read_table(spark, data_dir, "video_lines"))
 
 
+def related_video_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the related-video links lead from category to category, dead links included."""
+    return flows.category_flows(read_table(spark, data_dir, "video_lines"))
+
+
 def video_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual ratings of the newest videos, from a model of the earlier ones."""
     lines = read_table(spark, data_dir, "video_lines")

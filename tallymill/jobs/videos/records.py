@@ -3,7 +3,7 @@
 Lines differ in width, so the rating is whatever comes last. Empty fields are skipped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import digits, finite_decimal
@@ -12,7 +12,7 @@ from tallymill.operators.ranking import latest_per_key
 from tallymill.sources.lines import ParsedLines, any_null, field, fields, parse_lines
 
 
-def parse_videos(lines: DataFrame) -> ParsedLines:
+def parse_videos(lines: DataFrame, **further_columns: Column) -> ParsedLines:
     """Read every line that ends in a rating. Its other fields stay as written, or are null."""
     return parse_lines(
         lines,
@@ -25,16 +25,27 @@ def parse_videos(lines: DataFrame) -> ParsedLines:
             "views": field(5),
             "rating": finite_decimal(last_field(fields())),
             "field_count": F.size(fields()),
+            **further_columns,
         },
         faults={"too_few_fields": any_null("video_id"), "bad_number": any_null("rating")},
     )
 
 
+def _last_listings(parsed: ParsedLines, *columns: str) -> DataFrame:
+    needed = parsed.accepted.where("field_count >= 5").select("video_id", *columns, "line_id")
+    return latest_per_key(needed, ["video_id"], "line_id").drop("line_id")
+
+
 def current_videos(lines: DataFrame) -> DataFrame:
     """Each video's last listing among those that have a rating after the category."""
-    listings = parse_videos(lines).accepted.where("field_count >= 5")
-    needed = listings.select("video_id", "uploader", "category", "rating", "line_id")
-    return latest_per_key(needed, ["video_id"], "line_id").drop("line_id")
+    return _last_listings(parse_videos(lines), "uploader", "category", "rating")
+
+
+def current_links(lines: DataFrame) -> DataFrame:
+    """The category of each of those listings, and the distinct other videos ``related`` to it."""
+    listed = F.slice(fields(), 7, F.greatest(F.size(fields()) - 7, F.lit(0)))
+    related = F.array_except(listed, F.array(field(0)))
+    return _last_listings(parse_videos(lines, related=related), "category", "related")
 
 
 def first_rated_listings(lines: DataFrame) -> DataFrame:

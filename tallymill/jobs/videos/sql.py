@@ -42,3 +42,19 @@ TOP_UPLOADERS = f"""
            uploader, count(*) AS video_count, avg(rating) AS mean_rating, avg(margin) AS mean_margin
     FROM margins GROUP BY uploader HAVING count(*) >= 5 QUALIFY place <= 20
 """
+
+CATEGORY_FLOWS = f"""
+    WITH videos AS (
+        FROM ({LISTINGS}) WHERE len(f) >= 5
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY video_id)
+    ), links AS (
+        SELECT DISTINCT video_id AS source, category AS from_category,
+               unnest(f[7:len(f) - 1]) AS target
+        FROM videos
+    )
+    SELECT from_category, category AS to_category, count(*) AS link_count,
+           count(DISTINCT source) AS source_count, count(DISTINCT target) AS target_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS share
+    FROM links LEFT JOIN videos ON target = video_id
+    WHERE source <> target GROUP BY from_category, category
+"""

@@ -54,6 +54,7 @@ STATEMENTS = {
     videos.video_category_stats: videos_sql.CATEGORY_STATS,
     videos.top_videos_per_category: videos_sql.TOP_VIDEOS_PER_CATEGORY,
     videos.top_uploaders: videos_sql.TOP_UPLOADERS,
+    videos.related_video_flows: videos_sql.CATEGORY_FLOWS,
     employees.top_salaries_job: employees_sql.TOP_SALARIES,
     employees.employee_distinct_records: employees_sql.DISTINCT_RECORDS,
     employees.top_salaries_per_dept: employees_sql.TOP_SALARIES_PER_DEPT,
@@ -73,6 +74,7 @@ STATEMENTS = {
     matrices.matrix_chain_vector: matrices_sql.CHAIN_VECTOR,
     matrices.matrix_product_row_top: matrices_sql.PRODUCT_ROW_TOP,
     matrices.dense_gram_matrix: matrices_sql.GRAM_MATRIX,
+    matrices.dense_matrix_product: matrices_sql.DENSE_PRODUCT,
     deliveries.input_file_profile: deliveries_sql.FILE_PROFILES,
     deliveries.rejected_line_summary: deliveries_sql.REJECT_SUMMARY,
     ratings.rating_lines_load: ratings_sql.LOADED_RATINGS,
@@ -82,6 +84,7 @@ STATEMENTS = {
     ratings.movie_rating_sequence: ratings_sql.RATING_SEQUENCES,
     ratings.movie_rating_mismatches: ratings_sql.RATING_MISMATCHES,
     ratings.weighted_movie_chart: ratings_sql.WEIGHTED_CHART,
+    ratings.rater_cohort_retention: ratings_sql.COHORT_RETENTION,
     ratings.rating_bias_fit: ratings_sql.ADJUSTED_MEANS,
     recommend.similar_movies: recommend_sql.SIMILAR_MOVIES,
     recommend.neighbour_recommendations: recommend_sql.NEIGHBOUR_RECOMMENDATIONS,
