@@ -2,10 +2,10 @@
 
 from tallymill.jobs.employees.records import parse_employees
 from tallymill.jobs.matrices.records import parse_cells
-from tallymill.jobs.movies.records import movie_lines, parse_listings
+from tallymill.jobs.movies.records import movie_lines, parse_catalog_entries, parse_listings
 from tallymill.jobs.products.records import label_lines, parse_labels, parse_products, product_lines
-from tallymill.jobs.ratings.records import parse_ratings, rating_lines
-from tallymill.jobs.trips.records import parse_trips
+from tallymill.jobs.ratings.records import parse_marks, parse_ratings, rating_lines
+from tallymill.jobs.trips.records import parse_trips, parse_trips_leniently
 from tallymill.jobs.videos.records import parse_videos
 
 SEPARATORS = {
@@ -17,17 +17,20 @@ SEPARATORS = {
     "matrix_lines": ",",
 }
 
-PARSERS = {
-    "movie_lines": [
-        lambda lines: parse_listings(movie_lines(lines)),
-        lambda lines: parse_ratings(rating_lines(lines)),
-    ],
-    "trip_lines": [parse_trips],
-    "video_lines": [parse_videos],
-    "employee_lines": [parse_employees],
-    "relation_lines": [
-        lambda lines: parse_products(product_lines(lines)),
-        lambda lines: parse_labels(label_lines(lines)),
-    ],
-    "matrix_lines": [parse_cells],
+# Every way in which some job reads the lines of a table.
+LAYOUTS = {
+    "movie_lines": {
+        "listing": lambda lines: parse_listings(movie_lines(lines)),
+        "catalog_entry": lambda lines: parse_catalog_entries(movie_lines(lines)),
+        "mark": lambda lines: parse_marks(rating_lines(lines)),
+        "rating": lambda lines: parse_ratings(rating_lines(lines)),
+    },
+    "trip_lines": {"trip": parse_trips, "lenient_trip": parse_trips_leniently},
+    "video_lines": {"video": parse_videos},
+    "employee_lines": {"employee": parse_employees},
+    "relation_lines": {
+        "product": lambda lines: parse_products(product_lines(lines)),
+        "label": lambda lines: parse_labels(label_lines(lines)),
+    },
+    "matrix_lines": {"cell": parse_cells},
 }

@@ -1,27 +1,27 @@
 """How many lines of each delivered file the jobs would refuse, and why."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.deliveries.records import PARSERS
+from tallymill.jobs.deliveries.records import LAYOUTS
 from tallymill.operators.joins import tagged_union
 
 
 def reject_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table of lines, file and reason: the number of rejected lines and the first of them.
+    """Per table of lines, layout, file and reason: the rejected lines and the first of them.
 
     This is the list to send back to whoever exports the files, and a file that is not on it is
-    safe for a strict run.
+    safe for a strict run of any job. A line counts under each layout that refuses it.
     """
-    rejected = {
-        name: reduce(DataFrame.union, (parse(lines).rejected for parse in PARSERS[name]))
-        for name, lines in tables.items()
-    }
+
+    def refused(table: str) -> DataFrame:
+        layouts = LAYOUTS[table].items()
+        return tagged_union("layout", {n: parse(tables[table]).rejected for n, parse in layouts})
+
     return (
-        tagged_union("source_table", rejected)
-        .groupBy("source_table", "file_name", "reason")
+        tagged_union("source_table", {table: refused(table) for table in tables})
+        .groupBy("source_table", "layout", "file_name", "reason")
         .agg(F.count("*").alias("rejected_lines"), F.min("line_id").alias("first_line_id"))
     )

@@ -23,39 +23,57 @@ FILE_PROFILES = rf"""
 """
 
 _PIPED = f"SELECT *, {trimmed_fields('line', '|')} AS f"
+_SPLIT_MOVIE_LINES = "(SELECT *, string_split(line, '::') AS f FROM movie_lines)"
+_NOTHING_FROM_THIRD_FIELD = "coalesce(list_max(f[3:]), '') = ''"
 
 REJECT_SUMMARY = f"""
-    SELECT source_table, file_name, reason, count(*) AS rejected_lines,
+    SELECT source_table, layout, file_name, reason, count(*) AS rejected_lines,
            min(line_id) AS first_line_id
     FROM (
-        SELECT 'trip_lines' AS source_table, file_name, line_id, reason FROM ({CHECKED_LINES})
-        UNION ALL SELECT 'movie_lines', file_name, line_id, CASE
-            WHEN contains(file_name, 'movies.dat')
-                THEN if(coalesce(list_max(f[3:]), '') = '', 'too_few_fields', NULL)
+        SELECT 'trip_lines' AS source_table, 'trip' AS layout, file_name, line_id, reason
+        FROM ({CHECKED_LINES})
+        UNION ALL SELECT 'trip_lines', 'lenient_trip', file_name, line_id, CASE
+            WHEN len(f) < 4 THEN 'too_few_fields'
+            WHEN {int32(trimmed("f[3]"))} IS NULL OR {int32(trimmed("f[4]"))} IS NULL
+                THEN 'bad_number' END
+        FROM (SELECT *, string_split(line, ',') AS f FROM trip_lines)
+        UNION ALL SELECT 'movie_lines', 'listing', file_name, line_id, CASE
+            WHEN {_NOTHING_FROM_THIRD_FIELD} THEN 'too_few_fields' END
+        FROM {_SPLIT_MOVIE_LINES} WHERE contains(file_name, 'movies.dat')
+        UNION ALL SELECT 'movie_lines', 'catalog_entry', file_name, line_id, CASE
+            WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN {digits(trimmed("f[1]"))} IS NULL THEN 'bad_id' END
+        FROM {_SPLIT_MOVIE_LINES} WHERE contains(file_name, 'movies.dat')
+        UNION ALL SELECT 'movie_lines', 'mark', file_name, line_id, CASE
+            WHEN {_NOTHING_FROM_THIRD_FIELD} THEN 'too_few_fields'
+            WHEN {finite_decimal(trimmed("f[3]"))} IS NULL THEN 'bad_rating' END
+        FROM {_SPLIT_MOVIE_LINES} WHERE NOT contains(file_name, 'movies.dat')
+        UNION ALL SELECT 'movie_lines', 'rating', file_name, line_id, CASE
             WHEN len(f) < 4 THEN 'too_few_fields'
             WHEN {digits(trimmed("f[1]"))} + {digits(trimmed("f[2]"))} IS NULL THEN 'bad_id'
             WHEN {finite_decimal(trimmed("f[3]"))} IS NULL THEN 'bad_rating'
             WHEN {finite_decimal(trimmed("f[3]"))} NOT BETWEEN 0 AND 5 THEN 'off_scale'
             WHEN {digits(trimmed("f[4]"), 10)} IS NULL THEN 'bad_time' END
-        FROM (SELECT *, string_split(line, '::') AS f FROM movie_lines)
-        UNION ALL SELECT 'video_lines', file_name, line_id, CASE
+        FROM {_SPLIT_MOVIE_LINES} WHERE NOT contains(file_name, 'movies.dat')
+        UNION ALL SELECT 'video_lines', 'video', file_name, line_id, CASE
             WHEN len(f) = 0 THEN 'too_few_fields'
             WHEN {finite_decimal("f[-1]")} IS NULL THEN 'bad_number' END
         FROM ({_PIPED} FROM video_lines)
-        UNION ALL SELECT 'employee_lines', file_name, line_id, CASE
+        UNION ALL SELECT 'employee_lines', 'employee', file_name, line_id, CASE
             WHEN len(f) < 4 THEN 'too_few_fields'
             WHEN {int32("f[1]")} IS NULL OR {int32("f[3]")} IS NULL THEN 'bad_number' END
         FROM ({_PIPED} FROM employee_lines)
-        UNION ALL SELECT 'relation_lines', file_name, line_id, CASE
+        UNION ALL SELECT 'relation_lines',
+            if(contains(file_name, 'relation_a'), 'product', 'label'), file_name, line_id, CASE
             WHEN NOT contains(file_name, 'relation_a') THEN if(len(f) < 2, 'too_few_fields', NULL)
             WHEN len(f) < 3 THEN 'too_few_fields'
             WHEN {int32("f[1]")} IS NULL OR {int32("f[2]")} IS NULL THEN 'bad_number' END
         FROM ({_PIPED} FROM relation_lines)
-        UNION ALL SELECT 'matrix_lines', file_name, line_id, CASE
+        UNION ALL SELECT 'matrix_lines', 'cell', file_name, line_id, CASE
             WHEN len(f) < 4 THEN 'too_few_fields'
             WHEN {int32("f[2]")} IS NULL OR {int32("f[3]")} IS NULL OR {int32("f[4]")} IS NULL
                 THEN 'bad_number' END
         FROM (SELECT *, string_split(line, ',') AS f FROM matrix_lines)
     )
-    WHERE reason IS NOT NULL GROUP BY source_table, file_name, reason
+    WHERE reason IS NOT NULL GROUP BY source_table, layout, file_name, reason
 """

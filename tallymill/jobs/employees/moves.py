@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.employees.records import parse_employees
+from tallymill.jobs.employees.salaries import distinct_records
 from tallymill.operators.ordered import ordered_window
 from tallymill.plans.workspace import materialize
 
 
 def department_moves(lines: DataFrame) -> DataFrame:
-    """The number of moves from each department to each other, and the mean raise that they bring.
+    """How many employees move from each department to each other, how often, and for what raise.
 
-    A move is a record of an employee whose record before it names another department.
+    A move is a record of an employee whose record before it names another department. A record
+    that is sent again stays where it first came, and so makes no move.
     """
     job = F.struct("dept_id", F.col("salary").cast("bigint").alias("salary")).alias("job")
-    records = materialize(parse_employees(lines).accepted.select("emp_id", "line_id", job))
-    careers = ordered_window(records, ["emp_id"], ["line_id"], previous={"earlier": "job"})
+    records = materialize(distinct_records(lines).select("emp_id", "first_line_id", job))
+    careers = ordered_window(records, ["emp_id"], ["first_line_id"], previous={"earlier": "job"})
     return (
         careers.where("job.dept_id <> earlier.dept_id")
         .groupBy(F.col("earlier.dept_id").alias("from_dept"), F.col("job.dept_id").alias("to_dept"))
         .agg(
+            F.count_distinct("emp_id").alias("employee_count"),
             F.count("*").alias("move_count"),
             F.avg(F.col("job.salary") - F.col("earlier.salary")).alias("mean_raise"),
         )

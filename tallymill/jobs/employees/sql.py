@@ -45,9 +45,10 @@ SALARY_RANKING = f"""
 """
 
 DEPARTMENT_MOVES = f"""
-    SELECT from_dept, to_dept, count(*) AS move_count, avg(raise) AS mean_raise
-    FROM (SELECT lag(dept_id) OVER w AS from_dept, dept_id AS to_dept,
+    SELECT from_dept, to_dept, count(DISTINCT emp_id) AS employee_count, count(*) AS move_count,
+           avg(raise) AS mean_raise
+    FROM (SELECT emp_id, lag(dept_id) OVER w AS from_dept, dept_id AS to_dept,
                  salary::BIGINT - lag(salary) OVER w AS raise
-          FROM ({RECORDS}) WINDOW w AS (PARTITION BY emp_id ORDER BY line_id))
+          FROM ({DISTINCT_RECORDS}) WINDOW w AS (PARTITION BY emp_id ORDER BY first_line_id))
     WHERE from_dept <> to_dept GROUP BY from_dept, to_dept
 """

@@ -33,7 +33,7 @@ def best_of_genre(listings: DataFrame, marks: DataFrame, genre: str, k: int) ->
     means = (
         marks.groupBy("movie_id")
         .agg(F.avg("rating").alias("mean_rating"), F.sum("rating").alias("points"))
-        .where("points <> 0")
+        .where(comparable("points") != 0)
     )
     rated = titles.join(means.drop("points"), "movie_id")
     return top_k(rated, [comparable("mean_rating").desc(), "movie_id"], k)
