@@ -21,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of sample tables that is large enough to measure models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
