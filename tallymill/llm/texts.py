@@ -107,9 +107,9 @@ def text_slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tup
         first = end
 
 
-def text_bytes(text: Column | str = "text") -> Column:
+def text_bytes(text: str = "text") -> Column:
     """A text in UTF-8, and empty in place of null."""
-    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
+    return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
 def per_text(
