@@ -10,7 +10,7 @@ document, are ignored. Of several labels for one id the highest counts, and of s
 last in sort order.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -59,15 +59,15 @@ class ToxicityModel:
     thresholds: list[float]
     grades: list[int]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table of one row, at a path that is still free."""
-        row = (self.words, self.weights, self.thresholds, self.grades)
-        literal_table(spark, [row], _MODEL_SCHEMA).write.parquet(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        """Read what ``save`` wrote."""
-        return cls(**spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow().to_pylist()[0])
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model as a Parquet table of one row, at a path that is still free."""
+    literal_table(spark, [astuple(model)], _MODEL_SCHEMA).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """Read what ``save_model`` wrote."""
+    return ToxicityModel(**spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow().to_pylist()[0])
 
 
 def _lower_words(texts: Texts) -> Words:

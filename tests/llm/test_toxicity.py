@@ -8,10 +8,11 @@ import pytest
 from tallymill.llm.ordinal import Examples, fit_ordinal, loss_and_gradient
 from tallymill.llm.queries import read_corpus_table, toxicity_severity
 from tallymill.llm.toxicity import (
-    ToxicityModel,
     Training,
     drop_toxic,
     grade_toxicity,
+    load_model,
+    save_model,
     train_on_flags,
     train_on_grades,
 )
@@ -55,8 +56,8 @@ def test_four_grades_on_held_out_and_odd_rows(spark, tmp_path):
     table = documents(spark, [(number, text(number)) for number in range(400)] + odd_rows())
     known = [(number, number % 4) for number in range(300)]
     known += [(3, 0), (None, 3), (5, None), (-1, 2), (900, 0), (905, 0), (906, 0)]
-    train_on_grades(table, labels(spark, known), Training(250)).save(spark, str(tmp_path / "m"))
-    model = ToxicityModel.load(spark, str(tmp_path / "m"))
+    save_model(spark, train_on_grades(table, labels(spark, known), Training(250)), f"{tmp_path}/m")
+    model = load_model(spark, f"{tmp_path}/m")
     assert model.grades == [0, 1, 2, 3] and model.thresholds == sorted(model.thresholds)
 
     held_out = table.where("doc_id IS NULL OR doc_id >= 300")
