@@ -34,8 +34,9 @@ _REPEAT_WINDOW = 3
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, base_failed boolean, kept boolean, reason string, n_bytes bigint, "
-    "ratio double, n_chunks bigint, n_repetitive_chunks bigint, n_incompressible_chunks bigint"
+    "n_repeat_words bigint, base_failed boolean, kept boolean, bands_failed boolean, "
+    "reason string, n_bytes bigint, ratio double, n_chunks bigint, n_repetitive_chunks bigint, "
+    "n_incompressible_chunks bigint"
 )
 
 
@@ -110,14 +111,17 @@ def _measure(rules: QualityRules, texts: Texts) -> dict:
     )
     patchy = n_low + n_high > rules.max_odd_chunk_share * n_chunks
 
-    faults = {
+    word_faults = {
         "too_short": n_words < rules.min_words,
         "repeated_words": 100 * n_repeated > rules.max_repeat_percent * n_words,
+    }
+    band_faults = {
         "repetitive": ratios < lowest,
         "incompressible": ratios > highest,
         "repetitive_chunks": patchy & (n_low >= n_high),
         "incompressible_chunks": patchy,
     }
+    faults = word_faults | band_faults
     reasons = np.select(list(faults.values()), list(faults), "")
     not_characters = WHITE_SPACE + _CONTINUATION_BYTES
     return {
@@ -126,8 +130,9 @@ def _measure(rules: QualityRules, texts: Texts) -> dict:
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         "n_dup_lines": list(map(_repeated_lines, texts)),
         "n_repeat_words": n_repeated,
-        "base_failed": faults["too_short"] | faults["repeated_words"],
+        "base_failed": np.any(list(word_faults.values()), axis=0),
         "kept": reasons == "",
+        "bands_failed": np.any(list(band_faults.values()), axis=0),
         "reason": [reason or None for reason in reasons.tolist()],
         "n_bytes": n_bytes,
         "ratio": ratios,
@@ -144,9 +149,10 @@ def _measures(rules: QualityRules) -> Column:
 def quality_report(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's word counts and compression ratios, and whether it is ``kept``.
 
-    ``base_failed`` says that the word counts alone reject it, and ``reason`` names the first rule
-    that does. Every input row gives one row, also a repeated one or one without an id. A null or
-    empty text has no words and a ratio of 1, and is too short. Long texts are measured whole.
+    ``base_failed`` is the verdict of the word counts, ``bands_failed`` that of the ratios, and
+    ``reason`` names the first rule that rejects it. Every input row gives one row, also a repeated
+    one or one without an id. A null or empty text has no words and a ratio of 1, and is too short.
+    Long texts are measured whole.
     """
     return report(documents, _measures(rules))
 

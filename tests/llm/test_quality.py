@@ -74,6 +74,7 @@ def test_query_on_the_sample_tables(spark, sample_dir):
     assert bag(result.select(result.columns[:7])) == bag([direct_counts(*row) for row in rows])
     labelled = result.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     assert not labelled.where("quality = 1 AND NOT base_failed AND NOT kept").count()
+    assert labelled.where("quality = 0 AND bands_failed").count() > 10
 
 
 def test_fitted_bands_catch_more_held_out_junk(spark, sample_dir):
