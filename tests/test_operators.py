@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import balanced_join, lookup_join, repeated_join
+from tallymill.operators.joins import balanced_join, counted_join, lookup_join, repeated_join
 from tallymill.operators.ordered import ordered_window
 from tallymill.operators.overlaps import closest_items, item_overlaps, tiled_lists
 from tallymill.operators.quantiles import exact_quantiles
@@ -59,6 +59,13 @@ class TestJoins:
         joined = join(keyed(spark, {"hot": 2000}, "a"), keyed(spark, {"hot": 1}, "b"), "key")
         assert largest_share(joined) < 0.5
 
+    def test_a_summary_shows_which_keys_to_spread(self, spark):
+        facts = keyed(spark, {"hot": 2000, "cold": 2, "single": 1}, "a")
+        summary = facts.groupBy("key").count().where("count > 1")
+        joined = counted_join(facts, summary, "key", "count", "left")
+        assert_same_rows(joined, facts.join(summary, "key", "left"))
+        assert largest_share(joined) < 0.5
+
     def test_repeated_join_releases_its_cache(self, spark):
         facts, state = keyed(spark, {"hot": 90, "cold": 2}, "a"), keyed(spark, {"hot": 1}, "b")
         cached = spark.sparkContext._jsc.getPersistentRDDs
