@@ -1,0 +1,68 @@
+"""Linking the bulk of a crowd of near copies without comparing its pairs.
+
+Take any set C of n-grams. If two texts lack ``a`` and ``b`` of them and have ``e`` and ``f``
+others, their similarity is at least ``(|C| - a - b) / (|C| + e + f)``. The texts that use up at
+most half of the slack in that bound are therefore all linked with each other. They are the *core*
+of C, and their links among themselves are simply counted.
+
+Here C is what most of a few texts of the crowd have in common. That choice decides only how many
+pairs are left for the tiles, and can never make a false link.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.llm.minhash import gram_sets
+from tallymill.llm.storage import settle
+from tallymill.llm.texts import Texts, per_text
+from tallymill.operators.joins import counted_join, lookup_join
+from tallymill.operators.ranking import top_per_group
+
+CORE_SCHEMA = "text_id bigint, root bigint, links bigint"
+
+_VOTERS = 9
+
+
+def _consensus(gram_words: int, _: Texts, voters: pa.ListArray) -> dict:
+    def majority(contents: list[bytes]) -> np.ndarray:
+        held = np.concatenate(gram_sets(Texts.of(contents), gram_words))
+        grams, votes = np.unique(held, return_counts=True)
+        return grams[2 * votes > len(contents)]
+
+    return {"centre": [majority(contents).tobytes() for contents in voters.to_pylist()]}
+
+
+def _is_close(gram_words: int, threshold: float, texts: Texts, centres: pa.Array) -> dict:
+    def close(grams: np.ndarray, centre: np.ndarray) -> bool:
+        shared = len(np.intersect1d(grams, centre, assume_unique=True))
+        lacking, others = len(centre) - shared, len(grams) - shared
+        return (len(centre) - 2 * lacking) / (len(centre) + 2 * others) >= threshold
+
+    sets = (np.frombuffer(centre.as_buffer(), np.uint64) for centre in centres)
+    return {"close": list(map(close, gram_sets(texts, gram_words), sets))}
+
+
+def find_cores(members: DataFrame, gram_words: int, threshold: float) -> DataFrame:
+    """Each ``text_id`` of a core, the core's smallest as ``root``, and its ``links`` within it.
+
+    Args:
+        members: ``text_id``, ``copies``, ``content``, and the one ``crowd`` that the text is in.
+    """
+    voters = top_per_group(members, ["crowd"], [F.xxhash64("text_id"), "text_id"], _VOTERS)
+    ballots = voters.groupBy("crowd").agg(F.collect_list("content").alias("voters"))
+    vote = per_text(partial(_consensus, gram_words), "centre binary", "voters", content=F.lit(b""))
+    centres = settle(ballots.select("crowd", vote["centre"].alias("centre")))
+
+    measure = partial(_is_close, gram_words, threshold)
+    is_close = per_text(measure, "close boolean", "centre", content=F.col("content"))["close"]
+    close = lookup_join(members, centres, "crowd").select("crowd", "text_id", "copies", is_close)
+    close = settle(close.toDF("crowd", "text_id", "copies", "close")).where("close")
+    cores = close.groupBy("crowd").agg(
+        F.min("text_id").alias("root"), F.sum("copies").alias("documents"), F.count("*").alias("n")
+    )
+    counted = counted_join(close, settle(cores), "crowd", "n")
+    return settle(counted.selectExpr("text_id", "root", "documents - copies AS links"))

@@ -4,7 +4,8 @@
 2. Only ids are shuffled on the band hashes. A bucket's *home* is its smallest id. Near copies share
    most of their buckets and homes, so a text travels once per home and not once per band.
 3. The visitors of a crowded home are dealt into blocks of bounded size. Each two blocks make a
-   *tile*, which any task can take.
+   *tile*, which any task can take. Texts that are provably linked, as the near copies of one page
+   mostly are, are counted and never meet in a tile (see ``jaccard_cores``).
 4. A tile verifies its candidates on their full n-gram sets. It passes on each member's number of
    links and one edge that keeps it connected, so pairs become rows only on request.
 
@@ -14,6 +15,7 @@ different texts under one id the one with the smallest SHA-256 counts. Words are
 Long texts are compared whole, and no documents give no rows.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.components import connected_components
 from tallymill.llm import jaccard_tiles
 from tallymill.llm.arrays import bounds_of
-from tallymill.llm.jaccard_tiles import TILE
+from tallymill.llm.jaccard_cores import CORE_SCHEMA, find_cores
+from tallymill.llm.jaccard_tiles import MEMBER, TILE
 from tallymill.llm.minhash import Banding, band_hashes, gram_hashes
 from tallymill.llm.storage import settle
 from tallymill.llm.texts import Texts, per_text, text_bytes
 from tallymill.operators.joins import counted_join, lookup_join
 from tallymill.plans.sizing import spread_width
+from tallymill.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -84,52 +88,99 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataF
     texts = members.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"),
         F.count("*").alias("copies"),
+        F.max("n_rows").alias("n_rows"),
         F.first("n_bytes").alias("n_bytes"),
         F.first("bands").alias("bands"),
     )
     return members.select("doc_id", "n_rows", "digest"), settle(texts)
 
 
-def _routes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share a bucket, each with the homes it visits: at most one per band."""
-    entries = texts.select("text_id", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
+def _visits(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's homes, with the bands that lead there as bits, and its ``weight`` in a block."""
+    lightest = math.ceil(similarity.block_bytes / similarity.block_texts)
+    weight = F.expr(f"least(greatest(n_bytes, {lightest}), {similarity.block_bytes}) AS weight")
+    entries = texts.select("text_id", weight, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("text_id").alias("home"), F.count("*").alias("n"))
     housed = counted_join(entries, settle(buckets.where("n > 1")), "bucket", "n")
     home_bands = F.expr("bit_or(shiftleft(1L, band))").alias("home_bands")
-    visits = settle(housed.groupBy("home", "text_id", "n_bytes").agg(home_bands))
+    return settle(housed.groupBy("home", "text_id", "weight").agg(home_bands))
 
-    share = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
-    blocks = F.ceil(F.sum(F.least(share, F.lit(1.0)))).cast("int")
-    homes = visits.groupBy("home").agg(blocks.alias("blocks"), F.count("*").alias("n"))
-    sized = counted_join(visits, settle(homes.where("blocks > 1")), "home", "n", "left")
-    visit = F.struct("home", "home_bands", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    routes = sized.groupBy("text_id").agg(F.collect_list(visit).alias("visits"))
-    return settle(routes.join(texts, "text_id"))
 
+def _candidates(documents: DataFrame, texts: DataFrame, visits: DataFrame) -> DataFrame:
+    """The texts that have a home, with their ``content``."""
+    wanted = settle(texts.join(visits, "text_id", "semi"))
+    contents = documents.select(F.col("doc_id").cast("bigint").alias("text_id"), "text")
+    found = contents.join(wanted, "text_id").where(_digest() == F.col("digest"))
+    # Spark splits a skewed join only if nothing after it relies on its partitioning.
+    loaded = settle(found.select("text_id", "copies", "bands", text_bytes().alias("content")))
+    has_repeats = not wanted.where("n_rows > 1").isEmpty()
+    return settle(loaded.dropDuplicates(["text_id"])) if has_repeats else loaded
+
+
+def _cores(candidates: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cores of the crowded homes. A text can be in that of the largest one it visits."""
+    homes = visits.groupBy("home").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
+    crowded = settle(homes.where(F.col("load") > similarity.block_bytes))
+    if crowded.isEmpty():
+        return literal_table(visits.sparkSession, [], CORE_SCHEMA)
+    by_text = counted_join(visits, crowded, "home", "n").groupBy("text_id")
+    crowds = by_text.agg(F.max_by("home", F.struct("n", "home")).alias("crowd"))
+    members = settle(candidates.drop("bands").join(crowds, "text_id"))
+    return find_cores(members, similarity.gram_words, similarity.threshold)
 
-def _tiles(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+
+def _seats(visits: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each visit a ``block``, and the number of blocks from the first on that it ``meets``.
+
+    A crowded home's heaviest core comes last, in blocks of its own, which need not meet each other.
+    """
+    visits = visits.join(cores.drop("links"), "text_id", "left")
+    parts = visits.groupBy("home", "root").agg(F.expr("sum(weight) load"), F.expr("count(*) n"))
+    core_load = F.when(F.col("root").isNotNull(), F.col("load")).otherwise(0)
+    layouts = parts.groupBy("home").agg(
+        F.max(F.struct(core_load, "root"))["root"].alias("main_root"),
+        F.ceil(F.max(core_load) / block_bytes).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max(core_load)) / block_bytes).alias("loose_blocks"),
+        F.sum("n").alias("n"),
+        F.sum("load").alias("load"),
+    )
+    crowded = settle(layouts.where(F.col("load") > block_bytes))
+    laid_out = counted_join(visits, crowded, "home", "n", "left")
+    return laid_out.fillna({"core_blocks": 0, "loose_blocks": 1}).selectExpr(
+        "text_id",
+        "home",
+        "home_bands",
+        "coalesce(root, text_id) AS core",
+        "IF(root = main_root, loose_blocks + pmod(xxhash64(text_id), core_blocks), "
+        "pmod(xxhash64(text_id), loose_blocks)) AS block",
+        "IF(root = main_root, 0, core_blocks) + loose_blocks AS meets",
+    )
+
+
+def _tiles(
+    candidates: DataFrame, visits: DataFrame, cores: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The members of all tiles with their texts, sorted by tile within each task."""
-    contents = documents.select(F.col("doc_id").cast("bigint").alias("text_id"), "text")
-    carried = ("text_id", "copies", "bands")
+    seats = _seats(visits, cores, similarity.block_bytes).where("meets > 0")
     return (
-        contents.join(_routes(texts, similarity), "text_id")
-        .where(_digest() == F.col("digest"))
-        .dropDuplicates(["text_id"])
-        .select(*carried, text_bytes().alias("content"), F.inline("visits"))
-        .withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        candidates.join(seats, "text_id")
+        .withColumn("other_block", F.expr("explode(sequence(0, meets - 1))"))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
-        .select(*TILE, "block", "home_bands", *carried, "content")
-        .repartition(spread_width(documents), *TILE)
+        .select(*TILE, *MEMBER, "bands", "content")
+        .repartition(spread_width(candidates), *TILE)
         .sortWithinPartitions(*TILE)
     )
 
 
 def _classified_texts(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text with its ``class_id``, and its ``links`` to documents of other texts."""
+    visits = _visits(texts, similarity)
+    candidates = _candidates(documents, texts, visits)
+    cores = _cores(candidates, visits, similarity)
     tally = partial(jaccard_tiles.tally_links, similarity.gram_words, similarity.threshold)
-    tallies = _tiles(documents, texts, similarity).mapInArrow(tally, jaccard_tiles.TALLY_SCHEMA)
+    tiles = _tiles(candidates, visits, cores, similarity)
+    tallies = tiles.mapInArrow(tally, jaccard_tiles.TALLY_SCHEMA).unionByName(cores)
     linked = settle(
         tallies.groupBy("text_id").agg(
             F.sum("links").alias("links"),
@@ -179,7 +230,10 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     _, texts = _distinct_texts(documents, similarity)
     pairs = partial(jaccard_tiles.list_pairs, similarity.gram_words, similarity.threshold)
-    return _tiles(documents, texts, similarity).mapInArrow(pairs, jaccard_tiles.PAIR_SCHEMA)
+    visits = _visits(texts, similarity)
+    no_cores = literal_table(texts.sparkSession, [], CORE_SCHEMA)
+    tiles = _tiles(_candidates(documents, texts, visits), visits, no_cores, similarity)
+    return tiles.mapInArrow(pairs, jaccard_tiles.PAIR_SCHEMA)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -191,5 +245,5 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     repeated = affected.where("stays")
     if repeated.isEmpty():
         return kept
-    chosen = rows.join(repeated, "doc_id").where(_digest("row.text") == F.col("digest"))
+    chosen = settle(rows.join(repeated, "doc_id").where(_digest("row.text") == F.col("digest")))
     return kept.union(chosen.dropDuplicates(["doc_id"]).select("row.*"))

@@ -8,13 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import run_starts
-from tallymill.llm.minhash import gram_hashes, overlap_sizes
+from tallymill.llm.minhash import gram_sets, overlap_sizes
 from tallymill.llm.texts import text_slices
 
 Batches = Iterator[pa.RecordBatch]
 
 TILE = ("home", "low_block", "high_block")
+MEMBER = ("block", "text_id", "core", "copies", "home_bands")
 PAIR_SCHEMA = "doc_id bigint, other_id bigint, jaccard double"
 TALLY_SCHEMA = "text_id bigint, root bigint, links bigint"
 
@@ -25,6 +25,7 @@ class _Member(NamedTuple):
     tile: tuple[int, int, int]
     block: int
     text_id: int
+    core: int
     copies: int
     home_bands: int
     bands: np.ndarray
@@ -43,13 +44,12 @@ def _members(gram_words: int, batches: Batches) -> Iterator[_Member]:
     for batch in batches:
         for rows, texts in text_slices(batch["content"]):
             part = batch[rows]
-            grams, bounds = gram_hashes(texts, gram_words)
             yield from map(
                 _Member,
                 zip(*(part[name].to_pylist() for name in TILE)),
-                *(part[name].to_pylist() for name in ("block", "text_id", "copies", "home_bands")),
+                *(part[name].to_pylist() for name in MEMBER),
                 part["bands"].flatten().to_numpy().reshape(len(texts), -1),
-                (own[run_starts(own)] for own in map(np.sort, np.split(grams, bounds[1:-1]))),
+                gram_sets(texts, gram_words),
             )
 
 
@@ -58,10 +58,10 @@ def _column(members: Sequence[_Member], name: str) -> np.ndarray:
 
 
 def _candidates(left: list[_Member], right: list[_Member]) -> np.ndarray:
-    """The pairs whose first shared band has its bucket at this home: each pair at exactly one."""
+    """The pairs of different cores whose first shared band has its bucket at this home."""
     agree = _column(left, "bands")[:, None] == _column(right, "bands")
     at_home = _column(left, "home_bands")[:, None] >> agree.argmax(axis=2) & 1 == 1
-    return agree.any(axis=2) & at_home
+    return agree.any(axis=2) & at_home & (_column(left, "core")[:, None] != _column(right, "core"))
 
 
 def _verified(gram_words: int, threshold: float, batches: Batches) -> Iterator[_Links]:

@@ -6,7 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallymill.llm.arrays import GOLDEN_GAMMA, bounds_of, fixed_random, mixed, owners_of, ranges
+from tallymill.llm.arrays import (
+    GOLDEN_GAMMA,
+    bounds_of,
+    fixed_random,
+    mixed,
+    owners_of,
+    ranges,
+    run_starts,
+)
 from tallymill.llm.texts import Texts, plain_words
 
 # The bands that a pair shares are kept as the bits of one signed 64-bit number.
@@ -58,6 +66,12 @@ def gram_hashes(texts: Texts, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(grams[ranges(starts, counts)]), bounds_of(counts)
 
 
+def gram_sets(texts: Texts, gram_words: int) -> list[np.ndarray]:
+    """Each text's distinct ``gram_hashes``, sorted."""
+    grams, bounds = gram_hashes(texts, gram_words)
+    return [own[run_starts(own)] for own in map(np.sort, np.split(grams, bounds[1:-1]))]
+
+
 def band_hashes(grams: np.ndarray, starts: np.ndarray, banding: Banding) -> np.ndarray:
     """A row of band hashes for each of the non-empty runs of n-grams that begin at ``starts``."""
     values = (grams >> 32).astype(np.uint32) | 1

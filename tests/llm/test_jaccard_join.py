@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallymill.llm.jaccard_cores import find_cores
 from tallymill.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -90,6 +91,18 @@ def test_classes_and_links_with_crowded_homes_tiled(spark, as_if_large):
     assert bag(result.drop("text_id")) == bag(all_classes(corpus()))
 
 
+def test_a_crowd_of_close_copies_is_counted_as_one_core(spark):
+    rows = [(n, edited(prose("crowd", 150), n, 1 if n < 300 else 3)) for n in range(310)]
+    members = documents(spark, rows).selectExpr(
+        "doc_id AS text_id", "2L AS copies", "binary(text) AS content", "0L AS crowd"
+    )
+    core = find_cores(members, gram_words=5, threshold=0.8).collect()
+    ids = sorted(row.text_id for row in core)
+    assert ids[:300] == list(range(300)) and len(ids) < 310
+    assert set(combinations(ids, 2)) <= set(all_pairs(rows)[1])
+    assert {(row.root, row.links) for row in core} == {(0, 2 * len(ids) - 2)}
+
+
 def test_pairs_come_once_with_their_exact_similarity(spark):
     texts, pairs = all_pairs(corpus())
     names = {text or "": doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
