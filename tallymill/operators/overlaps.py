@@ -29,8 +29,9 @@ from tallymill.plans.workspace import materialize
 
 _WIDE_GROUP = 2_000
 
-# Each group that is set aside adds a number to every list entry.
+# Each group that is set aside adds a number to every list entry, so it has to spare many terms.
 _MOST_SET_ASIDE = 3
+_LEAST_SPARED_SHARE = 1 / 3
 
 # A tile holds a sum for each of its distinct pairs, and is sized for the square of this many.
 _TILE_SIDE = 1_024
@@ -84,14 +85,16 @@ def tiled_lists(
     longest, spare = min(_WIDE_GROUP, slice_rows(spark)), min(min_common - 1, _MOST_SET_ASIDE)
     wide = sizes.where(F.col("size") > longest).orderBy(F.desc("size"), "group")
     widest = wide.take(spare + 1) if (largest or 0) > longest else []
-    if widest[:spare]:
+    spared = sum(row.size**2 for row in widest[:spare])
+    if spared > _LEAST_SPARED_SHARE * (terms or 0):
         entries = _set_aside(entries, sizes, widest[:spare])
+        terms, widest = max(0, terms - spared), widest[spare:]
 
     # A tile has no more distinct pairs than its two blocks can form, nor than it has terms.
     width = spread_width(rows)
     by_memory = min(items, math.sqrt(terms or 0)) / _TILE_SIDE
     blocks = math.ceil(max(by_memory, math.sqrt(2 * _LEAST_TILES_PER_TASK * width)))
-    lists = _paired_parts(entries, blocks, width, has_wide_groups=bool(widest[spare:]))
+    lists = _paired_parts(entries, blocks, width, has_wide_groups=bool(widest))
     task = (F.col("tile") % width).cast("int")
     return lists.repartitionById(width, task).sortWithinPartitions("tile")
 
