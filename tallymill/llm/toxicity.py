@@ -6,8 +6,7 @@ mildest grade and the others. The regression is fitted on the leading words, and
 leaves few of them with a weight. Scoring the corpus is then a single pass without a shuffle.
 
 Labels are rows of ``doc_id`` and an integer ``grade``. Those with a null in either, or without a
-document, are ignored. Of several labels for one id the highest counts, and of several texts the
-last in sort order.
+document, are ignored. Identical texts are one example, with the highest of their labels.
 """
 
 from dataclasses import astuple, dataclass
@@ -22,13 +21,14 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import owners_of, record_lists
 from tallymill.llm.ordinal import Examples, fit_ordinal
 from tallymill.llm.storage import settle
-from tallymill.llm.texts import Texts, Words, per_text, plain_words, report
+from tallymill.llm.texts import Texts, Words, per_text, plain_words, report, text_bytes
+from tallymill.operators.ranking import top_per_group
 from tallymill.sources.tables import literal_table
 
 _MODEL_SCHEMA = (
     "words array<binary>, weights array<double>, thresholds array<double>, grades array<int>"
 )
-_WORD_COUNTS = "counts array<struct<word: binary, count: int>>"
+_CELLS = "cells array<struct<column: int, count: int>>"
 _GRADED = "severity double, toxic_probability double, grade int, toxic boolean"
 
 # Longer runs of letters are encoded data or unspaced script, and would bloat the model.
@@ -83,12 +83,24 @@ def _count(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
     return *np.divmod(pairs, 2**32), counts
 
 
-def _word_counts(texts: Texts) -> dict:
+def _distinct_words(texts: Texts) -> dict:
     words = _lower_words(texts)
     encoded = words.spellings.to_arrow().dictionary_encode()
-    owners, numbers, counts = _count(owners_of(words.bounds), encoded.indices.to_numpy())
-    spellings = encoded.dictionary.take(numbers)
-    return {"counts": record_lists(owners, len(texts), word=spellings, count=counts)}
+    owners, numbers, _ = _count(owners_of(words.bounds), encoded.indices.to_numpy())
+    return {"words": record_lists(owners, len(texts), word=encoded.dictionary.take(numbers))}
+
+
+def _cells(vocabulary: list[bytes], texts: Texts) -> tuple[np.ndarray, ...]:
+    """The ``_count`` of the vocabulary's words, each by its place in that."""
+    words = _lower_words(texts)
+    known = pc.index_in(words.spellings.to_arrow(), pa.array(vocabulary, pa.large_binary()))
+    found = np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False))
+    return _count(words.bounds.searchsorted(found, "right") - 1, known.drop_null().to_numpy())
+
+
+def _cell_lists(vocabulary: list[bytes], texts: Texts) -> dict:
+    owners, columns, counts = _cells(vocabulary, texts)
+    return {"cells": record_lists(owners, len(texts), column=columns, count=counts)}
 
 
 def _unevenness(in_raised: Column, in_all: Column, raised: int, total: int) -> Column:
@@ -101,34 +113,49 @@ def _unevenness(in_raised: Column, in_all: Column, raised: int, total: int) -> C
     return fit(in_raised, in_all) + fit(raised - in_raised, total - in_all)
 
 
+def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The distinct texts of the drawn labels, each with its ``digest`` and ``grade``."""
+    highest = F.max("grade").alias("grade")
+    known = labels.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id")
+    drawn = settle(known.agg(highest).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    by_text = labelled.groupBy(F.sha2(text_bytes(), 256).alias("digest"))
+    return settle(by_text.agg(highest, F.first("text").alias("text")))
+
+
+def _leading_words(sample: DataFrame, count: int) -> list[bytes]:
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
+        return []
+    mildest, total = min(sizes), sum(sizes.values())
+    raised = total - sizes[mildest]
+    words = per_text(_distinct_words, "words array<struct<word: binary>>")["words"]
+    mentions = sample.select((F.col("grade") > mildest).alias("is_raised"), F.inline(words))
+    by_word = mentions.where(F.octet_length("word") <= _LONGEST_WORD_BYTES).groupBy("word")
+    in_raised, in_all = F.count_if("is_raised"), F.count("*")
+    measured = by_word.agg(
+        _unevenness(in_raised, in_all, raised, total).alias("unevenness"),
+        (in_raised * total > in_all * raised).alias("leans_up"),
+    )
+    order = [F.desc("unevenness"), "word"]
+    # The many near copies of one harmless page must not fill every place with its words.
+    ranked = top_per_group(measured, ["leans_up"], order, count)
+    allowed = ranked.where(F.col("leans_up") | (F.col("place") <= count // 2))
+    return [bytes(row.word) for row in allowed.orderBy(*order).take(count)]
+
+
 def _examples(
     documents: DataFrame, labels: DataFrame, training: Training
 ) -> tuple[list[bytes], Examples]:
-    """The leading words of the sample, and its documents over them, in the order of their ids."""
-    known = labels.select("doc_id", F.col("grade").cast("int")).dropna()
-    highest = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = settle(highest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
-    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    chosen = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    counts = per_text(_word_counts, _WORD_COUNTS)["counts"].alias("counts")
-    sample = settle(chosen.select("doc_id", "grade", counts))
-    graded = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
-    grades = graded["grade"].to_numpy()
-
-    mildest = int(grades.min(initial=np.iinfo(np.int32).max))
-    cells = sample.select("doc_id", "grade", F.inline("counts"))
-    in_raised = F.count_if(F.col("grade") > mildest)
-    unevenness = _unevenness(in_raised, F.count("*"), int((grades > mildest).sum()), len(grades))
-    by_word = cells.where(F.octet_length("word") <= _LONGEST_WORD_BYTES).groupBy("word")
-    ranked = by_word.agg(unevenness.alias("unevenness")).orderBy(F.desc("unevenness"), "word")
-    words = [bytes(row.word) for row in ranked.take(training.max_features)]
-
-    numbered = literal_table(sample.sparkSession, list(enumerate(words)), "column int, word binary")
-    matrix = cells.join(F.broadcast(numbered), "word").select("doc_id", "column", "count").toArrow()
-    in_order = matrix.sort_by([("doc_id", "ascending"), ("column", "ascending")])
-    ids, columns, counts = in_order.columns
-    rows = graded["doc_id"].to_numpy().searchsorted(ids.to_numpy())
-    return words, Examples(rows, columns.to_numpy(), np.log1p(counts.to_numpy()), grades)
+    """The leading words of the sample, and its texts over them, in an order that never varies."""
+    sample = _sample(documents, labels, training.max_examples)
+    words = _leading_words(sample, training.max_features)
+    cells = per_text(partial(_cell_lists, words), _CELLS)["cells"].alias("cells")
+    matrix = sample.select("digest", "grade", cells).toArrow().sort_by("digest")
+    lists = matrix["cells"].combine_chunks()
+    rows = lists.value_parent_indices().to_numpy()
+    columns, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    return words, Examples(rows, columns, np.log1p(counts), matrix["grade"].to_numpy())
 
 
 def _fit(words: list[bytes], examples: Examples, penalty: float) -> ToxicityModel:
@@ -171,11 +198,7 @@ def train_on_flags(
 
 
 def _grade(model: ToxicityModel, texts: Texts) -> dict:
-    words = _lower_words(texts)
-    known = pc.index_in(words.spellings.to_arrow(), pa.array(model.words, pa.large_binary()))
-    found = np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False))
-    owners = words.bounds.searchsorted(found, "right") - 1
-    owners, features, counts = _count(owners, known.drop_null().to_numpy())
+    owners, features, counts = _cells(model.words, texts)
     scores = np.bincount(owners, np.take(model.weights, features) * np.log1p(counts), len(texts))
 
     above = np.exp(-np.logaddexp(0, np.array(model.thresholds) - scores[:, None]))

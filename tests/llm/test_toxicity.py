@@ -1,6 +1,7 @@
 """The ordinal regression on known parameters, and the models on held-out documents."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -71,6 +72,15 @@ def test_four_grades_on_held_out_and_odd_rows(spark, tmp_path):
     )
 
 
+def test_copies_of_a_harmless_page_do_not_shape_the_model(spark):
+    rows = [(n, f"{prose(n, 3)} {'grumbly' * (n % 2)}{n % 10}") for n in range(40)]
+    rows += [(n, f"{prose('page', 50)} {n % 100}") for n in range(40, 440)]
+    known = labels(spark, [(n, n % 2 * (n < 40)) for n, _ in rows])
+    model = train_on_grades(documents(spark, rows), known, Training(max_features=12))
+    assert {b"grumbly%d" % digit for digit in range(1, 10, 2)} <= set(model.words)
+    assert model == train_on_grades(documents(spark, rows[:140]), known, Training(max_features=12))
+
+
 @pytest.mark.parametrize("known, grade", [([], 0), ([(1, 2)], 2)], ids=["none", "one grade"])
 def test_labels_without_contrast(spark, known, grade):
     table = documents(spark, [(1, "some words"), (2, None)])
@@ -79,16 +89,26 @@ def test_labels_without_contrast(spark, known, grade):
     assert grade_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_flags_of_the_sample_tables(spark, sample_dir):
-    table, flags = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+def held_out_outcomes(spark, data_dir):
+    """How often each prediction meets each truth, on a quarter of the flags."""
+    table, flags = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = train_on_flags(table, flags.where("doc_id % 4 > 0"))
     held_out = flags.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
-    outcomes = bag(grade_toxicity(table, model).join(held_out, "doc_id").select("toxic", "truth"))
     assert model.grades == [0, 1, 2]
+    return bag(grade_toxicity(table, model).join(held_out, "doc_id").select("toxic", "truth"))
+
+
+def test_held_out_flags_of_the_sample_tables(spark, sample_dir):
+    outcomes = held_out_outcomes(spark, sample_dir)
     assert outcomes[True, True] >= 6 * (outcomes[True, False] + outcomes[False, True])
     assert outcomes[True, True] > 5
 
 
+def test_recall_and_precision_on_the_larger_tables(spark, sample_dir):
+    outcomes = held_out_outcomes(spark, Path(sample_dir).with_name("sf0.1"))
+    assert outcomes[True, True] > max(80, 3 * outcomes[False, True], 20 * outcomes[True, False])
+
+
 def test_query_grades_every_document(spark, sample_dir):
     graded = toxicity_severity(spark, sample_dir).collect()
     assert len(graded) == read_corpus_table(spark, sample_dir, "documents").count()
