@@ -30,8 +30,8 @@ from tallymill.llm.storage import private_folder
 from tallymill.llm.texts import Texts
 
 SEGMENTS = (
-    "segments array<struct<anchor: bigint, digest: binary, "
-    "start: int, end: int, lead: int, reach: int, copies: bigint>>"
+    "segments array<struct<digest: binary, anchor: bigint, "
+    "start: int, end: int, reach: int, lead: int, copies: bigint>>"
 )
 SHARD_COLUMNS = ("anchor", "doc_rank", "text_hash", "start", "lead", "content")
 REPEAT_SCHEMA = "doc_rank bigint, text_hash bigint, start bigint, end bigint"
@@ -39,6 +39,7 @@ REPEAT_SCHEMA = "doc_rank bigint, text_hash bigint, start bigint, end bigint"
 # A symbol of the transform is one machine word of text.
 SYMBOL_BYTES = 8
 
+_NUMBERS = ("anchor", "start", "end", "reach", "lead", "copies")
 _STRETCH_BYTES = 2**16
 
 
@@ -51,54 +52,59 @@ def _rolling_hashes(codes: np.ndarray, doublings: int) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(codes: np.ndarray, window: int, doublings: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor moves on, and the position that it moves to."""
-    runs = [np.empty((2, 0), np.int64)]
-    for origin in range(0, len(codes) - window + 1, _STRETCH_BYTES):
-        hashes = _rolling_hashes(codes[origin : origin + _STRETCH_BYTES + window - 1], doublings)
+def _anchor_runs(codes: np.ndarray, window: int, doublings: int) -> Iterator[tuple]:
+    """The bounds of the runs of windows with one anchor, and those anchors, a stretch at a time."""
+    origin, n_windows = 0, len(codes) - window + 1
+    while origin < n_windows:
+        end = min(origin + _STRETCH_BYTES + window, n_windows)
+        hashes = _rolling_hashes(codes[origin : end + window - 1], doublings)
         placed = hashes.astype(np.int64) << 31 | np.arange(len(hashes))
         least = sliding_minimum(placed, window - 2**doublings + 1)
         firsts = np.flatnonzero(run_starts(least))
-        runs.append(origin + np.array([firsts, least[firsts] % 2**31]))
-    firsts, anchors = np.concatenate(runs, axis=1)
-    moved = run_starts(anchors)
-    return firsts[moved], anchors[moved]
-
-
-def find_segments(window: int, texts: Texts) -> dict:
-    """The ``SEGMENTS`` of each text, in which ``lead`` bytes come before the anchor.
-
-    Periodic text has the same segment again and again. Such a run is given once, with its number
-    of ``copies`` and the position that the last one would ``reach``.
-    """
-    doublings = (window // 3).bit_length() - 1
-    run_firsts, run_anchors = _anchor_runs(texts.codes, window, doublings)
-    cuts = np.sort(np.concatenate([run_firsts, texts.bounds, texts.bounds - window + 1]).clip(0))
+        # The last run may go on beyond the stretch, so the next stretch begins with it.
+        bounds = origin + firsts if end < n_windows else np.append(origin + firsts, end)
+        yield bounds, origin + least[firsts] % 2**31
+        origin = bounds[-1]
+
+
+def _segments(
+    texts: Texts, window: int, anchor_bytes: int, run_bounds: np.ndarray, run_anchors: np.ndarray
+) -> np.ndarray:
+    """A column for each segment of one stretch: its text, its digest in halves, its numbers."""
+    cuts = np.concatenate([run_bounds, texts.bounds, texts.bounds - window + 1])
+    cuts = np.sort(cuts.clip(run_bounds[0], run_bounds[-1]))
     cuts = cuts[run_starts(cuts)]
     owners = texts.owners(cuts[:-1])
     within = cuts[:-1] + window <= texts.bounds[owners + 1]
     owners, starts, ends = owners[within], cuts[:-1][within], cuts[1:][within] + window - 1
-    anchors = run_anchors[run_firsts.searchsorted(starts, "right") - 1]
+    anchors = run_anchors[run_bounds.searchsorted(starts, "right") - 1]
 
     limits = zip(starts.tolist(), ends.tolist())
     digests = b"".join(xxhash.xxh3_128_digest(texts.data[start:end]) for start, end in limits)
     halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
     firsts = np.flatnonzero(run_starts(owners, *halves.T))
     copies = np.diff(firsts, append=len(owners))
-    anchor_texts = (texts.data[at : at + 2**doublings] for at in anchors[firsts].tolist())
+    anchor_texts = (texts.data[at : at + anchor_bytes] for at in anchors[firsts].tolist())
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, anchor_texts)), np.int64)
     origins = texts.bounds[owners[firsts]]
-    segments = record_lists(
-        owners[firsts],
-        len(texts),
-        anchor=np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, anchor_texts)), np.int64),
-        digest=Texts(halves[firsts].tobytes(), 16 * np.arange(len(firsts) + 1)).to_arrow(),
-        start=starts[firsts] - origins,
-        end=ends[firsts] - origins,
-        lead=(anchors - starts)[firsts],
-        reach=ends[firsts + copies - 1] - origins,
-        copies=copies,
-    )
-    return {"segments": segments}
+    places = [starts[firsts], ends[firsts], ends[firsts + copies - 1]] - origins
+    leads = (anchors - starts)[firsts]
+    return np.array([owners[firsts], *halves[firsts].T, hashes, *places, leads, copies])
+
+
+def find_segments(window: int, texts: Texts) -> dict:
+    """The ``SEGMENTS`` of each text, in which ``lead`` bytes come before the anchor.
+
+    Periodic text has the same segment again and again. Such a run is given once, with its number
+    of ``copies`` and the position that the last one would ``reach``.
+    """
+    doublings = (window // 3).bit_length() - 1
+    runs = _anchor_runs(texts.codes, window, doublings)
+    parts = [_segments(texts, window, 2**doublings, *stretch) for stretch in runs]
+    owners, high, low, *numbers = np.hstack([np.empty((3 + len(_NUMBERS), 0), np.int64), *parts])
+    digests = Texts(np.column_stack([high, low]).tobytes(), 16 * np.arange(len(owners) + 1))
+    fields = dict(zip(_NUMBERS, numbers))
+    return {"segments": record_lists(owners, len(texts), digest=digests.to_arrow(), **fields)}
 
 
 def repeated_windows(

@@ -10,8 +10,10 @@ import pytest
 from tallymill.llm.arrays import bounds_of
 from tallymill.llm.collection_bwt import build_collection_bwt
 from tallymill.llm.queries import suffix_array_dedup
+from tallymill.llm.repeated_windows import find_segments
 from tallymill.llm.storage import private_folder
 from tallymill.llm.suffix_dedup import remove_repeats
+from tallymill.llm.texts import Texts
 from tests.llm.corpora import bag, documents, odd_rows, prose, runs_of, sample_rows, sha256
 
 
@@ -86,6 +88,12 @@ def test_crowded_anchors_are_split(spark, as_if_large, window):
     assert bag(result) == bag(counted_windows(rows, window))
 
 
+def test_periodic_text_makes_few_segments():
+    (segments,) = find_segments(400, Texts.of([b"a" * 300_000]))["segments"].to_pylist()
+    assert len(segments) < 10
+    assert sum(segment["copies"] for segment in segments) == 300_000 - 399
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
