@@ -7,7 +7,7 @@ segments with the same anchor (see ``repeated_windows``), and the anchors are de
 1. Only hashes of the segments are shuffled. One whose anchor occurs nowhere else has no repeat,
    and one that occurs twice is a repeat from end to end.
 2. Where different segments share an anchor, one copy of each is fetched from its document.
-3. An anchor with too many of those for one shard is split by longer anchors, until none is.
+3. An anchor with too many of those is split by longer anchors, until none is.
 4. Each shard builds the collection transform and common prefixes of its segments column by
    column, through files in the shared folder, and reads the repeated windows off them.
 """
@@ -30,6 +30,8 @@ from tallymill.plans.workspace import fresh_path
 WINDOW_BYTES = 400
 SHARD_BYTES = 2**21
 
+# An anchor may fill only a part of a shard, so that the tasks that get several come out even.
+_LEAST_ANCHORS_PER_SHARD = 16
 _SPLIT_FACTOR = 8
 _REMAINDER = f"n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
 
@@ -111,7 +113,7 @@ def _split(segments: DataFrame, window: int, step: int) -> DataFrame:
 def _repeats(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows of keyed documents."""
     spark = documents.sparkSession
-    fits = F.col("rivals") <= max(2, shard_bytes // window)
+    fits = F.col("rivals") <= max(2, shard_bytes // window // _LEAST_ANCHORS_PER_SHARD)
     spans, undecided = _sift(_shared_segments(documents, window))
     found, compared, step = [spans], [], window
     undecided = settle(_with_contents(documents, undecided))
