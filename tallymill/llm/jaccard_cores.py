@@ -21,6 +21,7 @@ from tallymill.llm.storage import settle
 from tallymill.llm.texts import Texts, per_text
 from tallymill.operators.joins import counted_join, lookup_join
 from tallymill.operators.ranking import top_per_group
+from tallymill.sources.tables import literal_table
 
 CORE_SCHEMA = "text_id bigint, root bigint, links bigint"
 
@@ -52,6 +53,8 @@ def find_cores(members: DataFrame, gram_words: int, threshold: float) -> DataFra
     Args:
         members: ``text_id``, ``copies``, ``content``, and the one ``crowd`` that the text is in.
     """
+    if members.isEmpty():
+        return literal_table(members.sparkSession, [], CORE_SCHEMA)
     voters = top_per_group(members, ["crowd"], [F.xxhash64("text_id"), "text_id"], _VOTERS)
     ballots = voters.groupBy("crowd").agg(F.collect_list("content").alias("voters"))
     vote = per_text(partial(_consensus, gram_words), "centre binary", "voters", content=F.lit(b""))

@@ -106,29 +106,29 @@ def _visits(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(housed.groupBy("home", "text_id", "weight").agg(home_bands))
 
 
-def _candidates(documents: DataFrame, texts: DataFrame, visits: DataFrame) -> DataFrame:
-    """The texts that have a home, with their ``content``."""
-    wanted = settle(texts.join(visits, "text_id", "semi"))
+def _routes(visits: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text's ``visits``, at most one per band, and as ``crowd`` its largest crowded home."""
+    homes = visits.groupBy("home").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
+    crowded = settle(homes.where(F.col("load") > block_bytes))
+    by_text = counted_join(visits, crowded, "home", "n", "left").groupBy("text_id")
+    return by_text.agg(
+        F.collect_list(F.struct("home", "home_bands", "weight")).alias("visits"),
+        F.expr("max(IF(n IS NULL, NULL, (n, home))).home AS crowd"),
+    )
+
+
+def _candidates(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that have a home, with their routes and their ``content``."""
+    routes = _routes(_visits(texts, similarity), similarity.block_bytes)
+    wanted = settle(texts.join(routes, "text_id"))
     contents = documents.select(F.col("doc_id").cast("bigint").alias("text_id"), "text")
     found = contents.join(wanted, "text_id").where(_digest() == F.col("digest"))
     # Spark splits a skewed join only if nothing after it relies on its partitioning.
-    loaded = settle(found.select("text_id", "copies", "bands", text_bytes().alias("content")))
+    loaded = settle(found.select(*routes.columns, "copies", "bands", text_bytes().alias("content")))
     has_repeats = not wanted.where("n_rows > 1").isEmpty()
     return settle(loaded.dropDuplicates(["text_id"])) if has_repeats else loaded
 
 
-def _cores(candidates: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cores of the crowded homes. A text can be in that of the largest one it visits."""
-    homes = visits.groupBy("home").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
-    crowded = settle(homes.where(F.col("load") > similarity.block_bytes))
-    if crowded.isEmpty():
-        return literal_table(visits.sparkSession, [], CORE_SCHEMA)
-    by_text = counted_join(visits, crowded, "home", "n").groupBy("text_id")
-    crowds = by_text.agg(F.max_by("home", F.struct("n", "home")).alias("crowd"))
-    members = settle(candidates.drop("bands").join(crowds, "text_id"))
-    return find_cores(members, similarity.gram_words, similarity.threshold)
-
-
 def _seats(visits: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
     """Give each visit a ``block``, and the number of blocks from the first on that it ``meets``.
 
@@ -157,13 +157,14 @@ def _seats(visits: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _tiles(
-    candidates: DataFrame, visits: DataFrame, cores: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _tiles(candidates: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
     """The members of all tiles with their texts, sorted by tile within each task."""
-    seats = _seats(visits, cores, similarity.block_bytes).where("meets > 0")
+    in_crowds, others = candidates.where("crowd IS NOT NULL"), candidates.where("crowd IS NULL")
+    seats = _seats(in_crowds.select("text_id", F.inline("visits")), cores, block_bytes)
+    seated = in_crowds.join(seats.where("meets > 0"), "text_id")
+    in_one_tile = others.selectExpr("*", "inline(visits)", "text_id core", "0L block", "1L meets")
     return (
-        candidates.join(seats, "text_id")
+        seated.unionByName(in_one_tile.drop("weight"))
         .withColumn("other_block", F.expr("explode(sequence(0, meets - 1))"))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
@@ -175,11 +176,11 @@ def _tiles(
 
 def _classified_texts(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text with its ``class_id``, and its ``links`` to documents of other texts."""
-    visits = _visits(texts, similarity)
-    candidates = _candidates(documents, texts, visits)
-    cores = _cores(candidates, visits, similarity)
-    tally = partial(jaccard_tiles.tally_links, similarity.gram_words, similarity.threshold)
-    tiles = _tiles(candidates, visits, cores, similarity)
+    candidates = _candidates(documents, texts, similarity)
+    measure = similarity.gram_words, similarity.threshold
+    cores = find_cores(candidates.where("crowd IS NOT NULL"), *measure)
+    tiles = _tiles(candidates, cores, similarity.block_bytes)
+    tally = partial(jaccard_tiles.tally_links, *measure)
     tallies = tiles.mapInArrow(tally, jaccard_tiles.TALLY_SCHEMA).unionByName(cores)
     linked = settle(
         tallies.groupBy("text_id").agg(
@@ -230,9 +231,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     _, texts = _distinct_texts(documents, similarity)
     pairs = partial(jaccard_tiles.list_pairs, similarity.gram_words, similarity.threshold)
-    visits = _visits(texts, similarity)
     no_cores = literal_table(texts.sparkSession, [], CORE_SCHEMA)
-    tiles = _tiles(_candidates(documents, texts, visits), visits, no_cores, similarity)
+    tiles = _tiles(_candidates(documents, texts, similarity), no_cores, similarity.block_bytes)
     return tiles.mapInArrow(pairs, jaccard_tiles.PAIR_SCHEMA)
 
 
