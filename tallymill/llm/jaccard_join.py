@@ -4,15 +4,15 @@
 2. Only ids are shuffled on the band hashes. A bucket's *home* is its smallest id. Near copies share
    most of their buckets and homes, so a text travels once per home and not once per band.
 3. The visitors of a crowded home are dealt into blocks of bounded size. Each two blocks make a
-   *tile*, which any task can take. Texts that are provably linked, as the near copies of one page
-   mostly are, are counted and never meet in a tile (see ``jaccard_cores``).
+   *tile*, which any task can take. Texts so close to one page that they are provably linked are
+   counted, and never meet in a tile (see ``jaccard_cores``).
 4. A tile verifies its candidates on their full n-gram sets. It passes on each member's number of
    links and one edge that keeps it connected, so pairs become rows only on request.
 
-A ``doc_id`` names one document. Rows without one are left out, repeated rows count once, and of
-different texts under one id the one with the smallest SHA-256 counts. Words are those of
-``plain_words``. A text without any, as a null or empty one, is linked only with identical texts.
-Long texts are compared whole, and no documents give no rows.
+A ``doc_id`` names one document: repeated rows count once, and of different texts under one id the
+one with the smallest SHA-256 counts. A row without an id goes by a hash of its text above 2**62,
+and so ranks last. Words are those of ``plain_words``. A text without any, as a null or empty one,
+is linked only with identical texts. Long texts are compared whole, and no documents give no rows.
 """
 
 import math
@@ -66,6 +66,11 @@ def _digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(text_bytes(text), 256))
 
 
+def _name() -> Column:
+    stand_in = F.shiftrightunsigned(F.xxhash64(text_bytes()), 2) + 2**62
+    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("name")
+
+
 def _sketch(gram_words: int, banding: Banding, texts: Texts) -> dict:
     grams, bounds = gram_hashes(texts, gram_words)
     has_words = np.diff(bounds) > 0
@@ -81,18 +86,17 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataF
         F.octet_length(text_bytes()).alias("n_bytes"),
         per_text(sketch, "bands array<bigint>")["bands"].alias("bands"),
     )
-    named = documents.where("doc_id IS NOT NULL")
-    by_id = named.select(F.col("doc_id").cast("bigint"), text.alias("text")).groupBy("doc_id")
+    by_id = documents.select("doc_id", _name(), text.alias("text")).groupBy("doc_id", "name")
     chosen = by_id.agg(F.count("*").alias("n_rows"), F.min("text").alias("text"))
-    members = settle(chosen.select("doc_id", "n_rows", "text.*"))
+    members = settle(chosen.select("doc_id", "name", "n_rows", "text.*"))
     texts = members.groupBy("digest").agg(
-        F.min("doc_id").alias("text_id"),
+        F.min("name").alias("text_id"),
         F.count("*").alias("copies"),
         F.max("n_rows").alias("n_rows"),
         F.first("n_bytes").alias("n_bytes"),
         F.first("bands").alias("bands"),
     )
-    return members.select("doc_id", "n_rows", "digest"), settle(texts)
+    return members.select("doc_id", "name", "n_rows", "digest"), settle(texts)
 
 
 def _visits(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -121,7 +125,7 @@ def _candidates(documents: DataFrame, texts: DataFrame, similarity: Similarity)
     """The texts that have a home, with their routes and their ``content``."""
     routes = _routes(_visits(texts, similarity), similarity.block_bytes)
     wanted = settle(texts.join(routes, "text_id"))
-    contents = documents.select(F.col("doc_id").cast("bigint").alias("text_id"), "text")
+    contents = documents.select(_name().alias("text_id"), "text")
     found = contents.join(wanted, "text_id").where(_digest() == F.col("digest"))
     # Spark splits a skewed join only if nothing after it relies on its partitioning.
     loaded = settle(found.select(*routes.columns, "copies", "bands", text_bytes().alias("content")))
@@ -238,12 +242,12 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each class: that of its smallest ``doc_id``."""
-    classified = _classified(documents, similarity).where("doc_id <> class_id OR n_rows > 1")
-    affected = settle(classified.selectExpr("doc_id", "digest", "doc_id = class_id AS stays"))
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(affected.select("doc_id"), "doc_id", "anti").select("row.*")
+    classified = _classified(documents, similarity).where("name <> class_id OR n_rows > 1")
+    affected = settle(classified.selectExpr("name", "digest", "name = class_id AS stays"))
+    rows = documents.select(_name(), F.struct("*").alias("row"))
+    kept = rows.join(affected.select("name"), "name", "anti").select("row.*")
     repeated = affected.where("stays")
     if repeated.isEmpty():
         return kept
-    chosen = settle(rows.join(repeated, "doc_id").where(_digest("row.text") == F.col("digest")))
-    return kept.union(chosen.dropDuplicates(["doc_id"]).select("row.*"))
+    chosen = settle(rows.join(repeated, "name").where(_digest("row.text") == F.col("digest")))
+    return kept.union(chosen.dropDuplicates(["name"]).select("row.*"))

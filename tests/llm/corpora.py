@@ -15,7 +15,7 @@ SYLLABLES = "ka lo mi ne su ra ti vo be du ge fa ré ñu ßö zy th on er an".sp
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "findings row digest doc_rank text_hash text_id n_words kept spans start end n copies "
-    "content grade word count changed payload class_id"
+    "content grade word count changed payload class_id name"
 ).split()
 
 

@@ -44,9 +44,9 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
         kept.append(sorted(row.doc_id or 0 for row in docs.select("doc_id").collect()))
     assert kept == [
         [0, 2, 3, 4, 5, 6, 7, 905, 905, 906, 906, 908],
-        [2, 3, 6, 7, 905, 906, 908],
-        [2, 3, 7, 905, 906, 908],
-        [2, 3, 7, 905, 906, 908],
+        [0, 2, 3, 6, 7, 905, 906, 908],
+        [0, 2, 3, 7, 905, 906, 908],
+        [0, 2, 3, 7, 905, 906, 908],
     ]
     assert not docs.where("n_chars <> length(text) OR text LIKE '%made-up%'").count()
 

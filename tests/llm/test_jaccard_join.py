@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 
 from tallymill.llm.jaccard_cores import find_cores
 from tallymill.llm.jaccard_join import (
@@ -42,13 +43,22 @@ def corpus():
         edited(prose("long", 100_000), 1, 50),
     ]
     random.Random(0).shuffle(texts)
-    return [*enumerate(texts), *odd_rows()]
+    return [*enumerate(texts), (None, prose("crowd", 151)), (None, None), *odd_rows()]
+
+
+def name_of(doc_id, text):
+    stand_in = 2**62 + xxhash.xxh64_intdigest((text or "").encode(), seed=42) // 4
+    return stand_in if doc_id is None else doc_id
+
+
+def id_of(name):
+    return name if name < 2**62 else None
 
 
 def all_pairs(rows):
     """The text that counts for each id, and the similarity of each linked pair of ids."""
     ranked = sorted(rows, key=lambda row: sha256(row[1] or ""), reverse=True)
-    texts = {doc_id: text for doc_id, text in ranked if doc_id is not None}
+    texts = {name_of(doc_id, text): text for doc_id, text in ranked}
     holders, sizes = defaultdict(list), {}
     for doc_id, text in sorted(texts.items()):
         words = plain_words(text)
@@ -68,7 +78,7 @@ def all_classes(rows):
     while any(classes[one] != classes[other] for one, other in pairs):
         for one, other in pairs:
             classes[one] = classes[other] = min(classes[one], classes[other])
-    return [(doc_id, classes[doc_id], links[doc_id]) for doc_id in texts]
+    return [(id_of(name), classes[name], links[name]) for name in texts]
 
 
 def test_banding_is_the_longest_that_reaches_the_recall():
@@ -117,7 +127,7 @@ def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(table)
     firsts = {class_id for _, class_id, _ in all_classes(corpus())}
     assert kept.columns == table.columns
-    assert bag(kept.select("doc_id", "text")) == bag([(first, texts[first]) for first in firsts])
+    assert bag(kept.select("doc_id", "text")) == bag([(id_of(n), texts[n]) for n in firsts])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
