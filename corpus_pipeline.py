@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, that of its smallest id. Rows without an id go."""
+    """Keep one row of each class of near copies, that of its smallest id."""
     return drop_near_duplicates(docs)
 
 
