@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MOST_STEPS = 2_000
-_TOLERANCE = 1e-7
+_MOST_PASSES = 20
+_STEPS_PER_PASS = 100
+_TOLERANCE = 1e-5
 
 
 class Examples(NamedTuple):
@@ -48,37 +49,51 @@ def loss_and_gradient(
     return loss, np.concatenate([by_weight, by_free])
 
 
+def _descend(
+    examples: Examples, n_features: int, penalty: float, current: np.ndarray
+) -> np.ndarray:
+    """Some steps of accelerated proximal descent, shorter for the parameters that are used more."""
+    sizes = np.bincount(examples.grades)[1:]
+    costs = np.concatenate([np.full(n_features, penalty), np.zeros(len(sizes))])
+    usage = np.bincount(examples.columns, examples.values**2, n_features)
+    rates, ahead = 1 / (1 + np.concatenate([usage, sizes])), current
+    for step in range(_STEPS_PER_PASS):
+        loss, gradient = loss_and_gradient(examples, n_features, ahead)
+        while True:
+            moved = ahead - rates * gradient
+            proposal = np.sign(moved) * np.maximum(np.abs(moved) - rates * costs, 0)
+            change = proposal - ahead
+            promised = loss + change @ (gradient + change / (2 * rates))
+            if loss_and_gradient(examples, n_features, proposal)[0] <= promised + _TOLERANCE:
+                break
+            rates = rates / 2
+        ahead = proposal + step / (step + 3) * (proposal - current)
+        current, rates = proposal, 1.2 * rates
+    return current
+
+
 def fit_ordinal(
     examples: Examples, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of least loss, where each weight costs ``penalty`` times its size.
 
-    The grades must run from 0 to at least 1, and each must occur. The method is accelerated
-    proximal gradient descent, with a step for each parameter that follows how often it is used.
+    The grades must run from 0 to at least 1, and each must occur. Most weights end up 0, so a pass
+    works only on the features that have one or would gain from one.
     """
-    sizes = np.bincount(examples.grades)
-    below = np.cumsum(sizes)[:-1] / sizes.sum()
+    below = np.cumsum(np.bincount(examples.grades))[:-1] / len(examples.grades)
     start = np.log(below / (1 - below))
-    current = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
-    costs = np.concatenate([np.full(n_features, penalty), np.zeros(len(start))])
-    usage = np.bincount(examples.columns, examples.values**2, n_features)
-    scales = 1 / (1 + np.concatenate([usage, sizes[1:]]))
-
-    ahead, objective, rate, streak = current, np.inf, 1.0, 0
-    for _ in range(_MOST_STEPS):
-        loss, gradient = loss_and_gradient(examples, n_features, ahead)
-        while True:
-            moved = ahead - rate * scales * gradient
-            proposal = np.sign(moved) * np.maximum(np.abs(moved) - rate * scales * costs, 0)
-            change = proposal - ahead
-            new_loss, _ = loss_and_gradient(examples, n_features, proposal)
-            if new_loss <= loss + change @ (gradient + change / (2 * rate * scales)) + _TOLERANCE:
-                break
-            rate /= 2
-        gain = objective - (new_loss + costs @ np.abs(proposal))
-        if abs(gain) <= _TOLERANCE * (1 + new_loss) and not streak:
+    parameters = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
+    weights, free = np.split(parameters, [n_features])
+    earlier = np.inf
+    for _ in range(_MOST_PASSES):
+        loss, gradient = loss_and_gradient(examples, n_features, parameters)
+        objective = loss + penalty * np.abs(weights).sum()
+        if abs(earlier - objective) <= _TOLERANCE * objective:
             break
-        streak = streak + 1 if gain > _TOLERANCE * (1 + new_loss) else 0
-        ahead = proposal + streak / (streak + 3) * (proposal - current)
-        current, objective, rate = proposal, new_loss + costs @ np.abs(proposal), 1.1 * rate
-    return current[:n_features], _thresholds(current[n_features:])
+        earlier = objective
+        working = (weights != 0) | (np.abs(gradient[:n_features]) > penalty)
+        rows, columns, values = (part[working[examples.columns]] for part in examples[:3])
+        narrowed = Examples(rows, np.cumsum(working)[columns] - 1, values, examples.grades)
+        moving = np.append(working, np.ones(len(free), np.bool_))
+        parameters[moving] = _descend(narrowed, working.sum(), penalty, parameters[moving])
+    return weights, _thresholds(free)
