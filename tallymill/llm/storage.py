@@ -17,6 +17,9 @@ from tallymill.sources import files
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BUFFER_BYTES = 2**20
 
+# Hadoop's names for file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute the rows into a scratch table, and free the shuffle files that led to it at once."""
@@ -48,23 +51,34 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return files.qualified(spark, path).replace(":///", ":/", 1)
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches what Spark calls by this URI."""
+    scheme, colon, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
+
+
 @contextmanager
 def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is whole.
 
     A task that is run again therefore replaces its file, and never leaves half of one in sight.
     """
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = locate(folder)
     hidden = f"{path}/.{uuid.uuid4().hex}.partial"
-    with file_system.open_output_stream(hidden, None, _BUFFER_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(hidden, None, _BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(hidden)
+        raise
     file_system.move(hidden, f"{path}/{name}")
 
 
 @contextmanager
 def private_folder(parent: str) -> Iterator[fs.FileSystem]:
     """A new folder for one attempt of a task, which is removed when the block ends."""
-    file_system, path = fs.FileSystem.from_uri(f"{parent}/{uuid.uuid4().hex}")
+    file_system, path = locate(f"{parent}/{uuid.uuid4().hex}")
     file_system.create_dir(path)
     try:
         yield fs.SubTreeFileSystem(path, file_system)
