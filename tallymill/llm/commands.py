@@ -1,6 +1,6 @@
 """The corpus operators as commands from table to table: ``python -m tallymill.llm COMMAND ...``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import bpe, toxicity, warc
 from tallymill.llm.chunk_dedup import remove_repeated_chunks
@@ -75,6 +75,18 @@ def _decode(encoded: DataFrame, rank_file: str, output_path: str) -> None:
     write_table(bpe.decode_documents(encoded, rank_file), output_path)
 
 
+def _normalise_warc(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    level: int = warc.GZIP_LEVEL,
+    skip_damaged: bool = False,
+) -> None:
+    """Give WARC files a gzip member per record and an index, and list them in FOLDER_sources."""
+    outcomes = warc.normalise_archives(spark, source, folder, level, skip_damaged)
+    write_table(outcomes, f"{folder.rstrip('/')}_sources")
+
+
 COMMANDS = {
     "filter-quality": _filter_quality,
     "filter-licenses": _filter_licenses,
@@ -88,5 +100,5 @@ COMMANDS = {
     "encode": _encode,
     "decode": _decode,
     "write-warc": warc.write_archives,
-    "normalise-warc": warc.normalise_archives,
+    "normalise-warc": _normalise_warc,
 }

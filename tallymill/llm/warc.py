@@ -18,7 +18,6 @@ from itertools import chain
 
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.llm import warc_records
-from tallymill.llm.storage import new_folder, published, settle
+from tallymill.llm.storage import locate, new_folder, published, settle
 from tallymill.llm.texts import text_bytes, text_slices
 from tallymill.llm.warc_records import BLANK_LINE, GZIP_MEMBER
 from tallymill.operators.joins import counted_join
@@ -47,6 +46,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 2**20
 _WRITTEN = "archive string, n_records bigint"
+_NORMALISED = f"source string, {_WRITTEN}, damage string"
 _RECORDS = (
     "archive string, offset bigint, fields map<string, string>, "
     "http_fields map<string, string>, payload binary"
@@ -142,10 +142,10 @@ def write_archives(
     return settle(records.mapInArrow(partial(_write_stream, uri, level), _WRITTEN))
 
 
-def _normalise(source: str, folder: str, level: int) -> pa.RecordBatch:
+def _normalise(source: str, folder: str, level: int) -> dict:
     # The hash keeps apart files of one name from different folders.
     name = f"{xxhash.xxh3_64_hexdigest(source.encode())}{ARCHIVE_SUFFIX}"
-    file_system, path = fs.FileSystem.from_uri(source)
+    file_system, path = locate(source)
     offset = n_records = 0
     with (
         io.BufferedReader(file_system.open_input_stream(path, None), _BUFFER_BYTES) as stored,
@@ -159,21 +159,28 @@ def _normalise(source: str, folder: str, level: int) -> pa.RecordBatch:
             described = (" ".join(fields.get(field, "").split()) for field in _INDEXED_FIELDS)
             index.write("\t".join([str(offset), str(length), *described]).encode() + b"\n")
             offset, n_records = offset + length, n_records + 1
-    return pa.record_batch(
-        {"source": [source], "archive": [f"{folder}/{name}"], "n_records": [n_records]}
-    )
+    return {"archive": f"{folder}/{name}", "n_records": n_records}
 
 
-def _normalise_all(folder: str, level: int, batches: Batches) -> Batches:
+def _normalise_all(
+    schema: pa.Schema, folder: str, level: int, skip_damaged: bool, batches: Batches
+) -> Batches:
     for source in chain.from_iterable(batch["source"].to_pylist() for batch in batches):
         try:
-            yield _normalise(source, folder, level)
+            outcome = _normalise(source, folder, level)
         except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
-            raise ValueError(f"{source} is damaged: {error}") from error
+            if not skip_damaged:
+                raise ValueError(f"{source} is damaged: {error}") from error
+            outcome = {"n_records": 0, "damage": str(error)}
+        yield pa.RecordBatch.from_pylist([{"source": source, **outcome}], schema)
 
 
 def normalise_archives(
-    spark: SparkSession, source: str, folder: str, level: int = GZIP_LEVEL
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    level: int = GZIP_LEVEL,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """Rewrite WARC files with a gzip member per record, each with a tab-separated sidecar index.
 
@@ -186,11 +193,15 @@ def normalise_archives(
     Args:
         source: a file, folder or glob.
         folder: must be new or empty.
+        skip_damaged: go on past damaged files, so that one bad download does not undo a whole
+            crawl. They get no ``archive``, and a further column names their ``damage``.
     """
     listed = spark.read.format("binaryFile").load(source)
     sources = listed.select(F.col("_metadata.file_path").alias("source"))
-    normalise = partial(_normalise_all, new_folder(spark, folder), level)
-    return settle(sources.mapInArrow(normalise, f"source string, {_WRITTEN}"))
+    schema = to_arrow_schema(StructType.fromDDL(_NORMALISED))
+    normalise = partial(_normalise_all, schema, new_folder(spark, folder), level, skip_damaged)
+    outcomes = settle(sources.mapInArrow(normalise, _NORMALISED))
+    return outcomes if skip_damaged else outcomes.drop("damage")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +215,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def _records(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for archive, members in zip(batch["archive"].to_pylist(), batch["members"]):
-            file_system, path = fs.FileSystem.from_uri(archive)
+            file_system, path = locate(archive)
             with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stored:
                 for offset, length in zip(*(part.to_pylist() for part in members.values.flatten())):
                     stored.seek(offset)

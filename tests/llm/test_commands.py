@@ -5,6 +5,7 @@ import pytest
 from tallymill.cli import main
 from tallymill.llm.commands import COMMANDS
 from tallymill.llm.queries import default_rank_file
+from tallymill.llm.warc import read_index, read_records
 from tests.llm.corpora import bag, documents, prose
 
 
@@ -27,3 +28,17 @@ def test_one_command_reads_what_another_wrote(spark, tmp_path):
     run("encode", tmp_path / "free", default_rank_file(), tmp_path / "ids")
     run("decode", tmp_path / "ids", default_rank_file(), tmp_path / "bytes")
     assert bag(spark.read.parquet(str(tmp_path / "bytes"))) == bag([(1, rows[0][1].encode())])
+
+
+def test_damaged_archives_can_be_skipped_and_are_listed(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    (tmp_path / "whole.warc").write_bytes(record)
+    # This archive is cut short on purpose.
+    (tmp_path / "cut.warc").write_bytes(record + record[:-6])
+    run("normalise-warc", tmp_path / "*.warc", tmp_path / "out", "--skip-damaged")
+    listed = spark.read.parquet(str(tmp_path / "out_sources"))
+    outcomes = listed.selectExpr("substring_index(source, '/', -1)", "n_records", "damage")
+    expected = [("whole.warc", 1, None), ("cut.warc", 0, "a record's content is cut short")]
+    assert bag(outcomes) == bag(expected)
+    records = read_records(read_index(spark, str(tmp_path / "out")))
+    assert bag(records.select("payload")) == bag([(b"abc",)])

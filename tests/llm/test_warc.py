@@ -107,4 +107,4 @@ def test_damaged_file_fails_by_name_and_is_not_published(spark, tmp_path, conten
     (tmp_path / "bad.warc.gz").write_bytes(content)
     with pytest.raises(Exception, match="bad.warc.gz is damaged"):
         normalise_archives(spark, str(tmp_path / "bad.warc.gz"), str(tmp_path / "out"))
-    assert not list((tmp_path / "out").glob("[!.]*"))
+    assert not list((tmp_path / "out").iterdir())
