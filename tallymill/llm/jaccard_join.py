@@ -4,8 +4,8 @@
 2. Only ids are shuffled on the band hashes. A bucket's *home* is its smallest id. Near copies share
    most of their buckets and homes, so a text travels once per home and not once per band.
 3. The visitors of a crowded home are dealt into blocks of bounded size. Each two blocks make a
-   *tile*, which any task can take. Texts so close to one page that they are provably linked are
-   counted, and never meet in a tile (see ``jaccard_cores``).
+   *tile*, which any task can take. Texts that are provably linked, or provably not, never meet
+   in one (see ``jaccard_crowds``).
 4. A tile verifies its candidates on their full n-gram sets. It passes on each member's number of
    links and one edge that keeps it connected, so pairs become rows only on request.
 
@@ -16,6 +16,7 @@ is linked only with identical texts. Long texts are compared whole, and no docum
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from tallymill.jobs.graphs.components import connected_components
 from tallymill.llm import jaccard_tiles
 from tallymill.llm.arrays import bounds_of
-from tallymill.llm.jaccard_cores import CORE_SCHEMA, find_cores
-from tallymill.llm.jaccard_tiles import MEMBER, TILE
+from tallymill.llm.jaccard_crowds import Crowds
+from tallymill.llm.jaccard_tiles import MEMBER, TALLY_SCHEMA, TILE
 from tallymill.llm.minhash import Banding, band_hashes, gram_hashes
 from tallymill.llm.storage import settle
 from tallymill.llm.texts import Texts, per_text, text_bytes
@@ -36,6 +37,9 @@ from tallymill.operators.joins import counted_join, lookup_join
 from tallymill.plans.sizing import spread_width
 from tallymill.sources.tables import literal_table
 
+# Picks groups of a crowd's texts whose pairs need no tile, as rows of ``TALLY_SCHEMA``.
+_Shortcut = Callable[[Crowds], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -100,24 +104,39 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataF
 
 
 def _visits(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's homes, with the bands that lead there as bits, and its ``weight`` in a block."""
+    """Each text's homes, with the bands that lead there as bits, and its ``weight`` in a block.
+
+    A visit's ``company`` is the summed size of those bands' buckets.
+    """
     lightest = math.ceil(similarity.block_bytes / similarity.block_texts)
     weight = F.expr(f"least(greatest(n_bytes, {lightest}), {similarity.block_bytes}) AS weight")
     entries = texts.select("text_id", weight, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("text_id").alias("home"), F.count("*").alias("n"))
     housed = counted_join(entries, settle(buckets.where("n > 1")), "bucket", "n")
     home_bands = F.expr("bit_or(shiftleft(1L, band))").alias("home_bands")
-    return settle(housed.groupBy("home", "text_id", "weight").agg(home_bands))
+    by_visit = housed.groupBy("home", "text_id", "weight")
+    return settle(by_visit.agg(home_bands, F.sum("n").alias("company")))
 
 
-def _routes(visits: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text's ``visits``, at most one per band, and as ``crowd`` its largest crowded home."""
+def _crowded_homes(visits: DataFrame, block_bytes: int) -> DataFrame:
+    """The homes that fill more than a block, each with the visitor of most company as ``hub``.
+
+    The homes of one page's copies thus get the same hub: the copy that is most like all the others.
+    """
     homes = visits.groupBy("home").agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
     crowded = settle(homes.where(F.col("load") > block_bytes))
-    by_text = counted_join(visits, crowded, "home", "n", "left").groupBy("text_id")
-    return by_text.agg(
-        F.collect_list(F.struct("home", "home_bands", "weight")).alias("visits"),
-        F.expr("max(IF(n IS NULL, NULL, (n, home))).home AS crowd"),
+    by_text = counted_join(visits, crowded, "home", "n", "semi").groupBy("text_id")
+    visitors = by_text.agg(F.sum("company").alias("company"), F.collect_list("home").alias("homes"))
+    offers = visitors.selectExpr("explode(homes) AS home", "(company, text_id) AS hub")
+    return settle(offers.groupBy("home").agg(F.max("hub").alias("hub"), F.count("*").alias("n")))
+
+
+def _routes(visits: DataFrame, block_bytes: int) -> DataFrame:
+    """Each text's ``visits``, at most one per band, and as ``crowd`` the best hub that it meets."""
+    marked = counted_join(visits, _crowded_homes(visits, block_bytes), "home", "n", "left")
+    return marked.groupBy("text_id").agg(
+        F.expr("collect_list((home, home_bands, weight, hub IS NOT NULL AS crowded)) AS visits"),
+        F.max("hub")["text_id"].alias("crowd"),
     )
 
 
@@ -161,31 +180,47 @@ def _seats(visits: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _tiles(candidates: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of all tiles with their texts, sorted by tile within each task."""
-    in_crowds, others = candidates.where("crowd IS NOT NULL"), candidates.where("crowd IS NULL")
-    seats = _seats(in_crowds.select("text_id", F.inline("visits")), cores, block_bytes)
-    seated = in_crowds.join(seats.where("meets > 0"), "text_id")
+def _seated(
+    candidates: DataFrame, similarity: Similarity, shortcut: _Shortcut | None
+) -> tuple[DataFrame, DataFrame]:
+    """The visits that need a tile, with their texts and seats, and the cores that spare others."""
+    members, others = candidates.where("crowd IS NOT NULL"), candidates.where("crowd IS NULL")
     in_one_tile = others.selectExpr("*", "inline(visits)", "text_id core", "0L block", "1L meets")
+    cores = literal_table(candidates.sparkSession, [], TALLY_SCHEMA)
+    if members.isEmpty():
+        return in_one_tile, cores
+    crowds = Crowds(members, similarity.gram_words, similarity.threshold)
+    if shortcut:
+        cores = shortcut(crowds)
+    marked = members.join(crowds.loners().withColumn("alone", F.lit(True)), "text_id", "left")
+    # Outside the crowded homes, a loner may still meet texts that it was not weighed against.
+    visits = marked.selectExpr("text_id", "alone", "inline(visits)")
+    seats = _seats(visits.where("alone IS NULL OR NOT crowded"), cores, similarity.block_bytes)
+    seated = members.join(seats.where("meets > 0"), "text_id")
+    return seated.unionByName(in_one_tile.drop("weight", "crowded")), cores
+
+
+def _tiles(seated: DataFrame, width: int) -> DataFrame:
+    """The members of all tiles with their texts, sorted by tile within each task."""
     return (
-        seated.unionByName(in_one_tile.drop("weight"))
-        .withColumn("other_block", F.expr("explode(sequence(0, meets - 1))"))
+        seated.withColumn("other_block", F.expr("explode(sequence(0, meets - 1))"))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
         .select(*TILE, *MEMBER, "bands", "content")
-        .repartition(spread_width(candidates), *TILE)
+        .repartition(width, *TILE)
         .sortWithinPartitions(*TILE)
     )
 
 
-def _classified_texts(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text with its ``class_id``, and its ``links`` to documents of other texts."""
+def _classified_texts(
+    documents: DataFrame, texts: DataFrame, similarity: Similarity, shortcut: _Shortcut
+) -> DataFrame:
+    """Each distinct text with its ``class_id``, and the ``links`` to other texts that were seen."""
     candidates = _candidates(documents, texts, similarity)
-    measure = similarity.gram_words, similarity.threshold
-    cores = find_cores(candidates.where("crowd IS NOT NULL"), *measure)
-    tiles = _tiles(candidates, cores, similarity.block_bytes)
-    tally = partial(jaccard_tiles.tally_links, *measure)
-    tallies = tiles.mapInArrow(tally, jaccard_tiles.TALLY_SCHEMA).unionByName(cores)
+    seated, cores = _seated(candidates, similarity, shortcut)
+    tally = partial(jaccard_tiles.tally_links, similarity.gram_words, similarity.threshold)
+    tiles = _tiles(seated, spread_width(candidates))
+    tallies = tiles.mapInArrow(tally, TALLY_SCHEMA).unionByName(cores)
     linked = settle(
         tallies.groupBy("text_id").agg(
             F.sum("links").alias("links"),
@@ -209,9 +244,9 @@ def _classified_texts(documents: DataFrame, texts: DataFrame, similarity: Simila
     )
 
 
-def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified(documents: DataFrame, similarity: Similarity, shortcut: _Shortcut) -> DataFrame:
     members, texts = _distinct_texts(documents, similarity)
-    classes = _classified_texts(documents, texts, similarity)
+    classes = _classified_texts(documents, texts, similarity, shortcut)
     return counted_join(members, classes, "digest", "copies")
 
 
@@ -222,7 +257,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     that reach the threshold with this one, identical ones included. ``text_id`` is the smallest
     ``doc_id`` with the identical text.
     """
-    return _classified(documents, similarity).selectExpr(
+    return _classified(documents, similarity, Crowds.cores).selectExpr(
         "doc_id", "class_id", "links + copies - 1 AS n_links", "text_id"
     )
 
@@ -235,15 +270,16 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     _, texts = _distinct_texts(documents, similarity)
     pairs = partial(jaccard_tiles.list_pairs, similarity.gram_words, similarity.threshold)
-    no_cores = literal_table(texts.sparkSession, [], CORE_SCHEMA)
-    tiles = _tiles(_candidates(documents, texts, similarity), no_cores, similarity.block_bytes)
-    return tiles.mapInArrow(pairs, jaccard_tiles.PAIR_SCHEMA)
+    candidates = _candidates(documents, texts, similarity)
+    seated, _ = _seated(candidates, similarity, shortcut=None)
+    return _tiles(seated, spread_width(candidates)).mapInArrow(pairs, jaccard_tiles.PAIR_SCHEMA)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each class: that of its smallest ``doc_id``."""
-    classified = _classified(documents, similarity).where("name <> class_id OR n_rows > 1")
-    affected = settle(classified.selectExpr("name", "digest", "name = class_id AS stays"))
+    classified = _classified(documents, similarity, Crowds.stars)
+    doubled = classified.where("name <> class_id OR n_rows > 1")
+    affected = settle(doubled.selectExpr("name", "digest", "name = class_id AS stays"))
     rows = documents.select(_name(), F.struct("*").alias("row"))
     kept = rows.join(affected.select("name"), "name", "anti").select("row.*")
     repeated = affected.where("stays")

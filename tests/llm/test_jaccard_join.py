@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallymill.llm.jaccard_cores import find_cores
+from tallymill.llm.jaccard_crowds import Crowds
 from tallymill.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -106,13 +106,64 @@ def test_a_crowd_of_close_copies_is_counted_as_one_core(spark):
     members = documents(spark, rows).selectExpr(
         "doc_id AS text_id", "2L AS copies", "binary(text) AS content", "0L AS crowd"
     )
-    core = find_cores(members, gram_words=5, threshold=0.8).collect()
+    core = Crowds(members, gram_words=5, threshold=0.8).cores().collect()
     ids = sorted(row.text_id for row in core)
     assert ids[:300] == list(range(300)) and len(ids) < 310
     assert set(combinations(ids, 2)) <= set(all_pairs(rows)[1])
     assert {(row.root, row.links) for row in core} == {(0, 2 * len(ids) - 2)}
 
 
+def loose_crowd():
+    """A page with copies on both sides of the threshold, and pages that share only a footer."""
+    page, footer = prose("crowd", 150), prose("footer", 100)
+    footed = [f"{prose(seed, 40)} {footer}" for seed in range(60)]
+    far_copy = edited(page, "far", 8)
+    texts = [
+        page,
+        *(edited(page, seed, 1 + seed % 9) for seed in range(120)),
+        *footed,
+        edited(footed[0], 0, 1),
+        far_copy,
+        edited(far_copy, "farther", 1),
+    ]
+    return list(enumerate(texts))
+
+
+def crowds_of(spark, rows, hub):
+    members = documents(spark, rows).selectExpr(
+        "doc_id AS text_id", "1L AS copies", "binary(text) AS content", f"{hub} AS crowd"
+    )
+    return Crowds(members, gram_words=5, threshold=0.8)
+
+
+def test_a_star_is_the_hub_with_all_that_it_is_linked_with(spark):
+    linked = {other for one, other in all_pairs(loose_crowd())[1] if one == 0}
+    crowds = crowds_of(spark, loose_crowd(), hub="0L")
+    assert bag(crowds.stars()) == bag([(text_id, 0, None) for text_id in {0, *linked}])
+    assert crowds.cores().count() < len(linked) / 2
+
+
+@pytest.mark.parametrize("hub", ["IF(doc_id BETWEEN 121 AND 181, 121L, 0L)", "doc_id % 7"])
+def test_loners_have_no_link_however_the_crowds_are_drawn(spark, hub):
+    loners = {row.text_id for row in crowds_of(spark, loose_crowd(), hub).loners().collect()}
+    assert not loners & set(sum(all_pairs(loose_crowd())[1], ()))
+    assert set(range(122, 181)) < loners
+
+
+def test_a_text_right_at_the_threshold_is_no_loner(spark):
+    numbered = [f"w{number}" for number in range(12)]
+    rows = [(n, " ".join(numbered + [f"own{n}"] * n)) for n in (0, 2, 3)]
+    assert bag(crowds_of(spark, rows, hub="0L").loners()) == bag([(3,)])
+
+
+def test_loose_crowds_lose_no_link_and_no_class(spark, as_if_large):
+    table, similarity = documents(spark, loose_crowd()), Similarity(block_texts=8)
+    expected = all_classes(loose_crowd())
+    assert bag(similarity_classes(table, similarity).drop("text_id")) == bag(expected)
+    kept = drop_near_duplicates(table, similarity).select("doc_id")
+    assert bag(kept) == bag({(class_id,) for _, class_id, _ in expected})
+
+
 def test_pairs_come_once_with_their_exact_similarity(spark):
     texts, pairs = all_pairs(corpus())
     names = {text or "": doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
