@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MOST_PASSES = 20
+_FIRST_ENTRANTS = 64
 _STEPS_PER_PASS = 100
 _TOLERANCE = 1e-5
 
@@ -78,20 +78,26 @@ def fit_ordinal(
     """The weights and thresholds of least loss, where each weight costs ``penalty`` times its size.
 
     The grades must run from 0 to at least 1, and each must occur. Most weights end up 0, so a pass
-    works only on the features that have one or would gain from one.
+    works only on the features that have one and on those that would gain most from one. Each pass
+    admits more of these, and the fit ends only when one that admitted them all has gained nothing.
     """
     below = np.cumsum(np.bincount(examples.grades))[:-1] / len(examples.grades)
     start = np.log(below / (1 - below))
     parameters = np.concatenate([np.zeros(n_features), start[:1], np.log(np.diff(start))])
     weights, free = np.split(parameters, [n_features])
-    earlier = np.inf
-    for _ in range(_MOST_PASSES):
+    spread = np.sqrt(1 + np.bincount(examples.columns, examples.values**2, n_features))
+    earlier, entrants, all_admitted = np.inf, _FIRST_ENTRANTS, False
+    while True:
         loss, gradient = loss_and_gradient(examples, n_features, parameters)
         objective = loss + penalty * np.abs(weights).sum()
-        if abs(earlier - objective) <= _TOLERANCE * objective:
+        gained = earlier - objective > _TOLERANCE * max(objective, 1)
+        if all_admitted and not gained:
             break
-        earlier = objective
-        working = (weights != 0) | (np.abs(gradient[:n_features]) > penalty)
+        gains, working = (np.abs(gradient[:n_features]) - penalty) / spread, weights != 0
+        waiting = np.flatnonzero(~working & (gains > 0))
+        working[waiting[np.argsort(-gains[waiting], kind="stable")[:entrants]]] = True
+        all_admitted = len(waiting) <= entrants
+        earlier, entrants = objective, min(2 * entrants, n_features)
         rows, columns, values = (part[working[examples.columns]] for part in examples[:3])
         narrowed = Examples(rows, np.cumsum(working)[columns] - 1, values, examples.grades)
         moving = np.append(working, np.ones(len(free), np.bool_))

@@ -1,9 +1,9 @@
 """Grading how toxic documents are, with an ordinal regression on their words.
 
 A document's features are ``log(1 + count)`` of each of its lower-case words. Spark draws a bounded
-sample of the labelled documents and ranks all their words by how unevenly they fall between the
-mildest grade and the others. The regression is fitted on the leading words, and its L1 penalty
-leaves few of them with a weight. Scoring the corpus is then a single pass without a shuffle.
+sample of the labelled documents and counts their words. The regression is fitted on all of those,
+and its L1 penalty alone decides which get a weight. The fit holds one cell for each distinct word
+of each sampled text in memory. Scoring the corpus is then a single pass without a shuffle.
 
 Labels are rows of ``doc_id`` and an integer ``grade``. Those with a null in either, or without a
 document, are ignored. Identical texts are one example, with the highest of their labels.
@@ -15,25 +15,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import owners_of, record_lists
 from tallymill.llm.ordinal import Examples, fit_ordinal
 from tallymill.llm.storage import settle
 from tallymill.llm.texts import Texts, Words, per_text, plain_words, report, text_bytes
-from tallymill.operators.ranking import top_per_group
 from tallymill.sources.tables import literal_table
 
 _MODEL_SCHEMA = (
     "words array<binary>, weights array<double>, thresholds array<double>, grades array<int>"
 )
-_CELLS = "cells array<struct<column: int, count: int>>"
+_CELLS = "cells array<struct<word: binary, count: int>>"
 _GRADED = "severity double, toxic_probability double, grade int, toxic boolean"
 
-# Longer runs of letters are encoded data or unspaced script, and would bloat the model.
-_LONGEST_WORD_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Training:
@@ -41,12 +37,10 @@ class Training:
 
     Attributes:
         max_examples: the most labels to learn from; those with the smallest hash of their id.
-        max_features: the most words to fit. The two bounds limit what leaves the executors.
         penalty: what a unit of weight costs, in log-likelihood.
     """
 
     max_examples: int = 20_000
-    max_features: int = 500
     penalty: float = 0.5
 
 
@@ -83,11 +77,12 @@ def _count(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
     return *np.divmod(pairs, 2**32), counts
 
 
-def _distinct_words(texts: Texts) -> dict:
+def _word_counts(texts: Texts) -> dict:
     words = _lower_words(texts)
     encoded = words.spellings.to_arrow().dictionary_encode()
-    owners, numbers, _ = _count(owners_of(words.bounds), encoded.indices.to_numpy())
-    return {"words": record_lists(owners, len(texts), word=encoded.dictionary.take(numbers))}
+    owners, numbers, counts = _count(owners_of(words.bounds), encoded.indices.to_numpy())
+    spellings = encoded.dictionary.take(numbers)
+    return {"cells": record_lists(owners, len(texts), word=spellings, count=counts)}
 
 
 def _cells(vocabulary: list[bytes], texts: Texts) -> tuple[np.ndarray, ...]:
@@ -98,21 +93,6 @@ def _cells(vocabulary: list[bytes], texts: Texts) -> tuple[np.ndarray, ...]:
     return _count(words.bounds.searchsorted(found, "right") - 1, known.drop_null().to_numpy())
 
 
-def _cell_lists(vocabulary: list[bytes], texts: Texts) -> dict:
-    owners, columns, counts = _cells(vocabulary, texts)
-    return {"cells": record_lists(owners, len(texts), column=columns, count=counts)}
-
-
-def _unevenness(in_raised: Column, in_all: Column, raised: int, total: int) -> Column:
-    """The log-likelihood of the grades if a word's presence is known, which ranks as a G-test."""
-
-    def fit(hits: Column, size: Column) -> Column:
-        terms = (F.when(part > 0, part * F.log(part / size)) for part in (hits, size - hits))
-        return sum(term.otherwise(0.0) for term in terms)
-
-    return fit(in_raised, in_all) + fit(raised - in_raised, total - in_all)
-
-
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct texts of the drawn labels, each with its ``digest`` and ``grade``."""
     highest = F.max("grade").alias("grade")
@@ -123,48 +103,34 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
     return settle(by_text.agg(highest, F.first("text").alias("text")))
 
 
-def _leading_words(sample: DataFrame, count: int) -> list[bytes]:
-    sizes = dict(sample.groupBy("grade").count().collect())
-    if len(sizes) < 2:
-        return []
-    mildest, total = min(sizes), sum(sizes.values())
-    raised = total - sizes[mildest]
-    words = per_text(_distinct_words, "words array<struct<word: binary>>")["words"]
-    mentions = sample.select((F.col("grade") > mildest).alias("is_raised"), F.inline(words))
-    by_word = mentions.where(F.octet_length("word") <= _LONGEST_WORD_BYTES).groupBy("word")
-    in_raised, in_all = F.count_if("is_raised"), F.count("*")
-    measured = by_word.agg(
-        _unevenness(in_raised, in_all, raised, total).alias("unevenness"),
-        (in_raised * total > in_all * raised).alias("leans_up"),
-    )
-    order = [F.desc("unevenness"), "word"]
-    # The many near copies of one harmless page must not fill every place with its words.
-    ranked = top_per_group(measured, ["leans_up"], order, count)
-    allowed = ranked.where(F.col("leans_up") | (F.col("place") <= count // 2))
-    return [bytes(row.word) for row in allowed.orderBy(*order).take(count)]
-
-
 def _examples(
     documents: DataFrame, labels: DataFrame, training: Training
-) -> tuple[list[bytes], Examples]:
-    """The leading words of the sample, and its texts over them, in an order that never varies."""
+) -> tuple[pa.Array, Examples]:
+    """All words of the sample, and its texts over them, in an order that never varies."""
     sample = _sample(documents, labels, training.max_examples)
-    words = _leading_words(sample, training.max_features)
-    cells = per_text(partial(_cell_lists, words), _CELLS)["cells"].alias("cells")
-    matrix = sample.select("digest", "grade", cells).toArrow().sort_by("digest")
-    lists = matrix["cells"].combine_chunks()
-    rows = lists.value_parent_indices().to_numpy()
-    columns, counts = (field.to_numpy() for field in lists.flatten().flatten())
-    return words, Examples(rows, columns, np.log1p(counts), matrix["grade"].to_numpy())
+    cells = per_text(_word_counts, _CELLS)["cells"].alias("cells")
+    return _matrix(sample.select("digest", "grade", cells).toArrow().sort_by("digest"))
+
+
+def _matrix(counted: pa.Table) -> tuple[pa.Array, Examples]:
+    lists = counted["cells"].combine_chunks()
+    spellings, counts = lists.flatten().flatten()
+    encoded = spellings.dictionary_encode()
+    places = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
+    rows, columns = lists.value_parent_indices().to_numpy(), places[encoded.indices.to_numpy()]
+    # The order of a text's cells depends on its neighbours in the task, and would show in the sums.
+    order = np.argsort(rows << 32 | columns)
+    values, grades = np.log1p(counts.to_numpy()[order]), counted["grade"].to_numpy()
+    return encoded.dictionary.sort(), Examples(rows, columns[order], values, grades)
 
 
-def _fit(words: list[bytes], examples: Examples, penalty: float) -> ToxicityModel:
+def _fit(words: pa.Array, examples: Examples, penalty: float) -> ToxicityModel:
     grades, ranks = np.unique(examples.grades, return_inverse=True)
     if len(grades) < 2:
         return ToxicityModel([], [], [], grades.tolist() or [0])
     weights, thresholds = fit_ordinal(examples._replace(grades=ranks), len(words), penalty)
     used = np.flatnonzero(weights)
-    kept_words = [words[column] for column in used]
+    kept_words = words.take(used).to_pylist()
     return ToxicityModel(kept_words, weights[used].tolist(), thresholds.tolist(), grades.tolist())
 
 

@@ -76,9 +76,34 @@ def test_copies_of_a_harmless_page_do_not_shape_the_model(spark):
     rows = [(n, f"{prose(n, 3)} {'grumbly' * (n % 2)}{n % 10}") for n in range(40)]
     rows += [(n, f"{prose('page', 50)} {n % 100}") for n in range(40, 440)]
     known = labels(spark, [(n, n % 2 * (n < 40)) for n, _ in rows])
-    model = train_on_grades(documents(spark, rows), known, Training(max_features=12))
+    model = train_on_grades(documents(spark, rows), known)
     assert {b"grumbly%d" % digit for digit in range(1, 10, 2)} <= set(model.words)
-    assert model == train_on_grades(documents(spark, rows[:140]), known, Training(max_features=12))
+    assert model == train_on_grades(documents(spark, rows[:140]), known)
+
+
+def test_near_copies_of_a_toxic_page_do_not_push_out_abusive_words(spark):
+    # The page and the insults are made up for the test.
+    page = " ".join(f"ordinary{n}" for n in range(800))
+    rows = [(n, f"{prose(n, 20)} grumbly{n % 10}") for n in range(50)]
+    rows += [(n, f"{page} vilest edit{n}") for n in range(50, 150)]
+    rows += [(n, prose(n, 20)) for n in range(150, 300)]
+    flags = spark.range(300).selectExpr("id AS doc_id", "id < 150 AS toxic")
+    model = train_on_flags(documents(spark, rows), flags)
+
+    unseen = [(n, f"{prose(n, 20)} grumbly{n % 10}") for n in range(300, 320)]
+    unseen += [(n, prose(n, 20)) for n in range(320, 340)]
+    graded = grade_toxicity(documents(spark, unseen), model).collect()
+    assert {row.doc_id for row in graded if row.toxic} == set(range(300, 320))
+
+
+def test_every_telling_word_gets_a_weight_however_many_and_long(spark):
+    # The insults are made up for the test.
+    insults = [f"grumbly{n}" for n in range(600)] + ["vile" * 20]
+    texts = [f"{word}{'!' * n}" for word in insults for n in range(4)]
+    known = labels(spark, [(n, int(n < len(texts))) for n in range(2 * len(texts))])
+    texts += [f"plain{n}" for n in range(len(texts))]
+    model = train_on_grades(documents(spark, list(enumerate(texts))), known)
+    assert set(model.words) == set(map(str.encode, insults))
 
 
 @pytest.mark.parametrize("known, grade", [([], 0), ([(1, 2)], 2)], ids=["none", "one grade"])
