@@ -5,13 +5,16 @@ above ``k`` is ``sigmoid(score - thresholds[k])``. All grades share the weights,
 are kept in order by fitting the logarithms of their gaps.
 """
 
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 
 _FIRST_ENTRANTS = 64
 _STEPS_PER_PASS = 100
+_REMEMBERED_STEPS = 30
 _TOLERANCE = 1e-5
+_TINY = 1e-12
 
 
 class Examples(NamedTuple):
@@ -49,26 +52,46 @@ def loss_and_gradient(
     return loss, np.concatenate([by_weight, by_free])
 
 
+def _direction(slope: np.ndarray, rates: np.ndarray, history: list[tuple]) -> np.ndarray:
+    """The L-BFGS step, from the latest changes of the parameters and of the gradient."""
+    direction, shares = -slope, []
+    for change, turn in reversed(history):
+        shares.append(change @ direction / (change @ turn))
+        direction = direction - shares[-1] * turn
+    for change, turn in history[-1:]:
+        rates = rates * (change @ turn) / (turn @ (rates * turn))
+    direction = rates * direction
+    for change, turn in history:
+        direction += (shares.pop() - turn @ direction / (change @ turn)) * change
+    return direction
+
+
 def _descend(
     examples: Examples, n_features: int, penalty: float, current: np.ndarray
 ) -> np.ndarray:
-    """Some steps of accelerated proximal descent, shorter for the parameters that are used more."""
+    """Some quasi-Newton steps, in which a weight stops at 0 (Andrew and Gao, 2007)."""
     sizes = np.bincount(examples.grades)[1:]
     costs = np.concatenate([np.full(n_features, penalty), np.zeros(len(sizes))])
     usage = np.bincount(examples.columns, examples.values**2, n_features)
-    rates, ahead = 1 / (1 + np.concatenate([usage, sizes])), current
-    for step in range(_STEPS_PER_PASS):
-        loss, gradient = loss_and_gradient(examples, n_features, ahead)
+    rates, history = 1 / (1 + np.concatenate([usage, sizes])), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = loss_and_gradient(examples, n_features, current)
+    for _ in range(_STEPS_PER_PASS):
+        signs = np.sign(np.where(current == 0, -gradient, current))
+        loose = (current != 0) | (np.abs(gradient) > costs)
+        slope = (gradient + costs * signs) * loose
+        pairs = [(change * loose, turn * loose) for change, turn in history]
+        direction = _direction(slope, rates, [pair for pair in pairs if np.dot(*pair) > _TINY])
         while True:
-            moved = ahead - rates * gradient
-            proposal = np.sign(moved) * np.maximum(np.abs(moved) - rates * costs, 0)
-            change = proposal - ahead
-            promised = loss + change @ (gradient + change / (2 * rates))
-            if loss_and_gradient(examples, n_features, proposal)[0] <= promised + _TOLERANCE:
+            proposal = current + direction
+            proposal[proposal * signs * costs < 0] = 0
+            new_loss, new_gradient = loss_and_gradient(examples, n_features, proposal)
+            if new_loss + costs @ np.abs(proposal) < loss + costs @ np.abs(current):
                 break
-            rates = rates / 2
-        ahead = proposal + step / (step + 3) * (proposal - current)
-        current, rates = proposal, 1.2 * rates
+            direction /= 2
+            if not -slope @ direction > _TINY:
+                return current
+        history.append((proposal - current, new_gradient - gradient))
+        current, loss, gradient = proposal, new_loss, new_gradient
     return current
 
 

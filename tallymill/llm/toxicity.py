@@ -151,17 +151,17 @@ def train_on_flags(
 
     A first fit on the flags tells which words are abusive: those that at least double the odds. A
     flagged document is then graded severe if it has more of them than the median flagged one, and
-    mild otherwise. The model is fitted on those words.
+    mild otherwise. The model is fitted to those grades on all words, so weak ones count too.
     """
     labels = flags.select("doc_id", F.col("toxic").cast("boolean").alias("grade"))
     words, examples = _examples(documents, labels, training)
     flagged = examples.grades > 0
     if flagged.any() and not flagged.all():
         weights, _ = fit_ordinal(examples, len(words), training.penalty)
-        rows, columns, values = (part[weights[examples.columns] >= 1] for part in examples[:3])
+        rows, _, values = (part[weights[examples.columns] >= 1] for part in examples[:3])
         abuse = np.bincount(rows, np.rint(np.expm1(values)), len(flagged))
         grades = flagged * (1 + (abuse > np.median(abuse[flagged])))
-        examples = Examples(rows, columns, values, grades)
+        examples = examples._replace(grades=grades)
     return _fit(words, examples, training.penalty)
 
 

@@ -106,6 +106,21 @@ def test_every_telling_word_gets_a_weight_however_many_and_long(spark):
     assert set(model.words) == set(map(str.encode, insults))
 
 
+def test_weak_words_add_up_and_harmless_ones_count_against_them(spark):
+    # The words are made up for the test. Each jibe raises the odds by half; "kindly" lowers them.
+    jibes, rng = np.array([f"jibe{n}" for n in range(10)]), np.random.default_rng(0)
+    used, kind = rng.random((3_000, 10)) < 0.5, rng.random(3_000) < 0.5
+    toxic = 0.4 * used.sum(axis=1) - kind + rng.logistic(size=3_000) > 2
+    rows = [(n, f"{' '.join(jibes[used[n]])} {'kindly' * int(kind[n])} {n}") for n in range(3_000)]
+    flags = literal_table(spark, list(enumerate(toxic.tolist())), "doc_id bigint, toxic boolean")
+    model = train_on_flags(documents(spark, rows), flags)
+
+    unseen = documents(spark, list(enumerate(["kindly", "", "jibe0", " ".join(jibes)])))
+    harmless, empty, one, many = sorted(grade_toxicity(unseen, model).collect())
+    assert harmless.severity < empty.severity < one.severity < many.severity
+    assert many.toxic and not one.toxic
+
+
 @pytest.mark.parametrize("known, grade", [([], 0), ([(1, 2)], 2)], ids=["none", "one grade"])
 def test_labels_without_contrast(spark, known, grade):
     table = documents(spark, [(1, "some words"), (2, None)])
