@@ -5,6 +5,9 @@ too orderly for one. With billions of tokens, a fixed level would clear many rea
 A first pass therefore counts the p-values of the whole corpus, and the Benjamini-Hochberg rule
 sets a cutoff for each encoding and band of lengths. That bounds the share of real keys among the
 cleared tokens. The second pass reports what is left. Only the tokens' hashes are shuffled.
+
+A run that fits no one encoding, such as a path with both ``/`` and ``-``, is tested in its longest
+stretches that do.
 """
 
 import math
@@ -39,6 +42,7 @@ RANDOM = "random"
 DISCOVERY_RATES = {20: 0.10, 32: 0.05, 64: 0.01}
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_STRETCHES = [re.compile(f"[A-Za-z0-9{signs}]{{20,}}") for signs in ("", "+/", "_-")]
 _LEAST_KEY_BITS = 80
 
 # P-values are rounded up to a logarithmic grid, which bounds the histogram that is collected.
@@ -70,12 +74,26 @@ def _matches(pattern: str, texts: Texts) -> Iterator[tuple[int, re.Match]]:
                 yield owner, match
 
 
+def _tokens(texts: Texts) -> Iterator[tuple[int, re.Match, str]]:
+    """The long tokens by start, each with the number of its text and its encoding."""
+    for owner, run in _matches(_TOKEN, texts):
+        if encoding := infer_encoding(run[0]):
+            yield owner, run, encoding
+            continue
+        stretches = {
+            match.span(): match
+            for pattern in _STRETCHES
+            for match in pattern.finditer(run.string, *run.span())
+        }
+        for _, match in sorted(stretches.items()):
+            yield owner, match, infer_encoding(match[0])
+
+
 def _suspects(rates: Mapping[int, float], texts: Texts) -> Iterator[_Suspect]:
-    for owner, match in _matches(_TOKEN, texts):
+    for owner, match, encoding in _tokens(texts):
         token = match[0]
-        encoding = infer_encoding(token)
         band = max((length for length in rates if length <= len(token)), default=None)
-        if not encoding or band is None:
+        if band is None:
             continue
         if len(token) * math.log2(sum(map(len, ENCODINGS[encoding]))) >= _LEAST_KEY_BITS:
             halvings = min(-math.log2(randomness(token, encoding)), _GRID_HALVINGS)
@@ -115,7 +133,12 @@ def _find(rates: Mapping[int, float], cutoffs: Cutoffs, texts: Texts) -> dict:
                 lists[owner].append((kind, *match.span()))
     for owner, match, family, p_value in _suspects(rates, texts):
         if p_value > cutoffs.get(family, 0.0):
-            lists[owner].append((RANDOM, *match.span()))
+            found, (start, end) = lists[owner], match.span()
+            # Overlapping stretches of one run are one secret.
+            if found and found[-1][0] == RANDOM and start < found[-1][2]:
+                _, start, reached = found.pop()
+                end = max(end, reached)
+            found.append((RANDOM, start, end))
     return {"secrets": [sorted(found, key=lambda secret: secret[1]) for found in lists]}
 
 
