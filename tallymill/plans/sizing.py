@@ -11,6 +11,9 @@ DEFAULT_SLICE_ROWS = 100_000
 
 _LEAST_SPREAD_TASK_BYTES = 2**20
 
+# What a row takes in a broadcast hash table besides its values.
+_HASHED_ROW_BYTES = 48
+
 # A loop runs many short stages. Below the first size a task is mostly scheduling overhead; above
 # the second its hash table no longer fits comfortably in memory.
 _LEAST_LOOP_TASK_ROWS = 25_000
@@ -54,6 +57,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
+def sized_for_join(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Keep Spark from broadcasting Parquet rows that are small only while they are compressed.
+
+    Spark goes by the size of the files, where a run of similar keys takes next to nothing. The
+    number of rows, which the files' footers hold, shows what the driver would have to build.
+
+    Args:
+        stored: the table that the rows are a part of, unless they are a whole one themselves.
+    """
+    count = (rows if stored is None else stored).count()
+    unpacked = count * (_HASHED_ROW_BYTES + rows._jdf.schema().defaultSize())
+    return rows if unpacked <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block and put the earlier ones back after it."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import latest_per_key
+from tallymill.plans.sizing import sized_for_join
 from tallymill.plans.workspace import materialize
 from tallymill.sinks.store import Table, TableStore
 
@@ -19,7 +20,8 @@ def beside_stored(store: TableStore, table: Table, rows: DataFrame) -> DataFrame
     else:
         rows = materialize(rows)
         stored = materialize(store.matching(table, rows))
-    return rows.join(stored.select(*keys, F.struct("*").alias("_stored")), keys, "left")
+    stored = sized_for_join(stored.select(*keys, F.struct("*").alias("_stored")))
+    return rows.join(stored, keys, "left")
 
 
 def winning_rows(

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.parallel import run_together
-from tallymill.plans.sizing import broadcast_bytes
+from tallymill.plans.sizing import broadcast_bytes, sized_for_join
 from tallymill.sinks.buckets import read_bucketed, write_bucketed
 from tallymill.sources import files
 from tallymill.sources.tables import literal_table
@@ -111,6 +111,7 @@ class TableStore:
         A large snapshot stays where it is, and only the wanted keys are sent to its buckets.
         """
         keys = wanted.select(*(_declared(table)[name] for name in table.lookup_keys))
+        keys = sized_for_join(keys)
 
         def narrow(rows: DataFrame) -> DataFrame:
             return rows.join(keys, table.lookup_keys, "semi").select(*rows.columns)
@@ -211,8 +212,10 @@ class TableStore:
         base = narrow(self._scan(table, [part for part in parts if part.kind != _CHANGES]))
         if not change_sets:
             return base
-        changes = narrow(self._scan(table, change_sets, f", {REMOVED} boolean, _version bigint"))
-        untouched = base.join(changes.select(*table.keys), list(table.keys), "anti")
+        all_changes = self._scan(table, change_sets, f", {REMOVED} boolean, _version bigint")
+        changes = narrow(all_changes)
+        changed_keys = sized_for_join(changes.select(*table.keys), all_changes)
+        untouched = base.join(changed_keys, list(table.keys), "anti")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, table.keys, "_version")
         kept = changes.where(~F.col(REMOVED))

@@ -17,10 +17,11 @@ from tallymill.plans.workspace import (
     scratch_scope,
     shared_folder,
 )
+from tallymill.sinks.merge import summed_rows
 from tallymill.sinks.store import FOLD_CHANGE_SETS, REMOVED, Table, TableStore
 from tallymill.sources import files
 from tallymill.sources.tables import literal_table
-from tests.helpers import Stopped, assert_same_rows, stopping_at_commit
+from tests.helpers import Stopped, assert_same_rows, physical_plan, stopping_at_commit
 
 STOCK = Table("stock", "item string, amount bigint", keys=("item",))
 LOG = Table("log", "id bigint")
@@ -147,6 +148,19 @@ def test_a_large_table_is_not_shuffled_to_meet_a_batch(spark, tmp_path, as_if_la
             assert "stock.changes" in moved and "0000000000-" not in moved
 
 
+@pytest.mark.parametrize(("size", "broadcast"), [(100, True), (400_000, False)])
+def test_keys_are_broadcast_by_their_unpacked_size(spark, tmp_path, size, broadcast):
+    grid = Table("grid", "x bigint, y bigint, amount bigint", keys=("x", "y"))
+    cells = materialize(spark.range(size).selectExpr("id div 32 x", "id % 32 y", "1L amount"))
+    store = TableStore(spark, tmp_path)
+    store.commit(upsert={grid: cells})
+    doubled = summed_rows(store, grid, cells)
+    store.commit(upsert={grid: doubled})
+    for rows in (doubled, store.matching(grid, cells), store.read(grid)):
+        assert ("BroadcastExchange" in physical_plan(rows)) == broadcast
+        assert_same_rows(rows.groupBy("amount").count(), [(2, size)])
+
+
 def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit(upsert={STOCK: stock(spark, a=1)}, append={LOG: spark.range(1)})
