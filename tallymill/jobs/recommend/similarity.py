@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.jobs.ratings.records import counted_ratings
-from tallymill.operators.joins import lookup_join
 from tallymill.operators.overlaps import closest_items
 from tallymill.plans.workspace import materialize
 
@@ -22,14 +21,7 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 3) -> Data
         .groupBy("user_id", "movie_id")
         .agg(F.avg("rating").alias("entry"))
     )
-    norms = materialize(
-        entries.groupBy("movie_id")
-        .agg(F.count("*").alias("raters"), F.expr("sqrt(sum(entry * entry))").alias("norm"))
-        .where(F.col("raters") >= min_common)
-    )
-    scaled = lookup_join(entries, norms, "movie_id")
-    scaled = materialize(scaled.selectExpr("user_id", "movie_id", "entry / norm AS entry"))
-    closest = closest_items(scaled, "user_id", "movie_id", min_common, k, weight="entry")
+    closest = closest_items(entries, "user_id", "movie_id", min_common, k, "entry", cosine=True)
     return closest.toDF("movie_id", "place", "other_movie_id", "common_raters", "similarity")
 
 

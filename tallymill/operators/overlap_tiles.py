@@ -1,12 +1,12 @@
-"""The step of ``item_overlaps`` that runs inside tasks: multiplying out the lists of one tile."""
+"""The steps of ``item_overlaps`` that run inside tasks: bundling lists, and multiplying them."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
@@ -14,97 +14,219 @@ Columns = dict[str, np.ndarray]
 
 OVERLAP_SCHEMA = "item bigint, other_item bigint, common bigint, dot double"
 
-_SUMMED = ("common", "dot")
-_STEP_TERMS = 2**19
+# The two lists of many groups, end to end. Their sizes and weights repeat, and are compressed.
+BUNDLE_SCHEMA = (
+    "tile bigint, one_block boolean, item array<{0}>, sizes binary, weights binary, "
+    "other_item array<{0}>, other_sizes binary, other_weights binary"
+)
+
+_STEP_ENTRIES = 2**21
+_STEP_TERMS = 2**17
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _steps(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Runs of rows that lie in one tile and make a bounded number of terms, with that tile."""
+def tile_of(block: int | np.ndarray, other_block: int | np.ndarray) -> int | np.ndarray:
+    """The number of the tile of ``block <= other_block``, from 0 and without gaps."""
+    return other_block * (other_block + 1) // 2 + block
+
+
+def _bounds(keys: np.ndarray) -> np.ndarray:
+    """Where the runs of equal keys, none negative, start, followed by where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(keys, prepend=-1)), len(keys))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def _runs(batch: pa.RecordBatch, keys: np.ndarray) -> Batches:
+    return (batch[start:end] for start, end in pairwise(_bounds(keys).tolist()))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each stretch of the values compressed, after its length in bytes."""
+    codec = pa.Codec("zstd")
+    stretches = (values[start:end] for start, end in pairwise(bounds.tolist()))
+    blobs = [s.nbytes.to_bytes(8, "little") + codec.compress(s, asbytes=True) for s in stretches]
+    return pa.array(blobs, pa.binary())
+
+
+def _unpacked(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    codec, values = pa.Codec("zstd"), bytearray()
+    for blob in blobs.to_pylist():
+        values += codec.decompress(blob[8:], int.from_bytes(blob[:8], "little"), asbytes=True)
+    return np.frombuffer(values, dtype)
+
+
+def _bundles(paired: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per tile, from rows that hold two parts of a group side by side."""
+    block, other_block = paired["block"].to_numpy(), paired["other_block"].to_numpy()
+    tiles = tile_of(block, other_block)
+    order = np.argsort(tiles, kind="stable")
+    bounds = _bounds(tiles[order])
+    firsts = order[bounds[:-1]]
+    columns = {"tile": tiles[firsts], "one_block": block[firsts] == other_block[firsts]}
+    for side in ("", "other_"):
+        items = paired[f"{side}item"].take(order)
+        offsets = items.offsets.to_numpy()
+        weights = pa.nulls(len(firsts), pa.binary())
+        if "weight" in paired.schema.names:
+            flat = paired[f"{side}weight"].take(order).flatten().to_numpy()
+            weights = _packed(flat, offsets[bounds])
+        columns |= {
+            f"{side}item": pa.ListArray.from_arrays(offsets[bounds], items.flatten()),
+            f"{side}sizes": _packed(np.diff(offsets), bounds),
+            f"{side}weights": weights,
+        }
+    return pa.record_batch(columns)
+
+
+def _paired_parts(groups: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """Cut each group into its parts by block, and put every two of them side by side."""
+    row = np.repeat(np.arange(len(groups)), _lengths(groups["block"]))
+    places = row * blocks + groups["block"].flatten().to_numpy()
+    order = np.argsort(places)
+    bounds = _bounds(places[order])
+    group, block = np.divmod(places[order[bounds[:-1]]], blocks)
+    numbers = np.arange(len(group))
+    # A part of a single item has no pair within itself.
+    first_partner = numbers + (np.diff(bounds) == 1)
+    partners = group.searchsorted(group, "right") - first_partner
+    ones, others = np.repeat(numbers, partners), _ranges(first_partner, partners)
+    columns = {"block": block[ones], "other_block": block[others]}
+    for name in set(groups.schema.names) - {"block"}:
+        values = groups[name].flatten().take(order)
+        parts = pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+        columns |= {name: parts.take(ones), f"other_{name}": parts.take(others)}
+    return pa.record_batch(columns)
+
+
+def bundle_groups(blocks: int, batches: Batches) -> Batches:
+    """Bundles, from rows that each list a whole group of two or more items."""
+    for batch in batches:
+        sizes = _lengths(batch["item"])
+        for groups in _runs(batch, np.cumsum(sizes * np.minimum(sizes, blocks)) // _STEP_ENTRIES):
+            yield _bundles(_paired_parts(groups, blocks))
+
+
+def bundle_parts(batches: Batches) -> Batches:
+    """Bundles, from rows that each list two parts of a group."""
     for batch in batches:
-        tiles = batch["tile"].to_numpy()
-        sizes = (batch[name].value_lengths().to_numpy() for name in ("item", "other_item"))
-        steps = np.cumsum(np.multiply(*sizes, dtype=np.int64)) // _STEP_TERMS
-        starts = np.flatnonzero(np.diff(tiles, prepend=-1) | np.diff(steps, prepend=-1))
-        for start, end in pairwise([*starts.tolist(), len(batch)]):
-            yield tiles[start], batch[start:end]
-
-
-def _terms(lists: pa.RecordBatch) -> Columns:
-    """One term for each entry of a row's first list with each entry of its second."""
-    row = lists["item"].value_parent_indices().to_numpy()
-    sizes = lists["other_item"].value_lengths().to_numpy()
-    ones = np.repeat(np.arange(len(row)), sizes[row])
-    others = np.arange(len(ones)) + (np.cumsum(sizes)[row] - np.cumsum(sizes[row]))[ones]
-    names = set(lists.schema.names) - {"tile", "one_block"}
-    flat = {name: lists[name].flatten().to_numpy() for name in names}
-    if lists["one_block"][0].as_py():
-        ascending = np.flatnonzero(flat["item"][ones] < flat["other_item"][others])
-        ones, others = ones[ascending], others[ascending]
-
-    def products(name: str) -> np.ndarray:
-        return flat[name][ones] * flat[f"other_{name}"][others]
-
-    terms = {
-        "item": flat["item"][ones],
-        "other_item": flat["other_item"][others],
-        "common": np.ones(len(ones), np.int64),
-        "dot": products("weight") if "weight" in names else np.ones(len(ones)),
+        sizes = _lengths(batch["item"]) + _lengths(batch["other_item"])
+        yield from map(_bundles, _runs(batch, np.cumsum(sizes) // _STEP_ENTRIES))
+
+
+def _side(bundles: pa.Table, side: str, facts: Columns) -> Columns:
+    """One side's entries in the order of their ``group``; ``item`` is a position in the facts."""
+    sizes = _unpacked(bundles[f"{side}sizes"], np.int32)
+    items = pc.index_in(pc.list_flatten(bundles[f"{side}item"]), pa.array(facts["item"]))
+    known = items.is_valid().to_numpy()
+    entries = {
+        "group": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[known],
+        "item": items.drop_null().to_numpy(),
     }
-    if aside := [products(name) for name in sorted(names) if name.startswith("aside_")]:
-        terms |= {"aside_common": np.sum(~np.isnan(aside), 0), "aside_dot": np.nansum(aside, 0)}
-    return terms
-
-
-def _added_up(parts: list[Columns]) -> Columns:
-    """Sum ``common`` and ``dot`` per pair of items."""
-    terms = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    ones, others = (pa.array(terms[name]).dictionary_encode() for name in ("item", "other_item"))
-    pair_no = ones.indices.to_numpy().astype(np.int64) << 32 | others.indices.to_numpy()
-    order = np.argsort(pair_no)
-    starts = np.flatnonzero(np.diff(pair_no[order], prepend=-1))
+    if not bundles["weights"].null_count:
+        entries["weight"] = _unpacked(bundles[f"{side}weights"], np.float64)[known]
+    if "norm" in facts:
+        entries["weight"] = entries.get("weight", 1.0) / facts["norm"][entries["item"]]
+    return entries
+
+
+def _passing(
+    pair_no: np.ndarray, products: np.ndarray | None, facts: Columns, min_common: int
+) -> Columns:
+    """Sum terms per pair of items, and keep the pairs with enough in common."""
+    if products is None:
+        pair_no = np.sort(pair_no)
+    else:
+        order = np.argsort(pair_no)
+        pair_no, products = pair_no[order], products[order]
+    bounds = _bounds(pair_no)
+    starts, common = bounds[:-1], np.diff(bounds)
+    dot = common.astype(np.float64) if products is None else np.add.reduceat(products, starts)
+    ones, others = pair_no[starts] >> 32, pair_no[starts] & (2**32 - 1)
+    for name in sorted(facts):
+        if name.startswith("aside_"):
+            aside = facts[name][ones] * facts[name][others]
+            common += ~np.isnan(aside)
+            dot += np.where(np.isnan(aside), 0, aside)
+    kept = np.flatnonzero(common >= min_common)
     return {
-        name: np.add.reduceat(values[order], starts) if name in _SUMMED else values[order[starts]]
-        for name, values in terms.items()
+        "item": facts["item"][ones[kept]].astype(np.int64),
+        "other_item": facts["item"][others[kept]].astype(np.int64),
+        "common": common[kept],
+        "dot": dot[kept],
     }
 
 
-def _tile_pairs(steps: Iterable[pa.RecordBatch], min_common: int) -> Columns:
-    """The passing pairs of a tile. Memory follows its distinct pairs, and not its groups."""
-    parts, room = [], _STEP_TERMS
-    for lists in steps:
-        if room < 0:
-            parts = [_added_up(parts)]
-            room = max(_STEP_TERMS, len(parts[0]["item"]))
-        parts.append(_terms(lists))
-        room -= len(parts[-1]["item"])
-    pairs = _added_up(parts)
-    for name in _SUMMED:
-        pairs[name] += pairs.pop(f"aside_{name}", 0)
-    passing = np.flatnonzero(pairs["common"] >= min_common)
-    return {name: values[passing] for name, values in pairs.items()}
-
-
-def _tiles(min_common: int, batches: Batches) -> Iterator[Columns]:
-    for _, steps in groupby(_steps(batches), itemgetter(0)):
-        yield _tile_pairs(map(itemgetter(1), steps), min_common)
+def _tile_pairs(rows: pa.Table, min_common: int) -> Iterator[Columns]:
+    """The passing pairs of a tile, a few items at a time. Memory follows its lists, not its pairs.
+
+    Each entry of a group's first list makes a term with each entry of its second.
+    """
+    is_bundle = rows["sizes"].is_valid()
+    bundles, items = rows.filter(is_bundle), rows.filter(pc.invert(is_bundle))
+    if not len(bundles) or not len(items):
+        return
+    names = [name for name in rows.schema.names if name.startswith(("item", "norm", "aside_"))]
+    facts = {name: pc.list_flatten(items[name]).to_numpy() for name in names}
+    first, second = _side(bundles, "", facts), _side(bundles, "other_", facts)
+    sizes = np.bincount(second["group"], minlength=first["group"].max(initial=0) + 1)
+    starts = np.cumsum(sizes) - sizes
+
+    by_item = np.argsort(first["item"])
+    item_bounds = np.append(0, np.cumsum(np.bincount(first["item"])))
+    steps = np.cumsum(np.bincount(first["item"], sizes[first["group"]])) // _STEP_TERMS
+    for start, end in pairwise(item_bounds[_bounds(steps)]):
+        groups = first["group"][by_item[start:end]]
+        ones = np.repeat(by_item[start:end], sizes[groups])
+        others = _ranges(starts[groups], sizes[groups])
+        if bundles["one_block"][0].as_py():
+            ascending = np.flatnonzero(first["item"][ones] < second["item"][others])
+            ones, others = ones[ascending], others[ascending]
+        pair_no = first["item"][ones].astype(np.int64) << 32 | second["item"][others]
+        products = first["weight"][ones] * second["weight"][others] if "weight" in first else None
+        yield _passing(pair_no, products, facts, min_common)
+
+
+def _tiles(min_common: int, batches: Batches) -> Iterator[Iterator[Columns]]:
+    runs = (run for batch in batches for run in _runs(batch, batch["tile"].to_numpy()))
+    for _, of_tile in groupby(runs, lambda run: run["tile"][0].as_py()):
+        yield _tile_pairs(pa.Table.from_batches(of_tile), min_common)
 
 
 def all_pairs(min_common: int, batches: Batches) -> Batches:
     """The pairs with enough in common, the smaller item first, from rows sorted by tile."""
-    for pairs in _tiles(min_common, batches):
-        smaller, greater = np.sort([pairs["item"], pairs["other_item"]], axis=0)
-        yield pa.record_batch(pairs | {"item": smaller, "other_item": greater})
+    for tile in _tiles(min_common, batches):
+        for pairs in tile:
+            smaller, greater = np.sort([pairs["item"], pairs["other_item"]], axis=0)
+            yield pa.record_batch(pairs | {"item": smaller, "other_item": greater})
+
+
+def _best(parts: list[Columns], k: int, decimals: int) -> Columns:
+    pairs = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    order = np.lexsort((pairs["other_item"], -np.rint(pairs["dot"] * 10**decimals), pairs["item"]))
+    items = pairs["item"][order]
+    best = order[np.arange(len(order)) - items.searchsorted(items) < k]
+    return {name: values[best] for name, values in pairs.items()}
 
 
 def best_pairs(min_common: int, k: int, decimals: int, batches: Batches) -> Batches:
     """Of those pairs in either direction, each item's ``k`` best in each tile."""
-    for pairs in _tiles(min_common, batches):
-        mirrored = pairs | {"item": pairs["other_item"], "other_item": pairs["item"]}
-        both = {name: np.concatenate([pairs[name], mirrored[name]]) for name in pairs}
-        order = np.lexsort((both["other_item"], -np.rint(both["dot"] * 10**decimals), both["item"]))
-        items = both["item"][order]
-        best = order[np.arange(len(order)) - items.searchsorted(items) < k]
-        yield pa.record_batch({name: values[best] for name, values in both.items()})
+    for tile in _tiles(min_common, batches):
+        parts, room = [], _STEP_TERMS
+        for pairs in tile:
+            if room < 0:
+                parts = [_best(parts, k, decimals)]
+                room = max(_STEP_TERMS, len(parts[0]["item"]))
+            parts += [pairs, pairs | {"item": pairs["other_item"], "other_item": pairs["item"]}]
+            room -= len(pairs["item"])
+        if parts:
+            yield pa.record_batch(_best(parts, k, decimals))

@@ -3,6 +3,7 @@
 A self-join would turn every pair within every group into a row and shuffle it. Here the items are
 hashed into blocks, and every two blocks make a tile. A group sends each tile just its items of
 those two blocks, so the traffic grows with the length of its list and not with the square. The
+lists of many groups travel as one row, and what is known of an item reaches a tile only once. The
 tile multiplies the lists out and has the whole sum of each of its pairs, and only those that pass
 become rows. The result is exact for every shape of input:
 
@@ -14,13 +15,13 @@ become rows. The result is exact for every shape of input:
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import COMPARED_DECIMALS, comparable
 from tallymill.operators import overlap_tiles
 from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.operators.overlap_tiles import OVERLAP_SCHEMA
+from tallymill.operators.overlap_tiles import BUNDLE_SCHEMA, OVERLAP_SCHEMA, tile_of
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.skew import bounded_table
 from tallymill.plans.parallel import run_together
@@ -29,13 +30,19 @@ from tallymill.plans.workspace import materialize
 
 _WIDE_GROUP = 2_000
 
-# Each group that is set aside adds a number to every list entry, so it has to spare many terms.
+# Each group that is set aside adds a step for every pair, so it has to spare many terms.
 _MOST_SET_ASIDE = 3
 _LEAST_SPARED_SHARE = 1 / 3
 
-# A tile holds a sum for each of its distinct pairs, and is sized for the square of this many.
-_TILE_SIDE = 1_024
-_LEAST_TILES_PER_TASK = 2
+# More blocks mean more copies of each entry. So all but small inputs get the same grid, which is
+# refined only to keep all cores busy or where the lists of a tile would not fit in memory.
+_USUAL_BLOCKS = 24
+_LEAST_BLOCK_ENTRIES = 10_000
+_LEAST_TILES_PER_CORE = 2
+_TILE_ENTRIES = 12_000_000
+
+_GROUPING_TASK_ENTRIES = 2_000_000
+_ITEM_ROWS_PER_BLOCK = 8
 
 
 def item_overlaps(
@@ -55,85 +62,158 @@ def item_overlaps(
 
 
 def closest_items(
-    rows: DataFrame, group: str, item: str, min_common: int, k: int, weight: str | None = None
+    rows: DataFrame,
+    group: str,
+    item: str,
+    min_common: int,
+    k: int,
+    weight: str | None = None,
+    cosine: bool = False,
 ) -> DataFrame:
     """Of the ``item_overlaps`` in both directions, each item's ``k`` with the greatest ``dot``.
 
     They get a ``place``, and ties go to the smaller ``other_item``. A tile passes on no more than
     its own best ``k`` for each item.
+
+    Args:
+        cosine: scale each item's weights, which must not all be 0, to length 1.
     """
     best = partial(overlap_tiles.best_pairs, min_common, k, COMPARED_DECIMALS)
-    candidates = tiled_lists(rows, group, item, min_common, weight).mapInArrow(best, OVERLAP_SCHEMA)
+    lists = tiled_lists(rows, group, item, min_common, weight, cosine)
+    candidates = lists.mapInArrow(best, OVERLAP_SCHEMA)
     return top_per_group(candidates, ["item"], [comparable("dot").desc(), "other_item"], k)
 
 
 def tiled_lists(
-    rows: DataFrame, group: str, item: str, min_common: int, weight: str | None = None
+    rows: DataFrame,
+    group: str,
+    item: str,
+    min_common: int,
+    weight: str | None = None,
+    cosine: bool = False,
 ) -> DataFrame:
-    """For each group and ``tile`` that it has pairs in, its two lists; sorted by tile in tasks."""
+    """For each ``tile``, its items and the bundled lists of its groups; sorted by tile in tasks."""
     spark = rows.sparkSession
     weights = [F.col(weight).cast("double").alias("weight")] if weight else []
     entries = rows.select(
         F.col(group).alias("group"), F.col(item).cast("bigint").alias("item"), *weights
     )
     sizes = entries.groupBy("group").agg(F.count("*").alias("size"))
-    (items,), (terms, largest) = run_together(
+    (long_ids,), sizes = run_together(
         spark,
-        entries.agg(F.approx_count_distinct("item")).first,
-        sizes.agg(F.sum(F.pow("size", 2)), F.max("size")).first,
-    )
-    longest, spare = min(_WIDE_GROUP, slice_rows(spark)), min(min_common - 1, _MOST_SET_ASIDE)
-    wide = sizes.where(F.col("size") > longest).orderBy(F.desc("size"), "group")
-    widest = wide.take(spare + 1) if (largest or 0) > longest else []
-    spared = sum(row.size**2 for row in widest[:spare])
-    if spared > _LEAST_SPARED_SHARE * (terms or 0):
-        entries = _set_aside(entries, sizes, widest[:spare])
-        terms, widest = max(0, terms - spared), widest[spare:]
-
-    # A tile has no more distinct pairs than its two blocks can form, nor than it has terms.
-    width = spread_width(rows)
-    by_memory = min(items, math.sqrt(terms or 0)) / _TILE_SIDE
-    blocks = math.ceil(max(by_memory, math.sqrt(2 * _LEAST_TILES_PER_TASK * width)))
-    lists = _paired_parts(entries, blocks, width, has_wide_groups=bool(widest))
-    task = (F.col("tile") % width).cast("int")
-    return lists.repartitionById(width, task).sortWithinPartitions("tile")
-
-
-def _paired_parts(entries: DataFrame, blocks: int, width: int, has_wide_groups: bool) -> DataFrame:
-    """Cut each group into its parts by block, and put every two of them side by side."""
-    names = [name for name in entries.columns if name != "group"]
-    placed = entries.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-    if not has_wide_groups:
-        placed = placed.repartition(width, "group")
-    baskets = placed.groupBy("group", "block").agg(F.collect_list(F.struct(*names)).alias("basket"))
-    parts = baskets.select("group", "block", *(f"basket.{name}" for name in names))
-    if has_wide_groups:
-        parts = materialize(parts)
-        others = parts.toDF("group", *(f"other_{name}" for name in parts.columns[1:]))
-        paired = balanced_join(parts, others, "group")
-    else:
-        part = F.struct("block", *names)
-        whole = parts.groupBy("group").agg(F.collect_list(part).alias("parts"))
-        others = F.inline("parts").alias(*(f"other_{name}" for name in parts.columns[1:]))
-        paired = whole.select("parts", F.inline("parts")).select("*", others)
-    return paired.where("block < other_block OR block = other_block AND size(item) > 1").selectExpr(
-        "other_block * (other_block + 1) div 2 + block AS tile",
-        "block = other_block AS one_block",
-        *names,
-        *(f"other_{name}" for name in names),
+        entries.selectExpr("any(try_cast(item AS int) IS NULL)").first,
+        partial(materialize, sizes),
     )
-
-
-def _set_aside(entries: DataFrame, sizes: DataFrame, groups: list[Row]) -> DataFrame:
-    """Move each of the groups' weights to a column ``aside_<n>`` of its items, NaN for others."""
-    numbers = [(row.group, n) for n, row in enumerate(groups)]
-    numbered = bounded_table(sizes.toDF("group", "n"), numbers)
+    if not long_ids:
+        entries = entries.withColumn("item", F.col("item").cast("int"))
+    # Groups of n entries in all come in fewer than sqrt(2 n) sizes.
+    counts = dict(sizes.groupBy("size").count().collect())
+    total = sum(size * count for size, count in counts.items())
+
+    longest = min(_WIDE_GROUP, slice_rows(spark))
+    narrow, wide, aside = entries, None, []
+    if max(counts, default=0) > longest:
+        wide = materialize(sizes.where(F.col("size") > longest))
+        narrow = lookup_join(entries, wide, "group", "anti")
+        aside = _worth_setting_aside(wide, counts, min_common)
+        for row in aside:
+            counts[row.size] -= 1
+
+    width = max(spread_width(rows), math.ceil(total / _GROUPING_TASK_ENTRIES))
+    blocks = block_count(counts, spark.sparkContext.defaultParallelism)
+    schema = BUNDLE_SCHEMA.format(dict(entries.dtypes)["item"])
+    lists = _narrow_bundles(narrow.repartition(width, "group"), blocks, schema)
+    if any(count and size > longest for size, count in counts.items()):
+        if aside:
+            wide = wide.join(bounded_table(wide, aside), "group", "anti")
+        spread_out = lookup_join(entries, wide, "group", "semi")
+        lists = lists.union(_wide_bundles(spread_out, blocks, schema))
+    items = _tiled_items(_item_facts(entries, sizes, aside, min_common, cosine), blocks)
+
+    by_size = math.ceil(_listed_entries(counts, blocks) / _TILE_ENTRIES)
+    tasks = min(max(spread_width(rows), by_size), tile_of(0, blocks))
+    both = lists.unionByName(items, allowMissingColumns=True)
+    task = (F.col("tile") % tasks).cast("int")
+    return both.repartitionById(tasks, task).sortWithinPartitions("tile")
+
+
+def _listed_entries(counts: dict[int, int], blocks: int) -> float:
+    """About how many entries all tiles get: each goes to the blocks of its group's other items."""
+    missed = 1 - 1 / blocks
+    return sum(n * size * (blocks + 1) * (1 - missed ** (size - 1)) for size, n in counts.items())
+
+
+def block_count(counts: dict[int, int], cores: int) -> int:
+    """How many blocks to hash the items into, given the number of groups of each size."""
+    total = sum(size * count for size, count in counts.items())
+    by_cores = math.ceil(math.sqrt(2 * _LEAST_TILES_PER_CORE * cores))
+    blocks = max(by_cores, min(_USUAL_BLOCKS, total // _LEAST_BLOCK_ENTRIES))
+    while _listed_entries(counts, blocks) > _TILE_ENTRIES * tile_of(0, blocks):
+        blocks += math.ceil(blocks / 16)
+    return blocks
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item"), blocks)
+
+
+def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the other columns as lists that share their order."""
+    names = [name for name in rows.columns if name not in keys]
+    baskets = rows.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias("basket"))
+    return baskets.select(*keys, *(f"basket.{name}" for name in names))
+
+
+def _narrow_bundles(entries: DataFrame, blocks: int, schema: str) -> DataFrame:
+    """Groups that fit a row are cut into their parts by block within the task that has them."""
+    whole = _gathered(entries.withColumn("block", _block(blocks)), "group").where("size(item) > 1")
+    return whole.drop("group").mapInArrow(partial(overlap_tiles.bundle_groups, blocks), schema)
+
+
+def _wide_bundles(entries: DataFrame, blocks: int, schema: str) -> DataFrame:
+    """A wide group is never in one place; a join puts every two of its parts side by side."""
+    parts = materialize(_gathered(entries.withColumn("block", _block(blocks)), "group", "block"))
+    others = parts.toDF("group", *(f"other_{name}" for name in parts.columns[1:]))
+    paired = balanced_join(parts, others, "group").where("block <= other_block")
+    return paired.drop("group").mapInArrow(overlap_tiles.bundle_parts, schema)
+
+
+def _worth_setting_aside(wide: DataFrame, counts: dict[int, int], min_common: int) -> list[Row]:
+    """The widest groups that cannot make a pair pass, if they make a fair share of all terms."""
+    spare = min(min_common - 1, _MOST_SET_ASIDE)
+    widest = wide.orderBy(F.desc("size"), "group").take(spare) if spare > 0 else []
+    terms = sum(count * size**2 for size, count in counts.items())
+    return widest if sum(row.size**2 for row in widest) > _LEAST_SPARED_SHARE * terms else []
+
+
+def _item_facts(
+    entries: DataFrame, sizes: DataFrame, aside: list[Row], min_common: int, cosine: bool
+) -> DataFrame:
+    """The items in enough groups, with their ``norm`` and, or NaN, their weights ``aside_<n>``."""
     weight = F.col("weight") if "weight" in entries.columns else F.lit(1.0)
-    columns = {f"aside_{n}": F.max(F.when(F.col("n") == n, weight)) for n in range(len(groups))}
-    by_item = entries.join(numbered, "group").groupBy("item")
-    aside = materialize(by_item.agg(*(value.alias(name) for name, value in columns.items())))
-    others = lookup_join(entries.join(numbered, "group", "anti"), aside, "item", "left")
-    return materialize(others.fillna(float("nan"), list(columns)))
+    norm = F.sqrt(F.sum(weight * weight)) if cosine else F.lit(1.0)
+    facts = [norm.alias("norm")] if cosine else []
+    if aside:
+        numbers = [(row.group, n) for n, row in enumerate(aside)]
+        entries = entries.join(bounded_table(sizes.toDF("group", "n"), numbers), "group", "left")
+    for n in range(len(aside)):
+        in_group = F.max(F.when(F.col("n") == n, weight)) / norm
+        facts.append(F.coalesce(in_group, F.lit(math.nan)).alias(f"aside_{n}"))
+    items = entries.groupBy("item").agg(F.count("*").alias("groups"), *facts)
+    return items.where(F.col("groups") >= min_common).drop("groups")
+
+
+def _tiled_items(items: DataFrame, blocks: int) -> DataFrame:
+    """The items of each block in a few rows of lists, for every tile that the block is part of."""
+    lists = _gathered(items.withColumn("part", _block(_ITEM_ROWS_PER_BLOCK * blocks)), "part")
+    copies = lists.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    sides = (F.col("part") % blocks, F.col("other_block"))
+    lower, upper = F.least(*sides), F.greatest(*sides)
+    return copies.select(
+        (F.shiftright(upper * (upper + 1), 1) + lower).alias("tile"),
+        F.slice("item", 1, 0).alias("other_item"),
+        *items.columns,
+    )
 
 
 def both_directions(pairs: DataFrame, one: str, other: str) -> DataFrame:

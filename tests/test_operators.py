@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, counted_join, lookup_join, repeated_join
 from tallymill.operators.ordered import ordered_window
-from tallymill.operators.overlaps import closest_items, item_overlaps, tiled_lists
+from tallymill.operators.overlaps import block_count, closest_items, item_overlaps, tiled_lists
 from tallymill.operators.quantiles import exact_quantiles
 from tallymill.operators.ranking import top_k, top_per_group
 from tallymill.operators.sampling import sample_per_group
@@ -204,6 +204,41 @@ def test_overlap_traffic_grows_with_the_lists_and_not_with_their_pairs(spark):
     assert shuffled_entries(4_000) == 2 * shuffled_entries(2_000) < 10 * 8 * 4_000
 
 
+def test_short_lists_travel_in_fewer_rows_than_there_are_groups(spark):
+    entries = spark.range(80_000).selectExpr("id div 8 AS g", "id * 7 % 1009 AS i")
+    assert tiled_lists(entries, "g", "i", min_common=1).count() < 10_000
+
+
+def test_more_groups_of_the_same_sizes_share_a_grid_until_tiles_outgrow_memory():
+    def blocks(times):
+        return block_count({4: 500_000 * times, 20: 100_000 * times, 200: 2_000 * times}, cores=12)
+
+    assert blocks(1) == blocks(10) == blocks(50) < blocks(1_000)
+
+
+@pytest.mark.parametrize(("wide_groups", "first_id"), [(0, 2**40), (2, 0), (4, -(2**31) - 5)])
+def test_cosines_equal_brute_force(spark, as_if_large, monkeypatch, wide_groups, first_id):
+    monkeypatch.setattr("tallymill.operators.overlap_tiles._STEP_TERMS", 4)
+    monkeypatch.setattr("tallymill.operators.overlap_tiles._STEP_ENTRIES", 40)
+    dice = np.random.default_rng(wide_groups)
+    shares = np.array([0.9] * wide_groups + [0.08] * 70)[:, None]
+    matrix = dice.random((len(shares), 30)) * (dice.random((len(shares), 30)) < shares)
+    matrix = matrix[:, matrix.any(axis=0)]
+    unit = matrix / np.linalg.norm(matrix, axis=0)
+    cosines, common = (unit.T @ unit).tolist(), ((matrix > 0).T @ (matrix > 0).astype(int)).tolist()
+    expected = []
+    for one, counts in enumerate(common):
+        others = [other for other, count in enumerate(counts) if count >= 3 and other != one]
+        for place, other in enumerate(sorted(others, key=lambda n: -cosines[one][n])[:2], 1):
+            expected.append(
+                (first_id + one, place, first_id + other, counts[other], cosines[one][other])
+            )
+    rows = [(g, first_id + i, matrix[g, i]) for g, i in np.argwhere(matrix).tolist()]
+    entries = literal_table(spark, rows, "g int, i bigint, w double")
+    assert expected
+    assert_same_rows(closest_items(entries, "g", "i", 3, 2, "w", cosine=True), expected)
+
+
 class TestSampling:
     def test_sample_is_repeatable_and_drawn_without_replacement(self, spark):
         rows = keyed(spark, {"large": 120, "exact": 20, "small": 3}, "v")
