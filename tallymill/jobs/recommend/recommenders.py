@@ -4,10 +4,11 @@ A user's candidates come from short per-movie lists, so no user is ever scored a
 catalogue.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import midnight
@@ -16,7 +17,8 @@ from tallymill.jobs.recommend.similarity import movie_neighbours
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordered import ordered_window
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.skew import count_up, per_group
+from tallymill.operators.skew import count_up
+from tallymill.plans.sizing import slice_rows, spread_width
 from tallymill.plans.workspace import materialize, materialize_measuring
 from tallymill.sinks.store import Table, TableStore
 from tallymill.sinks.tables import write_table
@@ -24,32 +26,91 @@ from tallymill.sinks.tables import write_table
 _NEIGHBOURS = Table("neighbours", "movie_id bigint, neighbour bigint, score double")
 _CHART = Table("chart", "rank bigint, movie_id bigint, score double")
 
+# A ballot makes about a dozen votes, and a task sums and ranks those of so many in memory.
+_TASK_BALLOTS = 250_000
 
-def _ballots(choices: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each movie that a user chose, the ``votes`` that it casts for its few neighbours."""
-    vote = F.struct(F.col("neighbour").alias("movie_id"), "score")
-    lists = materialize(neighbours.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
-    return lookup_join(choices, lists, "movie_id").select("user_id", "votes")
 
+def _vote_lists(votes: DataFrame, key: Column, movie: str, prefix: str) -> DataFrame:
+    """Per key, the ``<prefix>_movies`` and their ``<prefix>_scores``, equal scores together."""
+    gathered = F.sort_array(F.collect_list(F.struct("score", F.col(movie).alias("movie"))))
+    lists = votes.groupBy(key).agg(gathered.alias("votes"))
+    columns = {f"{prefix}_movies": F.col("votes.movie"), f"{prefix}_scores": F.col("votes.score")}
+    return lists.withColumns(columns).drop("votes")
 
-def _single_votes(scores: DataFrame) -> DataFrame:
-    return scores.select("user_id", F.array(F.struct("movie_id", "score")).alias("votes"))
 
+def _ballots(seen: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each movie that a user has seen, with its votes for its neighbours if it was ``chosen``."""
+    votes = (F.when(F.col("chosen"), F.col(name)).alias(name) for name in lists.columns[1:])
+    return lookup_join(seen, lists, "movie_id", "left").select("user_id", "movie_id", *votes)
 
-def _best_unseen(ballots: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` movies with the greatest summed score among those not ``seen``."""
 
-    def tally(cast: DataFrame) -> DataFrame:
-        scores = (
-            cast.select("user_id", F.inline("votes"))
-            .groupBy("user_id", "movie_id")
-            .agg(F.sum("score").alias("score"), F.expr("any(score IS NULL)").alias("seen"))
-        )
-        unseen = scores.where("NOT seen").drop("seen")
-        return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+def _with_chart(ballots: DataFrame, head: DataFrame, k: int) -> DataFrame:
+    """Deal the first n + k movies of the chart's short head out over each user's n ballots."""
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("movie_id"))
+    dealt_to = F.greatest(F.col("rank") - k, F.lit(1)).alias("number")
+    lists = F.broadcast(_vote_lists(head, dealt_to, "movie_id", "chart"))
+    return ballots.withColumn("number", number).join(lists, "number", "left")
+
+
+def _votes(ballots: DataFrame) -> DataFrame:
+    """One row per vote of a ballot, and one without a ``score`` that vetoes its own movie."""
+
+    def listed(name: str) -> Column:
+        return F.coalesce(name, F.array()) if name in ballots.columns else F.array()
+
+    movies = F.concat(listed("chart_movies"), listed("near_movies"), F.array("movie_id"))
+    scores = F.concat(listed("chart_scores"), listed("near_scores"))
+    lists = ballots.select(
+        "user_id",
+        movies.alias("movies"),
+        scores.alias("scores"),
+        F.size(listed("chart_movies")).alias("charted"),
+    )
+    votes = lists.select("*", F.posexplode("movies").alias("at", "movie_id"))
+    return votes.selectExpr("user_id", "movie_id", "get(scores, at) score", "at < charted charted")
+
 
-    vetoes = _single_votes(seen.withColumn("score", F.lit(None)))
-    return per_group(ballots.union(vetoes), "user_id", tally)
+def _tally(votes: DataFrame, k: int) -> DataFrame:
+    # The chart's share is added last, so that movies with the same votes tie to the last bit.
+    score = F.expr("sum(IF(charted, 0, score)) + sum(IF(charted, score, 0))")
+    scores = votes.groupBy("user_id", "movie_id").agg(
+        score.alias("score"), F.expr("any(score IS NULL)").alias("seen")
+    )
+    unseen = scores.where("NOT seen").drop("seen")
+    return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+
+
+def _best_unseen(
+    seen: DataFrame, neighbours: DataFrame, k: int, chart: DataFrame | None = None
+) -> DataFrame:
+    """Each user's ``k`` movies with the greatest summed score among those not ``seen``.
+
+    Scores come from the neighbours of the ``chosen`` movies, and from the first n + k movies of the
+    chart, of which at least k are new to a user who has seen n. Users who fit a task are shuffled
+    as one row per seen movie, and their votes never move. More active ones stay spread out.
+    """
+    sizes, measured = materialize_measuring(
+        seen.groupBy("user_id").count(), ballots=F.sum("count"), most=F.max("count")
+    )
+    most, longest = measured["most"] or 0, slice_rows(seen.sparkSession)
+    width = max(spread_width(seen), math.ceil((measured["ballots"] or 0) / _TASK_BALLOTS))
+    lists = materialize(_vote_lists(neighbours, F.col("movie_id"), "neighbour", "near"))
+
+    def best_in_place(rows: DataFrame) -> DataFrame:
+        ballots = _ballots(rows, lists).repartition(width, "user_id")
+        if chart is not None:
+            ballots = _with_chart(ballots, chart.where(F.col("rank") <= min(most, longest) + k), k)
+        return _tally(_votes(ballots), k)
+
+    if most <= longest:
+        return best_in_place(seen)
+    active = materialize(sizes.where(F.col("count") > longest))
+    votes = _votes(_ballots(lookup_join(seen, active, "user_id", "semi"), lists))
+    if chart is not None:
+        ranks = count_up(active.withColumn("depth", F.col("count") + k), "depth", "rank")
+        popular = lookup_join(ranks, chart, "rank").withColumn("charted", F.lit(True))
+        votes = votes.union(popular.select(*votes.columns))
+    return best_in_place(lookup_join(seen, active, "user_id", "anti")).union(_tally(votes, k))
 
 
 def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
@@ -59,10 +120,10 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 5, neighbours: int =
     their ``neighbours`` closest. A movie that the user has any row for is not recommended.
     """
     pairs = ratings.dropna(subset=["user_id", "movie_id"]).groupBy("user_id", "movie_id")
-    seen = materialize(pairs.agg(F.bool_or(is_like()).alias("liked")))
-    liked = seen.where("liked")
+    seen = materialize(pairs.agg(F.bool_or(is_like()).alias("chosen")))
+    liked = seen.where("chosen")
     closest = movie_neighbours(liked, neighbours).withColumnRenamed("overlap", "score")
-    return _best_unseen(_ballots(liked, closest), seen, k)
+    return _best_unseen(seen, closest, k)
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -101,10 +162,7 @@ class NextMovieModel:
 
     def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """``k`` movies that are new to each user of the ``rated_pairs``, or all if fewer."""
-        # Among the first n + k movies of the chart, at least k are new to a user who has seen n.
-        depths = seen.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-        popular = lookup_join(count_up(depths, "depth", "rank"), self.chart, "rank")
-        return _best_unseen(_ballots(seen, self.neighbours).union(_single_votes(popular)), seen, k)
+        return _best_unseen(seen.withColumn("chosen", F.lit(True)), self.neighbours, k, self.chart)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version under the path."""

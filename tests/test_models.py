@@ -16,7 +16,7 @@ from tallymill.jobs.ratings.biases import backtest_rating_predictions
 from tallymill.jobs.ratings.queries import MODEL_CUTOFF, rating_bias_fit, rating_prediction_model
 from tallymill.jobs.ratings.sql import COUNTED_RATINGS
 from tallymill.jobs.recommend.queries import learned_movie_recommendations
-from tallymill.jobs.recommend.recommenders import write_learned_recommendations
+from tallymill.jobs.recommend.recommenders import NextMovieModel, write_learned_recommendations
 from tallymill.jobs.trips.forecast import demand_forecast
 from tallymill.jobs.trips.profiles import cluster_regions
 from tallymill.jobs.trips.queries import FORECAST_START, trip_demand_forecast
@@ -24,7 +24,8 @@ from tallymill.jobs.trips.sql import DAILY_TRIPS
 from tallymill.jobs.videos import queries as videos
 from tallymill.jobs.videos.sql import LISTINGS
 from tallymill.jobs.words.topics import file_topics
-from tallymill.sources.tables import read_table
+from tallymill.plans.sizing import session_settings
+from tallymill.sources.tables import literal_table, read_table
 from tests.helpers import assert_same_rows, line_table, run_sql, table_of
 
 TIMED_RATINGS = f"{COUNTED_RATINGS} AND user_id IS NOT NULL AND rated_at"
@@ -96,6 +97,47 @@ class TestNextMovies:
         expected = [(2, movie) for movie in (11, 12, 13)] + [(3, movie) for movie in range(10)]
         assert_same_rows(recommended.select("user_id", "movie_id"), expected)
 
+    @staticmethod
+    def ring_model(spark, movies=40):
+        """Each movie votes for the three after it, and the chart goes by id."""
+        votes = [(m, (m + step) % movies, 1 / 2**step) for m in range(movies) for step in (1, 2, 3)]
+        chart = [(m + 1, m, (movies - m) / 1024) for m in range(movies)]
+        return NextMovieModel(
+            literal_table(spark, votes, "movie_id bigint, neighbour bigint, score double"),
+            literal_table(spark, chart, "rank bigint, movie_id bigint, score double"),
+        )
+
+    def test_ordinary_and_very_active_users_are_scored_alike(self, spark, as_if_large):
+        model = self.ring_model(spark)
+        votes, chart = model.neighbours.collect(), sorted(model.chart.collect())
+        seen = {n: random.Random(n).sample(range(40), n) for n in (1, 2, 8, 9, 25, 38)}
+        expected = []
+        for user, movies in seen.items():
+            scores = Counter({row.movie_id: row.score for row in chart[: len(movies) + 5]})
+            for row in votes:
+                if row.movie_id in movies:
+                    scores[row.neighbour] += row.score
+            best = sorted(set(scores) - set(movies), key=lambda m: (-scores[m], m))[:5]
+            expected += [(user, place, m, scores[m]) for place, m in enumerate(best, 1)]
+        pairs = [(user, movie) for user in seen for movie in seen[user]]
+        pairs = literal_table(spark, pairs, "user_id bigint, movie_id bigint")
+        assert_same_rows(model.recommend(pairs, 5), expected)
+
+    def test_scoring_shuffles_one_row_per_seen_movie(self, spark):
+        def shuffled_rows(node):
+            written = node.metrics().get("shuffleRecordsWritten")
+            below = (node.children().apply(n) for n in range(node.children().size()))
+            own = written.get().value() if written.isDefined() else 0
+            return own + sum(map(shuffled_rows, below))
+
+        seen = spark.range(600).selectExpr("id div 3 AS user_id", "id * 7 % 40 AS movie_id")
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            recommended = self.ring_model(spark).recommend(seen)
+            assert len(recommended.collect()) == 200 * 10
+            shuffled = shuffled_rows(recommended._jdf.queryExecution().executedPlan())
+        chart_head = 3 + 10
+        assert 600 <= shuffled <= 600 + chart_head
+
 
 class TestForecast:
     def test_beats_each_regions_mean(self, spark, sample_dir):
