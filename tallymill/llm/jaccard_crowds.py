@@ -87,7 +87,9 @@ class Crowds:
     def loners(self) -> DataFrame:
         """Each ``text_id`` that cannot be linked with a member of its own or any other crowd."""
         compared = self._compared(self._centres, _list_others, "size int, others array<bigint>")
-        outer = compared.select("text_id", "size", F.explode("others").alias("gram"))
+        # A plain explode adds a filter that repeats the comparison in a second Python worker.
+        listed = compared.select("text_id", "size", F.explode_outer("others").alias("gram"))
+        outer = listed.where("gram IS NOT NULL")
         # A centre stands in for all the members that have its n-grams, so those are sent once.
         central = self._centres.select(F.explode("grams").alias("gram"))
         by_gram = outer.unionByName(central, allowMissingColumns=True).groupBy("gram")

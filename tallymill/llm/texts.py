@@ -7,7 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from tallymill.llm.arrays import GOLDEN_GAMMA, bounds_of, mixed, ranges
 # Working arrays are many times the size of their text; those of one slice fit a processor's cache.
 SLICE_BYTES = 2**19
 
+# A batch ends with the row that passes this size, and should still fit a buffer of 2**21 bytes.
+BATCH_BYTES = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -112,6 +116,16 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in small batches, unless the session names a size itself.
+
+    A task holds several copies of a batch and of its results, most of them outside the heap, and
+    Spark's own limit is 64 MB. The setting has to stay, because it is read only when a job runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def per_text(
     analyse: Callable[..., Mapping[str, Any]],
     schema: str,
@@ -126,6 +140,7 @@ def per_text(
             of values for each field of ``schema``.
         content: the bytes to analyse, never null, if they are not those of ``text``.
     """
+    _limit_batches(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
