@@ -17,7 +17,7 @@ from tallymill.llm.jaccard_join import similarity_classes
 from tallymill.llm.licenses import BASE_NOTICES, license_report
 from tallymill.llm.quality import quality_report
 from tallymill.llm.secret_scan import KNOWN_FORMS, secret_report
-from tallymill.llm.suffix_dedup import remove_repeats
+from tallymill.llm.suffix_dedup import PASSAGE_WORDS, remove_repeats
 from tallymill.llm.toxicity import grade_toxicity, train_on_flags
 from tallymill.plans.workspace import fresh_path
 from tallymill.sources.tables import table_path
@@ -135,13 +135,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and what is left."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in repeated strings of 400 bytes, and what is left.
+
+    Repeated passages of 50 words or more are counted too, also where they are too short to remove.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeats(documents, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared",
+        F.size("passages").cast("bigint").alias("n_passages"),
     )
 
 

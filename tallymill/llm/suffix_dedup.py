@@ -10,10 +10,15 @@ segments with the same anchor (see ``repeated_windows``), and the anchors are de
 3. An anchor with too many of those is split by longer anchors, until none is.
 4. Each shard builds the collection transform and common prefixes of its segments column by
    column, through files in the shared folder, and reads the repeated windows off them.
+
+A passage of short words may not fill a window, and another case or line break hides a longer one.
+The same search finds those, if it reads each text as a string of one symbol per word.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +27,38 @@ from tallymill.llm import repeated_windows as windows
 from tallymill.llm.arrays import record_lists
 from tallymill.llm.spans import DOCUMENT_KEY, SPANS, Spans, keyed, with_findings
 from tallymill.llm.storage import new_folder, settle
-from tallymill.llm.texts import Texts, per_text, report
+from tallymill.llm.texts import Texts, per_text, plain_words, report
 from tallymill.operators.joins import counted_join
 from tallymill.plans.sizing import spread_width
-from tallymill.plans.workspace import fresh_path
+from tallymill.plans.workspace import checkpoint, fresh_path, scratch_scope
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 50
 SHARD_BYTES = 2**21
 
 # An anchor may fill only a part of a shard, so that the tasks that get several come out even.
 _LEAST_ANCHORS_PER_SHARD = 16
 _SPLIT_FACTOR = 8
 _REMAINDER = f"n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
+_REMAINDER_AND_PASSAGES = f"{_REMAINDER}, n_shared bigint, passages {SPANS}"
+
+# Turns texts into the strings that are searched in their place.
+_Reading = Callable[[Texts], Texts]
+
+
+def _as_bytes(texts: Texts) -> Texts:
+    return texts
 
 
-def _shared_segments(documents: DataFrame, window: int) -> DataFrame:
+def _as_words(texts: Texts) -> Texts:
+    words = plain_words(texts)
+    return Texts(words.hashes().tobytes(), windows.SYMBOL_BYTES * words.bounds)
+
+
+def _shared_segments(documents: DataFrame, read: _Reading, window: int) -> DataFrame:
     """The segments whose anchor occurs more than once."""
-    found = per_text(partial(windows.find_segments, window), windows.SEGMENTS)["segments"]
-    segments = settle(documents.select(*DOCUMENT_KEY, F.inline(found)))
+    found = per_text(lambda texts: windows.find_segments(window, read(texts)), windows.SEGMENTS)
+    segments = settle(documents.select(*DOCUMENT_KEY, F.inline(found["segments"])))
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("n"))
     return settle(counted_join(segments, settle(anchors.where("n > 1")), "anchor", "n", "semi"))
 
@@ -65,20 +84,20 @@ def _sift(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return spans, counted_join(distinct, undecided, "anchor", "rivals")
 
 
-def _add_contents(texts: Texts, segments: pa.ListArray) -> dict:
+def _add_contents(read: _Reading, texts: Texts, segments: pa.ListArray) -> dict:
     spans = Spans.from_lists(segments)
     fields = {name: segments.flatten().field(name) for name in segments.type.value_type.names}
-    contents = pa.array(spans.excerpts(texts), pa.binary())
+    contents = pa.array(spans.excerpts(read(texts)), pa.binary())
     return {"segments": record_lists(spans.owners, len(texts), **fields, content=contents)}
 
 
-def _with_contents(documents: DataFrame, segments: DataFrame) -> DataFrame:
+def _with_contents(documents: DataFrame, read: _Reading, segments: DataFrame) -> DataFrame:
     """Fetch the bytes of segments from their documents."""
     described = segments.select("anchor", "start", "end", "lead", "copies", "rivals")
     fields = ", ".join(f"{name}: {kind}" for name, kind in described.dtypes)
     schema = f"segments array<struct<{fields}, content: binary>>"
     asked = with_findings(documents, segments, F.struct(*described.columns), "inner")
-    loaded = per_text(_add_contents, schema, "findings")["segments"]
+    loaded = per_text(partial(_add_contents, read), schema, "findings")["segments"]
     return asked.select(*DOCUMENT_KEY, F.inline(loaded))
 
 
@@ -110,13 +129,13 @@ def _split(segments: DataFrame, window: int, step: int) -> DataFrame:
     )
 
 
-def _repeats(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _repeats(documents: DataFrame, read: _Reading, window: int, shard_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows of keyed documents."""
     spark = documents.sparkSession
     fits = F.col("rivals") <= max(2, shard_bytes // window // _LEAST_ANCHORS_PER_SHARD)
-    spans, undecided = _sift(_shared_segments(documents, window))
+    spans, undecided = _sift(_shared_segments(documents, read, window))
     found, compared, step = [spans], [], window
-    undecided = settle(_with_contents(documents, undecided))
+    undecided = settle(_with_contents(documents, read, undecided))
     while step > 1 and not undecided.where(~fits).isEmpty():
         step = -(-step // _SPLIT_FACTOR)
         compared.append(undecided.where(fits))
@@ -132,8 +151,18 @@ def _repeats(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     return reduce(DataFrame.union, found, settle(partly))
 
 
-def _cut(texts: Texts, repeats: pa.ListArray) -> dict:
-    spans = Spans.from_lists(repeats).merged()
+def _repeated_words(documents: DataFrame, n_words: int, shard_bytes: int) -> DataFrame:
+    """Spans, counted in words, that cover exactly the repeated windows of ``n_words`` words."""
+    size = windows.SYMBOL_BYTES
+    # A repeat may take in some bytes of a neighbouring word's hash by chance.
+    whole_words = (f"(start + {size - 1}) div {size} AS start", f"end div {size} AS end")
+    with scratch_scope(documents.sparkSession):
+        repeats = _repeats(documents, _as_words, size * n_words, shard_bytes)
+        return checkpoint(repeats.selectExpr(*DOCUMENT_KEY, *whole_words))
+
+
+def _remainder(texts: Texts, repeats: Spans) -> dict:
+    spans = repeats.merged()
     return {
         "n_bytes": texts.bounds[1:] - texts.bounds[:-1],
         "n_removed": spans.totals(len(texts)),
@@ -142,8 +171,29 @@ def _cut(texts: Texts, repeats: pa.ListArray) -> dict:
     }
 
 
+def _passages(texts: Texts, repeated_words: Spans) -> dict:
+    runs, words = repeated_words.merged(), plain_words(texts)
+    firsts, origins = words.bounds[runs.owners], texts.bounds[runs.owners]
+    starts = (words.ends - np.diff(words.spellings.bounds))[firsts + runs.starts]
+    spans = Spans(runs.owners, starts - origins, words.ends[firsts + runs.ends - 1] - origins)
+    return {"n_shared": spans.totals(len(texts)), "passages": spans.to_lists(len(texts))}
+
+
+def _cut(texts: Texts, repeats: pa.ListArray) -> dict:
+    return _remainder(texts, Spans.from_lists(repeats))
+
+
+def _cut_and_mark(texts: Texts, repeats: pa.ListArray) -> dict:
+    spans = Spans.from_lists(repeats)
+    in_words = repeats.flatten().field("in_words").to_numpy(zero_copy_only=False)
+    return _remainder(texts, spans.where(~in_words)) | _passages(texts, spans.where(in_words))
+
+
 def remove_repeats(
-    documents: DataFrame, window: int = WINDOW_BYTES, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    window: int = WINDOW_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte within ``window`` bytes of UTF-8 that also start anywhere else.
 
@@ -155,10 +205,24 @@ def remove_repeats(
 
     Args:
         shard_bytes: about how many bytes of segments make one transform.
+        passage_words: also report, in a second search, where this many words in a row start
+            anywhere else too, whatever their length, their ASCII case and what separates them.
+            That adds the byte spans of the maximal ``passages`` and ``n_shared``, the bytes in
+            them, and removes nothing more. Words are compared as 64-bit hashes.
     """
     if window < windows.SYMBOL_BYTES:
         raise ValueError(f"a window has at least {windows.SYMBOL_BYTES} bytes")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage has at least one word")
     documents = keyed(documents)
-    repeats = _repeats(documents, window, shard_bytes)
-    marked = with_findings(documents, repeats, F.struct("start", "end"), "left")
-    return report(marked, per_text(_cut, _REMAINDER, "findings"))
+    if passage_words is None:
+        repeats = _repeats(documents, _as_bytes, window, shard_bytes)
+        marked = with_findings(documents, repeats, F.struct("start", "end"), "left")
+        return report(marked, per_text(_cut, _REMAINDER, "findings"))
+
+    # Words come first, so that their scratch tables are gone before the bytes are searched.
+    by_word = _repeated_words(documents, passage_words, shard_bytes)
+    by_byte = _repeats(documents, _as_bytes, window, shard_bytes)
+    repeats = by_word.selectExpr("*", "true AS in_words").union(by_byte.selectExpr("*", "false"))
+    marked = with_findings(documents, repeats, F.struct("start", "end", "in_words"), "left")
+    return report(marked, per_text(_cut_and_mark, _REMAINDER_AND_PASSAGES, "findings"))

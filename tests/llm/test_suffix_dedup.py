@@ -1,6 +1,7 @@
 """The collection transform against sorted suffixes, and removal against counted windows."""
 
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -32,6 +33,28 @@ def counted_windows(rows, window):
         yield doc_id, len(content), sum(removed), runs_of(removed), kept
 
 
+def counted_passages(rows, n_words):
+    word = re.compile(rb"[0-9a-z\x80-\xff]+")
+    texts = [list(word.finditer((text or "").encode().lower())) for _, text in rows]
+
+    def windows(matches):
+        words = tuple(match[0] for match in matches)
+        return [hash(words[at : at + n_words]) for at in range(len(words) - n_words + 1)]
+
+    counts = Counter(key for matches in texts for key in windows(matches))
+    for matches in texts:
+        shared = bytearray(len(matches))
+        for start, end in runs_of(counts[key] > 1 for key in windows(matches)):
+            shared[start : end + n_words - 1] = [1] * (end + n_words - 1 - start)
+        spans = [(matches[start].start(), matches[end - 1].end()) for start, end in runs_of(shared)]
+        yield sum(end - start for start, end in spans), spans
+
+
+def counted_both(rows, window, n_words):
+    found = zip(counted_windows(rows, window), counted_passages(rows, n_words))
+    return [(*removal, *passages) for removal, passages in found]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_transform_matches_sorted_suffixes(tmp_path, seed):
     rng = random.Random(seed)
@@ -88,6 +111,54 @@ def test_crowded_anchors_are_split(spark, as_if_large, window):
     assert bag(result) == bag(counted_windows(rows, window))
 
 
+def test_passages_around_the_least_number_of_words(spark):
+    words = [f"w{number}é" for number in range(300)]
+    rows = [
+        (1, " ".join(words)),
+        (2, f"one {' '.join(words[:49])} two"),
+        (3, f"three {' '.join(words[50:100])} four"),
+        (4, "(" + ",\n".join(words[110:165]).replace("w", "W") + ")"),
+        (5, " ".join(words[200:230])),
+        (6, " ".join(words[230:260])),
+        (7, "a " * 50),
+        (8, "b " * 51),
+        (9, "c" * 401),
+        *odd_rows(),
+    ]
+    expected = counted_both(rows, 400, 50)
+    assert [row[5] for row in expected[1:9]] == [0, 299, 438, 0, 0, 0, 101, 0]
+    assert bag(remove_repeats(documents(spark, rows), passage_words=50)) == bag(expected)
+
+
+@pytest.mark.parametrize("n_words", [1, 6])
+def test_passages_with_crowded_anchors(spark, as_if_large, n_words):
+    rng = random.Random(n_words)
+
+    def words():
+        return " ".join(rng.choices(["a", "bé", "consequently"], k=rng.randrange(8)))
+
+    rows = [(number, f"{words()} in all texts {words()} {number}") for number in range(90)]
+    result = remove_repeats(documents(spark, rows), shard_bytes=500, passage_words=n_words)
+    assert bag(result) == bag(counted_both(rows, 400, n_words))
+
+
+def test_passages_of_texts_without_words(spark):
+    rows = [(1, None), (2, ""), (3, "?!" * 300)]
+    result = remove_repeats(documents(spark, rows), passage_words=50)
+    assert bag(result) == bag(counted_both(rows, 400, 50))
+    with pytest.raises(ValueError, match="at least one word"):
+        remove_repeats(documents(spark, rows), passage_words=0)
+
+
+def test_query_reports_a_passage_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    rows = [(1, f"one {passage} two"), (2, f"three {passage}"), (3, prose("clean", 200))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = suffix_array_dedup(spark, str(tmp_path))
+    found = result.select("doc_id", "n_removed", "n_shared", "n_passages")
+    assert bag(found) == bag([(1, 0, len(passage), 1), (2, 0, len(passage), 1), (3, 0, 0, 0)])
+
+
 def test_periodic_text_makes_few_segments():
     (segments,) = find_segments(400, Texts.of([b"a" * 300_000]))["segments"].to_pylist()
     assert len(segments) < 10
@@ -99,6 +170,9 @@ def test_no_documents(spark):
 
 
 def test_query_on_the_sample_tables(spark, sample_dir):
-    found = counted_windows(sample_rows(sample_dir, "documents", "doc_id", "text"), 400)
-    expected = [(*sizes, len(spans), sha256(kept)) for *sizes, spans, kept in found]
+    found = counted_both(sample_rows(sample_dir, "documents", "doc_id", "text"), 400, 50)
+    expected = [
+        (*sizes, len(spans), sha256(kept), n_shared, len(passages))
+        for *sizes, spans, kept, n_shared, passages in found
+    ]
     assert bag(suffix_array_dedup(spark, sample_dir)) == bag(expected)
